@@ -24,6 +24,7 @@ from rowgate.operators.verdicts import (
     report,
     require_valid,
     store_verdicts,
+    with_evidence,
     write_verdicts,
 )
 from rowgate.records import ACCOUNT
@@ -62,9 +63,7 @@ def account_ingest(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     Returns one row per message, redelivered copies counted once.
     """
-    checked = ACCOUNTS.validated(spark, data_dir)
-    evidence = F.when(~is_valid(), F.col("payload")).alias("payload")
-    messages = ACCOUNTS.once(checked.select(*MESSAGE_KEY, "record", "faults", evidence))
+    messages = ACCOUNTS.once(with_evidence(ACCOUNTS.validated(spark, data_dir), *MESSAGE_KEY))
     return report(store_verdicts(Store(spark, output_dir), messages, MESSAGE_KEY), *MESSAGE_KEY)
 
 

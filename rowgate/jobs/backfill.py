@@ -14,7 +14,7 @@ from rowgate.functions.faults import is_valid
 from rowgate.functions.times import Period, within
 from rowgate.jobs import job
 from rowgate.operators.validate import validate_json
-from rowgate.operators.verdicts import store_verdicts
+from rowgate.operators.verdicts import store_verdicts, with_evidence
 from rowgate.sources.feeds import FEEDS, Feed, received_day
 from rowgate.sources.scratch import scratch_folder
 from rowgate.sources.store import Store
@@ -83,7 +83,8 @@ def _load_month(rows: DataFrame, feed: Feed, month: date, ledger: Store, run_no:
     next_month = (month + timedelta(days=31)).replace(day=1)
     checked = validate_json(rows.where(within(F.col("received_at"), (month, next_month))), feed.contract)
     unit = Store(ledger.spark, f"{ledger.root}/month={month}")
-    written = store_verdicts(unit, checked, [feed.id_column, "producer_id", "received_at"])
+    key = [feed.id_column, "producer_id", "received_at"]
+    written = store_verdicts(unit, feed.once(with_evidence(checked, *key)), key)
     entry = written.select(
         *named(feed=F.lit(feed.table), month_start=F.lit(month), run_no=F.lit(run_no)),
         F.count("*").alias("records"),

@@ -43,6 +43,12 @@ def report(checked: DataFrame, *keep: str | Column) -> DataFrame:
     return checked.select(*keep, *named(is_valid=is_valid(), errors=fault_list()), "record.*")
 
 
+def with_evidence(checked: DataFrame, *keep: str) -> DataFrame:
+    """Just what :func:`write_verdicts` will store: valid rows lose their payload before any shuffle."""
+    evidence = F.when(~is_valid(), F.col("payload")).alias("payload")
+    return checked.select(*keep, "record", "faults", evidence)
+
+
 def write_verdicts(
     commit: Commit,
     checked: DataFrame,

@@ -291,7 +291,8 @@ class RecordReader(_ContainerReader):
     def _screen(self, state: Column) -> Column:
         members, rules = state["members"], _column_rules(self.record.before)
         refusal = F.when(F.isnotnull(members), _first_refusal(rules, members))
-        rewritten = F.when(F.isnull(refusal), _rewritten(rules, members)).otherwise(members)
+        has_passed = F.isnotnull(members) & F.isnull(refusal)
+        rewritten = F.when(has_passed, _rewritten(rules, members)).otherwise(members)
         return struct_of(kind=state["kind"], members=rewritten, refusal=refusal)
 
     def _index(self, state: Column) -> Column:

@@ -11,7 +11,14 @@ from rowgate.operators.groups import greatest, least, with_group_values
 from rowgate.operators.merging import MergedTable
 from rowgate.operators.ordered import Ordered
 from rowgate.operators.validate import validate_json
-from rowgate.operators.verdicts import ACCEPTED, QUARANTINE, read_verdicts, report, write_verdicts
+from rowgate.operators.verdicts import (
+    ACCEPTED,
+    QUARANTINE,
+    read_verdicts,
+    report,
+    with_evidence,
+    write_verdicts,
+)
 from rowgate.records import ACCOUNT
 from rowgate.sources.feeds import ACCOUNTS, event_time
 from rowgate.sources.scratch import materialize
@@ -33,9 +40,7 @@ class AccountIngest(StreamJob):
     table = ACCOUNTS.table
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        evidence = F.when(~is_valid(), F.col("payload")).alias("payload")
-        checked = validate_json(rows, ACCOUNT)
-        return first_deliveries(checked.select(*MESSAGE_KEY, "record", "faults", evidence))
+        return first_deliveries(with_evidence(validate_json(rows, ACCOUNT), *MESSAGE_KEY))
 
     def write(self, rows: DataFrame, batch: str) -> None:
         with self.store.commit(batch) as commit:
