@@ -15,12 +15,14 @@ from rowgate.operators.verdicts import (
     InvalidRowError,
     accepted,
     fault_rows,
+    fault_summary,
     publish_all_or_nothing,
     report,
     require_valid,
     store_verdicts,
 )
 from rowgate.sources.csv_lines import validate_csv
+from rowgate.sources.files import validate_files
 from rowgate.sources.store import Store
 
 __all__ = [
@@ -31,6 +33,7 @@ __all__ = [
     "dump_json",
     "fault_list",
     "fault_rows",
+    "fault_summary",
     "is_valid",
     "publish_all_or_nothing",
     "report",
@@ -38,6 +41,7 @@ __all__ = [
     "store_verdicts",
     "validate_column",
     "validate_csv",
+    "validate_files",
     "validate_json",
     "validate_table",
 ]

@@ -1,6 +1,7 @@
 """Declaring what data must look like."""
 
 from rowgate.contracts.classes import from_annotation, from_dataclass
+from rowgate.contracts.json_schema import from_json_schema, to_json_schema
 from rowgate.contracts.rules import (
     Check,
     PythonRule,
@@ -24,6 +25,7 @@ from rowgate.contracts.scalars import (
     IDENTIFIER,
     INTEGER,
     POSITIVE_INTEGER,
+    RAW,
     TEXT,
     URL,
     Money,
@@ -39,6 +41,7 @@ __all__ = [
     "IDENTIFIER",
     "INTEGER",
     "POSITIVE_INTEGER",
+    "RAW",
     "TEXT",
     "URL",
     "Check",
@@ -57,6 +60,7 @@ __all__ = [
     "forbid_key",
     "from_annotation",
     "from_dataclass",
+    "from_json_schema",
     "ge",
     "gt",
     "le",
@@ -66,4 +70,5 @@ __all__ = [
     "min_items",
     "min_length",
     "pattern",
+    "to_json_schema",
 ]

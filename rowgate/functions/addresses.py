@@ -7,7 +7,7 @@ backtracking, so an address of any length costs linear time and cannot overflow
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rowgate.functions.text import ascii_lower
+from rowgate.functions.text import ascii_lower, captured
 
 _LABEL = r"[A-Za-z0-9]++(?:-++[A-Za-z0-9]++)*+"
 _MAILBOX_RUN = r"[A-Za-z0-9!#$%&'*+/=?^_`{|}~-]++"
@@ -47,4 +47,4 @@ def normalize_url(url: Column) -> Column:
 
 def _port(url: Column) -> Column:
     """The port as a double, which holds any number of digits; null if there is none."""
-    return F.regexp_extract(url, _PORT, 1).try_cast("double")
+    return captured(url, _PORT).try_cast("double")

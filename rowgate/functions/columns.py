@@ -1,7 +1,9 @@
 """Shorthands for building columns."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
+from functools import cache, reduce
 from itertools import chain
+from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,6 +19,11 @@ def struct_of(**fields: Column) -> Column:
     return F.struct(*named(**fields))
 
 
+def all_of(conditions: Iterable[Column]) -> Column:
+    """Whether every condition holds; true if there is none."""
+    return reduce(and_, conditions, F.lit(True))
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with ``value`` evaluated once however often the body mentions it.
 
@@ -27,9 +34,14 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 def lookup(table: Mapping[str, str], key: Column) -> Column:
     """The entry for ``key`` in a small constant table; null if it has none."""
-    return F.try_element_at(F.create_map(*map(F.lit, chain.from_iterable(table.items()))), key)
+    return F.try_element_at(_constant_map(tuple(table.items())), key)
 
 
 def column_named(name: str) -> Column:
     """The column of exactly this name, even if the name holds dots or backticks."""
     return F.col("`" + name.replace("`", "``") + "`")
+
+
+@cache
+def _constant_map(entries: tuple[tuple[str, str], ...]) -> Column:
+    return F.create_map(*map(F.lit, chain.from_iterable(entries)))

@@ -49,9 +49,9 @@ def parse(payload: Column) -> Column:
     # The text is parsed as [payload, seal]. The seal comes out in second place only if the payload
     # is exactly one value, and a payload cannot bring its own hash along.
     seal = F.xxhash64(payload)
-    sealed = F.concat(F.lit("["), exact, F.lit(","), seal.cast("string"), F.lit("]"))
+    sealed = F.concat_ws("", F.lit("["), exact, F.lit(","), seal, F.lit("]"))
     return let(
-        F.try_parse_json(sealed),
+        F.try_parse_json(F.when(F.isnotnull(payload), sealed)),
         lambda pair: F.when(
             F.try_variant_get(pair, "$[1]", "bigint") == seal,
             F.try_variant_get(pair, "$[0]", "variant"),

@@ -9,6 +9,8 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from rowgate.functions.text import captured
+
 _NUMERIC = r"^ *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
 _DIGITS = r"^ *+[+-]?[0-9]++ *+\z"
 _ZERO = r"^[ +-]*+[0.]++(?![1-9])"
@@ -32,7 +34,7 @@ def decimal_places(text: Column) -> Column:
     """
     significant = F.regexp_substr(text, F.lit(r"^[ +-]*+[0-9.]*[1-9]"))
     whole = F.regexp_extract(text, r"^[ +-]*+[0-9]*+", 0)
-    exponent = F.regexp_extract(text, r"[eE](.*)", 1).try_cast("double")
+    exponent = captured(text, r"[eE](.*)").try_cast("double")
     digits_after_point = F.length(F.replace(significant, F.lit("."))) - F.length(whole)
     return digits_after_point - F.coalesce(exponent, F.lit(0.0))
 

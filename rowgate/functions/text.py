@@ -33,6 +33,14 @@ def title_case(text: Column) -> Column:
     return F.array_join(F.transform(runs, F.initcap), "")
 
 
+def captured(text: Column, pattern: str) -> Column:
+    """The first group of a pattern's first match; null if there is no match.
+
+    ``regexp_extract`` gives an empty string instead, and casting that costs a Java exception.
+    """
+    return F.get(F.regexp_extract_all(text, F.lit(pattern)), 0)
+
+
 def sorted_list(values: Column) -> Column:
     """The non-null strings of an array, sorted by code point and joined by commas."""
     return F.array_join(F.sort_array(values), ",")

@@ -3,9 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowgate.contracts import INTEGER, Check, ListOf, Record, Scalar, Type, ge, le, max_length
-from rowgate.functions import documents
-from rowgate.functions.columns import let, named, struct_of
+from rowgate.contracts import INTEGER, Check, ListOf, Type, ge, le, max_length
+from rowgate.functions.columns import named, struct_of
 from rowgate.functions.faults import field_path, is_valid
 from rowgate.jobs import job
 from rowgate.operators.validate import validate_json
@@ -13,6 +12,7 @@ from rowgate.records import ACCOUNT, USERNAME
 from rowgate.sources.feeds import ACCOUNTS, Feed, across_feeds, received_day, with_document
 
 UNCHECKED_ACCOUNT = ACCOUNT.without_rules()
+_CONVERTIBLE = UNCHECKED_ACCOUNT.only("age", "height", "is_active", "favorite_numbers")
 PROPOSED_ACCOUNT = (
     ACCOUNT.with_field("username", type=USERNAME.replacing(max_length(20)))
     .with_field("age", type=INTEGER.where(ge(18), le(120)))
@@ -26,14 +26,12 @@ def coercion_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``converted`` counts the values that lax reading silently turns into the declared type.
     """
-    messages = with_document(ACCOUNTS.read(spark, data_dir))
-    checked = validate_json(messages, UNCHECKED_ACCOUNT, "document", partial=True)
-    found = _off_kind_values(F.col("document"), F.col("record"), UNCHECKED_ACCOUNT, ())
-    values = checked.select("message_id", "producer_id", F.posexplode(F.array_compact(found)))
-    converted = F.count_if("col.is_converted")
+    checked = ACCOUNTS.validated(spark, data_dir, _CONVERTIBLE, conversions=True)
+    values = checked.select("message_id", "producer_id", F.inline("conversions"))
+    converted = F.count_if("is_converted")
     return (
         ACCOUNTS.once(values)
-        .groupBy("producer_id", "col.field_path", "col.kind")
+        .groupBy("producer_id", field_path(F.col("path")).alias("field_path"), "kind")
         .agg(*named(seen=F.count("*"), converted=converted, refused=F.count("*") - converted))
     )
 
@@ -69,35 +67,39 @@ def constraint_pass_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def strict_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show, per feed and producer, how many records strict mode would break, and where most of all."""
+    """Show, per feed and producer, how many records strict mode would break, and where above all.
+
+    One lax pass is enough: a valid record breaks exactly where one of its values was converted.
+    """
 
     def verdicts(feed: Feed, rows: DataFrame) -> DataFrame:
-        strictly = validate_json(rows, feed.contract, strict=True, prefix="strict_")
-        # Lax reading differs only in the kinds it takes, so only those records need it.
-        is_only_mistyped = F.array_distinct("strict_faults.code") == F.lit(["type"])
-        doubtful = strictly.withColumn("payload", F.when(is_only_mistyped, F.col("payload")))
-        paths = F.array_distinct(F.transform("strict_faults.path", field_path))
-        return validate_json(doubtful, feed.contract).select(
-            "record_id",
-            "producer_id",
-            *named(is_strict=is_valid("strict_faults"), broken_at=F.when(is_valid(), paths)),
+        paths = F.array_distinct(F.transform("conversions.path", field_path))
+        return validate_json(rows, feed.contract, conversions=True).select(
+            "record_id", "producer_id", F.when(is_valid(), paths).alias("broken_at")
         )
 
     # A record has one row per broken path, or a single one; only its first row counts it.
     is_first = F.zeroifnull("pos") == 0
     per_path = (
         across_feeds(spark, data_dir, verdicts)
-        .select("*", F.posexplode_outer("broken_at").alias("pos", "path"))
-        .groupBy("feed", "producer_id", "path")
-        .agg(*named(hits=F.count("path"), records=F.count_if(is_first), strict=F.count_if("is_strict")))
+        .select(
+            "feed",
+            "producer_id",
+            F.isnotnull("broken_at").alias("is_valid"),
+            F.posexplode_outer("broken_at").alias("pos", "path"),
+        )
+        .groupBy("feed", "producer_id", "is_valid", "path")
+        .agg(*named(hits=F.count("path"), records=F.count_if(is_first)))
     )
-    is_broken = F.isnotnull("path")
-    would_break = F.sum(F.when(is_broken, F.col("records")).otherwise(0))
+
+    def records_with(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("records")).otherwise(0))
+
     return per_path.groupBy("feed", "producer_id").agg(
         F.sum("records").alias("records"),
-        (F.sum("strict") + would_break).alias("lax_valid"),
-        F.sum("strict").alias("strict_valid"),
-        would_break.alias("would_break"),
+        records_with(F.col("is_valid")).alias("lax_valid"),
+        records_with(F.col("is_valid") & F.isnull("path")).alias("strict_valid"),
+        records_with(F.isnotnull("path")).alias("would_break"),
         F.min_by("path", F.struct(-F.col("hits"), "path")).alias("worst_path"),
         F.max("hits").alias("worst_records"),
     )
@@ -129,34 +131,3 @@ def contract_change_impact(
             F.min("message_id").alias("example_message_id"),
         )
     )
-
-
-def _off_kind_values(sent: Column, read: Column, type_: Type, path: tuple[str, ...]) -> Column:
-    """Walk a document beside its partial record, and list each convertible value of another kind."""
-    if isinstance(type_, Record):
-        fields = [field for field in type_.fields if _converts(field.type)]
-
-        def of_fields(members: Column) -> Column:
-            return F.array(
-                *(
-                    _off_kind_values(members[f.name], read[f.name], f.type, (*path, f.name))
-                    for f in fields
-                )
-            )
-
-        return F.flatten(let(documents.members(sent), of_fields))
-    if isinstance(type_, ListOf):
-        of_items = F.zip_with(
-            documents.items(sent), read, lambda s, r: _off_kind_values(s, r, type_.item, (*path, "*"))
-        )
-        return F.coalesce(F.flatten(of_items), F.array())
-
-    def entry(kind: Column) -> Column:
-        found = struct_of(field_path=F.lit(".".join(path)), kind=kind, is_converted=F.isnotnull(read))
-        return F.when(~kind.isin("null", *type_.strict_kinds), found)
-
-    return F.transform(F.array(documents.kind(sent)), entry)
-
-
-def _converts(type_: Type) -> bool:
-    return any(isinstance(part, Scalar) and part.lax_kinds for part in type_.walk())

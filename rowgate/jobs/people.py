@@ -2,6 +2,7 @@
 
 import re
 import unicodedata
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -140,13 +141,13 @@ def person_adult_gate(
 
 @job
 def custom_name_rule(
-    spark: SparkSession, data_dir: str, rule: PythonRule = PythonRule(two_words)
+    spark: SparkSession, data_dir: str, rule: Callable[[str], str] = two_words
 ) -> DataFrame:
     """Run the caller's own Python code on the names of people and of the employees in staff lists.
 
     Returns one row per name that is a string: what the rule made of it, or why it refused.
     """
-    named_person = Record("Named", [Field("name", TEXT.where(rule))])
+    named_person = Record("Named", [Field("name", TEXT.where(PythonRule(rule)))])
     contracts = {PEOPLE: named_person, STAFF_LISTS: ListOf(named_person)}
     nothing = F.lit(None).cast("string")
 

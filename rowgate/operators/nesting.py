@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowgate.functions.columns import let, struct_of
+from rowgate.functions.text import captured
 
 
 def nested_list(item: Column, order: Sequence[Column]) -> Column:
@@ -27,15 +28,15 @@ def salvage(checked: DataFrame, list_field: str) -> DataFrame:
     for a row that stays rejected: ``kept``, the original indexes of the remaining items, and
     ``dropped``, an ``array<struct<index, faults>>``.
     """
-    in_item = rf"^{re.escape(list_field)}\.([0-9]+)"
+
+    def index_in(path: Column) -> Column:
+        return captured(path, rf"^{re.escape(list_field)}\.([0-9]+)").try_cast("int")
+
     faults, indexes, items = F.col("faults"), F.col("indexes"), F.col("record")[list_field]
     is_usable = F.forall(indexes, F.isnotnull)
     record = F.col("record").withField(list_field, F.transform("kept", lambda i: F.get(items, i)))
     return (
-        checked.withColumn(
-            "indexes",
-            F.transform(faults, lambda f: F.regexp_extract(f["path"], in_item, 1).try_cast("int")),
-        )
+        checked.withColumn("indexes", F.transform(faults["path"], index_in))
         .withColumns(
             {
                 "kept": F.when(is_usable, F.array_except(_places(items), indexes)),

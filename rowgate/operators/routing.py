@@ -2,19 +2,18 @@
 
 from collections.abc import Mapping
 from functools import reduce
-from operator import add, and_
+from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowgate.contracts import Record, Type
+from rowgate.contracts import Field, ListOf, Record, Type
 from rowgate.functions import documents
-from rowgate.functions.faults import is_valid
-from rowgate.operators.validate import validate_json
+from rowgate.functions.columns import all_of, let, struct_of
+from rowgate.operators.validate import validate_column
 
-_DOCUMENT = "_rowgate_document"
-_KEYS = "_rowgate_keys"
-_CANDIDATE = "_rowgate_candidate"
+_OFFERS = "_rowgate_offers"
+_FAILED = "_rowgate_failed"
 
 
 def route(rows: DataFrame, contracts: Mapping[str, Type], column: str = "payload") -> DataFrame:
@@ -22,27 +21,38 @@ def route(rows: DataFrame, contracts: Mapping[str, Type], column: str = "payload
 
     Adds one column per contract, under its name, with the record or null; ``matches``, the number
     of satisfied contracts; and ``routed_to``: the name of the first, ``unmatched`` or ``malformed``.
+
+    The contracts are read side by side, as the fields of one record. A payload is offered only to
+    those whose required keys it has, so most payloads are really read just once.
     """
-    document = F.col(_DOCUMENT)
-    rows = rows.withColumn(_DOCUMENT, F.explode(F.array(documents.parse(F.col(column)))))
-    rows = rows.withColumn(_KEYS, F.map_keys(documents.members(document)))
-    for name, contract in contracts.items():
-        candidates = rows.withColumn(_CANDIDATE, F.when(_may_satisfy(contract), document))
-        checked = validate_json(candidates, contract, _CANDIDATE, prefix=f"{name}_")
-        rows = checked.withColumnRenamed(f"{name}_record", name)
-    satisfies = {name: is_valid(f"{name}_faults") for name in contracts}
-    no_match = F.when(F.isnull(document), "malformed").otherwise("unmatched")
-    return rows.withColumns(
-        {
-            "routed_to": F.coalesce(*(F.when(ok, name) for name, ok in satisfies.items()), no_match),
-            "matches": reduce(add, (ok.cast("int") for ok in satisfies.values())),
-        }
-    ).drop(_DOCUMENT, _KEYS, _CANDIDATE, *(f"{name}_faults" for name in contracts))
-
-
-def _may_satisfy(contract: Type) -> Column:
-    """False where a required key is absent, which spares most payloads most of the contracts."""
+
+    def offers(document: Column) -> Column:
+        def by_keys(keys: Column) -> Column:
+            fits = {name: _may_fit(contract, keys) for name, contract in contracts.items()}
+            return struct_of(**{name: F.when(fits[name], document) for name in contracts})
+
+        return F.when(F.isnotnull(document), let(F.map_keys(documents.members(document)), by_keys))
+
+    together = Record("Routes", [Field(name, type_, default=None) for name, type_ in contracts.items()])
+    offered = F.transform(F.array(documents.parse(F.col(column))), offers)
+    checked = validate_column(
+        rows.withColumn(_OFFERS, F.explode(offered)), together, _OFFERS, partial=True
+    ).withColumn(_FAILED, F.transform("faults.path", lambda path: F.substring_index(path, ".", 1)))
+
+    record = F.col("record")
+    satisfies = {n: F.isnotnull(record[n]) & ~F.array_contains(_FAILED, n) for n in contracts}
+    no_match = F.when(F.isnull(record), "malformed").otherwise("unmatched")
+    added = {name: F.when(is_met, record[name]) for name, is_met in satisfies.items()}
+    added["matches"] = reduce(add, (is_met.cast("int") for is_met in satisfies.values()))
+    added["routed_to"] = F.coalesce(*(F.when(satisfies[name], name) for name in contracts), no_match)
+    return checked.withColumns(added).select(*rows.columns, *added)
+
+
+def _may_fit(contract: Type, keys: Column) -> Column:
+    """False where the root's keys, null unless it is an object, already rule a contract out."""
+    if isinstance(contract, ListOf):
+        return F.isnull(keys)
     if not isinstance(contract, Record) or contract.before or contract.ignore_case:
         return F.lit(True)
     required = [contract.keys_of(field) for field in contract.fields if field.is_required]
-    return reduce(and_, (F.arrays_overlap(_KEYS, F.lit(keys)) for keys in required), F.lit(True))
+    return all_of(F.arrays_overlap(keys, F.lit(choices)) for choices in required)

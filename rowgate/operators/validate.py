@@ -19,7 +19,7 @@ from rowgate.functions import documents
 from rowgate.functions.columns import column_named
 from rowgate.plans.inputs import VARIANT, StructMembers
 from rowgate.plans.readers import Slot
-from rowgate.plans.validation import STATE, Options, validation_for
+from rowgate.plans.validation import Options, validation_for
 
 _DOCUMENT_ROOT = Slot(problems.MALFORMED, problems.wrong_type("a value other than null"))
 _COLUMN_ROOT = Slot(problems.MISSING, problems.NULL)
@@ -33,6 +33,7 @@ def validate_json(
     strict: bool | str = False,
     partial: bool = False,
     supplied: bool = False,
+    conversions: bool = False,
     prefix: str = "",
 ) -> DataFrame:
     """Validate a column of JSON documents.
@@ -44,12 +45,14 @@ def validate_json(
             mode row by row.
         partial: keep the record of a rejected row, with null for each part that has a fault.
         supplied: also add ``supplied``, the sorted names of the fields whose key was present.
+        conversions: also add ``conversions``, with the ``path`` and ``kind`` of each number or
+            boolean that came as another kind, and whether it ``is_converted``.
         prefix: put before the names of the added columns.
     """
     document = column_named(column)
     if rows.schema[column].dataType != VARIANT:
         document = documents.parse(document)
-    options = Options(strict, partial, supplied, prefix)
+    options = Options(strict, partial, supplied, conversions, prefix)
     return _validate(rows, contract, document, _DOCUMENT_ROOT, options)
 
 
@@ -79,5 +82,5 @@ def validate_table(rows: DataFrame, contract: Record, **options: Any) -> DataFra
 def _validate(
     rows: DataFrame, contract: Type, raw: Column, root: Slot, options: Options
 ) -> DataFrame:
-    rows = rows.withColumn(STATE, raw)
-    return validation_for(contract, rows.schema[STATE].dataType, root, options).apply(rows)
+    input_type = rows.select(raw).schema[0].dataType
+    return validation_for(contract, input_type, root, options).apply(rows, raw)

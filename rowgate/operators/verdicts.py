@@ -1,4 +1,7 @@
-"""What to do with validated rows: set the bad ones aside, or let one of them stop the job."""
+"""What to do with validated rows: set the bad ones aside, or let one of them stop the job.
+
+Wherever a record's fields become columns, a list or scalar becomes the one column ``value``.
+"""
 
 import json
 import re
@@ -11,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rowgate.functions.columns import named, struct_of
-from rowgate.functions.faults import fault_list, is_valid
+from rowgate.functions.faults import fault_counts, fault_list, is_valid
 from rowgate.sources.store import Commit, Store
 
 ACCEPTED = "accepted"
@@ -30,7 +33,7 @@ class InvalidRowError(ValueError):
 
 def accepted(checked: DataFrame, *keep: str | Column) -> DataFrame:
     """The valid rows, with the record's fields as columns."""
-    return checked.where(is_valid()).select(*keep, "record.*")
+    return _with_fields(checked).where(is_valid()).select(*keep, "record.*")
 
 
 def fault_rows(checked: DataFrame, *keep: str | Column) -> DataFrame:
@@ -38,9 +41,19 @@ def fault_rows(checked: DataFrame, *keep: str | Column) -> DataFrame:
     return checked.select(*keep, F.inline("faults"))
 
 
+def fault_summary(checked: DataFrame, *by: str) -> DataFrame:
+    """Per group, ``field_path`` and ``code``: the number of ``faults`` and of ``records`` with one."""
+    return (
+        checked.select(*by, F.inline(fault_counts()))
+        .groupBy(*by, "field_path", "code")
+        .agg(*named(faults=F.sum("faults"), records=F.count("*")))
+    )
+
+
 def report(checked: DataFrame, *keep: str | Column) -> DataFrame:
     """Every row with ``is_valid``, its faults as the text ``errors``, and the record's fields."""
-    return checked.select(*keep, *named(is_valid=is_valid(), errors=fault_list()), "record.*")
+    verdict = named(is_valid=is_valid(), errors=fault_list())
+    return _with_fields(checked).select(*keep, *verdict, "record.*")
 
 
 def with_evidence(checked: DataFrame, *keep: str) -> DataFrame:
@@ -58,15 +71,12 @@ def write_verdicts(
 ) -> None:
     """Write valid rows to the table ``accepted`` and the others to ``quarantine``, in one pass.
 
-    A record's fields become columns. A list or scalar becomes the one column ``value``.
-
     Args:
         keep: the columns that identify a row; both tables get them.
         evidence: the raw columns that the quarantine holds beside the faults.
         append: which of the two tables to add to instead of replacing.
     """
-    if not isinstance(checked.schema["record"].dataType, T.StructType):
-        checked = checked.withColumn("record", struct_of(value=F.col("record")))
+    checked = _with_fields(checked)
     fields = checked.schema["record"].dataType.names
     commit.split(
         checked.select(*keep, "record.*", *evidence, "faults"),
@@ -112,10 +122,17 @@ def publish_all_or_nothing(store: Store, table: str, checked: DataFrame, id_colu
 
     Checking and writing are one pass, so a bad row ends the load without reading the rest.
     """
+    rows = require_valid(_with_fields(checked), id_column).select(id_column, "record.*")
     try:
-        store.replace(table, require_valid(checked, id_column).select(id_column, "record.*"))
+        store.replace(table, rows)
     except (PySparkException, Py4JJavaError) as error:
         found = re.search(_REPORT_START + r'(\{"row":.*?"code":"\w+"\})', str(error))
         if found is None:
             raise
         raise InvalidRowError(**json.loads(found[1])) from error
+
+
+def _with_fields(checked: DataFrame) -> DataFrame:
+    if isinstance(checked.schema["record"].dataType, T.StructType):
+        return checked
+    return checked.withColumn("record", struct_of(value=F.col("record")))

@@ -12,6 +12,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rowgate.plans.state import Changes, State, changed_item, of_part
+
 
 @dataclass(frozen=True)
 class PythonCall:
@@ -19,28 +21,32 @@ class PythonCall:
 
     function: Callable[[Any], Any]
     data_type: T.DataType
-    take: Callable[[Column], Column]
-    put: Callable[[Column, Column], Column]
+    take: Callable[[State], Column]
+    put: Callable[[State, Column], Changes]
     list_depth: int = 0
 
-    def inside(self, name: str) -> "PythonCall":
-        """This call, seen from a struct that holds its state in field ``name``."""
+    def in_part(self, key: str) -> "PythonCall":
+        """This call, seen from the record of which its field is a part."""
         return replace(
             self,
-            take=lambda state: self.take(state[name]),
-            put=lambda state, outcome: state.withField(name, self.put(state[name], outcome)),
+            take=lambda state: self.take(state.part(key)),
+            put=lambda state, outcome: of_part(key, self.put(state.part(key), outcome)),
         )
 
-    def for_each(self) -> "PythonCall":
-        """This call, seen from an array of its states."""
+    def in_items(self) -> "PythonCall":
+        """This call, seen from the list in whose ``items`` its field lies."""
+
+        def put_one(item: Column, outcome: Column) -> Column:
+            return changed_item(item, self.put(State(item), outcome))
+
         return replace(
             self,
-            take=lambda states: F.transform(states, self.take),
-            put=lambda states, outcomes: F.zip_with(states, outcomes, self.put),
+            take=lambda state: F.transform(state["items"], lambda item: self.take(State(item))),
+            put=lambda state, outcomes: {"items": F.zip_with(state["items"], outcomes, put_one)},
             list_depth=self.list_depth + 1,
         )
 
-    def outcomes(self, state: Column) -> Column:
+    def outcomes(self, state: State) -> Column:
         """One ``struct<value, refusal>`` per value taken, nested like the values."""
         function, list_depth = self.function, self.list_depth
 

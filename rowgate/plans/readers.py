@@ -1,19 +1,17 @@
 """Readers: for each part of a contract, the expressions that give its value and its faults.
 
-Validation needs most results more than once. A converted age is compared with two bounds and is
-also the output. Written as one expression, each use would parse the payload again. So a reader works
-in *steps*. A step maps the previous step's struct, the *state*, to a new one, and becomes one
-projection. A record runs the steps of its fields side by side and a list runs those of its item under
-``transform``, so the number of projections depends on the depth of a contract and not on its width.
-:meth:`Reader.value` and :meth:`Reader.findings` then only pick from the last state.
+Validation needs most results more than once. A converted age is compared with two bounds and is also
+the output. Written as one expression, each use would parse the payload again. So a reader works in
+*steps*, each of which adds named results to a :class:`~rowgate.plans.state.State` and becomes one
+projection. A record runs the steps of its fields side by side, and a list runs those of its item
+under ``transform``. The number of projections thus grows with a contract's depth, not its width.
 """
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
+from functools import partial
 from itertools import zip_longest
-from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,13 +22,11 @@ from rowgate.contracts.rules import Check, PythonRule, Rewrite, Rule
 from rowgate.contracts.scalars import Scalar
 from rowgate.contracts.types import EXTRAS, REQUIRED, Computed, Field, Json, ListOf, Record, Type
 from rowgate.functions import documents
-from rowgate.functions.columns import let, struct_of
-from rowgate.functions.faults import ROOT
+from rowgate.functions.columns import all_of, let, struct_of
 from rowgate.plans import inputs
+from rowgate.plans.findings import Path, finding, first_refusal, joined, path_text, rewritten
 from rowgate.plans.python_rules import PythonCall
-
-Step = Callable[[Column], Column]
-Path = tuple[str | Column, ...]
+from rowgate.plans.state import Changes, State, Step, changed_item, of_part
 
 _SIZE_CODES = ("min_items", "max_items")
 
@@ -58,30 +54,41 @@ class Slot:
         """The start of a ``when`` chain of problems, which settles absent and null values."""
         return F.when(F.isnull(kind), self.if_absent).when(kind == "null", self.if_null)
 
-    def fill(self, state: Column, value: Column) -> Column:
+    def fill(self, kind: Column, value: Column) -> Column:
         """The value, or the default if the input was absent."""
         if self.default is None:
             return value
-        return F.when(F.isnull(state["kind"]), self.default).otherwise(value)
+        return F.when(F.isnull(kind), self.default).otherwise(value)
 
 
 class Reader(ABC):
-    """Reads one value of a contract. The first of its ``steps`` takes the raw input."""
+    """Reads one value: :meth:`start`, then the ``steps``, then the ``python_calls``.
+
+    The other methods only pick from the state that results.
+    """
 
     steps: list[Step]
     python_calls: list[PythonCall]
 
     @abstractmethod
-    def value(self, state: Column) -> Column:
-        """The typed value. Parts that have a fault are null."""
+    def start(self, raw: Column) -> Changes:
+        """The first state. It has a ``kind``, which is SQL null if the value is absent."""
 
     @abstractmethod
-    def is_clean(self, state: Column) -> Column:
+    def value(self, state: State) -> Column:
+        """The typed value. Scalars that have a fault are null."""
+
+    @abstractmethod
+    def is_clean(self, state: State) -> Column:
         """Whether there is no fault. Much cheaper than :meth:`findings`, which valid rows skip."""
 
     @abstractmethod
-    def findings(self, state: Column, path: Path) -> Column:
-        """An array of ``(path, problem)``, with a null for each thing that was found in order."""
+    def findings(self, state: State, path: Path) -> Column:
+        """The array of findings."""
+
+    @abstractmethod
+    def conversions(self, state: State, path: Path) -> Column:
+        """An array of ``(path, kind, is_converted)``, with nulls for values of the right kind."""
 
 
 def reader_for(type_: Type, input_type: T.DataType, slot: Slot, strict: bool | Column) -> Reader:
@@ -99,44 +106,52 @@ def reader_for(type_: Type, input_type: T.DataType, slot: Slot, strict: bool | C
 
 
 class ScalarReader(Reader):
-    """Splits the input into kind and text, converts it, and judges the result."""
+    """Splits the input into kind and text, converts it, and judges the result.
+
+    A column that already has the declared type is only judged.
+    """
 
     def __init__(self, scalar: Scalar, input_type: T.DataType, slot: Slot, strict: bool | Column):
         self.scalar, self.input_type, self.slot, self.strict = scalar, input_type, slot, strict
         self.rules = [rule for rule in scalar.rules if not isinstance(rule, PythonRule)]
         self.is_typed = input_type == scalar.data_type
-        reading = [self._adopt] if self.is_typed else [self._split, self._convert]
-        self.steps = [*reading, self._judge]
+        self.steps = [self._judge] if self.is_typed else [self._convert, self._judge]
         self.python_calls = [
             PythonCall(rule.function, scalar.data_type, lambda state: state["value"], _with_outcome)
             for rule in scalar.rules
             if isinstance(rule, PythonRule)
         ]
         if self.python_calls:
-            self.steps.append(lambda state: state.withField("value", self._passed(state)))
+            self.steps.append(lambda state: {"value": self._passed(state)})
 
-    def value(self, state: Column) -> Column:
-        return self.slot.fill(state, state["value"] if self.python_calls else self._passed(state))
+    def start(self, raw: Column) -> Changes:
+        kind = inputs.kind_of(raw, self.input_type)
+        if self.is_typed:
+            return {"kind": kind, "value": raw}
+        return {"kind": kind, "text": inputs.text_of(raw, self.input_type)}
 
-    def is_clean(self, state: Column) -> Column:
-        return F.isnull(state["problem"])
+    def value(self, state: State) -> Column:
+        value = state["value"] if self.python_calls else self._passed(state)
+        return self.slot.fill(state["kind"], value)
 
-    def findings(self, state: Column, path: Path) -> Column:
-        return _finding(path, state["problem"])
+    def is_clean(self, state: State) -> Column:
+        return F.isnull(state["problem"])
 
-    def _adopt(self, raw: Column) -> Column:
-        return struct_of(kind=inputs.presence_of(raw, self.input_type), value=raw)
+    def findings(self, state: State, path: Path) -> Column:
+        return F.array(finding(path, state["problem"]))
 
-    def _split(self, raw: Column) -> Column:
-        kind, text = inputs.kind_of(raw, self.input_type), inputs.text_of(raw, self.input_type)
-        return struct_of(kind=kind, text=text)
+    def conversions(self, state: State, path: Path) -> Column:
+        if self.is_typed or not self.scalar.lax_kinds:
+            return F.array()
+        kind, is_converted = state["kind"], F.isnotnull(state["value"])
+        entry = struct_of(path=path_text(path), kind=kind, is_converted=is_converted)
+        return F.array(F.when(~kind.isin("null", *self.scalar.strict_kinds), entry))
 
-    def _convert(self, state: Column) -> Column:
-        kind, text = state["kind"], state["text"]
-        value = F.when(self._takes(kind), self.scalar.convert(kind, text))
-        return struct_of(kind=kind, text=text, value=value)
+    def _convert(self, state: State) -> Changes:
+        kind = state["kind"]
+        return {"value": F.when(self._takes(kind), self.scalar.convert(kind, state["text"]))}
 
-    def _judge(self, state: Column) -> Column:
+    def _judge(self, state: State) -> Changes:
         kind, value = state["kind"], state["value"]
         problem = self.slot.vacancy(kind)
         if not self.is_typed:
@@ -144,13 +159,14 @@ class ScalarReader(Reader):
             wrong_type = problems.wrong_type(self.scalar.expected)
             problem = problem.when(F.isnull(value), failure.otherwise(wrong_type))
         if self.rules:
-            problem = problem.otherwise(_first_refusal(self.rules, value))
-        return struct_of(kind=kind, value=value, problem=problem)
+            problem = problem.otherwise(first_refusal(self.rules, value))
+        return {"problem": problem, "text": None}
 
-    def _passed(self, state: Column) -> Column:
+    def _passed(self, state: State) -> Column:
         value = state["value"]
-        has_passed = F.isnull(state["problem"]) & F.isnotnull(value)
-        return F.when(has_passed, _rewritten(self.rules, value)) if self.rules else value
+        if not self.rules:
+            return value
+        return F.when(F.isnull(state["problem"]) & F.isnotnull(value), rewritten(self.rules, value))
 
     def _takes(self, kind: Column) -> Column:
         always, laxly = self.scalar.strict_kinds, self.scalar.lax_kinds
@@ -165,43 +181,57 @@ class _ContainerReader(Reader):
     """A value with parts. Its own rules see the typed parts, and only if these have no fault."""
 
     slot: Slot
-    rules: Sequence[Rule]
+    rules: Sequence[Check | Rewrite]
     computed: Sequence[Computed] = ()
 
-    def value(self, state: Column) -> Column:
+    def value(self, state: State) -> Column:
         value = self._assembled(state)
-        if any(isinstance(rule, Rewrite) for rule in self.rules):
-            rewritten = let(value, lambda parts: _rewritten(self.rules, parts))
-            value = F.when(self.is_clean(state), rewritten).otherwise(value)
-        for field in self.computed:
-            value = value.withField(field.name, F.when(self.is_clean(state), field.derive(value)))
-        return self.slot.fill(state, F.when(state["is_open"], value))
+        if self.computed or any(isinstance(rule, Rewrite) for rule in self.rules):
+            has_passed = self._is_open(state) & self.is_clean(state)
+            value = let(has_passed, partial(self._completed, value))
+        return self.slot.fill(state["kind"], F.when(self._is_open(state), value))
 
-    def is_clean(self, state: Column) -> Column:
+    def is_clean(self, state: State) -> Column:
         parts_are_clean = self._parts_are_clean(state)
         return parts_are_clean & F.isnull(self._refusal(state)) if self.rules else parts_are_clean
 
-    def findings(self, state: Column, path: Path) -> Column:
+    def findings(self, state: State, path: Path) -> Column:
         found = self._part_findings(state, path)
         if not self.rules:
             return found
-        return _joined([found, let(self._refusal(state), lambda problem: _finding(path, problem))])
+        return joined([found, F.array(let(self._refusal(state), partial(finding, path)))])
+
+    @abstractmethod
+    def _is_open(self, state: State) -> Column:
+        """Whether the input is a container whose parts are read."""
 
     @abstractmethod
-    def _assembled(self, state: Column) -> Column:
+    def _assembled(self, state: State) -> Column:
         """The typed parts as one value."""
 
     @abstractmethod
-    def _parts_are_clean(self, state: Column) -> Column:
+    def _parts_are_clean(self, state: State) -> Column:
         """Whether neither the container's shape nor any part has a fault."""
 
     @abstractmethod
-    def _part_findings(self, state: Column, path: Path) -> Column:
+    def _part_findings(self, state: State, path: Path) -> Column:
         """The findings on the container's shape and on its parts."""
 
-    def _refusal(self, state: Column) -> Column:
-        refusal = let(self._assembled(state), lambda value: _first_refusal(self.rules, value))
-        return F.when(state["is_open"] & self._parts_are_clean(state), refusal)
+    def _refusal(self, state: State) -> Column:
+        refusal = let(self._assembled(state), partial(first_refusal, self.rules))
+        return F.when(self._is_open(state) & self._parts_are_clean(state), refusal)
+
+    def _completed(self, value: Column, has_passed: Column) -> Column:
+        def with_rewrites(parts: Column) -> Column:
+            return F.when(has_passed, rewritten(self.rules, parts)).otherwise(parts)
+
+        def with_computed(field: Computed, parts: Column) -> Column:
+            return parts.withField(field.name, F.when(has_passed, field.derive(parts)))
+
+        value = let(value, with_rewrites)
+        for field in self.computed:
+            value = let(value, partial(with_computed, field))
+        return value
 
 
 class ListReader(_ContainerReader):
@@ -215,48 +245,53 @@ class ListReader(_ContainerReader):
         if_null = None if list_.nullable_items else problems.NULL
         item_type = inputs.list_type(input_type).elementType
         self.item = reader_for(list_.item, item_type, Slot(if_null, if_null), strict)
-        self.steps = [self._open, *map(self._for_each, self.item.steps[1:])]
-        self.python_calls = [call.for_each().inside("items") for call in self.item.python_calls]
+        self.steps = [partial(self._advance, step) for step in self.item.steps]
+        self.python_calls = [call.in_items() for call in self.item.python_calls]
 
-    def _open(self, raw: Column) -> Column:
-        items = F.transform(inputs.as_list(raw, self.input_type), self.item.steps[0])
-        return struct_of(kind=inputs.presence_of(raw, self.input_type), items=items)
+    def start(self, raw: Column) -> Changes:
+        sent = inputs.as_list(raw, self.input_type)
+        items = F.transform(sent, lambda item: struct_of(**self.item.start(item)))
+        return {"kind": inputs.presence_of(raw, self.input_type), "items": items}
+
+    def conversions(self, state: State, path: Path) -> Column:
+        return self._of_items(self.item.conversions, state, path)
+
+    @staticmethod
+    def _advance(step: Step, state: State) -> Changes:
+        items = F.transform(state["items"], lambda item: changed_item(item, step(State(item))))
+        return {"items": items}
 
     @staticmethod
-    def _for_each(step: Step) -> Step:
-        def advance(state: Column) -> Column:
-            items = state["items"]
-            is_open = F.isnotnull(items)
-            return struct_of(kind=state["kind"], is_open=is_open, items=F.transform(items, step))
+    def _of_items(of_item: Callable[[State, Path], Column], state: State, path: Path) -> Column:
+        arrays = F.transform(state["items"], lambda item, i: of_item(State(item), (*path, i)))
+        return F.coalesce(F.flatten(arrays), F.array())
 
-        return advance
+    def _is_open(self, state: State) -> Column:
+        return F.isnotnull(state["items"])
 
-    def _assembled(self, state: Column) -> Column:
-        return F.transform(state["items"], self.item.value)
+    def _assembled(self, state: State) -> Column:
+        return F.transform(state["items"], lambda item: self.item.value(State(item)))
 
-    def _parts_are_clean(self, state: Column) -> Column:
-        items_are_clean = F.coalesce(F.forall(state["items"], self.item.is_clean), F.lit(True))
-        return F.isnull(self._shape_problem(state)) & items_are_clean
+    def _parts_are_clean(self, state: State) -> Column:
+        items_are_clean = F.forall(state["items"], lambda item: self.item.is_clean(State(item)))
+        return F.isnull(self._shape_problem(state)) & F.coalesce(items_are_clean, F.lit(True))
 
-    def _part_findings(self, state: Column, path: Path) -> Column:
-        inner = F.transform(state["items"], lambda item, i: self.item.findings(item, (*path, i)))
-        on_list = _finding(path, self._shape_problem(state))
-        return _joined([on_list, F.coalesce(F.flatten(inner), F.array())])
+    def _part_findings(self, state: State, path: Path) -> Column:
+        on_list = F.array(finding(path, self._shape_problem(state)))
+        return joined([on_list, self._of_items(self.item.findings, state, path)])
 
-    def _shape_problem(self, state: Column) -> Column:
-        items = state["items"]
+    def _shape_problem(self, state: State) -> Column:
         return (
             self.slot.vacancy(state["kind"])
-            .when(F.isnull(items), problems.wrong_type("a list"))
-            .otherwise(_first_refusal(self.size_rules, items))
+            .when(F.isnull(state["items"]), problems.wrong_type("a list"))
+            .otherwise(first_refusal(self.size_rules, state["items"]))
         )
 
 
 class RecordReader(_ContainerReader):
     """Opens an object, picks each field's input from it, and reads the fields side by side.
 
-    After picking, the state holds ``own``, what is known about the object itself, and one state per
-    field. Those are named by position, because field names may differ only in case.
+    Their parts of the state are named by position, because a field may have any name.
     """
 
     def __init__(self, record: Record, input_type: T.DataType, slot: Slot, strict: bool | Column):
@@ -268,96 +303,93 @@ class RecordReader(_ContainerReader):
             key: reader_for(f.type, self.members.value_type(f), Slot.of_field(f), strict)
             for key, f in self.fields.items()
         }
-        later_steps = zip_longest(*(reader.steps[1:] for reader in self.readers.values()))
-        self.steps = [self._open]
+        self.steps = []
         if record.before:
             self.steps.append(self._screen)
         if record.ignore_case:
-            self.steps.append(self._index)
-        self.steps += [self._pick, *map(self._side_by_side, later_steps)]
+            self.steps.append(lambda state: {"members": self.members.indexed(state["members"])})
+        self.steps.append(self._pick)
+        for abreast in zip_longest(*(reader.steps for reader in self.readers.values())):
+            self.steps.append(partial(self._advance, abreast))
         self.python_calls = [
-            call.inside(key) for key, part in self.readers.items() for call in part.python_calls
+            call.in_part(key) for key, part in self.readers.items() for call in part.python_calls
         ]
 
-    def supplied(self, state: Column) -> Column:
+    def start(self, raw: Column) -> Changes:
+        return {"kind": inputs.presence_of(raw, self.input_type), "members": self.members.open(raw)}
+
+    def conversions(self, state: State, path: Path) -> Column:
+        return joined(
+            self.readers[key].conversions(state.part(key), (*path, field.name))
+            for key, field in self.fields.items()
+            if any(isinstance(part, Scalar) and part.lax_kinds for part in field.type.walk())
+        )
+
+    def supplied(self, state: State) -> Column:
         """The sorted names of the fields whose key was present."""
-        names = [F.when(F.isnotnull(state[k]["kind"]), f.name) for k, f in self.fields.items()]
+        names = [F.when(F.isnotnull(state.part(k)["kind"]), f.name) for k, f in self.fields.items()]
         return F.sort_array(F.array_compact(F.array(*names).cast("array<string>")))
 
-    def _open(self, raw: Column) -> Column:
-        kind = inputs.presence_of(raw, self.input_type)
-        return struct_of(kind=kind, members=self.members.open(raw))
-
-    def _screen(self, state: Column) -> Column:
+    def _screen(self, state: State) -> Changes:
         members, rules = state["members"], _column_rules(self.record.before)
-        refusal = F.when(F.isnotnull(members), _first_refusal(rules, members))
+        refusal = F.when(F.isnotnull(members), first_refusal(rules, members))
         has_passed = F.isnotnull(members) & F.isnull(refusal)
-        rewritten = F.when(has_passed, _rewritten(rules, members)).otherwise(members)
-        return struct_of(kind=state["kind"], members=rewritten, refusal=refusal)
+        return {"refusal": refusal, "members": F.when(has_passed, rewritten(rules, members))}
 
-    def _index(self, state: Column) -> Column:
-        return state.withField("members", self.members.indexed(state["members"]))
-
-    def _pick(self, state: Column) -> Column:
-        kind, members = state["kind"], state["members"]
-        problem = self.slot.vacancy(kind).when(F.isnull(members), problems.wrong_type("an object"))
-        is_open = F.isnotnull(members)
+    def _pick(self, state: State) -> Changes:
+        members = state["members"]
+        closed = F.when(F.isnull(members), problems.wrong_type("an object"))
         if self.record.before:
-            problem = problem.otherwise(state["refusal"])
-            is_open &= F.isnull(state["refusal"])
-        own = {"problem": problem}
+            closed = F.coalesce(state["refusal"], closed)
+        problem = self.slot.vacancy(state["kind"]).otherwise(closed)
+        changes = {"is_open": F.isnotnull(members), "problem": problem, "members": None}
         if self.record.extra == "forbid":
-            own["unknown_keys"] = self.members.unknown_keys(members)
+            changes["unknown_keys"] = self.members.unknown_keys(members)
         if self.record.extra == "allow":
-            own[EXTRAS] = self.members.extras(members)
-        if self.record.ignore_case:
-            own |= {key: self.members.is_ambiguous(members, f) for key, f in self.fields.items()}
-        picked = {
-            key: self.readers[key].steps[0](self.members.find(members, field))
-            for key, field in self.fields.items()
-        }
-        return struct_of(kind=kind, is_open=is_open, own=struct_of(**own), **picked)
+            changes[EXTRAS] = self.members.extras(members)
+        for key, field in self.fields.items():
+            changes |= of_part(key, self.readers[key].start(self.members.find(members, field)))
+            if self.record.ignore_case:
+                changes |= of_part(key, {"is_ambiguous": self.members.is_ambiguous(members, field)})
+        return changes
 
-    def _side_by_side(self, steps: Sequence[Step | None]) -> Step:
-        def advance(state: Column) -> Column:
-            kept = {name: state[name] for name in ("kind", "is_open", "own")}
-            advanced = {
-                key: state[key] if step is None else step(state[key])
-                for key, step in zip(self.fields, steps, strict=True)
-            }
-            return struct_of(**kept, **advanced)
+    def _advance(self, steps: Sequence[Step | None], state: State) -> Changes:
+        changes = {}
+        for key, step in zip(self.fields, steps, strict=True):
+            if step is not None:
+                changes |= of_part(key, step(state.part(key)))
+        return changes
 
-        return advance
+    def _is_open(self, state: State) -> Column:
+        return state["is_open"]
 
-    def _assembled(self, state: Column) -> Column:
-        values = {f.name: self.readers[key].value(state[key]) for key, f in self.fields.items()}
+    def _assembled(self, state: State) -> Column:
+        values = {f.name: self.readers[key].value(state.part(key)) for key, f in self.fields.items()}
         if self.record.extra == "allow":
-            values[EXTRAS] = state["own"][EXTRAS]
+            values[EXTRAS] = state[EXTRAS]
         return struct_of(**values)
 
-    def _parts_are_clean(self, state: Column) -> Column:
-        own = state["own"]
-        parts = [reader.is_clean(state[key]) for key, reader in self.readers.items()]
+    def _parts_are_clean(self, state: State) -> Column:
+        parts = [reader.is_clean(state.part(key)) for key, reader in self.readers.items()]
         if self.record.ignore_case:
-            parts += [~own[key] for key in self.fields]
+            parts += [~state.part(key)["is_ambiguous"] for key in self.fields]
         if self.record.extra == "forbid":
-            parts.append(F.size(own["unknown_keys"]) == 0)
-        all_clean = reduce(and_, parts, F.lit(True))
-        return F.when(state["is_open"], all_clean).otherwise(F.isnull(own["problem"]))
+            parts.append(F.size(state["unknown_keys"]) == 0)
+        return F.when(state["is_open"], all_of(parts)).otherwise(F.isnull(state["problem"]))
 
-    def _part_findings(self, state: Column, path: Path) -> Column:
-        own = state["own"]
+    def _part_findings(self, state: State, path: Path) -> Column:
         parts = []
         for key, field in self.fields.items():
-            found = self.readers[key].findings(state[key], (*path, field.name))
+            found = self.readers[key].findings(state.part(key), (*path, field.name))
             if self.record.ignore_case:
-                ambiguous = _finding((*path, field.name), F.lit(problems.AMBIGUOUS_KEY))
-                found = F.when(own[key], ambiguous).otherwise(found)
+                ambiguous = F.array(finding((*path, field.name), F.lit(problems.AMBIGUOUS_KEY)))
+                found = F.when(state.part(key)["is_ambiguous"], ambiguous).otherwise(found)
             parts.append(found)
         if self.record.extra == "forbid":
-            unwanted = F.lit(problems.EXTRA_KEY)
-            parts.append(F.transform(own["unknown_keys"], lambda k: _entry((*path, k), unwanted)))
-        return F.when(state["is_open"], _joined(parts)).otherwise(_finding(path, own["problem"]))
+            extra = F.lit(problems.EXTRA_KEY)
+            parts.append(F.transform(state["unknown_keys"], lambda k: finding((*path, k), extra)))
+        on_object = F.array(finding(path, state["problem"]))
+        return F.when(state["is_open"], joined(parts)).otherwise(on_object)
 
 
 class JsonReader(Reader):
@@ -367,77 +399,47 @@ class JsonReader(Reader):
         self.input_type, self.slot = input_type, slot
         inner_slot = replace(slot, if_absent=problems.MALFORMED, default=None)
         self.content = reader_for(json.content, inputs.VARIANT, inner_slot, strict)
-        self.steps = [self._parse, *map(self._inside, self.content.steps)]
-        self.python_calls = [call.inside("content") for call in self.content.python_calls]
+        self.steps = [self._enter, *(partial(self._advance, step) for step in self.content.steps)]
+        self.python_calls = [call.in_part("in") for call in self.content.python_calls]
+
+    def start(self, raw: Column) -> Changes:
+        kind = inputs.kind_of(raw, self.input_type)
+        document = documents.parse(inputs.text_of(raw, self.input_type))
+        return {"kind": kind, "document": F.when(kind == "string", document)}
 
-    def value(self, state: Column) -> Column:
-        return self.slot.fill(state, self.content.value(state["content"]))
+    def value(self, state: State) -> Column:
+        return self.slot.fill(state["kind"], self.content.value(state.part("in")))
 
-    def is_clean(self, state: Column) -> Column:
-        inner = self.content.is_clean(state["content"])
+    def is_clean(self, state: State) -> Column:
+        inner = self.content.is_clean(state.part("in"))
         return F.when(state["kind"] == "string", inner).otherwise(F.isnull(self._problem(state)))
 
-    def findings(self, state: Column, path: Path) -> Column:
-        inner = self.content.findings(state["content"], path)
-        return F.when(state["kind"] == "string", inner).otherwise(_finding(path, self._problem(state)))
+    def findings(self, state: State, path: Path) -> Column:
+        inner = self.content.findings(state.part("in"), path)
+        on_text = F.array(finding(path, self._problem(state)))
+        return F.when(state["kind"] == "string", inner).otherwise(on_text)
 
-    def _problem(self, state: Column) -> Column:
-        return self.slot.vacancy(state["kind"]).otherwise(problems.wrong_type("JSON text"))
+    def conversions(self, state: State, path: Path) -> Column:
+        return self.content.conversions(state.part("in"), path)
 
-    def _parse(self, raw: Column) -> Column:
-        kind = inputs.kind_of(raw, self.input_type)
-        document = documents.parse(inputs.text_of(raw, self.input_type))
-        return struct_of(kind=kind, content=F.when(kind == "string", document))
+    def _enter(self, state: State) -> Changes:
+        return {**of_part("in", self.content.start(state["document"])), "document": None}
 
     @staticmethod
-    def _inside(step: Step) -> Step:
-        return lambda state: struct_of(kind=state["kind"], content=step(state["content"]))
+    def _advance(step: Step, state: State) -> Changes:
+        return of_part("in", step(state.part("in")))
+
+    def _problem(self, state: State) -> Column:
+        return self.slot.vacancy(state["kind"]).otherwise(problems.wrong_type("JSON text"))
 
 
-def _column_rules(rules: Iterable[Rule]) -> list[Rule]:
+def _column_rules(rules: Iterable[Rule]) -> list[Check | Rewrite]:
     rules = list(rules)
     if any(isinstance(rule, PythonRule) for rule in rules):
         raise TypeError("a PythonRule takes a scalar; use Check or Rewrite on lists and records")
     return rules
 
 
-def _first_refusal(rules: Sequence[Rule], value: Column) -> Column:
-    """The problem of the first check that fails, each seeing the rewrites before it."""
-    refusals = []
-    for rule in rules:
-        if isinstance(rule, Rewrite):
-            value = rule.apply(value)
-        else:
-            problem = problems.problem(rule.code, rule.message)
-            refusals.append(F.when(rule.test(value), None).otherwise(problem))
-    return F.coalesce(*refusals) if refusals else F.lit(None).cast("string")
-
-
-def _rewritten(rules: Sequence[Rule], value: Column) -> Column:
-    for rule in rules:
-        if isinstance(rule, Rewrite):
-            value = rule.apply(value)
-    return value
-
-
-def _with_outcome(state: Column, outcome: Column) -> Column:
+def _with_outcome(state: State, outcome: Column) -> Changes:
     refusal = F.concat(F.lit(problems.problem("rule", "")), outcome["refusal"])
-    problem = F.coalesce(state["problem"], refusal)
-    return struct_of(kind=state["kind"], value=outcome["value"], problem=problem)
-
-
-def _entry(path: Path, problem: Column) -> Column:
-    if all(isinstance(part, str) for part in path):
-        where = F.lit(".".join(path) if path else ROOT)
-    else:
-        where = F.concat_ws(".", *map(F.lit, path))
-    return struct_of(path=where, problem=problem)
-
-
-def _finding(path: Path, problem: Column) -> Column:
-    return F.array(F.when(F.isnotnull(problem), _entry(path, problem)))
-
-
-def _joined(findings: list[Column]) -> Column:
-    # Inside lambdas Spark interprets expressions, and there flatten is several times faster than concat.
-    return F.flatten(F.array(*findings, F.array()))
+    return {"value": outcome["value"], "problem": F.coalesce(state["problem"], refusal)}

@@ -7,15 +7,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rowgate.contracts import problems
 from rowgate.contracts.types import Record, Type
-from rowgate.functions.columns import struct_of
+from rowgate.functions.columns import column_named, struct_of
+from rowgate.plans.findings import as_faults
 from rowgate.plans.python_rules import PythonCall
 from rowgate.plans.readers import RecordReader, Slot, reader_for
+from rowgate.plans.state import Changes, State, changed_rows
 
-STATE = "_rowgate_state"
-_OUTCOME = "_rowgate_outcome"
-_IS_CLEAN = "_rowgate_is_clean"
+_CONVERSIONS = "array<struct<path:string,kind:string,is_converted:boolean>>"
 
 
 @dataclass(frozen=True)
@@ -25,30 +24,33 @@ class Options:
     strict: bool | str = False
     partial: bool = False
     supplied: bool = False
+    conversions: bool = False
     prefix: str = ""
 
 
 @dataclass(frozen=True)
 class Validation:
-    """Expressions that each replace the column ``STATE``, from raw input to result."""
+    """All steps from a raw input to the output columns."""
 
-    steps: list[Column]
+    reading: list[Changes]
     python_calls: list[PythonCall]
-    is_clean: Column
-    outputs: dict[str, Column]
-
-    def apply(self, rows: DataFrame) -> DataFrame:
-        """Swap the raw input in column ``STATE`` for the output columns."""
-        for step in self.steps:
-            rows = rows.withColumn(STATE, step)
+    concluding: list[Changes]
+    outputs: list[str]
+
+    def apply(self, rows: DataFrame, raw: Column) -> DataFrame:
+        """The rows with the output columns, which replace any of the same name."""
+        state = State()
+        kept = [column_named(name) for name in rows.columns if name not in self.outputs]
+        for changes in ({"raw": raw}, *self.reading):
+            rows = changed_rows(rows, changes)
         for call in self.python_calls:
-            rows = rows.withColumn(_OUTCOME, call.outcomes(F.col(STATE)))
-            rows = rows.withColumn(STATE, _sealed(call.put(F.col(STATE), F.col(_OUTCOME))))
-        rows = rows.withColumn(_IS_CLEAN, self.is_clean).withColumn(STATE, struct_of(**self.outputs))
-        rows = rows.drop(_OUTCOME, _IS_CLEAN, *self.outputs)
+            rows = changed_rows(rows, {"outcome": call.outcomes(state)})
+            rows = changed_rows(rows, call.put(state, state["outcome"]))
+        for changes in self.concluding:
+            rows = changed_rows(rows, changes)
         # Catalyst pushes a filter through a projection by copying the projection's expressions into
         # it, which would repeat the whole validation. It pushes nothing through a generator.
-        return rows.select("*", F.inline(F.array(STATE))).drop(STATE)
+        return rows.select(*kept, F.inline(F.array(state["outputs"])))
 
 
 def validation_for(
@@ -67,45 +69,28 @@ def validation_for(
 def _build(contract: Type, input_type: T.DataType, root: Slot, options: Options) -> Validation:
     strict = options.strict
     if isinstance(strict, str):
-        strict = F.coalesce(F.col(strict), F.lit(False))
+        strict = F.coalesce(column_named(strict), F.lit(False))
     reader = reader_for(contract, input_type, root, strict)
     if options.supplied and not isinstance(reader, RecordReader):
         raise TypeError("only a record has supplied fields")
 
-    state = F.col(STATE)
-    is_clean = F.col(_IS_CLEAN)
-    value, faults = reader.value(state), _as_faults(reader.findings(state, ()))
+    state = State()
+    value, faults = reader.value(state), as_faults(reader.findings(state, ()))
     outputs = {
-        "record": value if options.partial else F.when(is_clean, value),
-        "faults": F.when(is_clean, F.array()).otherwise(faults),
+        "record": value if options.partial else F.when(state["is_clean"], value),
+        "faults": F.when(state["is_clean"], F.array()).otherwise(faults),
     }
     if options.supplied:
         outputs["supplied"] = reader.supplied(state)
+    if options.conversions:
+        outputs["conversions"] = F.array_compact(reader.conversions(state, ()).cast(_CONVERSIONS))
+    outputs = {options.prefix + name: column for name, column in outputs.items()}
     return Validation(
-        steps=[_sealed(step(state)) for step in reader.steps],
+        reading=[reader.start(state["raw"]), *(step(state) for step in reader.steps)],
         python_calls=reader.python_calls,
-        is_clean=reader.is_clean(state),
-        outputs={options.prefix + name: column for name, column in outputs.items()},
+        concluding=[{"is_clean": reader.is_clean(state)}, {"outputs": struct_of(**outputs)}],
+        outputs=list(outputs),
     )
 
 
 _build_once = lru_cache(maxsize=128)(_build)
-
-
-def _sealed(state: Column) -> Column:
-    """The same struct, in a form that Catalyst does not look into.
-
-    It would paste a plain ``struct(...)`` into every use in the next step before simplifying, and
-    over several steps the plan would grow exponentially.
-    """
-    return F.element_at(F.array(state), 1)
-
-
-def _as_faults(findings: Column) -> Column:
-    def fault(finding: Column) -> Column:
-        code_and_message = F.split(finding["problem"], problems.SEPARATOR, 2)
-        return struct_of(
-            path=finding["path"], code=code_and_message[0], message=code_and_message[1]
-        )
-
-    return F.transform(F.filter(findings, F.isnotnull), fault)

@@ -50,7 +50,7 @@ SCHEMAS = {
         l_linestatus string, l_shipdate timestamp_ntz""",
 }
 
-_LEAST_TASK_BYTES = 64 * 1024
+_LEAST_TASK_BYTES = 256 * 1024
 _ROW_GROUP_BYTES = 128 * 1024 * 1024
 
 
