@@ -1,7 +1,6 @@
 """The command line: run a job, follow a stream, or apply a contract of your own to files."""
 
 import argparse
-import importlib
 import inspect
 import json
 import pkgutil
@@ -13,9 +12,9 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
-from rowgate import jobs
 from rowgate.contracts import Type, from_annotation, from_json_schema, to_json_schema
 from rowgate.functions.times import Period
+from rowgate.jobs import Job, all_jobs
 from rowgate.operators.verdicts import (
     ACCEPTED,
     InvalidRowError,
@@ -136,10 +135,8 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _add_jobs(run: argparse.ArgumentParser) -> None:
-    for module in pkgutil.iter_modules(jobs.__path__, f"{jobs.__name__}."):
-        importlib.import_module(module.name)
     names = run.add_subparsers(required=True, metavar="job")
-    for name, job in sorted(jobs.JOBS.items()):
+    for name, job in all_jobs().items():
         about = inspect.getdoc(job)
         sub = names.add_parser(name, help=about.splitlines()[0], description=about)
         sub.set_defaults(job=job)
@@ -157,7 +154,7 @@ def _session() -> SparkSession:
     return SparkSession.getActiveSession() or get_session()
 
 
-def _run(job: Callable, result_dir: str | None, **parameters: Any) -> None:
+def _run(job: Job, result_dir: str | None, **parameters: Any) -> None:
     """Run a batch job on the tables of a folder."""
     result = job(_session(), **parameters)
     if result_dir is None:

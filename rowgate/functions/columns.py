@@ -1,12 +1,14 @@
 """Shorthands for building columns."""
 
 from collections.abc import Callable, Iterable, Mapping
-from functools import cache, reduce
+from functools import cache, partial, reduce
 from itertools import chain
 from operator import and_
+from typing import Any
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def named(**columns: Column) -> list[Column]:
@@ -32,6 +34,16 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def literal(value: Any, data_type: T.DataType) -> Column:
+    """A Python value as a constant of the given type. Dicts and objects become structs."""
+    if value is not None and isinstance(data_type, T.ArrayType):
+        return F.array(*(literal(item, data_type.elementType) for item in value)).cast(data_type)
+    if value is not None and isinstance(data_type, T.StructType):
+        part = value.get if isinstance(value, Mapping) else partial(getattr, value)
+        return struct_of(**{f.name: literal(part(f.name), f.dataType) for f in data_type})
+    return F.lit(value).cast(data_type)
+
+
 def lookup(table: Mapping[str, str], key: Column) -> Column:
     """The entry for ``key`` in a small constant table; null if it has none."""
     return F.try_element_at(_constant_map(tuple(table.items())), key)

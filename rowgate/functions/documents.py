@@ -16,7 +16,7 @@ NUMBER_TOKEN = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
 
 # A number that a variant would blur travels as a string behind this mark. It is made of two
 # Unicode noncharacters, which the standard reserves for a program's internal use.
-_MARK = "﷐﷯"
+_MARK = "\ufdd0\ufdef"
 _MAY_HOLD_FRAGILE_NUMBER = r"[0-9](?:[eE][-+0-9]|[0-9.]{18})"
 _SAFE_NUMBER = r"-?[0-9.]{1,18}+(?![0-9.eE])"
 _NEXT_FRAGILE_NUMBER = (

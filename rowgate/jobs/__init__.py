@@ -5,14 +5,25 @@ Every job is a function ``(spark, data_dir, ...) -> DataFrame``. One that writes
 back. Without an ``output_dir`` the tables go to the scratch folder.
 """
 
+import importlib
+import pkgutil
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-JOBS: dict[str, Callable[..., DataFrame]] = {}
+Job = Callable[..., DataFrame]
 
+_JOBS: dict[str, Job] = {}
 
-def job(function: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+
+def job(function: Job) -> Job:
     """Offer a function on the command line under its own name."""
-    JOBS[function.__name__] = function
+    _JOBS[function.__name__] = function
     return function
+
+
+def all_jobs() -> dict[str, Job]:
+    """The jobs of all modules of this package, by name."""
+    for module in pkgutil.iter_modules(__path__, f"{__name__}."):
+        importlib.import_module(module.name)
+    return dict(sorted(_JOBS.items()))

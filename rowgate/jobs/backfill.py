@@ -55,7 +55,7 @@ def backfill(
     # The feeds differ widely in size, so running them side by side keeps the cluster busy.
     with ThreadPoolExecutor(len(FEEDS)) as pool:
         list(pool.map(catch_up, feeds))
-    entries = (store.read(LEDGER) for store in ledgers.values() if LEDGER in store.folders())
+    entries = (store.read(LEDGER) for store in ledgers.values() if store.has_table(LEDGER))
     return reduce(DataFrame.unionByName, entries, spark.createDataFrame([], _LEDGER_SCHEMA).limit(0))
 
 

@@ -13,7 +13,7 @@ from rowgate.operators.verdicts import ACCEPTED, QUARANTINE, report, store_verdi
 from rowgate.records import FOOD, MENU
 from rowgate.sources.feeds import DOCUMENT_KEY, MENUS
 from rowgate.sources.store import Store
-from rowgate.sources.tables import read_table, spread
+from rowgate.sources.tables import read_foods, read_table
 
 DROPPED_FOODS = "dropped_foods"
 
@@ -32,8 +32,7 @@ def menu_assemble(spark: SparkSession, data_dir: str, output_dir: str | None = N
     Foods are joined to the outlets before they are gathered, so however many of them have no
     outlet, or an unknown one, they never form a list.
     """
-    rows = spread(read_table(spark, data_dir, "food_rows"), "food_id").distinct()
-    foods = validate_table(rows.withColumnRenamed("food_name", "name"), FOOD)
+    foods = validate_table(read_foods(spark, data_dir).withColumnRenamed("food_name", "name"), FOOD)
     outlets = (
         read_table(spark, data_dir, "outlets")
         .select("outlet_id", *named(name=F.col("outlet_name"), location=F.col("outlet_location")))

@@ -8,7 +8,7 @@ from rowgate.contracts import DOUBLE, INTEGER, Check, Field, Native, Record, gt,
 from rowgate.functions.columns import named
 from rowgate.functions.faults import ROOT, fault_list, is_valid
 from rowgate.jobs import job
-from rowgate.operators.nesting import nested_list
+from rowgate.operators.nesting import nest_children
 from rowgate.operators.validate import validate_table
 from rowgate.operators.verdicts import ACCEPTED, QUARANTINE
 from rowgate.sources.scratch import materialize
@@ -49,8 +49,7 @@ def order_document_check(
     lines of valid orders are ever nested. An order with more than ``lines_per_row`` lines is stored
     as several rows, numbered by ``part``, that each hold about that many.
     """
-    lines = spread(read_table(spark, data_dir, "lineitem"), "l_orderkey")
-    lines = lines.withColumnRenamed("l_orderkey", "o_orderkey")
+    lines = read_table(spark, data_dir, "lineitem").withColumnRenamed("l_orderkey", "o_orderkey")
     customers = read_table(spark, data_dir, "customer").select(
         *named(o_custkey=F.col("c_custkey"), customer=F.struct("*"))
     )
@@ -69,8 +68,11 @@ def order_document_check(
             *head, "line_count", "bad_lines", F.coalesce(faults, "faults").alias("faults")
         )
     )
+    # Lines can be exact repeats, which only their place in the files tells apart.
+    order = [F.col("l_linenumber"), F.xxhash64("_metadata.file_path", "_metadata.row_index")]
+    valid = judged.where(is_valid()).select(*head)
     with Store(spark, output_dir).commit() as commit:
-        commit.write(ACCEPTED, _nested(judged.where(is_valid()), head, lines, lines_per_row))
+        commit.write(ACCEPTED, nest_children(valid, lines, "o_orderkey", "lines", order, lines_per_row))
         commit.write(QUARANTINE, judged.where(~is_valid()))
     return judged.select(
         "o_orderkey", "line_count", "bad_lines", *named(errors=fault_list(), is_valid=is_valid())
@@ -85,23 +87,10 @@ def _digests(lines: DataFrame) -> DataFrame:
     )
     all_are_dated = F.count("l_shipdate") == F.count("*")
     return (
-        validate_table(lines, LINE)
+        validate_table(spread(lines, "o_orderkey"), LINE)
         .groupBy("o_orderkey")
         .agg(
             *named(line_count=F.count("*"), bad_lines=F.count_if(~is_valid())),
             *named(line_faults=line_faults, first_shipped=F.when(all_are_dated, F.min("l_shipdate"))),
         )
     )
-
-
-def _nested(orders: DataFrame, head: list[str], lines: DataFrame, lines_per_row: int) -> DataFrame:
-    line = F.struct(*(name for name in lines.columns if name != "o_orderkey"))
-    # Lines can be exact repeats, so they are dealt out by where they are stored and not by content.
-    place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
-    part = F.pmod("place", F.ceil(F.col("line_count") / lines_per_row)).alias("part")
-    return (
-        lines.select("o_orderkey", *named(line=line, place=place))
-        .join(orders, "o_orderkey")
-        .groupBy(*head, part)
-        .agg(nested_list(F.col("line"), [F.col("line.l_linenumber")]).alias("lines"))
-    )

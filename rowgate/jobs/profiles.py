@@ -40,14 +40,20 @@ def profile_patch_merge(
 ) -> DataFrame:
     """Apply valid profile payloads as patches to a stored table, in batches cut at the given days.
 
-    A supplied field overwrites, an explicit null clears, and a default never overwrites anything. A
-    batch that the table has already taken is skipped.
+    A supplied field overwrites, an explicit null clears, and a default never overwrites anything. The
+    ids of the payloads taken so far are stored with the profiles, so none is ever applied twice.
     """
-    table = MergedTable(Store(spark, output_dir), "profiles", combine_patches)
+    store = Store(spark, output_dir)
+    table = MergedTable(store, "profiles", combine_patches)
     payloads = USERS.read(spark, data_dir)
-    for start, end in periods_between(cuts):
-        batch = payloads.where(within(F.col("received_at"), (start, end)))
-        table.merge(as_patches(batch), batch=f"{start}..{end}")
+    for period in periods_between(cuts):
+        in_period = within(F.col("received_at"), period)
+        batch = payloads.where(in_period)
+        if store.has_table("taken"):
+            batch = batch.join(store.read("taken").where(in_period), "payload_id", "left_anti")
+        with store.commit() as commit:
+            table.merge_in(commit, as_patches(batch))
+            commit.write("taken", batch.select(*ARRIVAL_ORDER), append=True)
     return patched_profiles(table.read())
 
 

@@ -98,7 +98,7 @@ def sync_restaurants(store: Store, payloads: DataFrame) -> None:
     """
     checked = validate_json(payloads.where(F.isnotnull("outlet_id")), RESTAURANT)
     winners = latest(accepted(checked, "outlet_id", *ARRIVAL_ORDER), ["outlet_id"], ARRIVAL_ORDER)
-    has_tables = "restaurants" in store.folders()
+    has_tables = store.has_table("restaurants")
     if has_tables:
         version = F.struct(*ARRIVAL_ORDER)
         stored = store.read("restaurants").select("outlet_id", version.alias("stored"))

@@ -8,7 +8,7 @@ from rowgate.functions.columns import named
 from rowgate.functions.faults import fault_list, is_valid
 from rowgate.jobs import job
 from rowgate.operators.dump import dump, dump_json
-from rowgate.operators.inspection import first_mistyped
+from rowgate.operators.inspection import mistyped
 from rowgate.operators.validate import validate_json
 from rowgate.operators.verdicts import report, store_verdicts
 from rowgate.sources.feeds import USERS, with_document
@@ -50,9 +50,7 @@ def user_type_guard(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Nothing is converted, so ``"123"`` is not an id. Payloads that pass give no row.
     """
-    users = with_document(USERS.read(spark, data_dir))
-    mismatch = first_mistyped(F.col("document"), USER)
-    return users.select("payload_id", F.inline(F.array_compact(F.array(mismatch))))
+    return mistyped(USERS.read(spark, data_dir), USER, "payload_id")
 
 
 @job

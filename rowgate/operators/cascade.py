@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowgate.functions.columns import named, struct_of
-from rowgate.sources.scratch import materialize
+from rowgate.sources.scratch import LoopState, materialize
 
 
 def cascade(rows: DataFrame, id_column: str, references: str) -> DataFrame:
@@ -28,9 +28,9 @@ def cascade(rows: DataFrame, id_column: str, references: str) -> DataFrame:
     )
     unknown = F.lit(None).cast("bigint")
     start = materialize(rows.select(*named(node=F.col(id_column), wave=unknown, links=links)))
-    nodes = start
+    nodes, loop = start, LoopState()
     for number in count(1):
-        nodes = materialize(_relaxed(nodes, number))
+        nodes = loop.save(_relaxed(nodes, number))
         if nodes.where("improved").isEmpty():
             break
 

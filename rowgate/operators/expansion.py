@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rowgate.functions.columns import let, named, struct_of
 from rowgate.functions.text import ascii_lower
-from rowgate.sources.scratch import materialize
+from rowgate.sources.scratch import LoopState, materialize
 from rowgate.sources.variables import NAME
 
 _MENTION = rf"\$\{{({NAME})\}}"
@@ -39,9 +39,9 @@ def expand_variables(variables: DataFrame, entity: str) -> DataFrame:
     # Plain values, which most are, take part in the first pass only.
     plain = _as_target(F.when(has_mention, 2).otherwise(0), value, F.lit(""), _no_link())
     targets = variables.select(entity, F.col("var_name").alias("target"), plain.alias("next"))
-    still_open = None
+    still_open, loop = None, LoopState()
     while True:
-        state = materialize(_pasted(state, targets, entity))
+        state = loop.save(_pasted(state, targets, entity))
         previously_open, still_open = still_open, state.where(_is_open()).count()
         if still_open in (0, previously_open):
             break

@@ -54,7 +54,7 @@ def first_per_key(
 
 
 def with_group_values(
-    rows: DataFrame, keys: Sequence[str], salt_by: str, **folds: Fold
+    rows: DataFrame, keys: Sequence[str], /, salt_by: str, **folds: Fold
 ) -> DataFrame:
     """Give every row aggregates of its whole group, like a window but without gathering the group.
 

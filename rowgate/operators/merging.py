@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from rowgate.sources.store import Store
+from rowgate.sources.store import Commit, Store
 
 _MAX_PARTS = 64
 
@@ -31,14 +31,18 @@ class MergedTable:
         """Merge rows in, all or nothing. A ``batch`` name that was merged before is skipped."""
         if batch is not None and self.store.has_batch(batch):
             return
+        with self.store.commit(batch) as commit:
+            self.merge_in(commit, rows)
+
+    def merge_in(self, commit: Commit, rows: DataFrame) -> None:
+        """Merge rows in as part of a commit that changes other tables too."""
         sizes = self.store.part_sizes(self.name)
         rewrite = bool(sizes) and (
             sizes[0] < max(self.rewrite_below, 2 * sum(sizes[1:])) or len(sizes) >= _MAX_PARTS
         )
         if rewrite:
             rows = rows.unionByName(self.store.read(self.name))
-        with self.store.commit(batch) as commit:
-            commit.write(self.name, self.combine(rows), append=not rewrite)
+        commit.write(self.name, self.combine(rows), append=not rewrite)
 
     def read(self) -> DataFrame:
         """The table's current rows."""

@@ -6,20 +6,60 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowgate.functions.columns import let, struct_of
+from rowgate.functions.columns import let, named, struct_of
 from rowgate.functions.text import captured
+from rowgate.sources.scratch import materialize
 
 
 def nested_list(item: Column, order: Sequence[Column]) -> Column:
     """An aggregate: a group's non-null items as a list, sorted by ``order``; empty if it has none.
 
-    The list is one value in one row. Use it where the group is a document anyway, or group by a
-    part number as well, so that no list outgrows a task.
+    The list is one value in one row. Use it where the group is a document anyway, and
+    :func:`nest_children` where it can be of any size.
     """
     entries = F.collect_list(F.when(F.isnotnull(item), struct_of(place=F.struct(*order), item=item)))
     return F.sort_array(entries)["item"]
 
 
+def nest_children(
+    parents: DataFrame,
+    children: DataFrame,
+    key: str,
+    name: str,
+    order: Sequence[Column],
+    per_row: int = 10_000,
+) -> DataFrame:
+    """Give each parent the list ``name`` of its children; a parent without any gets an empty list.
+
+    No list outgrows a task: a parent with more than ``per_row`` children becomes several rows,
+    numbered by ``part``, of about that many each. The children are dealt out by a hash of ``order``,
+    so those columns should tell them apart.
+    """
+    crowded = materialize(
+        children.groupBy(key)
+        .agg(F.ceil(F.count("*") / per_row).alias("parts"))
+        .where(F.col("parts") > 1)
+    )
+    parts = F.coalesce("parts", F.lit(1))
+    child = F.struct(*(column for column in children.columns if column != key))
+    dealt = (
+        children.select(key, *named(child=child, place=F.struct(*order)))
+        .join(crowded, key, "left")
+        .select(key, F.pmod(F.xxhash64("place"), parts).alias("part"), "child", "place")
+    )
+    slots = (
+        parents.select(key, F.struct(*parents.columns).alias("parent"))
+        .join(crowded, key, "left")
+        .select(key, F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"), "parent")
+    )
+    return (
+        slots.join(dealt, [key, "part"], "left")
+        .groupBy(key, "part")
+        .agg(*named(parent=F.first("parent"), children=nested_list(F.col("child"), [F.col("place")])))
+        .select("parent.*", "part", F.col("children").alias(name))
+    )
+
+
 def salvage(checked: DataFrame, list_field: str) -> DataFrame:
     """Let a faulty item of a top-level list cost only itself, not the whole record.
 

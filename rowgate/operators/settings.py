@@ -71,6 +71,13 @@ class Layers:
         )
 
 
+def without_prefix(assignments: DataFrame, prefix: str) -> DataFrame:
+    """The assignments of one namespace under their bare names, to be a layer of their own."""
+    name = F.col("var_name")
+    in_namespace = assignments.where(name.startswith(fold_case(prefix)))
+    return in_namespace.withColumn("var_name", F.substr(name, F.lit(len(prefix) + 1)))
+
+
 def last_assignments(names: Sequence[str]) -> list[Column]:
     """Aggregates, one per name: its last ``(position, var_value)``; null if it has none."""
     assignment = F.struct("position", "var_value")

@@ -22,7 +22,7 @@ from rowgate.contracts.rules import Check, PythonRule, Rewrite, Rule
 from rowgate.contracts.scalars import Scalar
 from rowgate.contracts.types import EXTRAS, REQUIRED, Computed, Field, Json, ListOf, Record, Type
 from rowgate.functions import documents
-from rowgate.functions.columns import all_of, let, struct_of
+from rowgate.functions.columns import all_of, let, literal, struct_of
 from rowgate.plans import inputs
 from rowgate.plans.findings import Path, finding, first_refusal, joined, path_text, rewritten
 from rowgate.plans.python_rules import PythonCall
@@ -46,7 +46,7 @@ class Slot:
         if field.default_factory is not None:
             default = field.default_factory().cast(field.type.data_type)
         elif field.default is not REQUIRED and field.default is not None:
-            default = F.lit(field.default).cast(field.type.data_type)
+            default = literal(field.default, field.type.data_type)
         if_absent = problems.MISSING if field.is_required else None
         return cls(if_absent, None if field.nullable else problems.NULL, default)
 

@@ -58,3 +58,7 @@ class Location:
         """Rename this file or folder. It never replaces anything."""
         if target.exists() or not self._files.rename(self._path, target._path):
             raise FileExistsError(f"cannot move {self} to {target}")
+
+    def delete(self) -> None:
+        """Remove this folder. Only for scratch folders that the caller has just made itself."""
+        self._files.delete(self._path, True)

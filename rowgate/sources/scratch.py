@@ -5,6 +5,8 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rowgate.sources.folders import Location
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -29,7 +31,25 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage, and it tells the planner the true size when it chooses a join.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark)
+    return _written(rows, scratch_folder(rows.sparkSession))
+
+
+class LoopState:
+    """Materializes a loop's state once per pass, and keeps only the latest on disk."""
+
+    def __init__(self) -> None:
+        self._folder: Location | None = None
+
+    def save(self, rows: DataFrame) -> DataFrame:
+        """Write the next state. What the call before returned cannot be read afterwards."""
+        previous = self._folder
+        self._folder = Location(rows.sparkSession, scratch_folder(rows.sparkSession))
+        saved = _written(rows, str(self._folder))
+        if previous is not None:
+            previous.delete()
+        return saved
+
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

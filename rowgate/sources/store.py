@@ -63,6 +63,10 @@ class Store:
         yield Commit(self.root, f"{state['number']:06d}-{uuid4().hex[:12]}", state["tables"])
         self._commit_file(state["number"]).create_text(json.dumps(state))
 
+    def has_table(self, table: str) -> bool:
+        """Whether any commit has written this table."""
+        return table in self._state()["tables"]
+
     def has_batch(self, batch: str) -> bool:
         """Whether a commit for this batch has succeeded."""
         return batch in self._state()["batches"]

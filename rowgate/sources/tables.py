@@ -59,6 +59,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_foods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table ``food_rows`` without its repeated rows."""
+    return spread(read_table(spark, data_dir, "food_rows"), "food_id").distinct()
+
+
 def spread(rows: DataFrame, key: str) -> DataFrame:
     """Hash a small table over the cores, so that costly work per row does not fall to one task.
 

@@ -155,7 +155,7 @@ class RejectFixMatch(StreamJob):
 
     def write(self, rows: DataFrame, batch: str) -> None:
         pool = materialize(rows)
-        if "open" in self.store.folders():
+        if self.store.has_table("open"):
             pool = pool.unionByName(self.store.read("open").select(*self._MESSAGE))
         valid, received_at, now = F.col("is_valid"), F.col("received_at"), F.col("now")
         deadline = received_at + hours(1)

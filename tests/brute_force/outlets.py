@@ -17,16 +17,23 @@ from tests.brute_force.reading import (
 )
 from tests.brute_force.tables import FOOD, MENU, RESTAURANT, grouped
 
+EXPORT_NAMES = {
+    "number_of_seats": "seats",
+    "employees": "staff",
+    "position": "role",
+    "zip_code": "postal_code",
+}
 
-def _as_document(value):
+
+def as_document(value):
     """A typed value as the JSON that means the same: null fields are absent."""
     if isinstance(value, dict):
-        return {key: _as_document(item) for key, item in value.items() if item is not None}
+        return {key: as_document(item) for key, item in value.items() if item is not None}
     if isinstance(value, list):
-        return [_as_document(item) for item in value]
+        return [as_document(item) for item in value]
     if isinstance(value, float):
         return Number(f"{Decimal(value):e}")
-    return value
+    return Number(str(value)) if isinstance(value, int) else value
 
 
 def _by_outlet(records):
@@ -58,13 +65,10 @@ def validate_list_root(tables):
 
 
 def export_output_aliases(tables):
-    names = {"number_of_seats": "seats", "employees": "staff", "position": "role"}
-    names["zip_code"] = "postal_code"
-
     def leaves(value, path):
         if isinstance(value, dict | list):
             for key, item in value.items() if isinstance(value, dict) else enumerate(value):
-                yield from leaves(item, [*path, str(names.get(key, key))])
+                yield from leaves(item, [*path, str(EXPORT_NAMES.get(key, key))])
         else:
             yield ".".join(path), str(value).lower() if isinstance(value, bool) else str(value)
 
@@ -104,7 +108,7 @@ def outlet_catalog(tables):
 def validate_typed_table(tables):
     for row in tables.rows("outlets"):
         columns = vars(row) | {"name": row.outlet_name, "owner": row.owner_contact}
-        reading = read(_as_document(columns), RESTAURANT)
+        reading = read(as_document(columns), RESTAURANT)
         name, owner, staff = reading.values("name", "owner", "employees")
         others = reading.values("number_of_seats", "delivery", "website")
         details = name, owner and owner["email"], *others, staff and len(staff)
@@ -139,7 +143,7 @@ def menu_assemble(tables):
     foods = _by_outlet(in_order)
     for row in tables.rows("outlets"):
         if row.outlet_name is not None and row.outlet_location is not None:
-            documents = [_as_document(vars(f) | {"name": f.food_name}) for f in foods[row.outlet_id]]
+            documents = [as_document(vars(f) | {"name": f.food_name}) for f in foods[row.outlet_id]]
             good = [reading.partial for d in documents if (reading := read(d, FOOD)).valid]
             yield row.outlet_id, row.outlet_name, row.outlet_location, good, len(documents) - len(good)
 

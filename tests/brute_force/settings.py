@@ -40,7 +40,7 @@ def _current(log):
     return {name: value for name, value in last.items() if value is not None}
 
 
-def _layers(tables):
+def layers(tables):
     """Each deployment with its process variables and its file variables."""
     process = defaultdict(dict, {owner: _current(log) for owner, log in _logs(tables).items()})
     files = defaultdict(dict)
@@ -73,12 +73,12 @@ def settings_load_prefixed(tables):
 
 def settings_load_with_file(tables):
     keys = {"auth_key": ["my_auth_key"], "api_key": ["my_api_key"]}
-    for owner, process, file in _layers(tables):
+    for owner, process, file in layers(tables):
         yield owner, *_verdict(_fields(file | process, keys))
 
 
 def settings_credentials_load(tables):
-    for owner, process, file in _layers(tables):
+    for owner, process, file in layers(tables):
         merged = file | process
         complete = "my_auth_key" in merged and "my_api_key" in merged
         for name, output in (("auth_key", "auth_key"), ("api_key", "my_api_key")):
@@ -88,7 +88,7 @@ def settings_credentials_load(tables):
 
 
 def settings_extra_policies(tables):
-    for owner, process, file in _layers(tables):
+    for owner, process, file in layers(tables):
         values = _fields(file | process, {"auth_key": ["auth_key"], "api_key": ["my_api_key"]})
         extras = sorted(file.keys() - {"service_name", "auth_key", "my_api_key"})
         listed = None if None in values.values() else "\n".join(f"{n}={file[n]}" for n in extras)
@@ -107,7 +107,7 @@ def env_file_lines(tables):
 
 
 def settings_layer_merge(tables):
-    for owner, process, file in _layers(tables):
+    for owner, process, file in layers(tables):
         for name, value in (file | process).items():
             hidden = file.get(name) if file.get(name) != value else None
             yield owner, name, value, "process" if name in process else "file", hidden
@@ -131,7 +131,7 @@ def expansions(variables):
 
 
 def settings_reference_expansion(tables):
-    for owner, process, file in _layers(tables):
+    for owner, process, file in layers(tables):
         yield from ((owner, *row) for row in expansions(file | process))
 
 

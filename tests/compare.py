@@ -30,19 +30,21 @@ class SameJson:
 
     def matches(self, actual):
         parsed = parse(actual)
-        return _exact(parsed) == _exact(self.value) and (
-            not self.ordered or list(parsed) == list(self.value)
-        )
+        return _equal(parsed, self.value) and (not self.ordered or list(parsed) == list(self.value))
 
 
-def _exact(value):
+def _equal(parsed, value):
     if isinstance(value, dict):
-        return {key: _exact(item) for key, item in value.items()}
+        same_keys = isinstance(parsed, dict) and parsed.keys() == value.keys()
+        return same_keys and all(_equal(parsed[key], value[key]) for key in value)
     if isinstance(value, list):
-        return [_exact(item) for item in value]
-    if isinstance(value, bool):
-        return ("boolean", value)
-    return Decimal(value.text) if isinstance(value, Number) else value
+        same_length = isinstance(parsed, list) and len(parsed) == len(value)
+        return same_length and all(map(_equal, parsed, value))
+    if isinstance(parsed, Number) and type(value) in (int, float):
+        return type(value)(parsed.text) == value
+    if isinstance(parsed, Number) and isinstance(value, Number):
+        return Decimal(parsed.text) == Decimal(value.text)
+    return parsed == value
 
 
 def plain(value):

@@ -33,18 +33,18 @@ NUMERIC_TEXTS = [
 EMAILS = [
     *("a@b.example", "A.b+c@X-1.Example", "o'k{}@a.b.test", "a@b", "a..b@c.test", ".a@c.test"),
     *("a@-b.test", "a@b-.test", "a@b--c.test", "a@b.test.", "a@@b.test", " a@b.test", "a@b.test\n"),
-    *("é@b.test", "a@K.test", "a." * 5000 + "a@" + "b-b." * 5000 + "test"),
+    *("é@b.test", "a@\u212a.test", "a." * 5000 + "a@" + "b-b." * 5000 + "test"),
 ]
 URLS = [
     *("http://a", "HTTPS://A.Test:0443/Path?Q#F", "http://a.test:443", "http://a.test:00080?x=1"),
     *("https://a.test:0#top", "http://a.test:65535//", "http://a.test:65536", "http://a.test:"),
     *("http://a.test:" + "9" * 400, "ftp://a.test", "http://", "http://a..test", "http://u@a.test"),
-    *("http://a.test/a b", "http://a.test/\n", "http://a.test/é", "http://a.test/　", "httpſ://a"),
+    *("http://a.test/a b", "http://a.test/\n", "http://a.test/é", "http://a.test/\u3000", "http\u017f://a"),
 ]
 WORDS = [
-    *("", " ", "ab", "abc", "abc\n", " abc ", "a_b_c_d_e_f", "née", "éé", "𝒜𝒜𝒜", "a‿b"),
-    *("yes", "OFF", "T", " true", "vi d'ul-ROS 3rd", "ǆungla ßeta", "ΟΔΟΣ ΣΑΣ", "a b", "a\tb"),
-    *("ｆｕｌｌ　ｗｉｄｔｈ", "ﬁne ﬂow", 'say "1e5", \\ ok', "カa ナb", "A&B", "Al's Bar-9"),
+    *("", " ", "ab", "abc", "abc\n", " abc ", "a_b_c_d_e_f", "née", "e\u0301e\u0301", "𝒜𝒜𝒜", "a\u203fb"),
+    *("yes", "OFF", "T", " true", "vi d'ul-ROS 3rd", "ǆungla ßeta", "ΟΔΟΣ ΣΑΣ", "a\u00a0b", "a\tb"),
+    *("ｆｕｌｌ\u3000ｗｉｄｔｈ", "ﬁne ﬂow", 'say "1e5", \\ ok', "カa ナb", "A&B", "Al's Bar-9"),
 ]
 KEYS = [
     *("password", "Password", "CARD_NUMBER", "card_number", "password_hint", "AGE", "Age", "ages"),
@@ -59,14 +59,14 @@ VALUES = [
 FILE_LINES = [
     *("", "  ", "# note", "  # note", "\t# note", "junk", "9A=1", "=1", "A B=1", "export", "A: 1"),
     *("export=1", "export =2", "  export  Zone = eu west  ", "exportA=1", "A= # x", "A=#x", "A=b#c #d"),
-    *('A="b # c" d', "A='b\"c'", 'A="open', "A='", "A=", 'A=""', "A==b=", "A=\tb\t", "A=b\rc", "A=é x"),
+    *('A="b # c" d', "A='b\"c'", 'A="open', "A='", "A=", 'A=""', "A==b=", "A=\tb\t", "A=b\rc", "A=é\u2028x"),
     *("AUTH_KEY=made-up-1", "my_api_key='made-up-2'", "MY_AUTH_KEY=", "Service_Name=${zone}", "a_=1"),
     *("A=${B}/${b}", "B=${C}x", "C=${A}", "C=end", "B=$C${D}", "D=${D}", "D=$", "E=${D}{C}${9}", "a0=1"),
 ]
 VARIABLES = [
     *("AUTH_KEY", "auth_key", "My_Api_Key", "MY_AUTH_KEY", "ENV1", "env2", "SERVICE_NAME", "url", "a"),
     *("PRODUCTION_AUTH_KEY", "production_my_api_key", "PRODUCTION_ENV2", "productionXenv1", "C"),
-    *("AUTH_KEY", "ZONE"),
+    *("AUTH_\u212aEY", "ZONE"),
 ]
 
 
@@ -122,7 +122,7 @@ class OddTables:
         text = to_text(document, self.rng)
         broken = [None, "", "null", "1e5", text[: len(text) // 2], text[:-1], json.dumps(text)]
         broken += [text + tail for tail in (" x", "]", ",1", text, " \n")]
-        broken += [text.replace('"', "'"), text[:-1] + "," + text[-1], "﻿" + text]
+        broken += [text.replace('"', "'"), text[:-1] + "," + text[-1], "\ufeff" + text]
         for member in ('"a":1,"\\u0061":2', '"x":{"a":1,"a":1}', '"a":NaN', "1e5:1", '"a":01e5'):
             broken.append("{" + member + "," + text[1:])
         broken.append('{"deep":' + '[{"a":' * 60 + '{"password":1e2}' + "}]" * 60 + "," + text[1:])
@@ -262,7 +262,7 @@ class OddTables:
 
     def customer(self):
         for key, balance in enumerate([None, math.nan, 0.0, -1.0, *[5.0] * 16]):
-            yield key, None, None, balance, None
+            yield key, self.often("Made Up", [None, ""]), self.pick([None, 3, 25]), balance, None
 
     def orders(self):
         for key in range(self.size):
@@ -284,6 +284,11 @@ def write_table(folder, table, rows):
     pq.write_table(pa.Table.from_pylist(named, schema), f"{folder}/{table}.parquet")
 
 
+def read_rows(folder, table):
+    """One of the input tables as tuples."""
+    return [tuple(row.values()) for row in pq.read_table(f"{folder}/{table}.parquet").to_pylist()]
+
+
 def write_odd_tables(folder, seed=0, size=240):
     """Write every input table, with its rows in random order."""
     tables = OddTables(seed, size)
