@@ -22,7 +22,7 @@ def unreadable(expected: str) -> str:
     return problem("parse", f"is text that does not spell {expected}")
 
 
-MALFORMED = problem("json", "must be standard JSON without repeated keys")
+MALFORMED = problem("json", "must be standard JSON, without repeated keys or extreme nesting")
 MISSING = problem("missing", "is required")
 NULL = problem("null", "must not be null")
 FRACTION = problem("fraction", "must be a whole number")

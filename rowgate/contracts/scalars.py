@@ -18,8 +18,8 @@ from rowgate.contracts.types import Type
 from rowgate.functions import addresses, numbers
 
 # The spellings of a boolean that lax reading accepts, in any ASCII case.
-TRUE_WORDS = ("true", "t", "yes", "y", "on", "1")
-FALSE_WORDS = ("false", "f", "no", "n", "off", "0")
+_TRUE_WORDS = ("true", "t", "yes", "y", "on", "1")
+_FALSE_WORDS = ("false", "f", "no", "n", "off", "0")
 
 
 class Scalar(Type):
@@ -32,6 +32,10 @@ class Scalar(Type):
     lax_kinds: ClassVar[tuple[str, ...]] = ()
     """The further kinds that lax reading takes."""
 
+    def holds(self, column_type: T.DataType) -> bool:
+        """Whether every value of a column is of this type already, so that a plain cast will do."""
+        return column_type == self.data_type
+
     @abstractmethod
     def convert(self, kind: Column, text: Column) -> Column:
         """The value of an input whose kind is taken; null if it does not convert."""
@@ -74,11 +78,13 @@ class Integer(Scalar):
     lax_kinds = ("float", "string")
     data_type = T.LongType()
 
+    def holds(self, column_type: T.DataType) -> bool:
+        return isinstance(column_type, T.IntegralType)
+
     def convert(self, kind: Column, text: Column) -> Column:
-        whole = numbers.exact_decimal(text, digits=19, places=0)
-        return F.when((kind == "integer") | numbers.is_digits(text), text.try_cast("bigint")).when(
-            kind == "float", whole.try_cast("bigint")
-        )
+        whole = numbers.exact_decimal(text, digits=19, places=0).try_cast("bigint")
+        is_plain = (kind == "integer") | numbers.is_digits(text)
+        return F.when(is_plain, text.try_cast("bigint")).when(kind == "float", whole)
 
     def failure(self, kind: Column, text: Column) -> Column:
         return (
@@ -146,7 +152,7 @@ class Boolean(Scalar):
 
     def convert(self, kind: Column, text: Column) -> Column:
         is_true, is_false = (
-            text.rlike(rf"^(?i:{'|'.join(words)})\z") for words in (TRUE_WORDS, FALSE_WORDS)
+            text.rlike(rf"^(?i:{'|'.join(words)})\z") for words in (_TRUE_WORDS, _FALSE_WORDS)
         )
         return F.when(kind == "boolean", text == "true").when(is_true, True).when(is_false, False)
 

@@ -28,7 +28,8 @@ def is_email(text: Column) -> Column:
 def normalize_email(email: Column) -> Column:
     """A good address with its domain in lower case. The mailbox is case-sensitive and stays."""
     mailbox, domain = F.substring_index(email, "@", 1), F.substring_index(email, "@", -1)
-    return F.concat(mailbox, F.lit("@"), ascii_lower(domain))
+    lowered = F.concat_ws("@", mailbox, ascii_lower(domain))
+    return F.when(email.rlike("^[^@]*+[^A-Z]*+[A-Z]"), lowered).otherwise(email)
 
 
 def is_url(text: Column) -> Column:

@@ -1,9 +1,13 @@
 """Exact JSON reading on top of Spark's variant type.
 
-Spark's parser has two habits that a validator cannot live with. It stops after the first value, so
-``{"a": 1} junk`` passes. And it blurs numbers: one with an exponent becomes a double, and an
-integer beyond 64 bits looks like a float. :func:`parse` corrects both, and the other functions here
-take apart what it returns.
+Spark's parser has habits that a validator cannot live with:
+
+- it stops after the first value, so ``{"a": 1} junk`` passes;
+- it blurs numbers: one with an exponent becomes a double, and a long integer looks like a float;
+- it accepts text on which later variant functions throw or overflow the stack, namely extreme
+  nesting, and keys that differ only in halves of surrogate pairs.
+
+:func:`parse` corrects these, and the other functions here take apart what it returns.
 """
 
 from pyspark.sql import Column
@@ -11,16 +15,22 @@ from pyspark.sql import functions as F
 
 from rowgate.functions.columns import let, lookup
 
+MAX_DEPTH = 500
 STRING_TOKEN = r'"(?:[^"\\]++|\\.)*+"'
-NUMBER_TOKEN = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
 
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
+_SAFE_DIGITS = r"[0-9.]{1,18}+(?![0-9.eE])"
+_NEXT_FRAGILE_NUMBER = (
+    rf'\G((?:[^"0-9-]++|{STRING_TOKEN}|-?{_SAFE_DIGITS})*+)({_NUMBER})(?=\s*+(?:[,\]}}]|\z))'
+)
 # A number that a variant would blur travels as a string behind this mark. It is made of two
 # Unicode noncharacters, which the standard reserves for a program's internal use.
 _MARK = "\ufdd0\ufdef"
-_MAY_HOLD_FRAGILE_NUMBER = r"[0-9](?:[eE][-+0-9]|[0-9.]{18})"
-_SAFE_NUMBER = r"-?[0-9.]{1,18}+(?![0-9.eE])"
-_NEXT_FRAGILE_NUMBER = (
-    rf'\G((?:[^"0-9-]++|{STRING_TOKEN}|{_SAFE_NUMBER})*+)({NUMBER_TOKEN})(?=\s*+(?:[,\]}}]|\z))'
+
+_PLAIN_ESCAPE = r"\\(?!u[dD][89a-fA-F])."
+_SURROGATE_PAIR = r"\\u[dD][89abAB]..\\u[dD][c-fC-F]"
+_NEXT_LONE_SURROGATE = (
+    rf"\G((?:[^\\]++|{_PLAIN_ESCAPE}|{_SURROGATE_PAIR})*+)\\u[dD]\p{{XDigit}}{{3}}"
 )
 
 # JSON kinds by the first letters of the type that ``schema_of_variant`` reports.
@@ -41,27 +51,23 @@ _KINDS = {
 
 
 def parse(payload: Column) -> Column:
-    """JSON text as a variant; null if it is not standard JSON or repeats a key in an object."""
-    exact = F.when(
-        payload.rlike(_MAY_HOLD_FRAGILE_NUMBER),
-        F.regexp_replace(payload, _NEXT_FRAGILE_NUMBER, f'$1"{_MARK}$2"'),
-    ).otherwise(payload)
-    # The text is parsed as [payload, seal]. The seal comes out in second place only if the payload
-    # is exactly one value, and a payload cannot bring its own hash along.
-    seal = F.xxhash64(payload)
-    sealed = F.concat_ws("", F.lit("["), exact, F.lit(","), seal, F.lit("]"))
-    return let(
-        F.try_parse_json(F.when(F.isnotnull(payload), sealed)),
-        lambda pair: F.when(
-            F.try_variant_get(pair, "$[1]", "bigint") == seal,
-            F.try_variant_get(pair, "$[0]", "variant"),
-        ),
-    )
+    """JSON text as a variant.
+
+    Null if it is not standard JSON, repeats a key in an object, or is deeper than ``MAX_DEPTH``.
+    Half a surrogate pair is read as ``?``. One scan tells that most payloads need no special care.
+    """
+    is_plain = payload.rlike(rf"^{_plain_container(levels=5)}\s*+\z")
+    return F.when(is_plain, F.try_parse_json(payload)).otherwise(_parse_with_care(payload))
 
 
 def kind(value: Column) -> Column:
     """One of object, array, string, integer, float, boolean and null; SQL null if absent."""
-    stored = F.schema_of_variant(value)
+    # The schema of a container describes all of its content, which can take quadratic time.
+    stored = (
+        F.when(F.isnotnull(members(value)), "OBJECT")
+        .when(F.isnotnull(items(value)), "ARRAY")
+        .otherwise(F.schema_of_variant(value))
+    )
     content = value.try_cast("string")
     return F.when(
         (stored == "STRING") & content.startswith(_MARK),
@@ -86,4 +92,46 @@ def items(value: Column) -> Column:
 
 def serialize(value: Column) -> Column:
     """Compact JSON text that parses to the same value."""
-    return F.regexp_replace(F.to_json(value), f'"{_MARK}({NUMBER_TOKEN})"', "$1")
+    return F.regexp_replace(F.to_json(value), f'"{_MARK}({_NUMBER})"', "$1")
+
+
+def tokens(payload: Column) -> Column:
+    """Any text, cut so that each bracket and comma outside a string is a piece of its own."""
+    return F.regexp_extract_all(payload, F.lit(rf'(?s){STRING_TOKEN}|".*|[^"{{}}\[\],]++|.'), 0)
+
+
+def depth_change(token: Column) -> Column:
+    """1 for a token that opens a container, -1 for one that closes it, and 0 for any other."""
+    return F.when(token.isin("{", "["), 1).when(token.isin("}", "]"), -1).otherwise(0)
+
+
+def _plain_container(levels: int) -> str:
+    """A pattern for one container of limited depth, without fragile numbers or surrogate escapes."""
+    parts = [r'[^"0-9{}\[\]]++', rf'"[^"\\]*+(?:{_PLAIN_ESCAPE}[^"\\]*+)*+"', _SAFE_DIGITS]
+    if levels > 1:
+        parts.append(_plain_container(levels - 1))
+    return rf"[{{\[](?:{'|'.join(parts)})*+[}}\]]"
+
+
+def _parse_with_care(payload: Column) -> Column:
+    encodable = F.regexp_replace(payload, _NEXT_LONE_SURROGATE, "$1?")
+    exact = F.regexp_replace(encodable, _NEXT_FRAGILE_NUMBER, f'$1"{_MARK}$2"')
+    # The text is parsed as [payload, seal]. The seal comes out in second place only if the payload
+    # is exactly one value, and a payload cannot bring its own hash along.
+    seal = F.xxhash64(payload)
+    sealed = F.concat_ws("", F.lit("["), exact, F.lit(","), seal, F.lit("]"))
+    return let(
+        F.try_parse_json(F.when(_is_shallow(payload), sealed)),
+        lambda pair: F.when(
+            F.try_variant_get(pair, "$[1]", "bigint") == seal,
+            F.try_variant_get(pair, "$[0]", "variant"),
+        ),
+    )
+
+
+def _is_shallow(payload: Column) -> Column:
+    def follow(depth: Column, token: Column) -> Column:
+        return F.when(depth > MAX_DEPTH, depth).otherwise(depth + depth_change(token))
+
+    is_short = F.octet_length(payload) <= 2 * MAX_DEPTH
+    return is_short | (F.aggregate(tokens(payload), F.lit(0), follow) <= MAX_DEPTH)

@@ -6,10 +6,9 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rowgate.contracts.scalars import FALSE_WORDS, TRUE_WORDS
+from rowgate.contracts import BOOLEAN
 from rowgate.functions import documents, numbers
 from rowgate.functions.columns import let, named, struct_of
-from rowgate.functions.text import ascii_lower
 from rowgate.functions.times import midnight
 from rowgate.jobs import job
 from rowgate.operators.inspection import objects
@@ -135,7 +134,7 @@ def look(value: Column) -> Column:
         length = F.least(F.floor(F.log2(F.length(text) + 1)), F.lit(6))
         return (
             F.when(kind.isin("array", "object"), kind)
-            .when(ascii_lower(text).isin(*TRUE_WORDS, *FALSE_WORDS), "flag")
+            .when(F.isnotnull(BOOLEAN.convert(kind, text)), "flag")
             .when(numbers.is_numeric(text), F.concat_ws(":", whole, magnitude))
             .when(kind == "string", F.concat_ws(":", F.lit("text"), F.concat_ws("", *marks), length))
         )

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowgate.functions import documents
-from rowgate.functions.columns import let, struct_of
+from rowgate.functions.columns import struct_of
 from rowgate.functions.documents import STRING_TOKEN
 
 CUT_OFF = "cut_off"
@@ -63,7 +63,7 @@ def _closed(text: Column) -> Column:
 
     def advance(scan: Column, token: Column) -> Column:
         depth, read = scan["depth"], scan["read"]
-        step = F.when(token.isin("{", "["), 1).when(token.isin("}", "]"), -1).otherwise(0)
+        step = documents.depth_change(token)
         sound = F.when((token == ",") & (depth == 1), read).otherwise(scan["sound"])
         return struct_of(depth=depth + step, read=read + F.length(token), sound=sound)
 
@@ -72,9 +72,8 @@ def _closed(text: Column) -> Column:
         is_cut = (scan["depth"] > 0) & (scan["sound"] > 0)
         return F.when(is_cut, F.concat(F.left(text, scan["sound"]), closer)).otherwise(text)
 
-    tokens = F.regexp_extract_all(text, F.lit(rf'(?s){STRING_TOKEN}|".*|[^"{{}}\[\],]++|.'), 0)
     start = struct_of(depth=F.lit(0), read=F.lit(0), sound=F.lit(0))
-    return let(F.aggregate(tokens, start, advance), finish)
+    return F.aggregate(documents.tokens(text), start, advance, finish)
 
 
 _REPAIRS = {

@@ -78,6 +78,8 @@ def write_verdicts(
     """
     checked = _with_fields(checked)
     fields = checked.schema["record"].dataType.names
+    if taken := set(fields) & {*keep, *evidence, "faults"}:
+        raise ValueError(f"the tables use {sorted(taken)} themselves; read these keys by an alias")
     commit.split(
         checked.select(*keep, "record.*", *evidence, "faults"),
         F.when(is_valid(), ACCEPTED).otherwise(QUARANTINE),

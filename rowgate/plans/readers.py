@@ -114,7 +114,7 @@ class ScalarReader(Reader):
     def __init__(self, scalar: Scalar, input_type: T.DataType, slot: Slot, strict: bool | Column):
         self.scalar, self.input_type, self.slot, self.strict = scalar, input_type, slot, strict
         self.rules = [rule for rule in scalar.rules if not isinstance(rule, PythonRule)]
-        self.is_typed = input_type == scalar.data_type
+        self.is_typed = scalar.holds(input_type)
         self.steps = [self._judge] if self.is_typed else [self._convert, self._judge]
         self.python_calls = [
             PythonCall(rule.function, scalar.data_type, lambda state: state["value"], _with_outcome)
@@ -127,7 +127,7 @@ class ScalarReader(Reader):
     def start(self, raw: Column) -> Changes:
         kind = inputs.kind_of(raw, self.input_type)
         if self.is_typed:
-            return {"kind": kind, "value": raw}
+            return {"kind": kind, "value": raw.cast(self.scalar.data_type)}
         return {"kind": kind, "text": inputs.text_of(raw, self.input_type)}
 
     def value(self, state: State) -> Column:

@@ -1,20 +1,21 @@
-"""A Spark session with the settings that suit these jobs. The library works with any other, too."""
+"""A Spark session with the settings that suit these jobs. The library works with any other too."""
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-DEFAULTS = {
-    "spark.app.name": "rowgate",
+_AT_START = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    # A contract is thousands of column calls, and recording each one's call site triples their cost.
+    # A contract is thousands of column calls, and noting each one's call site doubles their cost.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+SQL_DEFAULTS = {
+    # The JVM never compiles a longer method, so a wide contract runs faster in several short ones.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Split a hot join key even where that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Write accepted and quarantined rows side by side instead of sorting them apart first.
-    "spark.sql.maxConcurrentOutputFileWriters": "8",
+    # Keep the ids of delivered messages on disk, and checkpoint only what a batch has changed.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -23,6 +24,9 @@ DEFAULTS = {
 
 
 def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with :data:`DEFAULTS`, overridden by ``settings``."""
-    conf = SparkConf().setAll(list((DEFAULTS | dict(settings or {})).items()))
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    """A session with ``settings``, and with :data:`SQL_DEFAULTS` where nobody has set a value."""
+    spark = SparkSession.builder.config(map=_AT_START | dict(settings or {})).getOrCreate()
+    for name, value in SQL_DEFAULTS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark

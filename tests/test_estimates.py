@@ -4,6 +4,8 @@ from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from datetime import timedelta
 
+import pytest
+
 from rowgate import Store
 from rowgate.jobs import causes, estimates, learning
 from tests.brute_force.accounts import NEW_YEAR, measures
@@ -116,3 +118,12 @@ def test_every_rejected_message_gets_exactly_one_cause(spark, tables, tmp_path):
     assert sorted(row.message_id for row in members) == sorted(rejected)
     assert {row.cause_id: row.messages for row in result} == Counter(row.cause_id for row in members)
     assert 2 <= len(result) <= 12
+
+
+@pytest.mark.parametrize("kinds", [1, 3])
+def test_fewer_kinds_of_rejection_than_causes_are_no_obstacle(spark, tmp_path, kinds):
+    incidents = [account(age=0), account(height=0), account(email="")][:kinds]
+    rows = [(n, 1, 1, None, at(0), payload) for n, payload in enumerate(incidents)]
+    write_table(tmp_path, "account_messages", rows)
+    write_table(tmp_path, "producers", [])
+    assert causes.error_cause_clusters(spark, str(tmp_path)).count() == kinds

@@ -6,6 +6,7 @@ import pytest
 
 from rowgate import accepted, fault_rows, validate_json, validate_table
 from rowgate.contracts import INTEGER, Field, Record, gt
+from rowgate.functions import documents
 from rowgate.jobs import errors, events, outlets
 from rowgate.sources.feeds import FEEDS
 from rowgate.sources.tables import read_table, spread
@@ -25,7 +26,8 @@ def whole_plans(spark):
 def test_validation_parses_once_and_needs_neither_shuffle_nor_python(spark, sample_tables, feed, use):
     rows = read_table(spark, sample_tables.folder, feed.table)
     plan = plan_of(use(validate_json(rows, feed.contract)))
-    assert plan.count("parseJson") == 1
+    only_parsed = plan_of(rows.select(documents.parse(rows.payload)))
+    assert plan.count("parseJson") == only_parsed.count("parseJson") > 0
     assert not re.search("Exchange|Python", plan)
 
 
