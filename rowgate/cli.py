@@ -139,6 +139,7 @@ def _add_jobs(run: argparse.ArgumentParser) -> None:
     for name, job in all_jobs().items():
         about = inspect.getdoc(job)
         sub = names.add_parser(name, help=about.splitlines()[0], description=about)
+        sub.formatter_class = argparse.RawDescriptionHelpFormatter
         sub.set_defaults(job=job)
         sub.add_argument("--result-dir", help="write the returned rows here instead of showing some")
         for parameter in list(inspect.signature(job).parameters.values())[1:]:

@@ -35,11 +35,12 @@ class Rewrite:
 
 @dataclass(frozen=True, eq=False)
 class PythonRule:
-    """Ordinary code that gets one scalar and returns it, changed or not, or raises ``ValueError``.
+    """Ordinary code that gets one value and returns it, changed or not, or raises ``ValueError``.
 
-    The error's text becomes the fault's message. The function runs in Python workers on Arrow
-    batches, after the field's other rules, and only for values that have passed them. Prefer
-    :class:`Check` and :class:`Rewrite` where column functions can say the same.
+    A record comes as a ``Row``, and can be returned as one or as a dict. The error's text becomes
+    the fault's message. The function runs in Python workers on Arrow batches, after the type's
+    other rules, and only for values that have passed them. Prefer :class:`Check` and
+    :class:`Rewrite` where column functions can say the same.
     """
 
     function: Callable[[Any], Any]

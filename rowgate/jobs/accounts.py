@@ -73,7 +73,7 @@ def account_csv_load(spark: SparkSession, data_dir: str, output_dir: str | None
 
     A rejected line is quarantined with its file, line number, text and faults.
     """
-    lines = spread(read_table(spark, data_dir, "account_csv_lines"), "line_id")
+    lines = spread(read_table(spark, data_dir, "account_csv_lines"))
     checked = validate_csv(lines, ACCOUNT, "line_text")
     origin = ("line_id", "file_name", "line_no")
     stored = store_verdicts(Store(spark, output_dir), checked, origin, evidence=["line_text"])

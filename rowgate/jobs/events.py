@@ -16,7 +16,7 @@ EVENT = Record("Event", [Field("value", DOUBLE.where(le(200))), Field("props", J
 @job
 def event_contract_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count which event types break the event contract, on which field and in which way."""
-    events = spread(read_table(spark, data_dir, "events"), "event_id")
+    events = spread(read_table(spark, data_dir, "events"))
     return (
         fault_rows(validate_table(events, EVENT), "event_type")
         .groupBy("event_type", F.col("path").alias("fault_path"), "code")

@@ -1,12 +1,12 @@
 """Orders as nested records, assembled from three flat tables and validated as a whole."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rowgate.contracts import DOUBLE, INTEGER, Check, Field, Native, Record, gt, le
-from rowgate.functions.columns import named
-from rowgate.functions.faults import ROOT, fault_list, is_valid
+from rowgate.contracts import DOUBLE, Check, Field, ListOf, Native, Record, gt, le, min_items
+from rowgate.functions.columns import named, struct_of
+from rowgate.functions.faults import fault_list, field_path, is_valid
 from rowgate.jobs import job
 from rowgate.operators.nesting import nest_children
 from rowgate.operators.validate import validate_table
@@ -17,26 +17,23 @@ from rowgate.sources.tables import read_table, spread
 
 _INSTANT = Native(T.TimestampNTZType())
 
-LINE = Record("Line", [Field("l_quantity", DOUBLE.where(le(45)))])
-CUSTOMER = Record("Customer", [Field("c_acctbal", DOUBLE.where(gt(0)))])
+
+def ships_after_ordering(order: Column) -> Column:
+    """Whether every line has a ship date, on or after the order date."""
+    return F.forall(order["lines"], lambda line: line["l_shipdate"] >= order["o_orderdate"])
+
+
+LINE = Record(
+    "Line", [Field("l_quantity", DOUBLE.where(le(45))), Field("l_shipdate", _INSTANT, default=None)]
+)
 ORDER = Record(
     "Order",
     [
-        Field("customer", CUSTOMER),
-        Field(
-            "lines",
-            INTEGER.where(Check(lambda count: count >= 2, "must have 2 or more items", "min_items")),
-            reads="line_count",
-        ),
+        Field("customer", Record("Customer", [Field("c_acctbal", DOUBLE.where(gt(0)))])),
+        Field("lines", ListOf(LINE).where(min_items(2))),
         Field("o_orderdate", _INSTANT, default=None),
-        Field("first_shipped", _INSTANT, default=None),
     ],
-).where(
-    Check(
-        lambda order: order["first_shipped"] >= order["o_orderdate"],
-        "every line must have a ship date, on or after the order date",
-    )
-)
+).where(Check(ships_after_ordering, "every line must ship on or after the order date"))
 
 
 @job
@@ -49,48 +46,46 @@ def order_document_check(
     lines of valid orders are ever nested. An order with more than ``lines_per_row`` lines is stored
     as several rows, numbered by ``part``, that each hold about that many.
     """
-    lines = read_table(spark, data_dir, "lineitem").withColumnRenamed("l_orderkey", "o_orderkey")
+    key, counts = "o_orderkey", ["line_count", "bad_lines"]
+    orders = spread(read_table(spark, data_dir, "orders"))
+    lines = read_table(spark, data_dir, "lineitem").withColumnRenamed("l_orderkey", key)
     customers = read_table(spark, data_dir, "customer").select(
         *named(o_custkey=F.col("c_custkey"), customer=F.struct("*"))
     )
-    orders = read_table(spark, data_dir, "orders")
-    head = [*orders.columns, "customer"]
     assembled = (
         orders.join(customers, "o_custkey", "left")
-        .join(_digests(lines), "o_orderkey", "left")
-        .fillna(0, ["line_count", "bad_lines"])
-    )
-    # The rule on the whole order speaks only if nothing else is wrong, the lines included.
-    field_faults = F.filter("faults", lambda fault: fault["path"] != ROOT)
-    faults = F.when(F.col("bad_lines") > 0, F.concat(field_faults, "line_faults"))
-    judged = materialize(
-        validate_table(assembled, ORDER).select(
-            *head, "line_count", "bad_lines", F.coalesce(faults, "faults").alias("faults")
-        )
+        .join(_digests(lines), key, "left")
+        .withColumn("lines", F.coalesce("lines", F.array()))
+        .fillna(0, counts)
     )
+    head = [*orders.columns, "customer"]
+    by_field = F.transform("faults", lambda f: f.withField("path", field_path(f["path"])))
+    faults = F.array_distinct(by_field).alias("faults")
+    judged = materialize(validate_table(assembled, ORDER).select(*head, *counts, faults))
+
     # Lines can be exact repeats, which only their place in the files tells apart.
     order = [F.col("l_linenumber"), F.xxhash64("_metadata.file_path", "_metadata.row_index")]
     valid = judged.where(is_valid()).select(*head)
     with Store(spark, output_dir).commit() as commit:
-        commit.write(ACCEPTED, nest_children(valid, lines, "o_orderkey", "lines", order, lines_per_row))
+        commit.write(ACCEPTED, nest_children(valid, lines, key, "lines", order, lines_per_row))
         commit.write(QUARANTINE, judged.where(~is_valid()))
-    return judged.select(
-        "o_orderkey", "line_count", "bad_lines", *named(errors=fault_list(), is_valid=is_valid())
-    )
+    return judged.select(key, *counts, *named(errors=fault_list(), is_valid=is_valid()))
 
 
 def _digests(lines: DataFrame) -> DataFrame:
-    """Per order, what its verdict needs to know of its lines. The contract bounds the set of faults."""
-    kinds = F.array_distinct(F.flatten(F.collect_set(F.when(~is_valid(), F.col("faults")))))
-    line_faults = F.transform(
-        kinds, lambda fault: fault.withField("path", F.concat(F.lit("lines.*."), fault["path"]))
-    )
-    all_are_dated = F.count("l_shipdate") == F.count("*")
+    """Per order, two stand-in lines that break the contract in exactly the ways its real lines do.
+
+    The first has the worst values. The second has a null wherever any line has one.
+    """
+    worst = {"l_quantity": F.max("l_quantity"), "l_shipdate": F.min("l_shipdate")}
+    gaps = {name: F.when(F.count(name) == F.count("*"), value) for name, value in worst.items()}
+    stand_ins = F.array(struct_of(**worst), struct_of(**gaps))
     return (
-        validate_table(spread(lines, "o_orderkey"), LINE)
+        validate_table(lines, LINE)
         .groupBy("o_orderkey")
         .agg(
-            *named(line_count=F.count("*"), bad_lines=F.count_if(~is_valid())),
-            *named(line_faults=line_faults, first_shipped=F.when(all_are_dated, F.min("l_shipdate"))),
+            F.count("*").alias("line_count"),
+            F.count_if(~is_valid()).alias("bad_lines"),
+            F.slice(stand_ins, 1, F.least(F.count("*"), F.lit(2)).cast("int")).alias("lines"),
         )
     )

@@ -17,7 +17,7 @@ PRICE = Money(digits=10, places=2)
 @job
 def validate_typed_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Conform the outlet table, structs and lists included, to the contract of restaurant payloads."""
-    outlets = spread(read_table(spark, data_dir, "outlets"), "outlet_id")
+    outlets = spread(read_table(spark, data_dir, "outlets"))
     renamed = outlets.withColumnsRenamed({"outlet_name": "name", "owner_contact": "owner"})
     return validate_table(renamed, RESTAURANT).select(
         "outlet_id",
@@ -57,6 +57,6 @@ def url_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def price_decimal_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert typed-in prices to exact amounts, refusing any that would be rounded or overflow."""
-    foods = spread(read_table(spark, data_dir, "food_rows"), "food_id")
+    foods = spread(read_table(spark, data_dir, "food_rows"))
     checked = validate_column(foods.select("food_id", "price").distinct(), PRICE, "price")
     return checked.select("food_id", *named(code=first_code(), amount=F.col("record")))

@@ -180,12 +180,11 @@ def fail_fast_publish(
     Returns one row per load: whether an invalid row stopped it, which one, and what the table holds.
     """
     store = Store(spark, output_dir)
-    checked = PEOPLE.validated(spark, data_dir)
 
     def load(name: str, offered: DataFrame) -> DataFrame:
         row = fault = None
         try:
-            publish_all_or_nothing(store, "owners", offered, "payload_id")
+            publish_all_or_nothing(store, "owners", validate_json(offered, OWNER), "payload_id")
         except InvalidRowError as error:
             row, fault = error.row, f"{error.path}:{error.code}"
         return offered.select(
@@ -199,4 +198,6 @@ def fail_fast_publish(
             )
         )
 
-    return load("screened", checked.where(is_valid())).unionByName(load("raw", checked))
+    raw = PEOPLE.read(spark, data_dir)
+    screened = validate_json(raw, OWNER).where(is_valid()).select(*raw.columns)
+    return load("screened", screened).unionByName(load("raw", raw))

@@ -1,32 +1,34 @@
-"""Running a :class:`~rowgate.PythonRule` on a field, however deep in lists the field lies.
+"""Running a ``PythonRule`` on a value, however deep in lists the value lies.
 
 Spark allows no Python function inside a lambda. So the values are first taken out of the row as a
 (nested) array, go through Python in one call, and the outcomes are then put back in their places.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from typing import Any
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rowgate.plans.state import Changes, State, changed_item, of_part
+from rowgate.plans.state import Changes, State, changed_item, changed_rows, of_part
 
 
 @dataclass(frozen=True)
 class PythonCall:
-    """One rule on one field: ``take`` gets its values out of a state, ``put`` the outcomes in."""
+    """The rules of one value: ``take`` gets it out of a state, and ``put`` their outcome back in.
 
-    function: Callable[[Any], Any]
-    data_type: T.DataType
+    An outcome is ``struct<value, refusal>``, or null where ``take`` gave null.
+    """
+
+    functions: Sequence[Callable[[Any], Any]]
     take: Callable[[State], Column]
     put: Callable[[State, Column], Changes]
     list_depth: int = 0
 
     def in_part(self, key: str) -> "PythonCall":
-        """This call, seen from the record of which its field is a part."""
+        """This call, seen from the record of which its value is a part."""
         return replace(
             self,
             take=lambda state: self.take(state.part(key)),
@@ -34,7 +36,7 @@ class PythonCall:
         )
 
     def in_items(self) -> "PythonCall":
-        """This call, seen from the list in whose ``items`` its field lies."""
+        """This call, seen from the list in whose ``items`` its value lies."""
 
         def put_one(item: Column, outcome: Column) -> Column:
             return changed_item(item, self.put(State(item), outcome))
@@ -46,26 +48,38 @@ class PythonCall:
             list_depth=self.list_depth + 1,
         )
 
-    def outcomes(self, state: State) -> Column:
-        """One ``struct<value, refusal>`` per value taken, nested like the values."""
-        function, list_depth = self.function, self.list_depth
-
-        def outcome(value: Any, depth: int) -> Any:
-            if value is None:
-                return None
-            if depth:
-                return [outcome(item, depth - 1) for item in value]
-            try:
-                return {"value": function(value), "refusal": None}
-            except ValueError as refusal:
-                return {"value": None, "refusal": str(refusal) or "is refused"}
-
-        result_type = T.StructType().add("value", self.data_type).add("refusal", T.StringType())
-        for _ in range(list_depth):
-            result_type = T.ArrayType(result_type)
-
-        @F.udf(returnType=result_type, useArrow=True)
-        def python_rule(values):
-            return outcome(values, list_depth)
-
-        return python_rule(self.take(state))
+    def apply(self, rows: DataFrame) -> DataFrame:
+        """The rows with the outcomes in their state."""
+        state = State()
+        rows = changed_rows(rows, {"taken": self.take(state)})
+        run = self._udf(rows.select(state["taken"]).schema[0].dataType)
+        rows = changed_rows(rows, {"returned": run(state["taken"])})
+        return changed_rows(rows, self.put(state, state["returned"]))
+
+    def _udf(self, taken_type: T.DataType) -> Callable[[Column], Column]:
+        functions, depth = self.functions, self.list_depth
+
+        @F.udf(returnType=_outcome_type(taken_type, depth), useArrow=True)
+        def python_rule(taken):
+            return _outcome(functions, taken, depth)
+
+        return python_rule
+
+
+def _outcome_type(taken_type: T.DataType, depth: int) -> T.DataType:
+    if depth:
+        return T.ArrayType(_outcome_type(taken_type.elementType, depth - 1))
+    return T.StructType().add("value", taken_type).add("refusal", T.StringType()).toNullable()
+
+
+def _outcome(functions: Sequence[Callable[[Any], Any]], value: Any, depth: int) -> Any:
+    if value is None:
+        return None
+    if depth:
+        return [_outcome(functions, item, depth - 1) for item in value]
+    try:
+        for function in functions:
+            value = function(value)
+    except ValueError as refusal:
+        return {"value": None, "refusal": str(refusal) or "is refused"}
+    return {"value": value, "refusal": None}

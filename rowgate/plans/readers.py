@@ -8,7 +8,7 @@ under ``transform``. The number of projections thus grows with a contract's dept
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 from itertools import zip_longest
@@ -93,6 +93,8 @@ class Reader(ABC):
 
 def reader_for(type_: Type, input_type: T.DataType, slot: Slot, strict: bool | Column) -> Reader:
     """The reader of a contract type for input of a given Spark type."""
+    if any(isinstance(rule, PythonRule) for rule in type_.rules):
+        return PythonReader(type_, input_type, slot, strict)
     match type_:
         case Scalar():
             return ScalarReader(type_, input_type, slot, strict)
@@ -113,16 +115,10 @@ class ScalarReader(Reader):
 
     def __init__(self, scalar: Scalar, input_type: T.DataType, slot: Slot, strict: bool | Column):
         self.scalar, self.input_type, self.slot, self.strict = scalar, input_type, slot, strict
-        self.rules = [rule for rule in scalar.rules if not isinstance(rule, PythonRule)]
+        self.rules = scalar.rules
         self.is_typed = scalar.holds(input_type)
         self.steps = [self._judge] if self.is_typed else [self._convert, self._judge]
-        self.python_calls = [
-            PythonCall(rule.function, scalar.data_type, lambda state: state["value"], _with_outcome)
-            for rule in scalar.rules
-            if isinstance(rule, PythonRule)
-        ]
-        if self.python_calls:
-            self.steps.append(lambda state: {"value": self._passed(state)})
+        self.python_calls = []
 
     def start(self, raw: Column) -> Changes:
         kind = inputs.kind_of(raw, self.input_type)
@@ -131,7 +127,9 @@ class ScalarReader(Reader):
         return {"kind": kind, "text": inputs.text_of(raw, self.input_type)}
 
     def value(self, state: State) -> Column:
-        value = state["value"] if self.python_calls else self._passed(state)
+        value = state["value"]
+        if self.rules:
+            value = F.when(self.is_clean(state) & F.isnotnull(value), rewritten(self.rules, value))
         return self.slot.fill(state["kind"], value)
 
     def is_clean(self, state: State) -> Column:
@@ -162,12 +160,6 @@ class ScalarReader(Reader):
             problem = problem.otherwise(first_refusal(self.rules, value))
         return {"problem": problem, "text": None}
 
-    def _passed(self, state: State) -> Column:
-        value = state["value"]
-        if not self.rules:
-            return value
-        return F.when(F.isnull(state["problem"]) & F.isnotnull(value), rewritten(self.rules, value))
-
     def _takes(self, kind: Column) -> Column:
         always, laxly = self.scalar.strict_kinds, self.scalar.lax_kinds
         if self.strict is True or not laxly:
@@ -241,7 +233,7 @@ class ListReader(_ContainerReader):
         self.input_type, self.slot = input_type, slot
         # Size limits need no item, so they are reported beside the faults of the items.
         self.size_rules = [r for r in list_.rules if isinstance(r, Check) and r.code in _SIZE_CODES]
-        self.rules = _column_rules(r for r in list_.rules if r not in self.size_rules)
+        self.rules = [rule for rule in list_.rules if rule not in self.size_rules]
         if_null = None if list_.nullable_items else problems.NULL
         item_type = inputs.list_type(input_type).elementType
         self.item = reader_for(list_.item, item_type, Slot(if_null, if_null), strict)
@@ -296,7 +288,7 @@ class RecordReader(_ContainerReader):
 
     def __init__(self, record: Record, input_type: T.DataType, slot: Slot, strict: bool | Column):
         self.record, self.input_type, self.slot = record, input_type, slot
-        self.rules, self.computed = _column_rules(record.rules), record.computed
+        self.rules, self.computed = record.rules, record.computed
         self.members = inputs.members_of(record, input_type)
         self.fields = {f"f{place}": field for place, field in enumerate(record.fields)}
         self.readers = {
@@ -331,7 +323,7 @@ class RecordReader(_ContainerReader):
         return F.sort_array(F.array_compact(F.array(*names).cast("array<string>")))
 
     def _screen(self, state: State) -> Changes:
-        members, rules = state["members"], _column_rules(self.record.before)
+        members, rules = state["members"], self.record.before
         refusal = F.when(F.isnotnull(members), first_refusal(rules, members))
         has_passed = F.isnotnull(members) & F.isnull(refusal)
         return {"refusal": refusal, "members": F.when(has_passed, rewritten(rules, members))}
@@ -433,13 +425,33 @@ class JsonReader(Reader):
         return self.slot.vacancy(state["kind"]).otherwise(problems.wrong_type("JSON text"))
 
 
-def _column_rules(rules: Iterable[Rule]) -> list[Check | Rewrite]:
-    rules = list(rules)
-    if any(isinstance(rule, PythonRule) for rule in rules):
-        raise TypeError("a PythonRule takes a scalar; use Check or Rewrite on lists and records")
-    return rules
+class PythonReader(Reader):
+    """Reads a value with its other rules first, and hands it to its Python rules if it passed."""
+
+    def __init__(self, type_: Type, input_type: T.DataType, slot: Slot, strict: bool | Column):
+        functions = [rule.function for rule in type_.rules if isinstance(rule, PythonRule)]
+        others = [rule for rule in type_.rules if not isinstance(rule, PythonRule)]
+        self.slot, inner_slot = slot, replace(slot, default=None)
+        self.inner = reader_for(replace(type_, rules=others), input_type, inner_slot, strict)
+        self.steps = self.inner.steps
+        call = PythonCall(functions, self._passed, lambda _, outcome: {"outcome": outcome})
+        self.python_calls = [*self.inner.python_calls, call]
 
+    def start(self, raw: Column) -> Changes:
+        return self.inner.start(raw)
+
+    def value(self, state: State) -> Column:
+        return self.slot.fill(state["kind"], state["outcome"]["value"])
+
+    def is_clean(self, state: State) -> Column:
+        return self.inner.is_clean(state) & F.isnull(state["outcome"]["refusal"])
 
-def _with_outcome(state: State, outcome: Column) -> Changes:
-    refusal = F.concat(F.lit(problems.problem("rule", "")), outcome["refusal"])
-    return {"value": outcome["value"], "problem": F.coalesce(state["problem"], refusal)}
+    def findings(self, state: State, path: Path) -> Column:
+        refusal = F.concat(F.lit(problems.problem("rule", "")), state["outcome"]["refusal"])
+        return joined([self.inner.findings(state, path), F.array(finding(path, refusal))])
+
+    def conversions(self, state: State, path: Path) -> Column:
+        return self.inner.conversions(state, path)
+
+    def _passed(self, state: State) -> Column:
+        return F.when(self.inner.is_clean(state), self.inner.value(state))

@@ -39,18 +39,16 @@ class Validation:
 
     def apply(self, rows: DataFrame, raw: Column) -> DataFrame:
         """The rows with the output columns, which replace any of the same name."""
-        state = State()
         kept = [column_named(name) for name in rows.columns if name not in self.outputs]
         for changes in ({"raw": raw}, *self.reading):
             rows = changed_rows(rows, changes)
         for call in self.python_calls:
-            rows = changed_rows(rows, {"outcome": call.outcomes(state)})
-            rows = changed_rows(rows, call.put(state, state["outcome"]))
+            rows = call.apply(rows)
         for changes in self.concluding:
             rows = changed_rows(rows, changes)
         # Catalyst pushes a filter through a projection by copying the projection's expressions into
         # it, which would repeat the whole validation. It pushes nothing through a generator.
-        return rows.select(*kept, F.inline(F.array(state["outputs"])))
+        return rows.select(*kept, F.inline(F.array(State()["outputs"])))
 
 
 def validation_for(

@@ -29,7 +29,7 @@ class Feed:
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The rows as delivered, copies included."""
-        return spread(read_table(spark, data_dir, self.table), self.id_column)
+        return spread(read_table(spark, data_dir, self.table))
 
     def validated(
         self, spark: SparkSession, data_dir: str, contract: Type | None = None, **options: Any

@@ -51,7 +51,8 @@ SCHEMAS = {
 }
 
 _LEAST_TASK_BYTES = 256 * 1024
-_ROW_GROUP_BYTES = 128 * 1024 * 1024
+_SMALL_BYTES = 512 * 1024 * 1024
+_FEW_FILES = 32
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -61,22 +62,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_foods(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table ``food_rows`` without its repeated rows."""
-    return spread(read_table(spark, data_dir, "food_rows"), "food_id").distinct()
+    return spread(read_table(spark, data_dir, "food_rows")).distinct()
 
 
-def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Hash a small table over the cores, so that costly work per row does not fall to one task.
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal a small table out to the cores, so that costly work per row does not fall to one task.
 
-    Parquet splits no finer than a row group. A table with enough files or bytes to keep the cores
-    busy is returned as it is, without a shuffle.
+    Parquet splits no finer than a row group. A table that is large, or has files enough to keep the
+    cores busy, is returned as it is, without a shuffle.
     """
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
     files = rows.inputFiles()
-    if len(files) >= cores:
+    if not 0 < len(files) <= min(cores // 2, _FEW_FILES):
         return rows
     size = sum(Location(spark, unquote(file)).size() for file in files)
     tasks = min(cores, size // _LEAST_TASK_BYTES)
-    if tasks < 2 * max(len(files), size // _ROW_GROUP_BYTES, 1):
-        return rows
-    return rows.repartition(tasks, key)
+    return rows.repartition(tasks) if size <= _SMALL_BYTES and tasks > len(files) else rows

@@ -1,10 +1,10 @@
-"""The two places where a deployment's variables are set: its settings file and its process.
+"""The places where a deployment's variables are set: its process, settings file and secrets.
 
-Both come out as *assignments*, the input of :class:`rowgate.operators.settings.Layers`: a
+All come out as *assignments*, the input of :class:`rowgate.operators.settings.Layers`: a
 ``var_name`` in lower case, a ``var_value``, and a ``position`` by which a later one wins.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowgate.functions.columns import named
@@ -19,6 +19,30 @@ _BARE_VALUE = rf"(?s){_HEAD}(.*?)(?: #|\z)"
 _BLANK_OR_COMMENT = r"^ *+(?:#|\z)"
 
 
+def read_settings_files(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
+    """The files at a path or glob, whole: their ``folder_name``, ``file_name`` and ``file_text``.
+
+    Spark skips names that start with a dot, so collect a ``.env`` file as ``settings.env``.
+    """
+    steps = F.split("path", "/")
+    return spark.read.load(path, format="binaryFile").select(
+        F.element_at(steps, -2).alias("folder_name"),
+        F.element_at(steps, -1).alias("file_name"),
+        F.decode("content", encoding).alias("file_text"),
+    )
+
+
+def secret_assignments(files: DataFrame) -> DataFrame:
+    """Secrets as containers mount them: a file's name is the variable, and its text the value."""
+    return files.withColumns(
+        {
+            "var_name": ascii_lower(F.col("file_name")),
+            "var_value": F.btrim("file_text", F.lit(" \t\r\n")),
+            "position": F.col("file_name"),
+        }
+    )
+
+
 def file_assignments(files: DataFrame, column: str = "file_text") -> DataFrame:
     """One row per line of each settings file, with the line's number as its position.
 

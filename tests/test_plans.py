@@ -66,4 +66,4 @@ def test_a_wide_contract_takes_no_more_projections_than_a_narrow_one(spark):
 def test_a_table_with_enough_files_is_not_shuffled_to_spread_it(spark, tmp_path):
     cores = spark.sparkContext.defaultParallelism
     spark.range(0, 500_000, 1, cores).selectExpr("xxhash64(id) id").write.parquet(f"{tmp_path}/t")
-    assert "Exchange" not in plan_of(spread(spark.read.parquet(f"{tmp_path}/t"), "id"))
+    assert "Exchange" not in plan_of(spread(spark.read.parquet(f"{tmp_path}/t")))
