@@ -115,7 +115,9 @@ def _parser() -> argparse.ArgumentParser:
     validate = add("validate", _validate)
     validate.add_argument("--contract", required=True, type=contract, help=_CONTRACT_HELP)
     validate.add_argument("--input", required=True, dest="path")
-    validate.add_argument("--format", default="json", dest="file_format", help="json, csv, parquet...")
+    validate.add_argument(
+        "--format", default="json", dest="file_format", help="json, csv, parquet..."
+    )
     validate.add_argument("--output-dir", required=True)
     validate.add_argument("--strict", action="store_true", help="convert nothing")
     validate.add_argument("--fail-fast", action="store_true", help="publish all rows or none")
@@ -124,7 +126,9 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--contract", required=True, type=contract, help=_CONTRACT_HELP)
     stream = add("stream", _stream)
     stream.add_argument("name", choices=STREAMS)
-    stream.add_argument("--every", help="keep running, with a batch per interval such as '1 minute'")
+    stream.add_argument(
+        "--every", help="keep running, with a batch per interval such as '1 minute'"
+    )
     for sub in (load, stream):
         sub.add_argument("--landing-dir", required=True)
         sub.add_argument("--output-dir", required=True)
@@ -141,7 +145,9 @@ def _add_jobs(run: argparse.ArgumentParser) -> None:
         sub = names.add_parser(name, help=about.splitlines()[0], description=about)
         sub.formatter_class = argparse.RawDescriptionHelpFormatter
         sub.set_defaults(job=job)
-        sub.add_argument("--result-dir", help="write the returned rows here instead of showing some")
+        sub.add_argument(
+            "--result-dir", help="write the returned rows here instead of showing some"
+        )
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             sub.add_argument(
                 "--" + parameter.name.replace("_", "-"),

@@ -75,8 +75,8 @@ def _constant(declared: dataclasses.Field) -> Any:
     default = declared.default_factory()
     if default != declared.default_factory():
         raise TypeError(
-            f"the default of {declared.name} changes from call to call; give a function that returns"
-            " a column as metadata['default_factory'], so that each row gets its own value"
+            f"the default of {declared.name} changes from call to call; give a function that"
+            " returns a column as metadata['default_factory'], so that each row gets its own value"
         )
     return default
 

@@ -1,7 +1,8 @@
 """Contracts as JSON Schema documents, to hand to producers or to keep in a file.
 
 Shape, defaults, external names and the built-in constraints are carried over in both directions.
-Rules that are code have no counterpart in JSON Schema, and are left out of it.
+Rules that are code have no counterpart in JSON Schema, and are left out of it. Exact amounts
+use two keywords of their own, ``digits`` and ``places``.
 """
 
 from collections.abc import Mapping
@@ -36,11 +37,11 @@ _KEYWORDS = {
     "max_items": "maxItems",
 }
 _FORMAT_BY_CODE = {"email": "email", "url": "uri"}
+_FORMAT_BY_TYPE = {T.DateType(): "date", T.TimestampNTZType(): "date-time"}
 _FORMATS = {
     "email": scalars.EMAIL,
     "uri": scalars.URL,
-    "date": scalars.Native(T.DateType()),
-    "date-time": scalars.Native(T.TimestampNTZType()),
+    **{name: scalars.Native(data_type) for data_type, name in _FORMAT_BY_TYPE.items()},
 }
 _SCALARS = {
     (): scalars.RAW,
@@ -50,11 +51,10 @@ _SCALARS = {
     ("number",): scalars.DOUBLE,
     ("boolean",): scalars.BOOLEAN,
 }
-_UNDERSTOOD = {
-    *_KEYWORDS.values(),
-    *("$schema", "title", "description", "default", "type", "format", "digits", "places"),
-    *("items", "properties", "required", "additionalProperties", "contentMediaType", "contentSchema"),
-}
+_NOTES = {"$schema", "title", "description"}
+_OF_VALUES = {"type", "default", "format", "digits", "places", "contentMediaType", "contentSchema"}
+_OF_CONTAINERS = {"items", "properties", "required", "additionalProperties"}
+_UNDERSTOOD = {*_KEYWORDS.values(), *_NOTES, *_OF_VALUES, *_OF_CONTAINERS}
 
 
 def to_json_schema(contract: Type) -> dict[str, Any]:
@@ -93,12 +93,20 @@ def _shape(contract: Type) -> dict[str, Any]:
             return {"type": "array", "items": _nullable(contract.item, contract.nullable_items)}
         case Json():
             content = to_json_schema(contract.content)
-            return {"type": "string", "contentMediaType": "application/json", "contentSchema": content}
+            return {
+                "type": "string",
+                "contentMediaType": "application/json",
+                "contentSchema": content,
+            }
         case scalars.Money():
-            return {"type": ["number", "string"], "digits": contract.digits, "places": contract.places}
+            return {
+                "type": ["number", "string"],
+                "digits": contract.digits,
+                "places": contract.places,
+            }
         case scalars.Native():
-            formats = (name for name, known in _FORMATS.items() if known.data_type == contract.data_type)
-            return {"type": "string"} | {"format": name for name in formats}
+            name = _FORMAT_BY_TYPE.get(contract.data_type)
+            return {"type": "string", "format": name} if name else {"type": "string"}
     for types, scalar in _SCALARS.items():
         if type(scalar) is type(contract):
             return {"type": types[0] if len(types) == 1 else list(types)} if types else {}
@@ -132,10 +140,7 @@ def _takes_null(schema: Mapping[str, Any]) -> bool:
 def _type(schema: Mapping[str, Any]) -> Type:
     types = tuple(sorted(set(_types(schema)) - {"null"}))
     if types == ("object",):
-        required = schema.get("required", ())
-        fields = [_field(*entry, entry[0] in required) for entry in schema.get("properties", {}).items()]
-        extra = {True: "allow", False: "forbid", None: "ignore" if fields else "allow"}
-        return Record(schema.get("title", "Record"), fields, extra=extra[schema.get("additionalProperties")])
+        return _record(schema)
     if types == ("array",):
         items = schema.get("items", {})
         return ListOf(from_json_schema(items), _takes_null(items))
@@ -150,6 +155,21 @@ def _type(schema: Mapping[str, Any]) -> Type:
     return _SCALARS[types]
 
 
+def _record(schema: Mapping[str, Any]) -> Record:
+    required = schema.get("required", ())
+    properties = dict(schema.get("properties", {}))
+    properties |= {name: {} for name in required if name not in properties}
+    fields = [_field(name, part, name in required) for name, part in properties.items()]
+    others = schema.get("additionalProperties")
+    if others is None:
+        extra = "ignore" if fields else "allow"
+    elif isinstance(others, bool):
+        extra = "allow" if others else "forbid"
+    else:
+        raise ValueError("additionalProperties must be true or false")
+    return Record(schema.get("title", "Record"), fields, extra=extra)
+
+
 def _field(name: str, schema: Mapping[str, Any], is_required: bool) -> Field:
     return Field(
         name,

@@ -64,7 +64,7 @@ class Identifier(Text):
 
 
 class Raw(Text):
-    """A value of any kind, for parts not declared yet: a string's content, or else its JSON text."""
+    """A value of any kind, for parts not declared yet: a string's content, or else its JSON."""
 
     expected = "any value"
     strict_kinds = ("string", "integer", "float", "boolean", "array", "object")

@@ -44,7 +44,7 @@ class Type(ABC):
         return replace(self, rules=tuple(rules))
 
     def without_rules(self) -> Self:
-        """The bare shape, at every depth: values are still converted, but nothing is asked of them."""
+        """The bare shape, at every depth: values are converted, but no rule is applied."""
         return replace(self, rules=())
 
     def walk(self) -> Iterator["Type"]:
@@ -142,7 +142,7 @@ class Field:
 
 @dataclass(frozen=True, eq=False)
 class Computed:
-    """A field derived from a valid record. Unless ``stored``, it can be queried but is not dumped."""
+    """A field derived from a valid record. Unless ``stored``, it is for queries, not for dumps."""
 
     name: str
     derive: Expression
@@ -160,8 +160,8 @@ class Record(Type):
         before: rules on the raw ``map<string, variant>``. If one fails, no field is looked at.
         computed: fields to derive once everything has passed.
         extra: what happens to undeclared keys. ``ignore`` drops them, ``forbid`` gives a fault for
-            each, and ``allow`` keeps them in a last field ``extras`` as ``(key, kind, text)``, where
-            ``text`` is the content of a string and the JSON of anything else.
+            each, and ``allow`` keeps them in a last field ``extras`` as ``(key, kind, text)``,
+            where ``text`` is the content of a string and the JSON of anything else.
         ignore_case: match keys without regard to ASCII case. Two keys for one field are a fault.
         key_prefix: put before every input key. Keys without it belong to somebody else, so they do
             not count as undeclared.
@@ -212,7 +212,8 @@ class Record(Type):
 
     def all_optional(self) -> Self:
         """This record with null as the default of every field, as for a patch."""
-        return replace(self, fields=[replace(f, default=None, default_factory=None) for f in self.fields])
+        fields = [replace(field, default=None, default_factory=None) for field in self.fields]
+        return replace(self, fields=fields)
 
     def without_rules(self) -> Self:
         fields = [replace(field, type=field.type.without_rules()) for field in self.fields]

@@ -106,7 +106,7 @@ def depth_change(token: Column) -> Column:
 
 
 def _plain_container(levels: int) -> str:
-    """A pattern for one container of limited depth, without fragile numbers or surrogate escapes."""
+    """A pattern for one shallow container without fragile numbers or surrogate escapes."""
     parts = [r'[^"0-9{}\[\]]++', rf'"[^"\\]*+(?:{_PLAIN_ESCAPE}[^"\\]*+)*+"', _SAFE_DIGITS]
     if levels > 1:
         parts.append(_plain_container(levels - 1))

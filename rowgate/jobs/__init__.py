@@ -1,8 +1,8 @@
 """The batch jobs of the validation service.
 
-Every job is a function ``(spark, data_dir, ...) -> DataFrame``. One that writes tables also takes an
-``output_dir``, keeps them there as a :class:`~rowgate.sources.store.Store`, and returns what it reads
-back. Without an ``output_dir`` the tables go to the scratch folder.
+Every job is a function ``(spark, data_dir, ...) -> DataFrame``. One that writes tables also takes
+an ``output_dir``, keeps them there as a :class:`~rowgate.sources.store.Store`, and returns what it
+reads back. Without an ``output_dir`` the tables go to the scratch folder.
 """
 
 import importlib

@@ -68,7 +68,9 @@ def account_ingest(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 @job
-def account_csv_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def account_csv_load(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Load the lines of legacy CSV exports, in which every value is text, as typed accounts.
 
     A rejected line is quarantined with its file, line number, text and faults.
@@ -195,7 +197,9 @@ def replay_quarantine(store: Store) -> DataFrame:
     replayed = materialize(validate_json(quarantined, REPAIRED_ACCOUNT))
     faults = F.when(is_valid(), F.col("faults")).otherwise(F.col("faults_before"))
     with store.commit() as commit:
-        write_verdicts(commit, replayed.withColumn("faults", faults), MESSAGE_KEY, append=[ACCEPTED])
+        write_verdicts(
+            commit, replayed.withColumn("faults", faults), MESSAGE_KEY, append=[ACCEPTED]
+        )
     return replayed
 
 

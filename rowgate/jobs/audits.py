@@ -1,4 +1,4 @@
-"""Evidence for changing a contract: what it converts, what it rejects, and what a change would do."""
+"""Evidence for changing a contract: what it converts and rejects, and what a change would do."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -109,7 +109,7 @@ def strict_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
 def contract_change_impact(
     spark: SparkSession, data_dir: str, proposed: Type = PROPOSED_ACCOUNT
 ) -> DataFrame:
-    """Try a proposed account contract on all past messages, and count whose verdict would change."""
+    """Try a proposed account contract on past messages, and count whose verdict would change."""
     messages = with_document(ACCOUNTS.read(spark, data_dir))
     current = validate_json(messages, ACCOUNT, "document", prefix="current_")
     was_valid = is_valid("current_faults")

@@ -38,7 +38,7 @@ def backfill(
     """Validate the months from ``start`` up to ``end`` that no earlier run has finished.
 
     A unit of work is one feed and one month. Its accepted and quarantine tables are kept in
-    ``<output_dir>/<feed>/<month>``, and it is finished once it has a row in its feed's ledger. A
+    ``<output_dir>/<feed>/month=<day>``, and it is finished once it is in its feed's ledger. A
     unit that was cut short is done again, and replaces whatever it had written. Returns the ledger.
     """
     if any(day is not None and day.day != 1 for day in (start, end)):
@@ -56,7 +56,8 @@ def backfill(
     with ThreadPoolExecutor(len(FEEDS)) as pool:
         list(pool.map(catch_up, feeds))
     entries = (store.read(LEDGER) for store in ledgers.values() if store.has_table(LEDGER))
-    return reduce(DataFrame.unionByName, entries, spark.createDataFrame([], _LEDGER_SCHEMA).limit(0))
+    nothing = spark.createDataFrame([], _LEDGER_SCHEMA).limit(0)
+    return reduce(DataFrame.unionByName, entries, nothing)
 
 
 @job
@@ -66,7 +67,7 @@ def feed_backfill_resume(
     output_dir: str | None = None,
     pause_at: date = date(2025, 1, 1),
 ) -> DataFrame:
-    """Backfill all feeds in two runs: one that stops at ``pause_at``, and one that does the rest."""
+    """Backfill all feeds in two runs: one stops at ``pause_at``, and the other does the rest."""
     output_dir = output_dir or scratch_folder(spark)
     backfill(spark, data_dir, output_dir, end=pause_at)
     return backfill(spark, data_dir, output_dir)
@@ -81,7 +82,8 @@ def _months(rows: DataFrame, period: Period) -> list[date]:
 
 def _load_month(rows: DataFrame, feed: Feed, month: date, ledger: Store, run_no: int) -> None:
     next_month = (month + timedelta(days=31)).replace(day=1)
-    checked = validate_json(rows.where(within(F.col("received_at"), (month, next_month))), feed.contract)
+    in_month = within(F.col("received_at"), (month, next_month))
+    checked = validate_json(rows.where(in_month), feed.contract)
     unit = Store(ledger.spark, f"{ledger.root}/month={month}")
     key = [feed.id_column, "producer_id", "received_at"]
     written = store_verdicts(unit, feed.once(with_evidence(checked, *key)), key)

@@ -30,17 +30,19 @@ def payload_path_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def unknown_key_drift(spark: SparkSession, data_dir: str, settling_hours: int = 168) -> DataFrame:
-    """Detect undeclared keys that a producer has begun to send, before their data is lost unnoticed.
+    """Detect undeclared keys that a producer has begun to send, so their loss is noticed.
 
     ``share_since`` is the share of the producer's messages that have carried the key since it first
-    appeared. A key ``is_new`` if that was over ``settling_hours`` after the producer's first message.
+    appeared. A key ``is_new`` if that was over ``settling_hours`` after the producer's first
+    message.
     """
     keys = unknown_keys(F.col("members"), ACCOUNT).alias("keys")
     sent = objects(ACCOUNTS.read(spark, data_dir))
     messages = ACCOUNTS.once(sent.select("producer_id", "received_at", "message_id", keys))
     # Each instant gets a row per key, and after those one row that counts all of its messages.
+    keys_and_total = F.array_append("keys", F.lit(None).cast("string"))
     counts = (
-        messages.withColumn("unknown_key", F.explode(F.array_append("keys", F.lit(None).cast("string"))))
+        messages.withColumn("unknown_key", F.explode(keys_and_total))
         .groupBy("producer_id", "received_at", "unknown_key")
         .count()
         .withColumn("is_total", F.isnull("unknown_key"))
@@ -49,14 +51,17 @@ def unknown_key_drift(spark: SparkSession, data_dir: str, settling_hours: int =
         before={"began_at": least(F.col("received_at"))},
         after={"sent_since": total(F.when(F.col("is_total"), F.col("count")))},
     )
-    first_seen = F.min("received_at")
+    carriers, first_seen = F.sum("count"), F.min("received_at")
+    began_at = F.least(F.min("began_at"), first_seen)
     return (
         timeline.where(~F.col("is_total"))
         .groupBy("producer_id", "unknown_key")
         .agg(
-            *named(messages=F.sum("count"), first_seen=first_seen, last_seen=F.max("received_at")),
-            (F.sum("count") / F.max("sent_since")).alias("share_since"),
-            (first_seen > F.least(F.min("began_at"), first_seen) + hours(settling_hours)).alias("is_new"),
+            carriers.alias("messages"),
+            first_seen.alias("first_seen"),
+            F.max("received_at").alias("last_seen"),
+            (carriers / F.max("sent_since")).alias("share_since"),
+            (first_seen > began_at + hours(settling_hours)).alias("is_new"),
         )
     )
 

@@ -98,7 +98,11 @@ def approx_frequent_unknown_keys(spark: SparkSession, data_dir: str) -> DataFram
 
 @job
 def sampled_reject_rate(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, size: int = 500, seed: int = 0
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    size: int = 500,
+    seed: int = 0,
 ) -> DataFrame:
     """Estimate each producer's reject rate from a uniform sample, as a trial before a full run.
 
@@ -108,7 +112,9 @@ def sampled_reject_rate(
     messages = ACCOUNTS.read(spark, data_dir)
     ids = ACCOUNTS.once(messages.select("message_id", "producer_id"))
     lots = [F.xxhash64(F.lit(seed), "message_id"), F.col("message_id")]
-    drawn = materialize(first_per_key(ids, ["producer_id"], lots, size, "place").select("message_id"))
+    drawn = materialize(
+        first_per_key(ids, ["producer_id"], lots, size, "place").select("message_id")
+    )
     sample = ACCOUNTS.once(
         messages.join(drawn, "message_id", "left_semi").select(*ids.columns, "payload")
     )

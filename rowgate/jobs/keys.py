@@ -27,7 +27,9 @@ def extra_keys_forbid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def extra_keys_allow(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def extra_keys_allow(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store valid accounts with their undeclared keys beside them, unchecked and unconverted.
 
     Returns one row per message and undeclared key.
@@ -46,6 +48,6 @@ def extra_keys_allow(spark: SparkSession, data_dir: str, output_dir: str | None
 
 @job
 def keys_ignore_case(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate account messages whose keys come in any case, never guessing between two spellings."""
+    """Validate account messages with keys in any case, never guessing between two spellings."""
     verdicts = report(ACCOUNTS.validated(spark, data_dir, CASELESS_ACCOUNT), "message_id")
     return ACCOUNTS.once(verdicts.drop("is_valid", "favorite_numbers"))

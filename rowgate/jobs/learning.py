@@ -89,7 +89,7 @@ def learned_field_matching(
 
 
 def train_matcher(messages: DataFrame) -> DataFrame:
-    """Per :func:`look` of a value, the probability of each field, by Bayes' rule with equal priors."""
+    """Per :func:`look`, the probability of each field, by Bayes' rule with equal priors."""
     counts = _looks(messages).where(F.col("sent_key").isin(ACCOUNT.field_names))
     likelihood = F.sum("values") / F.sum(F.sum("values")).over(Window.partitionBy("sent_key"))
     evidence = F.sum("likelihood") + _NO_FIELD_LIKELIHOOD
@@ -124,19 +124,19 @@ def match_fields(messages: DataFrame, model: DataFrame) -> DataFrame:
 
 
 def look(value: Column) -> Column:
-    """A coarse description of a JSON value, the same whether or not the sender quotes its numbers."""
+    """A coarse description of a JSON value, the same whether or not its numbers are quoted."""
 
     def describe(kind: Column, text: Column) -> Column:
         size = F.abs(text.try_cast("double"))
         magnitude = F.least(F.floor(F.log10(F.greatest(size, F.lit(1)))), F.lit(9))
         whole = F.when(size % 1 == 0, "whole").otherwise("fractional")
-        marks = [F.when(text.contains(mark), mark) for mark in "@ -/"]
+        marks = F.concat_ws("", *(F.when(text.contains(mark), mark) for mark in "@ -/"))
         length = F.least(F.floor(F.log2(F.length(text) + 1)), F.lit(6))
         return (
             F.when(kind.isin("array", "object"), kind)
             .when(F.isnotnull(BOOLEAN.convert(kind, text)), "flag")
             .when(numbers.is_numeric(text), F.concat_ws(":", whole, magnitude))
-            .when(kind == "string", F.concat_ws(":", F.lit("text"), F.concat_ws("", *marks), length))
+            .when(kind == "string", F.concat_ws(":", F.lit("text"), marks, length))
         )
 
     parts = struct_of(kind=documents.kind(value), text=documents.text(value))

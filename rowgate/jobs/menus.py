@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowgate.functions import documents
-from rowgate.functions.columns import let, named, struct_of
+from rowgate.functions.columns import let, named
 from rowgate.functions.faults import fault_list, is_valid
 from rowgate.jobs import job
 from rowgate.operators.nesting import nested_list, salvage
@@ -20,7 +20,7 @@ DROPPED_FOODS = "dropped_foods"
 
 @job
 def menu_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Turn menu documents into a nested table. One bad food or ingredient rejects the whole menu."""
+    """Turn menu documents into a nested table. One bad food or ingredient rejects its menu."""
     checked = MENUS.validated(spark, data_dir)
     return report(store_verdicts(Store(spark, output_dir), checked, DOCUMENT_KEY), *DOCUMENT_KEY)
 
@@ -75,19 +75,25 @@ def menu_salvage(spark: SparkSession, data_dir: str, output_dir: str | None = No
             },
         )
 
-    kept = store.read(ACCEPTED).select("payload_id", F.posexplode(F.arrays_zip("kept", "foods")))
-    dropped = store.read(DROPPED_FOODS).select("payload_id", F.inline("dropped"))
-    return kept.select(
+    return _food_verdicts(store)
+
+
+def _food_verdicts(store: Store) -> DataFrame:
+    foods = store.read(ACCEPTED).select("payload_id", F.posexplode(F.arrays_zip("kept", "foods")))
+    kept = foods.select(
         "payload_id",
-        *named(food_index=F.col("col.kept"), is_kept=F.lit(True), errors=F.lit("")),
-        *named(kept_index=F.col("pos"), food_name=F.col("col.foods.name")),
+        F.col("col.kept").alias("food_index"),
+        F.lit(True).alias("is_kept"),
+        F.lit("").alias("errors"),
+        F.col("pos").alias("kept_index"),
+        F.col("col.foods.name").alias("food_name"),
         "col.foods.price",
-    ).unionByName(
-        dropped.select(
-            "payload_id", *named(food_index=F.col("index"), is_kept=F.lit(False), errors=fault_list())
-        ),
-        allowMissingColumns=True,
     )
+    bad_foods = store.read(DROPPED_FOODS).select("payload_id", F.inline("dropped"))
+    dropped = bad_foods.select(
+        "payload_id", *named(food_index=F.col("index"), is_kept=F.lit(False), errors=fault_list())
+    )
+    return kept.unionByName(dropped, allowMissingColumns=True)
 
 
 def _with_sent_food(dropped: Column) -> Column:
@@ -96,4 +102,5 @@ def _with_sent_food(dropped: Column) -> Column:
             dropped, lambda d: d.withField("sent", documents.serialize(F.get(foods, d["index"])))
         )
 
-    return let(documents.items(documents.members(documents.parse(F.col("payload")))["foods"]), attach)
+    menu = documents.members(documents.parse(F.col("payload")))
+    return let(documents.items(menu["foods"]), attach)

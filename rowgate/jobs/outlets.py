@@ -16,7 +16,7 @@ PRICE = Money(digits=10, places=2)
 
 @job
 def validate_typed_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Conform the outlet table, structs and lists included, to the contract of restaurant payloads."""
+    """Conform the outlet table, structs and lists included, to the restaurant contract."""
     outlets = spread(read_table(spark, data_dir, "outlets"))
     renamed = outlets.withColumnsRenamed({"outlet_name": "name", "owner_contact": "owner"})
     return validate_table(renamed, RESTAURANT).select(
@@ -24,7 +24,9 @@ def validate_typed_table(spark: SparkSession, data_dir: str) -> DataFrame:
         *named(is_valid=is_valid(), errors=fault_list()),
         "record.name",
         F.col("record.owner.email").alias("owner_email"),
-        *("record.number_of_seats", "record.delivery", "record.website"),
+        "record.number_of_seats",
+        "record.delivery",
+        "record.website",
         F.array_size("record.employees").alias("employee_count"),
     )
 

@@ -41,7 +41,9 @@ ADULT_AGE = 18
 
 TITLED_OWNER = OWNER.with_field(
     "name",
-    type=TEXT.where(Check(lambda name: name.contains(" "), "must hold a space"), Rewrite(title_case)),
+    type=TEXT.where(
+        Check(lambda name: name.contains(" "), "must hold a space"), Rewrite(title_case)
+    ),
 )
 SCREENED_OWNER = OWNER.with_options(before=[forbid_key(key) for key in SENSITIVE_KEYS]).where(
     Check(lambda owner: owner["name"].contains(" "), "the name must hold a space")
@@ -90,8 +92,8 @@ def owner_sensitive_screen(
 ) -> DataFrame:
     """Reject owners that carry a password or card number before any field is looked at.
 
-    ``failed_stage`` says how far a payload got: parse, before, fields or after. The quarantine holds
-    ids and faults but no payloads, so no secret is written anywhere.
+    ``failed_stage`` says how far a payload got: parse, before, fields or after. The quarantine
+    holds ids and faults but no payloads, so no secret is written anywhere.
     """
     checked = PEOPLE.validated(spark, data_dir, SCREENED_OWNER)
     stored = store_verdicts(Store(spark, output_dir), checked, ["payload_id"], evidence=[])
@@ -130,8 +132,9 @@ def person_adult_gate(
 ) -> DataFrame:
     """Admit the people who are at least 18 in ``year``. Their age is returned but not stored."""
     contract, record = adult(year), F.col("record")
-    checked = PEOPLE.validated(spark, data_dir, contract).withColumn("record", dump(record, contract))
-    return store_verdicts(Store(spark, output_dir), checked, ["payload_id"]).select(
+    checked = PEOPLE.validated(spark, data_dir, contract)
+    storable = checked.withColumn("record", dump(record, contract))
+    return store_verdicts(Store(spark, output_dir), storable, ["payload_id"]).select(
         "payload_id",
         fault_list().alias("errors"),
         "record.*",
@@ -155,7 +158,9 @@ def custom_name_rule(
         contract = contracts[feed]
         passed = F.transform(
             leaves(F.col("record"), contract.data_type),
-            lambda n: struct_of(name_path=n["leaf_path"], clean_name=n["leaf_value"], refusal=nothing),
+            lambda n: struct_of(
+                name_path=n["leaf_path"], clean_name=n["leaf_value"], refusal=nothing
+            ),
         )
         refused = F.transform(
             F.filter("faults", lambda fault: fault["code"] == "rule"),
@@ -177,7 +182,8 @@ def fail_fast_publish(
 ) -> DataFrame:
     """Publish the screened owners, then try to replace them by the whole raw feed, all or nothing.
 
-    Returns one row per load: whether an invalid row stopped it, which one, and what the table holds.
+    Returns one row per load: whether an invalid row stopped it, which one, and what the table
+    holds.
     """
     store = Store(spark, output_dir)
 

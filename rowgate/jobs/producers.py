@@ -31,7 +31,9 @@ def producer_alias_choices(spark: SparkSession, data_dir: str) -> DataFrame:
     checked = validate_with_aliases(_with_producers(spark, data_dir), ACCOUNT, F.col("aliases"))
     renamed = F.map_keys(F.map_filter("sent_as", lambda field, key: field != key))
     aliased = F.coalesce(sorted_list(renamed), F.lit("")).alias("aliased_fields")
-    return ACCOUNTS.once(report(checked, "message_id", aliased).drop("is_valid", "favorite_numbers"))
+    return ACCOUNTS.once(
+        report(checked, "message_id", aliased).drop("is_valid", "favorite_numbers")
+    )
 
 
 @job

@@ -40,8 +40,9 @@ def profile_patch_merge(
 ) -> DataFrame:
     """Apply valid profile payloads as patches to a stored table, in batches cut at the given days.
 
-    A supplied field overwrites, an explicit null clears, and a default never overwrites anything. The
-    ids of the payloads taken so far are stored with the profiles, so none is ever applied twice.
+    A supplied field overwrites, an explicit null clears, and a default never overwrites anything.
+    The ids of the payloads taken so far are stored with the profiles, so none is ever applied
+    twice.
     """
     store = Store(spark, output_dir)
     table = MergedTable(store, "profiles", combine_patches)
@@ -71,7 +72,9 @@ def as_patches(payloads: DataFrame) -> DataFrame:
         for field in _PATCHED
     }
     one = F.lit(1).cast("bigint")
-    return checked.select("record.id", *named(**stamped, patches=one, updated_at=F.col("received_at")))
+    return checked.select(
+        "record.id", *named(**stamped, patches=one, updated_at=F.col("received_at"))
+    )
 
 
 def combine_patches(patches: DataFrame) -> DataFrame:

@@ -17,7 +17,9 @@ def reject_spike_alerts(
 ) -> DataFrame:
     """Flag the days on which a producer's reject rate is over ``factor`` times its recent one."""
     checked = ACCOUNTS.validated(spark, data_dir)
-    verdicts = checked.select("message_id", "producer_id", received_day(), is_valid().alias("valid"))
+    verdicts = checked.select(
+        "message_id", "producer_id", received_day(), is_valid().alias("valid")
+    )
     days = (
         ACCOUNTS.once(verdicts)
         .groupBy("producer_id", "received_day")

@@ -42,7 +42,7 @@ def restaurant_ingest(
 
 @job
 def validate_list_root(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate bulk uploads whose root is a list of employees. One bad element rejects the upload."""
+    """Validate bulk uploads whose root is a list of employees. One bad element rejects all."""
     return STAFF_LISTS.validated(spark, data_dir).select(
         *DOCUMENT_KEY, *named(is_valid=is_valid(), errors=fault_list(), employees=F.col("record"))
     )
@@ -57,7 +57,9 @@ def export_output_aliases(
     Input is still read by the declared names. Returns the written documents leaf by leaf.
     """
     checked = RESTAURANTS.validated(spark, data_dir, EXPORTED_RESTAURANT)
-    renamed = checked.withColumn("record", dump(F.col("record"), EXPORTED_RESTAURANT, by_alias=True))
+    renamed = checked.withColumn(
+        "record", dump(F.col("record"), EXPORTED_RESTAURANT, by_alias=True)
+    )
     store = Store(spark, output_dir)
     exported = store.replace("restaurants", accepted(renamed, "payload_id"), file_format="json")
     shape = renamed.schema["record"].dataType
@@ -83,8 +85,12 @@ def restaurant_table_sync(
         store.read("employees")
         .join(store.read("restaurants"), "outlet_id")
         .select(
-            *("outlet_id", "employee_index", "payload_id"),
-            *("restaurant_name", "city", "number_of_seats"),
+            "outlet_id",
+            "employee_index",
+            "payload_id",
+            "restaurant_name",
+            "city",
+            "number_of_seats",
             *(f"employee_{name}" for name in EMPLOYEE.field_names),
         )
     )
@@ -111,7 +117,10 @@ def sync_restaurants(store: Store, payloads: DataFrame) -> None:
         *ARRIVAL_ORDER,
         F.col("name").alias("restaurant_name"),
         *named(owner_name=F.col("owner.name"), owner_email=F.col("owner.email")),
-        *("address.*", "number_of_seats", "delivery", "website"),
+        "address.*",
+        "number_of_seats",
+        "delivery",
+        "website",
     )
     employees = winners.select("outlet_id", F.posexplode("employees")).select(
         "outlet_id",
@@ -146,15 +155,15 @@ def outlet_catalog(spark: SparkSession, data_dir: str, output_dir: str | None =
     registered = read_table(spark, data_dir, "outlets").select(
         "outlet_id", F.lit(True).alias("is_registered")
     )
+    stacked = registered
+    for documents in (restaurants, menus):
+        stacked = stacked.unionByName(documents, allowMissingColumns=True)
+    if_unseen = {"is_registered": False, "restaurant_status": "absent", "menu_status": "absent"}
+    facts = ["name", "website", "food_count", "lowest_price"]
     catalog = (
-        registered.unionByName(restaurants, allowMissingColumns=True)
-        .unionByName(menus, allowMissingColumns=True)
-        .groupBy("outlet_id")
-        .agg(
-            *(F.max(name).alias(name) for name in ("is_registered", "restaurant_status", "menu_status")),
-            *(F.max(name).alias(name) for name in ("name", "website", "food_count", "lowest_price")),
-        )
-        .fillna({"is_registered": False, "restaurant_status": "absent", "menu_status": "absent"})
+        stacked.groupBy("outlet_id")
+        .agg(*(F.max(name).alias(name) for name in [*if_unseen, *facts]))
+        .fillna(if_unseen)
     )
     return Store(spark, output_dir).replace("catalog", catalog)
 

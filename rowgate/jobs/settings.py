@@ -77,7 +77,7 @@ def settings_load_with_file(
 def settings_credentials_load(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Resolve both credentials of every deployment through their aliases, and say where each is from.
+    """Resolve both credentials of every deployment through their aliases, with their origins.
 
     The deployments that lack one are written to the table ``incomplete``, without any value.
     """
@@ -139,7 +139,7 @@ def env_file_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def settings_layer_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show each deployment's effective variables, where each is from, and what file value it hides."""
+    """Show each deployment's effective variables, their origins, and the file values they hide."""
     hidden = F.when(F.col("process") != F.col("file"), F.col("file")).alias("hidden_value")
     variables = read_layers(spark, data_dir).variables().where(F.isnotnull("var_value"))
     return variables.select(DEPLOYMENT, "var_name", "var_value", "origin", hidden)
@@ -147,7 +147,7 @@ def settings_layer_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def settings_reference_expansion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Resolve the variables that mention others as ``${NAME}``, and report circles and loose ends."""
+    """Resolve variables that mention others as ``${NAME}``, and report circles and loose ends."""
     variables = read_layers(spark, data_dir).variables().where(F.isnotnull("var_value"))
     return expand_variables(variables, DEPLOYMENT)
 

@@ -41,7 +41,9 @@ def user_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     record_json = dump_json(F.col("record"), USER).alias("record_json")
     store.replace("json_lines", stored.where(is_valid()).select(record_json), file_format="text")
     fields_set = F.when(is_valid(), F.array_join("supplied", ",")).alias("fields_set")
-    return stored.select("payload_id", fault_list().alias("errors"), "record.*", fields_set, record_json)
+    return stored.select(
+        "payload_id", fault_list().alias("errors"), "record.*", fields_set, record_json
+    )
 
 
 @job

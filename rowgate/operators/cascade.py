@@ -1,8 +1,9 @@
 """Referential integrity within one table: a row falls if anything it refers to is missing or falls.
 
 A row falls in the wave whose number is its distance to the nearest missing id. The search for that
-distance shortens its links as it goes. A link to a row that has a single link of its own is replaced
-by a longer link to that row's target, so a chain of n rows takes about log n passes instead of n.
+distance shortens its links as it goes. A link to a row that has a single link of its own is
+replaced by a longer link to that row's target, so a chain of n rows takes about log n passes
+instead of n.
 """
 
 from itertools import count
@@ -23,10 +24,8 @@ def cascade(rows: DataFrame, id_column: str, references: str) -> DataFrame:
         id_column: unique and never null.
         references: an array of the ids that the row refers to.
     """
-    links = F.transform(
-        F.array_distinct(references), lambda id_: struct_of(target=id_, hops=F.lit(1).cast("bigint"))
-    )
-    unknown = F.lit(None).cast("bigint")
+    one, unknown = F.lit(1).cast("bigint"), F.lit(None).cast("bigint")
+    links = F.transform(F.array_distinct(references), lambda id_: struct_of(target=id_, hops=one))
     start = materialize(rows.select(*named(node=F.col(id_column), wave=unknown, links=links)))
     nodes, loop = start, LoopState()
     for number in count(1):

@@ -1,9 +1,9 @@
 """Expanding ``${NAME}`` in variables, through chains of any length.
 
 A value is held as *pieces*, one per mention: the text before it, its target, and the text after it.
-Each pass joins the open pieces to their targets. A finished target is pasted in. A target that still
-waits for exactly one other variable is pasted in around that mention, which halves every chain. So n
-links take about log n passes, and no entity's variables are ever gathered in one place.
+Each pass joins the open pieces to their targets. A finished target is pasted in. A target that
+still waits for exactly one other variable is pasted in around that mention, which halves every
+chain. So n links take about log n passes, and no entity's variables are ever gathered in one place.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -33,8 +33,13 @@ def expand_variables(variables: DataFrame, entity: str) -> DataFrame:
     state = variables.where(has_mention).select(
         entity,
         "var_name",
-        *named(pieces=_pieces(value), depth=F.lit(0), undefined=F.lit(False)),
-        *named(circular=F.lit(False), waiting=F.lit(1)),
+        *named(
+            pieces=_pieces(value),
+            depth=F.lit(0),
+            undefined=F.lit(False),
+            circular=F.lit(False),
+            waiting=F.lit(1),
+        ),
     )
     # Plain values, which most are, take part in the first pass only.
     plain = _as_target(F.when(has_mention, 2).otherwise(0), value, F.lit(""), _no_link())
@@ -129,22 +134,22 @@ def _pasted(state: DataFrame, targets: DataFrame, entity: str) -> DataFrame:
         .when(next_["waiting"] <= 1, pasted)
         .otherwise(piece)
     )
-    # A link remembers the least name on its way. If the next link passes it again, that is a circle.
+    # A link remembers the least name on its way. If the next link passes it again, that is a
+    # circle.
     is_circular = next_["circular"] | (link["least"] == onward["least"])
+    in_order = F.sort_array(F.collect_list(F.struct("at", new_piece.alias("piece"))))
     advanced = (
         state.where(_is_open())
-        .select(entity, "var_name", "depth", "undefined", F.posexplode("pieces").alias("at", "piece"))
+        .select("*", F.posexplode("pieces").alias("at", "piece"))
         .withColumn("target", link["target"])
         .join(targets, [entity, "target"], "left")
         .groupBy(entity, "var_name")
         .agg(
-            *named(
-                pieces=F.sort_array(F.collect_list(F.struct("at", new_piece.alias("piece"))))["piece"],
-                depth=F.max(F.greatest("depth", link["hops"] + next_["depth"])),
-                undefined=F.count_if(F.col("undefined") | is_loose | next_["undefined"]) > 0,
-                circular=F.count_if(is_circular) > 0,
-                waiting=F.count(new_piece["link"]).cast("int"),
-            )
+            in_order["piece"].alias("pieces"),
+            F.max(F.greatest("depth", link["hops"] + next_["depth"])).alias("depth"),
+            (F.count_if(F.col("undefined") | is_loose | next_["undefined"]) > 0).alias("undefined"),
+            (F.count_if(is_circular) > 0).alias("circular"),
+            F.count(new_piece["link"]).cast("int").alias("waiting"),
         )
     )
     return advanced.unionByName(state.where(~_is_open()))

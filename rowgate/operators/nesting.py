@@ -17,7 +17,9 @@ def nested_list(item: Column, order: Sequence[Column]) -> Column:
     The list is one value in one row. Use it where the group is a document anyway, and
     :func:`nest_children` where it can be of any size.
     """
-    entries = F.collect_list(F.when(F.isnotnull(item), struct_of(place=F.struct(*order), item=item)))
+    entries = F.collect_list(
+        F.when(F.isnotnull(item), struct_of(place=F.struct(*order), item=item))
+    )
     return F.sort_array(entries)["item"]
 
 
@@ -32,8 +34,8 @@ def nest_children(
     """Give each parent the list ``name`` of its children; a parent without any gets an empty list.
 
     No list outgrows a task: a parent with more than ``per_row`` children becomes several rows,
-    numbered by ``part``, of about that many each. The children are dealt out by a hash of ``order``,
-    so those columns should tell them apart.
+    numbered by ``part``, of about that many each. The children are dealt out by a hash of
+    ``order``, so those columns should tell them apart.
     """
     crowded = materialize(
         children.groupBy(key)
@@ -55,7 +57,9 @@ def nest_children(
     return (
         slots.join(dealt, [key, "part"], "left")
         .groupBy(key, "part")
-        .agg(*named(parent=F.first("parent"), children=nested_list(F.col("child"), [F.col("place")])))
+        .agg(
+            *named(parent=F.first("parent"), children=nested_list(F.col("child"), [F.col("place")]))
+        )
         .select("parent.*", "part", F.col("children").alias(name))
     )
 
@@ -63,9 +67,9 @@ def nest_children(
 def salvage(checked: DataFrame, list_field: str) -> DataFrame:
     """Let a faulty item of a top-level list cost only itself, not the whole record.
 
-    The rows must have been validated with ``partial=True``. If all of a row's faults lie in items of
-    the list, the row becomes valid and its list loses these items. Two columns are added, both null
-    for a row that stays rejected: ``kept``, the original indexes of the remaining items, and
+    The rows must have been validated with ``partial=True``. If all of a row's faults lie in items
+    of the list, the row becomes valid and its list loses these items. Two columns are added, both
+    null for a row that stays rejected: ``kept``, the original indexes of the remaining items, and
     ``dropped``, an ``array<struct<index, faults>>``.
     """
 

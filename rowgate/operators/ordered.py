@@ -67,7 +67,8 @@ class Ordered:
             for name, fold, backwards in folds
         }
         # Only a slice's first and last key can cross its bounds: at most two rows per slice.
-        return self.rows.join(F.broadcast(carried), part, "left").withColumns(scanned).drop(_CARRIED)
+        informed = self.rows.join(F.broadcast(carried), part, "left")
+        return informed.withColumns(scanned).drop(_CARRIED)
 
     def runs(self, state: Sequence[str]) -> DataFrame:
         """One row per longest stretch of a key's consecutive rows that agree in ``state``.
@@ -106,7 +107,9 @@ def exact_quantiles(
     """
     counts = rows.where(F.col(value).isNotNull()).groupBy(*keys, value).count()
     count = F.col("count")
-    placed = Ordered.of(counts, keys, [value]).scan({"below": total(count)}, {"above": total(count)})
+    placed = Ordered.of(counts, keys, [value]).scan(
+        before={"below": total(count)}, after={"above": total(count)}
+    )
     up_to = F.col("below") + count
     size = up_to + F.col("above")
     quantiles = {

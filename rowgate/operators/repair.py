@@ -1,6 +1,7 @@
 """Mending JSON text that was damaged in one of the usual ways.
 
-No repair invents a value. Text with a repeated key is left alone, since either value might be meant.
+No repair invents a value. Text with a repeated key is left alone, since either value might be
+meant.
 """
 
 from collections.abc import Callable
@@ -33,7 +34,7 @@ def repair(rows: DataFrame, column: str = "payload") -> DataFrame:
 
 
 def _unwrapped(text: Column) -> Column:
-    """The document inside a string. Each encoding doubles the backslashes, which bounds the layers."""
+    """The document inside a string. Each layer doubles the backslashes, so there are few."""
 
     def unwrap(outer: Column, _: Column) -> Column:
         inner = F.when(outer.rlike(_ENCODED_AGAIN), documents.text(documents.parse(outer)))

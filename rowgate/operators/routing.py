@@ -20,7 +20,8 @@ def route(rows: DataFrame, contracts: Mapping[str, Type], column: str = "payload
     """Try JSON text against each contract, with a single parse.
 
     Adds one column per contract, under its name, with the record or null; ``matches``, the number
-    of satisfied contracts; and ``routed_to``: the name of the first, ``unmatched`` or ``malformed``.
+    of satisfied contracts; and ``routed_to``: the name of the first, ``unmatched`` or
+    ``malformed``.
 
     The contracts are read side by side, as the fields of one record. A payload is offered only to
     those whose required keys it has, so most payloads are really read just once.
@@ -33,7 +34,9 @@ def route(rows: DataFrame, contracts: Mapping[str, Type], column: str = "payload
 
         return F.when(F.isnotnull(document), let(F.map_keys(documents.members(document)), by_keys))
 
-    together = Record("Routes", [Field(name, type_, default=None) for name, type_ in contracts.items()])
+    together = Record(
+        "Routes", [Field(name, type_, default=None) for name, type_ in contracts.items()]
+    )
     offered = F.transform(F.array(documents.parse(F.col(column))), offers)
     checked = validate_column(
         rows.withColumn(_OFFERS, F.explode(offered)), together, _OFFERS, partial=True
@@ -44,7 +47,9 @@ def route(rows: DataFrame, contracts: Mapping[str, Type], column: str = "payload
     no_match = F.when(F.isnull(record), "malformed").otherwise("unmatched")
     added = {name: F.when(is_met, record[name]) for name, is_met in satisfies.items()}
     added["matches"] = reduce(add, (is_met.cast("int") for is_met in satisfies.values()))
-    added["routed_to"] = F.coalesce(*(F.when(satisfies[name], name) for name in contracts), no_match)
+    added["routed_to"] = F.coalesce(
+        *(F.when(satisfies[name], name) for name in contracts), no_match
+    )
     return checked.withColumns(added).select(*rows.columns, *added)
 
 

@@ -15,9 +15,9 @@ from rowgate.operators.validate import validate_column
 class Layers:
     """Sources of variables for many entities; the first that sets a name wins.
 
-    Each layer has the ``entity`` column, ``var_name`` in lower case, ``var_value`` and ``position``.
-    Within a layer a name's last assignment counts. If its value is null the name is unset there, and
-    the next layer shows through.
+    Each layer has the ``entity`` column, ``var_name`` in lower case, ``var_value`` and
+    ``position``. Within a layer a name's last assignment counts. If its value is null the name is
+    unset there, and the next layer shows through.
     """
 
     def __init__(self, entity: str, **layers: DataFrame) -> None:
@@ -27,7 +27,8 @@ class Layers:
         """Per entity and name: each layer's value, the winning ``var_value`` and its ``origin``.
 
         With ``names``, all other variables are blanked before the shuffle, except in the layer
-        ``whole``. They collapse into one row with a null name, which keeps the entity in the result.
+        ``whole``. They collapse into one row with a null name, which keeps the entity in the
+        result.
         """
         stacked = reduce(
             partial(DataFrame.unionByName, allowMissingColumns=True),

@@ -42,7 +42,7 @@ def fault_rows(checked: DataFrame, *keep: str | Column) -> DataFrame:
 
 
 def fault_summary(checked: DataFrame, *by: str) -> DataFrame:
-    """Per group, ``field_path`` and ``code``: the number of ``faults`` and of ``records`` with one."""
+    """Per group, ``field_path`` and ``code``: how many ``faults``, in how many ``records``."""
     return (
         checked.select(*by, F.inline(fault_counts()))
         .groupBy(*by, "field_path", "code")
@@ -57,7 +57,7 @@ def report(checked: DataFrame, *keep: str | Column) -> DataFrame:
 
 
 def with_evidence(checked: DataFrame, *keep: str) -> DataFrame:
-    """Just what :func:`write_verdicts` will store: valid rows lose their payload before any shuffle."""
+    """Just what :func:`write_verdicts` stores, so that no valid row's payload is shuffled."""
     evidence = F.when(~is_valid(), F.col("payload")).alias("payload")
     return checked.select(*keep, "record", "faults", evidence)
 

@@ -1,7 +1,7 @@
 """Expressions for what is wrong with a value, from a rule's refusal to the finished fault.
 
-A *finding* is ``struct<path, problem>``. Arrays of them hold a null for each thing that was found in
-order, so they can be built without any test and are compacted once, at the very end.
+A *finding* is ``struct<path, problem>``. Arrays of them hold a null for each thing that was found
+in order, so they can be built without any test and are compacted once, at the very end.
 """
 
 from collections.abc import Iterable, Sequence

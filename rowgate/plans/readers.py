@@ -1,10 +1,11 @@
 """Readers: for each part of a contract, the expressions that give its value and its faults.
 
-Validation needs most results more than once. A converted age is compared with two bounds and is also
-the output. Written as one expression, each use would parse the payload again. So a reader works in
-*steps*, each of which adds named results to a :class:`~rowgate.plans.state.State` and becomes one
-projection. A record runs the steps of its fields side by side, and a list runs those of its item
-under ``transform``. The number of projections thus grows with a contract's depth, not its width.
+Validation needs most results more than once. A converted age is compared with two bounds and is
+also the output. Written as one expression, each use would parse the payload again. So a reader
+works in *steps*, each of which adds named results to a :class:`~rowgate.plans.state.State` and
+becomes one projection. A record runs the steps of its fields side by side, and a list runs those of
+its item under ``transform``. The number of projections thus grows with a contract's depth, not its
+width.
 """
 
 from abc import ABC, abstractmethod
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rowgate.contracts import problems
-from rowgate.contracts.rules import Check, PythonRule, Rewrite, Rule
+from rowgate.contracts.rules import Check, PythonRule, Rewrite
 from rowgate.contracts.scalars import Scalar
 from rowgate.contracts.types import EXTRAS, REQUIRED, Computed, Field, Json, ListOf, Record, Type
 from rowgate.functions import documents
@@ -356,7 +357,9 @@ class RecordReader(_ContainerReader):
         return state["is_open"]
 
     def _assembled(self, state: State) -> Column:
-        values = {f.name: self.readers[key].value(state.part(key)) for key, f in self.fields.items()}
+        values = {
+            f.name: self.readers[key].value(state.part(key)) for key, f in self.fields.items()
+        }
         if self.record.extra == "allow":
             values[EXTRAS] = state[EXTRAS]
         return struct_of(**values)

@@ -1,5 +1,5 @@
 """Short checks on the service's tables that each use one feature of the library.
 
-They are the quickest way to learn it, and starting points for checks of your own. Each is a function
-``(spark, data_dir) -> DataFrame``.
+They are the quickest way to learn it, and starting points for checks of your own. Each is a
+function ``(spark, data_dir) -> DataFrame``.
 """

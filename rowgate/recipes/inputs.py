@@ -49,7 +49,7 @@ def validate_with_dataclass(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kv_to_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Key/value rows: one record of runtime options per deployment, with a number read from text."""
+    """Key/value rows: the runtime options of each deployment, with a number read from text."""
     runtime = Record(
         "Runtime",
         [

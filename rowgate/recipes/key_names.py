@@ -51,7 +51,9 @@ def extra_ignore(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extra_forbid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reject the profiles that carry any undeclared key, with a fault for each."""
-    return report(USERS.validated(spark, data_dir, PROFILE.with_options(extra="forbid")), "payload_id")
+    return report(
+        USERS.validated(spark, data_dir, PROFILE.with_options(extra="forbid")), "payload_id"
+    )
 
 
 def extra_allow(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,7 +42,7 @@ def quarantine_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fail_fast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pass the variable log on, but fail the job at any row that lacks its deployment or its name."""
+    """Pass the variable log on, but fail the job at any row that lacks its deployment or name."""
     assignment = Record("Assignment", [Field("deployment_id", INTEGER), Field("var_name", TEXT)])
     checked = validate_table(read_table(spark, data_dir, "env_vars"), assignment)
     return require_valid(checked, "assignment_id").select("assignment_id", "record.*")

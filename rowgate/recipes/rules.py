@@ -34,7 +34,7 @@ def record_rule_before(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def record_rule_after(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check across fields, once they are normalized: no two people of a restaurant share an email."""
+    """Check across the normalized fields: no two people of a restaurant share an email."""
 
     def has_distinct_emails(restaurant: Column) -> Column:
         emails = F.array_append(restaurant["employees"]["email"], restaurant["owner"]["email"])
@@ -52,10 +52,12 @@ def min_age_rule(spark: SparkSession, data_dir: str, year: int = 2024) -> DataFr
 
 
 def python_rule(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Plain Python where Spark has no function: spell food names for a till that knows only ASCII."""
+    """Plain Python where Spark has no function: spell food names for an ASCII-only till."""
 
     def without_accents(name: str) -> str:
-        plain = "".join(c for c in unicodedata.normalize("NFKD", name) if not unicodedata.combining(c))
+        plain = "".join(
+            c for c in unicodedata.normalize("NFKD", name) if not unicodedata.combining(c)
+        )
         if not plain.isascii():
             raise ValueError("has no ASCII spelling")
         return plain

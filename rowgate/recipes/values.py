@@ -17,7 +17,7 @@ def type_guard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def coerce_lax(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Convert what converts without loss: seats from a double, delivery from a word like ``yes``."""
+    """Convert without loss: seats from a double, delivery from a word like ``yes``."""
     service = Record("Service", [Field("number_of_seats", INTEGER), Field("delivery", BOOLEAN)])
     return report(validate_table(read_table(spark, data_dir, "outlets"), service), "outlet_id")
 
@@ -29,7 +29,9 @@ def coerce_strict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def required_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """A field without a default is required: find the outlets that cannot be listed."""
-    listing = Record("Listing", [Field(n, TEXT) for n in ("outlet_name", "outlet_location", "website")])
+    listing = Record(
+        "Listing", [Field(n, TEXT) for n in ("outlet_name", "outlet_location", "website")]
+    )
     return report(validate_table(read_table(spark, data_dir, "outlets"), listing), "outlet_id")
 
 
@@ -54,7 +56,7 @@ def nullable_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fields_set(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count valid profiles by the set of fields that they supplied instead of leaving to defaults."""
+    """Count valid profiles by the set of fields that they did not leave to defaults."""
     valid = USERS.validated(spark, data_dir, supplied=True).where(is_valid())
     return valid.groupBy(F.array_join("supplied", ",").alias("supplied")).count()
 
@@ -68,7 +70,9 @@ def computed_column(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def helper_column(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive a menu's lowest price for queries, and leave it out of the dumped document."""
-    lowest = Computed("lowest_price", lambda menu: F.array_min(menu["foods"]["price"]), stored=False)
+    lowest = Computed(
+        "lowest_price", lambda menu: F.array_min(menu["foods"]["price"]), stored=False
+    )
     contract = MENU.with_options(computed=[lowest])
     valid = MENUS.validated(spark, data_dir, contract).where(is_valid())
     document = dump_json(valid.record, contract).alias("document")

@@ -82,7 +82,7 @@ def all_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def with_document(rows: DataFrame) -> DataFrame:
-    """The rows with their payload parsed as ``document``, for jobs that look at it more than once."""
+    """The rows with their payload parsed as ``document``, for jobs that look at it twice."""
     return rows.withColumn("document", documents.parse(F.col("payload")))
 
 

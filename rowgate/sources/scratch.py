@@ -1,4 +1,4 @@
-"""Intermediate results in the cluster's shared checkpoint folder, where they outlive any executor."""
+"""Intermediate results in the shared checkpoint folder, where they outlive any executor."""
 
 import tempfile
 from uuid import uuid4

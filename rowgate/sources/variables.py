@@ -71,5 +71,8 @@ def file_assignments(files: DataFrame, column: str = "file_text") -> DataFrame:
 def process_assignments(log: DataFrame) -> DataFrame:
     """The rows of a variable log, in which a null value unsets its name."""
     return log.withColumns(
-        {"var_name": ascii_lower(F.col("var_name")), "position": F.struct("set_at", "assignment_id")}
+        {
+            "var_name": ascii_lower(F.col("var_name")),
+            "position": F.struct("set_at", "assignment_id"),
+        }
     )

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowgate.functions.columns import named
 from rowgate.functions.faults import fault_list, is_valid
 from rowgate.functions.times import hour_start, hours
 from rowgate.jobs.accounts import EVENT_ORDER, MESSAGE_KEY
@@ -84,10 +83,11 @@ class ErrorWindows(StreamJob):
         return self._windows().read()
 
     def _windows(self) -> MergedTable:
+        return MergedTable(self.store, "windows", self._added_up)
+
+    def _added_up(self, counts: DataFrame) -> DataFrame:
         sums = [F.sum(name).alias(name) for name in self._COUNTS]
-        return MergedTable(
-            self.store, "windows", lambda rows: rows.groupBy("window_start", "producer_id").agg(*sums)
-        )
+        return counts.groupBy("window_start", "producer_id").agg(*sums)
 
 
 class StuckAccounts(StreamJob):
@@ -101,7 +101,9 @@ class StuckAccounts(StreamJob):
 
     def transform(self, rows: DataFrame) -> DataFrame:
         checked = validate_json(rows.where(F.isnotnull("account_id")), ACCOUNT)
-        return checked.select("account_id", event_time(), "message_id", fault_list().alias("errors"))
+        return checked.select(
+            "account_id", event_time(), "message_id", fault_list().alias("errors")
+        )
 
     def write(self, rows: DataFrame, batch: str) -> None:
         self._streaks().merge(materialize(rows), batch)
@@ -138,9 +140,9 @@ class RejectFixMatch(StreamJob):
 
     A resend is from the same producer for the same account. Batches must follow ``received_at``.
 
-    A stream-to-stream join would pair every rejection of a busy account with every resend. Here each
-    rejection only looks up the next valid message. Its outcome is written once the stream has moved
-    past the instant that decides it; until then it waits in the table ``open``.
+    A stream-to-stream join would pair every rejection of a busy account with every resend. Here
+    each rejection only looks up the next valid message. Its outcome is written once the stream has
+    moved past the instant that decides it; until then it waits in the table ``open``.
     """
 
     table = ACCOUNTS.table

@@ -13,7 +13,7 @@ _KEY = ("payload_id", "load_no")
 
 
 class FolderLoader(StreamJob):
-    """Append the payloads of files that no earlier run has loaded to an accepted or quarantine table.
+    """Validate the files that no earlier run has loaded, into an accepted table and a quarantine.
 
     A line is a JSON object with ``payload_id``, and with ``payload`` as a string or null. Any other
     line is quarantined whole, as ``unreadable_line``. Rows carry the number of the run that loaded

@@ -14,8 +14,8 @@ class StreamJob(ABC):
     """A stream whose every batch is one commit to a store.
 
     After a stop Spark repeats the batch that was under way. The commit records the batch's number,
-    so one that had already succeeded is not applied again. All progress is kept under ``output_dir``:
-    a new job object on the same folder goes on where the last one ended.
+    so one that had already succeeded is not applied again. All progress is kept under
+    ``output_dir``: a new job object on the same folder goes on where the last one ended.
     """
 
     table: ClassVar[str]

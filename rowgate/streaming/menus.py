@@ -15,7 +15,7 @@ from rowgate.streaming.job import StreamJob
 
 
 class MenuUpsert(StreamJob):
-    """Keep each outlet's newest valid menu current. An older one that arrives later changes nothing."""
+    """Keep each outlet's newest valid menu. An older one that arrives later changes nothing."""
 
     table = MENUS.table
 

@@ -19,8 +19,8 @@ class SettingsState(StreamJob):
     """Keep every deployment's validated settings current from a stream of variable changes.
 
     Spark's state holds the last assignment of each variable that the contract reads, unsetting ones
-    included, so an older value that arrives later does not bring a name back. Each batch writes only
-    the deployments that it touched.
+    included, so an older value that arrives later does not bring a name back. Each batch writes
+    only the deployments that it touched.
     """
 
     table = "env_vars"
@@ -28,13 +28,14 @@ class SettingsState(StreamJob):
 
     def transform(self, rows: DataFrame) -> DataFrame:
         names = variable_names(SETTINGS)
+        changed_at = F.greatest(*(F.col(name)["position"]["set_at"] for name in names))
         variables = (
             process_assignments(rows)
             .groupBy(DEPLOYMENT)
             .agg(*last_assignments(names))
             .select(
                 DEPLOYMENT,
-                F.greatest(*(F.col(name)["position"]["set_at"] for name in names)).alias("changed_at"),
+                changed_at.alias("changed_at"),
                 *(F.col(name)["var_value"].alias(name) for name in names),
             )
         )
@@ -48,4 +49,6 @@ class SettingsState(StreamJob):
         return self._settings().read().drop("batch")
 
     def _settings(self) -> MergedTable:
-        return MergedTable(self.store, "settings", partial(latest, keys=[DEPLOYMENT], order=["batch"]))
+        return MergedTable(
+            self.store, "settings", partial(latest, keys=[DEPLOYMENT], order=["batch"])
+        )

@@ -172,7 +172,9 @@ def producer_policy_validation(tables):
         reading = read(m.document, ACCOUNT, strict)
         if policy == "forbid":
             reading.faults += [(key, "extra_key") for key in _unknown(m.document)]
-        kept = ",".join(sorted(_unknown(m.document))) if reading.valid and policy == "allow" else None
+        kept = ",".join(
+            sorted(_unknown(m.document))
+        ) if reading.valid and policy == "allow" else None
         mode = "strict" if strict else "lax"
         yield m.id, m.producer_id, mode, policy, reading.valid, reading.errors, kept
 
@@ -274,7 +276,8 @@ def unknown_key_drift(tables):
         for key, found in grouped(uses, lambda use: use[0]).items():
             first, last = found[0][1], found[-1][1]
             share = len(found) / sum(m.received_at >= first for m in sent)
-            yield sender, key, len(found), first, last, share, first > sent[0].received_at + 168 * HOUR
+            is_new = first > sent[0].received_at + 168 * HOUR
+            yield sender, key, len(found), first, last, share, is_new
 
 
 def _distance(a, b):

@@ -55,9 +55,12 @@ def strict_readiness(tables):
 
 
 def feed_backfill_resume(tables):
-    for (feed, month), unit in grouped(tables.records, lambda r: (r.feed, r.day.replace(day=1))).items():
+    for (feed, month), unit in grouped(
+        tables.records, lambda r: (r.feed, r.day.replace(day=1))
+    ).items():
         valid, faults = sum(r.reading.valid for r in unit), sum(len(r.reading.faults) for r in unit)
-        yield feed, month, 1 if month.year < 2025 else 2, len(unit), valid, len(unit) - valid, faults
+        run_no = 1 if month.year < 2025 else 2
+        yield feed, month, run_no, len(unit), valid, len(unit) - valid, faults
 
 
 def mixed_feed_routing(tables):

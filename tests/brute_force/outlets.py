@@ -79,7 +79,9 @@ def export_output_aliases(tables):
 
 def restaurant_table_sync(tables):
     for outlet, r in _newest_valid(tables.feed("restaurant_payloads")).items():
-        name, address, seats, staff = r.reading.values("name", "address", "number_of_seats", "employees")
+        name, address, seats, staff = r.reading.values(
+            "name", "address", "number_of_seats", "employees"
+        )
         for index, employee in enumerate(staff):
             yield outlet, index, r.id, name, address["city"], seats, *employee.values()
 
@@ -145,7 +147,8 @@ def menu_assemble(tables):
         if row.outlet_name is not None and row.outlet_location is not None:
             documents = [as_document(vars(f) | {"name": f.food_name}) for f in foods[row.outlet_id]]
             good = [reading.partial for d in documents if (reading := read(d, FOOD)).valid]
-            yield row.outlet_id, row.outlet_name, row.outlet_location, good, len(documents) - len(good)
+            rejected = len(documents) - len(good)
+            yield row.outlet_id, row.outlet_name, row.outlet_location, good, rejected
 
 
 def menu_salvage(tables):

@@ -19,7 +19,9 @@ def _people(tables):
 
 
 def _profiles(tables):
-    return grouped((u for u in _users(tables) if u.reading.valid), lambda u: u.reading.partial["id"])
+    return grouped(
+        (u for u in _users(tables) if u.reading.valid), lambda u: u.reading.partial["id"]
+    )
 
 
 def _age(birth_year):
@@ -58,7 +60,9 @@ def user_default_fill(tables):
         reading = read(u.document, shape)
         supplied, name = reading.values("id", "name")
         fresh = supplied is None if reading.valid else None
-        yield u.id, reading.errors, fresh, supplied, Anything("[0-9a-f]{32}") if fresh else supplied, name
+        yield u.id, reading.errors, fresh, supplied, Anything(
+            "[0-9a-f]{32}"
+        ) if fresh else supplied, name
 
 
 def user_alias_exchange(tables):

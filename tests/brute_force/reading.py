@@ -54,7 +54,11 @@ def parse(text):
 
     try:
         return json.loads(
-            text, object_pairs_hook=unique, parse_int=Number, parse_float=Number, parse_constant=refuse
+            text,
+            object_pairs_hook=unique,
+            parse_int=Number,
+            parse_float=Number,
+            parse_constant=refuse,
         )
     except (ValueError, TypeError):
         return MALFORMED

@@ -8,13 +8,24 @@ from collections import Counter
 
 from tests.brute_force import outlets, settings
 from tests.brute_force.reading import ABSENT, Number, Part, Reading, kind, read, read_value
-from tests.brute_force.tables import ACCOUNT, EMPLOYEE, FOOD, OWNER, PROFILE, RESTAURANT, TEXT, grouped
+from tests.brute_force.tables import (
+    ACCOUNT,
+    EMPLOYEE,
+    FOOD,
+    OWNER,
+    PROFILE,
+    RESTAURANT,
+    TEXT,
+    grouped,
+)
 from tests.compare import Anything, SameJson
 
 
 def _row(key, reading, shape):
     values = [reading.partial if reading.valid else None]
-    return key, reading.valid, reading.errors, *(reading.values(*shape) if type(shape) is dict else values)
+    return key, reading.valid, reading.errors, *(
+        reading.values(*shape) if type(shape) is dict else values
+    )
 
 
 def _feed(tables, feed, shape, strict=False):
@@ -75,7 +86,9 @@ def kv_to_records(tables):
         "workers": Part("int", (("gt", lambda count: count > 0),), 1),
         "log_level": Part("text", default="info"),
     }
-    return [_row(d, read(file | process, shape), shape) for d, process, file in settings.layers(tables)]
+    return [
+        _row(d, read(file | process, shape), shape) for d, process, file in settings.layers(tables)
+    ]
 
 
 def kv_merge_layers(tables):
@@ -87,7 +100,9 @@ def kv_merge_layers(tables):
 
 
 def dump_records(tables):
-    return [(key, *menu.values(), len(menu["foods"])) for key, menu in _valid(tables, "menu_payloads")]
+    return [
+        (key, *menu.values(), len(menu["foods"])) for key, menu in _valid(tables, "menu_payloads")
+    ]
 
 
 def dump_json(tables):
@@ -97,7 +112,9 @@ def dump_json(tables):
 def dump_by_alias(tables):
     def renamed(value):
         if isinstance(value, dict):
-            return {outlets.EXPORT_NAMES.get(key, key): renamed(item) for key, item in value.items()}
+            return {
+                outlets.EXPORT_NAMES.get(key, key): renamed(item) for key, item in value.items()
+            }
         return list(map(renamed, value)) if isinstance(value, list) else value
 
     for key, restaurant in _valid(tables, "restaurant_payloads"):
@@ -131,7 +148,9 @@ def coerce_strict(tables):
 
 
 def required_fields(tables):
-    return _table(tables, "outlets", dict.fromkeys(["outlet_name", "outlet_location", "website"], TEXT))
+    return _table(
+        tables, "outlets", dict.fromkeys(["outlet_name", "outlet_location", "website"], TEXT)
+    )
 
 
 def default_constant(tables):
@@ -161,7 +180,9 @@ def computed_column(tables):
 
 def helper_column(tables):
     for key, menu in _valid(tables, "menu_payloads"):
-        yield key, min((food["price"] for food in menu["foods"]), default=None), SameJson(menu, True)
+        yield key, min(
+            (food["price"] for food in menu["foods"]), default=None
+        ), SameJson(menu, True)
 
 
 def alias_both(tables):
@@ -232,7 +253,9 @@ def check_positive(tables):
 def check_decimal(tables):
     for row in tables.rows("customer"):
         balance = row.c_acctbal
-        sent = ABSENT if balance is None else Number(repr(balance)) if math.isfinite(balance) else "?"
+        sent = ABSENT if balance is None else Number(
+            repr(balance)
+        ) if math.isfinite(balance) else "?"
         small = ("decimal_digits", lambda amount: abs(amount) < 1000)
         yield _row(row.c_custkey, read_value(sent, Part("money", (small,))), "money")
 
@@ -301,7 +324,9 @@ def record_rule_after(tables):
 def min_age_rule(tables):
     shape = {"name": TEXT, "birth_year": Part("int", (("rule", lambda year: year <= 2006),))}
     sent = tables.feed("person_payloads")
-    counts = Counter((p.producer_id, *fault) for p in sent for fault in read(p.document, shape).faults)
+    counts = Counter(
+        (p.producer_id, *fault) for p in sent for fault in read(p.document, shape).faults
+    )
     return [(*key, count, count) for key, count in counts.items()]
 
 

@@ -52,7 +52,9 @@ def layers(tables):
 def _fields(variables, keys, prefix=""):
     values = {"service_name": variables.get(prefix + "service_name", "default")}
     for name, choices in keys.items():
-        values[name] = next((variables[prefix + k] for k in choices if prefix + k in variables), None)
+        values[name] = next(
+            (variables[prefix + k] for k in choices if prefix + k in variables), None
+        )
     return values
 
 
@@ -102,8 +104,8 @@ def env_file_lines(tables):
         lines = list(_lines(row.file_text))
         last = {name: number for number, name, _ in lines}
         for number, name, value in lines:
-            status = "junk" if name is None else "effective" if last[name] == number else "overridden"
-            yield row.deployment_id, number, status, name, value
+            status = "effective" if last[name] == number else "overridden"
+            yield row.deployment_id, number, status if name else "junk", name, value
 
 
 def settings_layer_merge(tables):

@@ -67,7 +67,9 @@ SHAPES = {
 
 @cache
 def _rows(folder, table):
-    return [SimpleNamespace(**row) for row in pq.read_table(f"{folder}/{table}.parquet").to_pylist()]
+    return [
+        SimpleNamespace(**row) for row in pq.read_table(f"{folder}/{table}.parquet").to_pylist()
+    ]
 
 
 @cache

@@ -27,46 +27,61 @@ NUMBERS = """
 """.split()
 NUMERIC_TEXTS = [
     *NUMBERS,
-    *(" 42 ", "+42", "042", "5.", ".5", "5.e1", "+.5E+1", "42\n", "\t42", "4 2", "1d", "0x1p3", "."),
-    *("NaN", "Infinity", "1,000", "1,75", "$4", "$1,000.505", "٤٢", "1_0", "e5", "-", "0" * 50 + "7"),
+    " 42 ", "+42", "042", "5.", ".5", "5.e1", "+.5E+1", "42\n", "\t42", "4 2", "1d", "0x1p3", ".",
+    "NaN", "Infinity", "1,000", "1,75", "$4", "$1,000.505", "٤٢", "1_0", "e5", "-", "0" * 50 + "7",
 ]
 EMAILS = [
-    *("a@b.example", "A.b+c@X-1.Example", "o'k{}@a.b.test", "a@b", "a..b@c.test", ".a@c.test"),
-    *("a@-b.test", "a@b-.test", "a@b--c.test", "a@b.test.", "a@@b.test", " a@b.test", "a@b.test\n"),
-    *("é@b.test", "a@\u212a.test", "a." * 5000 + "a@" + "b-b." * 5000 + "test"),
+    "a@b.example", "A.b+c@X-1.Example", "o'k{}@a.b.test", "a@b", "a..b@c.test", ".a@c.test",
+    "a@-b.test", "a@b-.test", "a@b--c.test", "a@b.test.", "a@@b.test", " a@b.test", "a@b.test\n",
+    "é@b.test", "a@\u212a.test", "a." * 5000 + "a@" + "b-b." * 5000 + "test",
 ]
 URLS = [
-    *("http://a", "HTTPS://A.Test:0443/Path?Q#F", "http://a.test:443", "http://a.test:00080?x=1"),
-    *("https://a.test:0#top", "http://a.test:65535//", "http://a.test:65536", "http://a.test:"),
-    *("http://a.test:" + "9" * 400, "ftp://a.test", "http://", "http://a..test", "http://u@a.test"),
-    *("http://a.test/a b", "http://a.test/\n", "http://a.test/é", "http://a.test/\u3000", "http\u017f://a"),
+    "http://a", "HTTPS://A.Test:0443/Path?Q#F", "http://a.test:443", "http://a.test:00080?x=1",
+    "https://a.test:0#top", "http://a.test:65535//", "http://a.test:65536", "http://a.test:",
+    "http://a.test:" + "9" * 400, "ftp://a.test", "http://", "http://a..test", "http://u@a.test",
+    "http://a.test/a b", "http://a.test/\n", "http://a.test/é", "http://a.test/\u3000",
+    "http\u017f://a",
 ]
 WORDS = [
-    *("", " ", "ab", "abc", "abc\n", " abc ", "a_b_c_d_e_f", "née", "e\u0301e\u0301", "𝒜𝒜𝒜", "a\u203fb"),
-    *("yes", "OFF", "T", " true", "vi d'ul-ROS 3rd", "ǆungla ßeta", "ΟΔΟΣ ΣΑΣ", "a\u00a0b", "a\tb"),
-    *("ｆｕｌｌ\u3000ｗｉｄｔｈ", "ﬁne ﬂow", 'say "1e5", \\ ok', "カa ナb", "A&B", "Al's Bar-9"),
+    "", " ", "ab", "abc", "abc\n", " abc ", "a_b_c_d_e_f", "née", "e\u0301e\u0301", "𝒜𝒜𝒜",
+    "a\u203fb", "yes", "OFF", "T", " true", "vi d'ul-ROS 3rd", "ǆungla ßeta", "ΟΔΟΣ ΣΑΣ",
+    "a\u00a0b", "a\tb", "ｆｕｌｌ\u3000ｗｉｄｔｈ", "ﬁne ﬂow", 'say "1e5", \\ ok', "カa ナb", "A&B",
+    "Al's Bar-9",
 ]
 KEYS = [
-    *("password", "Password", "CARD_NUMBER", "card_number", "password_hint", "AGE", "Age", "ages"),
-    *("e-mail", "EMAIL", "is active", "hei𝒜ht", "a.b", "a", "", "größe", "*", "years", "İs_active"),
+    "password", "Password", "CARD_NUMBER", "card_number", "password_hint", "AGE", "Age", "ages",
+    "e-mail", "EMAIL", "is active", "hei𝒜ht", "a.b", "a", "", "größe", "*", "years", "İs_active",
 ]
 VALUES = [
     *map(Number, NUMBERS),
     *(NUMERIC_TEXTS + EMAILS + URLS + WORDS),
-    *[None, True, False, [], {}, [None], [[Number("1e2")]], {"b": {"password": {"password": 1}}}] * 6,
-    *[[{"Card_Number": None, "x": Number("1.50")}], [Number("1"), "2", Number("3.0"), "x", None]] * 4,
+    *[
+        None,
+        True,
+        False,
+        [],
+        {},
+        [None],
+        [[Number("1e2")]],
+        {"b": {"password": {"password": 1}}},
+    ] * 6,
+    *[
+        [{"Card_Number": None, "x": Number("1.50")}],
+        [Number("1"), "2", Number("3.0"), "x", None],
+    ] * 4,
 ]
 FILE_LINES = [
-    *("", "  ", "# note", "  # note", "\t# note", "junk", "9A=1", "=1", "A B=1", "export", "A: 1"),
-    *("export=1", "export =2", "  export  Zone = eu west  ", "exportA=1", "A= # x", "A=#x", "A=b#c #d"),
-    *('A="b # c" d', "A='b\"c'", 'A="open', "A='", "A=", 'A=""', "A==b=", "A=\tb\t", "A=b\rc", "A=é\u2028x"),
-    *("AUTH_KEY=made-up-1", "my_api_key='made-up-2'", "MY_AUTH_KEY=", "Service_Name=${zone}", "a_=1"),
-    *("A=${B}/${b}", "B=${C}x", "C=${A}", "C=end", "B=$C${D}", "D=${D}", "D=$", "E=${D}{C}${9}", "a0=1"),
+    "", "  ", "# note", "  # note", "\t# note", "junk", "9A=1", "=1", "A B=1", "export", "A: 1",
+    "export=1", "export =2", "  export  Zone = eu west  ", "exportA=1", "A= # x", "A=#x",
+    "A=b#c #d", 'A="b # c" d', "A='b\"c'", 'A="open', "A='", "A=", 'A=""', "A==b=", "A=\tb\t",
+    "A=b\rc", "A=é\u2028x", "AUTH_KEY=made-up-1", "my_api_key='made-up-2'", "MY_AUTH_KEY=",
+    "Service_Name=${zone}", "a_=1", "A=${B}/${b}", "B=${C}x", "C=${A}", "C=end", "B=$C${D}",
+    "D=${D}", "D=$", "E=${D}{C}${9}", "a0=1",
 ]
 VARIABLES = [
-    *("AUTH_KEY", "auth_key", "My_Api_Key", "MY_AUTH_KEY", "ENV1", "env2", "SERVICE_NAME", "url", "a"),
-    *("PRODUCTION_AUTH_KEY", "production_my_api_key", "PRODUCTION_ENV2", "productionXenv1", "C"),
-    *("AUTH_\u212aEY", "ZONE"),
+    "AUTH_KEY", "auth_key", "My_Api_Key", "MY_AUTH_KEY", "ENV1", "env2", "SERVICE_NAME", "url", "a",
+    "PRODUCTION_AUTH_KEY", "production_my_api_key", "PRODUCTION_ENV2", "productionXenv1", "C",
+    "AUTH_\u212aEY", "ZONE",
 ]
 
 
@@ -76,7 +91,9 @@ def to_text(value, rng):
         return value.text
     comma = rng.choice([",", ", ", "\r\n,\t"])
     if isinstance(value, dict):
-        return "{" + comma.join(f"{to_text(k, rng)}:{to_text(v, rng)}" for k, v in value.items()) + "}"
+        return "{" + comma.join(
+            f"{to_text(k, rng)}:{to_text(v, rng)}" for k, v in value.items()
+        ) + "}"
     if isinstance(value, list):
         return "[" + comma.join(to_text(item, rng) for item in value) + " ]"
     text = json.dumps(value, ensure_ascii=rng.random() < 0.5)
@@ -130,11 +147,17 @@ class OddTables:
 
     def feed(self, count, document, with_outlet=False):
         for payload_id in range(count):
-            row = payload_id, self.pick([1, 1, 2, 3, 4, 5, 99]), self.instant(), self.payload(document())
+            row = payload_id, self.pick(
+                [1, 1, 2, 3, 4, 5, 99]
+            ), self.instant(), self.payload(document())
             yield (*row, self.pick([None, *range(self.size // 8)])) if with_outlet else row
 
     def employee(self):
-        return {"name": self.pick(WORDS), "position": "cook", "email": self.often("A@B.Test", EMAILS, 0.95)}
+        return {
+            "name": self.pick(WORDS),
+            "position": "cook",
+            "email": self.often("A@B.Test", EMAILS, 0.95),
+        }
 
     def employees(self):
         return [self.employee() for _ in range(self.pick([0, 1, 2, 2, 2, 3, 12]))]
@@ -154,12 +177,16 @@ class OddTables:
         for message_id, producer, received, payload in self.feed(6 * self.size, document):
             account = self.often(self.rng.randrange(self.size // 2), [None, 7, 7, 7], 0.6)
             sent = self.pick([None, received, received - timedelta(hours=1), self.instant()])
-            yield from [(message_id, account, producer, sent, received, payload)] * self.often(1, [2, 3])
+            yield from [
+                (message_id, account, producer, sent, received, payload)
+            ] * self.often(1, [2, 3])
 
     def user_payloads(self):
         def document():
             user = self.rng.randrange(self.size // 3)
-            friends = self.pick([[], [user], [0, user - 1], [user - 1], [user + 1, user - 3, user + 1]])
+            friends = self.pick(
+                [[], [user], [0, user - 1], [user - 1], [user + 1, user - 3, user + 1]]
+            )
             optional = {"name": "Ann", "username": "ann", "friends": friends}
             optional |= {"age": self.pick([None, 18]), "height": self.pick([None, 50])}
             return {"id": user} | {k: v for k, v in optional.items() if self.rng.random() < 0.7}
@@ -167,7 +194,9 @@ class OddTables:
         return self.feed(3 * self.size, document)
 
     def person_payloads(self):
-        return self.feed(2 * self.size, lambda: self.employee() | {"birth_year": self.pick([2006, 2007])})
+        return self.feed(
+            2 * self.size, lambda: self.employee() | {"birth_year": self.pick([2006, 2007])}
+        )
 
     def restaurant(self):
         return {
@@ -185,11 +214,17 @@ class OddTables:
 
     def menu_payloads(self):
         def food():
-            extra = self.pick([{}, {"ingredients": None}, {"ingredients": []}, {"ingredients": ["a", "a"]}])
+            extra = self.pick(
+                [{}, {"ingredients": None}, {"ingredients": []}, {"ingredients": ["a", "a"]}]
+            )
             return {"name": "Soup", "price": self.often(self.pick([4.5, 3]), NUMERIC_TEXTS)} | extra
 
         def document():
-            return {"name": "M", "location": "", "foods": [food() for _ in range(self.pick([0, 2, 3, 13]))]}
+            return {
+                "name": "M",
+                "location": "",
+                "foods": [food() for _ in range(self.pick([0, 2, 3, 13]))],
+            }
 
         return self.feed(2 * self.size, document, with_outlet=True)
 
@@ -197,7 +232,14 @@ class OddTables:
         return self.feed(self.size, self.employees, with_outlet=True)
 
     def producers(self):
-        aliases = [None, ("age", None), (None, "a"), ("age", "years"), ("age", "ages"), ("nope", "a")]
+        aliases = [
+            None,
+            ("age", None),
+            (None, "a"),
+            ("age", "years"),
+            ("age", "ages"),
+            ("nope", "a"),
+        ]
         aliases += [("email", "email"), ("email", "EMAIL"), ("height", "age"), ("age", "years")]
         yield 1, "one", "api", "lax", "allow", 75, aliases
         yield 2, "two", None, "strict", "forbid", 0, []
@@ -208,10 +250,20 @@ class OddTables:
     def account_csv_lines(self):
         header = "username,email,age,height,is_active,balance,favorite_numbers"
         for line_id in range(2 * self.size):
-            cells = ["007", "a@B.test", "30", "1.5", "", "1.50", self.pick(["1", "1; 2", "1;", ";"])]
+            cells = [
+                "007",
+                "a@B.test",
+                "30",
+                "1.5",
+                "",
+                "1.50",
+                self.pick(["1", "1; 2", "1;", ";"]),
+            ]
             cells[self.rng.randrange(7)] = self.often("1", NUMERIC_TEXTS + WORDS, 0.3)
             quoted = [
-                '"' + cell.replace('"', '""') + '"' if set(cell) & set('",\n') or line_id % 3 == 0 else cell
+                '"' + cell.replace('"', '""') + '"'
+                if set(cell) & set('",\n') or line_id % 3 == 0
+                else cell
                 for cell in cells
             ]
             line = ",".join(quoted)
@@ -220,7 +272,19 @@ class OddTables:
             yield line_id, "accounts.csv", line_id + 1, self.often(line, odd, 0.7)
 
     def outlets(self):
-        seats = [0.0, -0.0, 2.5, 1e-7, 2.0**62, 2.0**63, -(2.0**63), 1e300, math.nan, math.inf, -math.inf]
+        seats = [
+            0.0,
+            -0.0,
+            2.5,
+            1e-7,
+            2.0**62,
+            2.0**63,
+            -(2.0**63),
+            1e300,
+            math.nan,
+            math.inf,
+            -math.inf,
+        ]
 
         def holed(value):
             if self.rng.random() < 0.015:
@@ -244,7 +308,9 @@ class OddTables:
     def env_vars(self):
         for assignment_id in range(5 * self.size):
             owner = self.often(self.rng.randrange(self.size // 5), [3], 0.7)
-            value = self.often(f"made-up-{assignment_id}", [None, None, "", "1", "${A} ${Zone}"], 0.6)
+            value = self.often(
+                f"made-up-{assignment_id}", [None, None, "", "1", "${A} ${Zone}"], 0.6
+            )
             row = assignment_id, owner, self.pick(VARIABLES), value, self.instant()
             yield from [row] * self.often(1, [2])
 
@@ -273,7 +339,9 @@ class OddTables:
         for _ in range(3 * self.size):
             quantity = self.often(45.0, [None, math.nan, 45.5, -1.0], 0.9)
             order = self.rng.randrange(self.size + 5)
-            row = order, 1, 1, 1, quantity, 1.0, 0.0, 0.0, "N", "O", self.often(self.instant(), [None], 0.95)
+            row = order, 1, 1, 1, quantity, 1.0, 0.0, 0.0, "N", "O", self.often(
+                self.instant(), [None], 0.95
+            )
             yield from [row] * self.often(1, [2])
 
 

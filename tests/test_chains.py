@@ -28,11 +28,15 @@ def check_cascade(spark, links):
 
 def check_expansion(spark, *entities):
     """Compare with the model, and return the number of passes."""
-    rows = [(number, *item) for number, variables in enumerate(entities) for item in variables.items()]
+    rows = [
+        (number, *item) for number, variables in enumerate(entities) for item in variables.items()
+    ]
     frame = spark.createDataFrame(rows, "entity int, var_name string, var_value string")
     with counting_passes() as passes:
         result = expansion.expand_variables(frame, "entity")
-    assert_same_rows(result, [(n, *row) for n, given in enumerate(entities) for row in expansions(given)])
+    assert_same_rows(
+        result, [(n, *row) for n, given in enumerate(entities) for row in expansions(given)]
+    )
     return passes.call_count
 
 

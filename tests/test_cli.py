@@ -23,7 +23,9 @@ def run(*arguments):
 
 def test_a_job_takes_its_parameters_as_options(spark, sample_tables, tmp_path):
     folders = ["--data-dir", sample_tables.folder, "--result-dir", tmp_path / "result"]
-    assert run("run", "person_age_export", *folders, "--output-dir", tmp_path / "out", "--year", 2030) == 0
+    assert run(
+        "run", "person_age_export", *folders, "--output-dir", tmp_path / "out", "--year", 2030
+    ) == 0
     result = spark.read.parquet(str(tmp_path / "result"))
     assert result.where("age != 2030 - birth_year").isEmpty()
     assert sizes(spark, tmp_path / "out") == {"people": result.count()}
@@ -33,7 +35,13 @@ def test_files_are_validated_against_an_exported_schema(spark, tmp_path, capsys)
     run("schema", ACCOUNT)
     (tmp_path / "account.json").write_text(capsys.readouterr().out)
     (tmp_path / "in.jsonl").write_text(f"{account()}\n\n{account(age='30')}\n{{")
-    command = ["validate", "--contract", tmp_path / "account.json", "--input", tmp_path / "in.jsonl"]
+    command = [
+        "validate",
+        "--contract",
+        tmp_path / "account.json",
+        "--input",
+        tmp_path / "in.jsonl",
+    ]
     assert run(*command, "--output-dir", tmp_path / "lax") == 0
     assert run(*command, "--output-dir", tmp_path / "strict", "--strict") == 0
     assert run(*command, "--output-dir", tmp_path / "fast", "--fail-fast") == 1
@@ -48,14 +56,28 @@ def test_other_formats_are_validated_against_a_dataclass(spark, tmp_path, file_f
     schema = "id string, name string, age int, height int, friends string"
     spark.createDataFrame(rows, schema).write.save(str(tmp_path / "in"), file_format, header=True)
     source = ["--input", tmp_path / "in", "--format", file_format]
-    run("validate", "--contract", "rowgate.records:Profile", *source, "--output-dir", tmp_path / "out")
+    run(
+        "validate",
+        "--contract",
+        "rowgate.records:Profile",
+        *source,
+        "--output-dir",
+        tmp_path / "out",
+    )
     assert sizes(spark, tmp_path / "out") == {"accepted": 1, "quarantine": 1}
 
 
 def test_a_stream_catches_up_and_its_tables_can_be_listed(spark, tmp_path, capsys):
     (tmp_path / "in").mkdir()
     write_table(tmp_path / "in", "account_messages", [message(1, 0), message(1, 0)])
-    run("stream", "account_ingest", "--landing-dir", tmp_path / "in", "--output-dir", tmp_path / "out")
+    run(
+        "stream",
+        "account_ingest",
+        "--landing-dir",
+        tmp_path / "in",
+        "--output-dir",
+        tmp_path / "out",
+    )
     run("tables", tmp_path / "out")
     listed = json.loads(capsys.readouterr().out)
     assert spark.read.parquet(*listed["tables"]["accepted"]).count() == 1

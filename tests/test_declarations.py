@@ -48,7 +48,9 @@ def test_a_dataclass_gives_types_defaults_and_constraints(spark):
         "office": {"email": "desk@shop.example"},
         "note": None,
     }
-    assert read_json(spark, from_dataclass(Invoice), good, '{"total":0,"payers":[],"note":"long"}') == [
+    assert read_json(
+        spark, from_dataclass(Invoice), good, '{"total":0,"payers":[],"note":"long"}'
+    ) == [
         (invoice, ""),
         (None, "note:max_length,payers:min_items,total:gt"),
     ]

@@ -42,7 +42,9 @@ def test_quantiles_are_within_half_a_percent_of_rank(spark, tables):
 
 
 def test_frequent_unknown_keys_are_all_found(spark, tables):
-    result = grouped(rows_of(estimates.approx_frequent_unknown_keys(spark, tables.folder)), lambda r: r[0])
+    result = grouped(
+        rows_of(estimates.approx_frequent_unknown_keys(spark, tables.folder)), lambda r: r[0]
+    )
     for feed in list(SHAPES)[:5]:
         objects = (r.document for r in tables.feed(feed) if isinstance(r.document, dict))
         counts = Counter(key for document in objects for key in document if key not in SHAPES[feed])
@@ -69,13 +71,17 @@ def test_a_sample_depends_on_the_seed_and_not_on_row_order(spark, odd_tables, tm
         estimates.sampled_reject_rate(spark, folder, str(tmp_path / "out"), size=20, seed=seed)
         return sorted(rows_of(Store(spark, str(tmp_path / "out")).read("sample")))
 
-    write_table(tmp_path, "account_messages", read_rows(odd_tables.folder, "account_messages")[::-1])
+    write_table(
+        tmp_path, "account_messages", read_rows(odd_tables.folder, "account_messages")[::-1]
+    )
     assert drawn(odd_tables.folder, 1) == drawn(str(tmp_path), 1) != drawn(odd_tables.folder, 2)
 
 
 def test_held_out_keys_are_matched_to_their_fields(spark, sample_tables):
     later = (m for m in sample_tables.objects if m.received_at >= NEW_YEAR)
-    counts = Counter((m.producer_id, k) for m in later for k, v in m.document.items() if v is not None)
+    counts = Counter(
+        (m.producer_id, k) for m in later for k, v in m.document.items() if v is not None
+    )
     result = learning.learned_field_matching(spark, sample_tables.folder).collect()
     assert {row[:2]: row.value_count for row in result} == counts
     assert all(0 <= row.confidence <= 1 for row in result)
@@ -116,7 +122,9 @@ def test_every_rejected_message_gets_exactly_one_cause(spark, tables, tmp_path):
     members = Store(spark, str(tmp_path)).read("members").collect()
     rejected = [m.id for m in tables.messages if not m.reading.valid]
     assert sorted(row.message_id for row in members) == sorted(rejected)
-    assert {row.cause_id: row.messages for row in result} == Counter(row.cause_id for row in members)
+    assert {row.cause_id: row.messages for row in result} == Counter(
+        row.cause_id for row in members
+    )
     assert 2 <= len(result) <= 12
 
 

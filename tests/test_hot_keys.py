@@ -43,9 +43,15 @@ def test_scans_carry_across_slices(frame):
     whole = Window.partitionBy("key").orderBy("step")
     before = whole.rowsBetween(Window.unboundedPreceding, -1)
     after = whole.rowsBetween(1, Window.unboundedFollowing)
-    plain = [F.zeroifnull(F.sum(state).over(before)), F.max(state).over(before), F.min(state).over(after)]
+    plain = [
+        F.zeroifnull(F.sum(state).over(before)),
+        F.max(state).over(before),
+        F.min(state).over(after),
+    ]
     assert_same_rows(
-        scanned.select("key", "step", "sum", "max", "min"), rows_of(frame.select("key", "step", *plain))
+        scanned.select("key", "step", "sum", "max", "min"), rows_of(
+            frame.select("key", "step", *plain)
+        )
     )
 
 
@@ -70,14 +76,18 @@ def test_exact_quantiles_count_equal_values(frame, events):
 
 
 def test_group_values_reach_every_row(frame):
-    marked = with_group_values(frame, ["key"], "step", rows=total(F.lit(1)), top=greatest(frame.step))
+    marked = with_group_values(
+        frame, ["key"], "step", rows=total(F.lit(1)), top=greatest(frame.step)
+    )
     group = Window.partitionBy("key")
     plain = frame.select("*", F.count("*").over(group), F.max("step").over(group))
     assert_same_rows(marked, rows_of(plain))
 
 
 def test_a_parent_with_many_children_is_stored_in_parts_that_lose_none(spark):
-    parents = spark.createDataFrame([(0, "hot"), (1, "small"), (2, "childless")], "key int, name string")
+    parents = spark.createDataFrame(
+        [(0, "hot"), (1, "small"), (2, "childless")], "key int, name string"
+    )
     children = [(0, step) for step in range(1000)] + [(1, 2), (1, 1), (3, 1), (None, 1)]
     children = spark.createDataFrame(children, "key int, step int")
     nested = nest_children(parents, children, "key", "steps", order=[F.col("step")], per_row=100)

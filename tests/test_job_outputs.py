@@ -16,7 +16,6 @@ from rowgate.sources.feeds import PEOPLE, RESTAURANTS
 from rowgate.sources.store import Commit
 from tests.brute_force import accounts as account_models
 from tests.brute_force import people as people_models
-from tests.brute_force.reading import parse
 from tests.compare import SameJson, assert_same_rows, rows_of
 from tests.odd_tables import write_table
 from tests.samples import at
@@ -32,7 +31,9 @@ def content(store):
 
 
 def everything_written(folder):
-    return "".join(str(pq.ParquetFile(file).read().to_pylist()) for file in folder.rglob("*.parquet"))
+    return "".join(
+        str(pq.ParquetFile(file).read().to_pylist()) for file in folder.rglob("*.parquet")
+    )
 
 
 def test_a_second_ingest_leaves_both_tables_the_same(spark, odd_tables, out):
@@ -41,7 +42,9 @@ def test_a_second_ingest_leaves_both_tables_the_same(spark, odd_tables, out):
     accounts.account_ingest(spark, odd_tables.folder, out)
     assert content(Store(spark, out)) == first
     quarantined = Store(spark, out).read("quarantine").select("message_id", "payload")
-    assert_same_rows(quarantined, [(m.id, m.payload) for m in odd_tables.messages if m.reading.faults])
+    assert_same_rows(
+        quarantined, [(m.id, m.payload) for m in odd_tables.messages if m.reading.faults]
+    )
 
 
 def test_a_replay_moves_recovered_rows_and_a_second_one_changes_nothing(spark, sample_tables, out):
@@ -57,7 +60,11 @@ def test_a_replay_moves_recovered_rows_and_a_second_one_changes_nothing(spark, s
 
 
 def test_upserts_do_not_depend_on_the_cut_or_order_of_batches(spark, odd_tables):
-    periods = [(date(2025, 1, 4), None), (None, date(2024, 12, 9)), (date(2024, 12, 8), date(2025, 1, 4))]
+    periods = [
+        (date(2025, 1, 4), None),
+        (None, date(2024, 12, 9)),
+        (date(2024, 12, 8), date(2025, 1, 4)),
+    ]
     result = accounts.account_upsert(spark, odd_tables.folder, periods=periods)
     assert_same_rows(result, account_models.account_upsert(odd_tables))
 
@@ -73,7 +80,10 @@ def test_a_later_run_applies_only_the_patches_that_are_new(spark, tmp_path, out)
     patches = [(1, 1, at(10), '{"id":7,"name":"Ann","age":30}')]
     write_table(tmp_path, "user_payloads", patches)
     profiles.profile_patch_merge(spark, str(tmp_path), out)
-    patches += [(2, 1, at(20), '{"id":"7","age":null}'), (3, 1, at(5), '{"id":7,"name":"A","height":60}')]
+    patches += [
+        (2, 1, at(20), '{"id":"7","age":null}'),
+        (3, 1, at(5), '{"id":7,"name":"A","height":60}'),
+    ]
     write_table(tmp_path, "user_payloads", patches)
     assert rows_of(profiles.profile_patch_merge(spark, str(tmp_path), out, cuts=[])) == [
         (7, "Ann", None, 60, [0], "age,height,name", 3, at(20))
@@ -111,15 +121,23 @@ def test_a_stopped_load_names_a_fault_that_the_row_really_has(spark, odd_tables)
 def test_the_screen_writes_no_banned_value(spark, tmp_path, out):
     owner = {"name": "Ann Lee", "email": "ann@mail.example"}
     sent = [owner, owner | {"password": "made-up-secret"}]
-    write_table(tmp_path, "person_payloads", [(n, 1, at(0), json.dumps(p)) for n, p in enumerate(sent)])
+    write_table(
+        tmp_path, "person_payloads", [(n, 1, at(0), json.dumps(p)) for n, p in enumerate(sent)]
+    )
     people.owner_sensitive_screen(spark, str(tmp_path), out)
     written = everything_written(tmp_path / "out")
     assert "Ann Lee" in written and "made-up-secret" not in written
 
 
-def test_the_archive_holds_no_secret_and_keeps_other_payloads_as_sent(spark, sample_tables, tmp_path, out):
-    changed = {row[:2] for row in sensitive_key_redaction(spark, sample_tables.folder, out).collect()}
-    untouched = [(r.feed, r.id, r.payload) for r in sample_tables.records if (r.feed, r.id) not in changed]
+def test_the_archive_holds_no_secret_and_keeps_other_payloads_as_sent(
+    spark, sample_tables, tmp_path, out
+):
+    changed = {
+        row[:2] for row in sensitive_key_redaction(spark, sample_tables.folder, out).collect()
+    }
+    untouched = [
+        (r.feed, r.id, r.payload) for r in sample_tables.records if (r.feed, r.id) not in changed
+    ]
     archive = Store(spark, out).read("archive")
     assert_same_rows(archive.where("size(removed_paths) = 0").drop("removed_paths"), untouched)
     documents = [r.document for r in sample_tables.records if isinstance(r.document, dict)]
@@ -146,7 +164,9 @@ def test_dropped_foods_are_kept_as_they_were_sent(spark, odd_tables, out):
     result = menus.menu_salvage(spark, odd_tables.folder, out).where("NOT is_kept").collect()
     sent = {r.id: r.document for r in odd_tables.feed("menu_payloads")}
     dropped = Store(spark, out).read("dropped_foods").select("payload_id", F.inline("dropped"))
-    expected = [(*row[:2], SameJson(sent[row.payload_id]["foods"][row.food_index])) for row in result]
+    expected = [
+        (*row[:2], SameJson(sent[row.payload_id]["foods"][row.food_index])) for row in result
+    ]
     assert_same_rows(dropped.drop("faults"), expected)
 
 

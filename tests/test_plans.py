@@ -23,7 +23,9 @@ def whole_plans(spark):
 
 @pytest.mark.parametrize("feed", FEEDS, ids=lambda feed: feed.table)
 @pytest.mark.parametrize("use", [accepted, fault_rows])
-def test_validation_parses_once_and_needs_neither_shuffle_nor_python(spark, sample_tables, feed, use):
+def test_validation_parses_once_and_needs_neither_shuffle_nor_python(
+    spark, sample_tables, feed, use
+):
     rows = read_table(spark, sample_tables.folder, feed.table)
     plan = plan_of(use(validate_json(rows, feed.contract)))
     only_parsed = plan_of(rows.select(documents.parse(rows.payload)))
@@ -54,7 +56,9 @@ def test_the_latest_examples_are_chosen_before_the_shuffle(spark, sample_tables)
 def test_a_wide_contract_takes_no_more_projections_than_a_narrow_one(spark):
     def projections(width):
         names = [f"c{number}" for number in range(width)]
-        rows = spark.range(2).selectExpr(*(f"string(id * {i + 2}) {n}" for i, n in enumerate(names)))
+        rows = spark.range(2).selectExpr(
+            *(f"string(id * {i + 2}) {n}" for i, n in enumerate(names))
+        )
         contract = Record("Wide", [Field(name, INTEGER.where(gt(0))) for name in names])
         checked = validate_table(rows, contract)
         assert [len(row.faults) for row in checked.collect()] == [width, 0]

@@ -59,4 +59,9 @@ def test_the_job_reports_every_damaged_payload_and_returns_valid_records(spark,
             assert read(parse(row.record_json), SHAPES[row.feed], strict=True).valid
         if isinstance(sent, str) and (inner := read(parse(sent), SHAPES[row.feed])).valid:
             assert read(parse(row.record_json), SHAPES[row.feed]).partial == inner.partial
-    assert {row.outcome for row in result.values()} == {"recovered", "partial", "invalid", "unrepairable"}
+    assert {row.outcome for row in result.values()} == {
+        "recovered",
+        "partial",
+        "invalid",
+        "unrepairable",
+    }

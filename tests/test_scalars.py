@@ -64,7 +64,9 @@ def test_lax_reading_converts_and_strict_reading_does_not(spark):
 
 
 def test_numbers_are_judged_by_their_exact_value(spark):
-    assert read_json(spark, INTEGER, "1.00000000000000000001e0", "92233720368547758.07e2", "1e19") == [
+    assert read_json(
+        spark, INTEGER, "1.00000000000000000001e0", "92233720368547758.07e2", "1e19"
+    ) == [
         (None, "$:fraction"),
         (2**63 - 1, ""),
         (None, "$:range"),
@@ -72,7 +74,9 @@ def test_numbers_are_judged_by_their_exact_value(spark):
 
 
 def test_money_is_never_rounded(spark):
-    assert read_json(spark, Money(5, 2), "999.9900", '"2.5e2"', "1.005", "1000", '"1e9999999999"') == [
+    assert read_json(
+        spark, Money(5, 2), "999.9900", '"2.5e2"', "1.005", "1000", '"1e9999999999"'
+    ) == [
         (Decimal("999.99"), ""),
         (Decimal(250), ""),
         (None, "$:decimal_places"),

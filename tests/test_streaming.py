@@ -52,7 +52,9 @@ def thirds(rows):
         (SettingsState, settings.stream_settings_state),
     ],
 )
-def test_arrival_order_and_a_repeated_batch_do_not_matter(spark, odd_tables, tmp_path, job_type, model):
+def test_arrival_order_and_a_repeated_batch_do_not_matter(
+    spark, odd_tables, tmp_path, job_type, model
+):
     rows = read_rows(odd_tables.folder, job_type.table)
     random.Random(0).shuffle(rows)
     stream = Deliveries(spark, job_type, tmp_path)
@@ -107,4 +109,6 @@ def test_a_folder_is_loaded_once_and_unreadable_lines_are_kept(spark, tmp_path):
             (None, 3, False, "$:json", None, None),
         ],
     )
-    assert rows_of(loader.store.read("quarantine").select("unreadable_line").dropna()) == [('{"payl',)]
+    assert rows_of(
+        loader.store.read("quarantine").select("unreadable_line").dropna()
+    ) == [('{"payl',)]
