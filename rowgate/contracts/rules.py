@@ -1,8 +1,10 @@
 """Rules that a contract attaches to a type: checks, rewrites and plain Python code."""
 
+import operator
 import re
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from numbers import Number
 from typing import Any
 
 from pyspark.sql import Column
@@ -12,6 +14,8 @@ from rowgate.functions import documents
 
 Expression = Callable[[Column], Column]
 
+_LITERAL_OR_END = re.compile(r"(?P<literal>\\Q.*?\\E|\\.|\[(?:\\.|[^\]\\])*\])|\$")
+
 
 @dataclass(frozen=True, eq=False)
 class Check:
@@ -49,24 +53,33 @@ class PythonRule:
 Rule = Check | Rewrite | PythonRule
 
 
-def gt(limit: float) -> Check:
-    """The number must be above ``limit``. Spark sorts NaN last, so it is refused by name."""
-    return Check(lambda n: (n > limit) & ~F.isnan(n), f"must be above {limit}", "gt", limit)
+def gt(limit: Any) -> Check:
+    """The value must be above ``limit``."""
+    return _bound(operator.gt, "above", limit)
+
+
+def ge(limit: Any) -> Check:
+    """The value must be at least ``limit``."""
+    return _bound(operator.ge, "at least", limit)
+
 
+def lt(limit: Any) -> Check:
+    """The value must be below ``limit``."""
+    return _bound(operator.lt, "below", limit)
 
-def ge(limit: float) -> Check:
-    """The number must be at least ``limit``."""
-    return Check(lambda n: (n >= limit) & ~F.isnan(n), f"must be at least {limit}", "ge", limit)
 
+def le(limit: Any) -> Check:
+    """The value must be at most ``limit``."""
+    return _bound(operator.le, "at most", limit)
 
-def lt(limit: float) -> Check:
-    """The number must be below ``limit``."""
-    return Check(lambda n: n < limit, f"must be below {limit}", "lt", limit)
 
+def _bound(compare: Callable[[Column, Any], Column], words: str, limit: Any) -> Check:
+    def test(value: Column) -> Column:
+        # Spark sorts NaN above every number, so it would pass any lower bound.
+        is_comparable = ~F.isnan(value) if isinstance(limit, Number) else True
+        return compare(value, limit) & is_comparable
 
-def le(limit: float) -> Check:
-    """The number must be at most ``limit``."""
-    return Check(lambda n: n <= limit, f"must be at most {limit}", "le", limit)
+    return Check(test, f"must be {words} {limit}", compare.__name__, limit)
 
 
 def min_length(limit: int) -> Check:
@@ -84,10 +97,10 @@ def max_length(limit: int) -> Check:
 def pattern(regex: str) -> Check:
     """The text must contain a match of a Java regular expression.
 
-    Character classes know Unicode, and a closing ``$`` means the very end of the text, whereas Java
-    would also accept a line feed after it.
+    Character classes know Unicode, and ``$`` means the very end of the text, whereas Java would
+    also accept a line feed after it.
     """
-    exact = "(?U)" + re.sub(r"(?<!\\)((?:\\\\)*)\$\Z", r"\1\\z", regex)
+    exact = "(?U)" + _LITERAL_OR_END.sub(lambda found: found["literal"] or r"\z", regex)
     return Check(lambda text: text.rlike(exact), f"must match {regex}", "pattern", regex)
 
 

@@ -177,6 +177,9 @@ class Record(Type):
     key_prefix: str = ""
 
     def __post_init__(self) -> None:
+        # Built validations are kept per contract, so a caller's list must not change it later.
+        for name in ("fields", "before", "computed"):
+            object.__setattr__(self, name, tuple(getattr(self, name)))
         if self.extra not in EXTRA_POLICIES:
             raise ValueError(f"extra must be one of {EXTRA_POLICIES}, not {self.extra!r}")
         names = [part.name for part in (*self.fields, *self.computed)]
@@ -193,6 +196,11 @@ class Record(Type):
         """The declared names, in order."""
         return [field.name for field in self.fields]
 
+    @property
+    def known_keys(self) -> list[str]:
+        """Every key that some field reads."""
+        return [key for field in self.fields for key in self.keys_of(field)]
+
     def keys_of(self, field: Field) -> list[str]:
         """The input keys of a field, with the record's prefix."""
         return [self.key_prefix + key for key in field.input_keys]

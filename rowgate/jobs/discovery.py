@@ -1,8 +1,11 @@
 """What producers really send, for comparison with what the contracts declare."""
 
+import json
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowgate.contracts import Type, from_json_schema
 from rowgate.contracts.json_schema import JSON_TYPES
 from rowgate.functions import documents
 from rowgate.functions.columns import lookup, named, struct_of
@@ -104,7 +107,7 @@ def contract_draft(
 ) -> DataFrame:
     """Draft a contract for each feed from its payloads: the usual keys and their most common kinds.
 
-    The table ``drafts`` gets one JSON Schema per feed, which ``from_json_schema`` turns into a
+    The table ``drafts`` gets one JSON Schema per feed, which :func:`load_draft` turns into a
     contract. Returns the evidence for each drafted field.
     """
 
@@ -142,6 +145,14 @@ def contract_draft(
     return fields
 
 
+def load_draft(spark: SparkSession, output_dir: str, feed: str) -> Type:
+    """The contract that :func:`contract_draft` has drafted for a feed."""
+    draft = Store(spark, output_dir).read("drafts").where(F.col("feed") == feed).first()
+    if draft is None:
+        raise LookupError(f"{output_dir} has no draft for {feed}")
+    return from_json_schema(json.loads(draft.json_schema))
+
+
 def _bare(name: Column) -> Column:
     return F.translate(ascii_lower(name), "_-", "")
 

@@ -32,7 +32,13 @@ def validate_with_aliases(
         return F.map_filter(F.create_map(*entries), lambda _, key: F.isnotnull(key))
 
     def under_field_names(members: Column) -> Column:
-        return F.transform_values("sent_as", lambda _, key: members[key])
+        renamed = F.transform_values("sent_as", lambda _, key: members[key])
+        if contract.extra == "ignore":
+            return renamed
+        declared = F.lit([*contract.field_names, *contract.known_keys])
+        known = F.array_compact(F.concat(declared, F.coalesce(aliases["alias_key"], F.array())))
+        others = F.map_filter(members, lambda key, _: ~F.array_contains(known, key))
+        return F.map_concat(renamed, others)
 
     by_name = contract.with_options(
         before=[*contract.before, Rewrite(under_field_names)], key_prefix=""

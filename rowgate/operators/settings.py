@@ -96,4 +96,4 @@ def lower_case_keys(contract: Record) -> Record:
 
 def variable_names(contract: Record) -> list[str]:
     """The lower-case names of all variables that a record reads."""
-    return [key for field in lower_case_keys(contract).fields for key in field.input_keys]
+    return [fold_case(key) for key in contract.known_keys]

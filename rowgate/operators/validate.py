@@ -12,6 +12,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rowgate.contracts import problems
 from rowgate.contracts.types import Record, Type
@@ -39,8 +40,8 @@ def validate_json(
     """Validate a column of JSON documents.
 
     Args:
-        column: JSON text, or a variant from :func:`rowgate.functions.documents.parse`, which lets
-            several contracts share one parse.
+        column: JSON as text or UTF-8 bytes, or a variant from ``functions.documents.parse``, which
+            lets several contracts share one parse.
         strict: refuse values that would need converting. The name of a boolean column chooses the
             mode row by row.
         partial: keep the record of a rejected row, with null for each part that has a fault.
@@ -49,9 +50,11 @@ def validate_json(
             boolean that came as another kind, and whether it ``is_converted``.
         prefix: put before the names of the added columns.
     """
-    document = column_named(column)
-    if rows.schema[column].dataType != VARIANT:
-        document = documents.parse(document)
+    document, column_type = column_named(column), rows.schema[column].dataType
+    if isinstance(column_type, T.StringType | T.BinaryType):
+        document = documents.parse(document.cast("string"))
+    elif column_type != VARIANT:
+        raise TypeError(f"{column} is {column_type.simpleString()}, not JSON; use validate_column")
     options = Options(strict, partial, supplied, conversions, prefix)
     return _validate(rows, contract, document, _DOCUMENT_ROOT, options)
 

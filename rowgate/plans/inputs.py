@@ -167,7 +167,7 @@ class MapMembers(Members):
         )
 
     def _is_unknown(self, key: Column) -> Column:
-        known = [key for field in self.record.fields for key in self.keys(field)]
+        known = [self.fold(key) for key in self.record.known_keys]
         folded = ascii_lower(key) if self.record.ignore_case else key
         return ~folded.isin(known) & folded.startswith(self.prefix)
 

@@ -8,6 +8,8 @@ _AT_START = {
     "spark.ui.enabled": "false",
     # A contract is thousands of column calls, and noting each one's call site doubles their cost.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A contract compiles to some ten classes, which the next batch should find again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 SQL_DEFAULTS = {

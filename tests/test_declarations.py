@@ -19,11 +19,9 @@ from rowgate.contracts import (
     gt,
     to_json_schema,
 )
-from rowgate.jobs.discovery import contract_draft
+from rowgate.jobs.discovery import contract_draft, load_draft
 from rowgate.records import PROFILE
 from rowgate.sources.feeds import FEEDS, OBJECT_FEEDS
-from rowgate.sources.store import Store
-from tests.compare import rows_of
 from tests.samples import read_json
 
 
@@ -106,8 +104,7 @@ def test_a_keyword_that_cannot_be_enforced_is_an_error():
 
 def test_drafted_contracts_load_and_accept_most_of_their_feed(spark, sample_tables, tmp_path):
     contract_draft(spark, sample_tables.folder, str(tmp_path))
-    drafts = dict(rows_of(Store(spark, str(tmp_path)).read("drafts")))
     for feed in OBJECT_FEEDS:
-        draft = from_json_schema(json.loads(drafts[feed.table]))
+        draft = load_draft(spark, str(tmp_path), feed.table)
         checked = feed.validated(spark, sample_tables.folder, draft)
         assert checked.select(F.avg(is_valid().cast("int"))).first()[0] > 0.75

@@ -102,11 +102,11 @@ def test_only_the_first_broken_constraint_is_reported(spark):
     assert errors == ["$:min_length", "$:max_length", "$:pattern", "", "", "$:pattern"]
 
 
-def test_an_escaped_dollar_at_the_end_of_a_pattern_stays_a_dollar(spark):
-    assert read_json(spark, TEXT.where(pattern(r"5\$")), '"5$ off"', '"5"') == [
-        ("5$ off", ""),
-        (None, "$:pattern"),
-    ]
+def test_a_dollar_is_the_very_end_unless_it_is_escaped_or_in_a_class(spark):
+    contract = TEXT.where(pattern(r"^a$|^[$]b|5\$"))
+    texts = ["a", "$b", "5$ off", "a\n", "5"]
+    errors = [errors for _, errors in read_json(spark, contract, *map(json.dumps, texts))]
+    assert errors == ["", "", "", "$:pattern", "$:pattern"]
 
 
 def test_addresses_are_normalized(spark):
@@ -118,8 +118,10 @@ def test_addresses_are_normalized(spark):
 
 
 def test_other_spark_types_are_cast_from_text(spark):
-    assert read_json(spark, Native(T.DateType()), '"2025-01-31"', '"soon"', "7") == [
+    recent = Native(T.DateType()).where(ge(date(2025, 1, 1)))
+    assert read_json(spark, recent, '"2025-01-31"', '"2024-12-31"', '"soon"', "7") == [
         (date(2025, 1, 31), ""),
+        (None, "$:ge"),
         (None, "$:parse"),
         (None, "$:type"),
     ]
