@@ -34,6 +34,14 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def pinned(value: Column) -> Column:
+    """A costly value as a new column that is computed here and nowhere else.
+
+    Catalyst would copy a plain expression into later filters; it cannot look through a generator.
+    """
+    return F.explode(F.array(value))
+
+
 def literal(value: Any, data_type: T.DataType) -> Column:
     """A Python value as a constant of the given type. Dicts and objects become structs."""
     if value is not None and isinstance(data_type, T.ArrayType):

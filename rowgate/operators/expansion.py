@@ -29,28 +29,18 @@ def expand_variables(variables: DataFrame, entity: str) -> DataFrame:
     """
     variables = materialize(variables.select(entity, "var_name", "var_value"))
     value = F.col("var_value")
-    has_mention = value.rlike(_MENTION)
-    state = variables.where(has_mention).select(
-        entity,
-        "var_name",
-        *named(
-            pieces=_pieces(value),
-            depth=F.lit(0),
-            undefined=F.lit(False),
-            circular=F.lit(False),
-            waiting=F.lit(1),
-        ),
+    state = variables.where(value.rlike(_MENTION)).select(
+        entity, "var_name", _pieces(value).alias("pieces"), *_at_start(waiting=F.lit(1))
     )
     # Plain values, which most are, take part in the first pass only.
-    plain = _as_target(F.when(has_mention, 2).otherwise(0), value, F.lit(""), _no_link())
-    targets = variables.select(entity, F.col("var_name").alias("target"), plain.alias("next"))
+    targets = variables.select(entity, *named(target=F.col("var_name"), next=_first_summary(value)))
     still_open, loop = None, LoopState()
     while True:
         state = loop.save(_pasted(state, targets, entity))
         previously_open, still_open = still_open, state.where(_is_open()).count()
         if still_open in (0, previously_open):
             break
-        targets = state.select(entity, F.col("var_name").alias("target"), _summary().alias("next"))
+        targets = state.select(entity, *named(target=F.col("var_name"), next=_summary()))
 
     # Once a pass finishes nothing, whatever is still open waits for a circle.
     is_circular = F.col("circular") | _is_open()
@@ -88,26 +78,27 @@ def _no_link() -> Column:
     return F.lit(None).cast("struct<target:string,hops:int,least:string>")
 
 
-def _as_target(waiting: Column, before: Column, after: Column, link: Column) -> Column:
-    """A variable as those who mention it see it: its text on both sides of its first open link."""
-    flags = {"depth": F.lit(0), "undefined": F.lit(False), "circular": F.lit(False)}
-    return struct_of(waiting=waiting, before=before, after=after, link=link, **flags)
-
-
 def _summary() -> Column:
-    """The :func:`_as_target` of a row of the state."""
+    """A variable as those who mention it see it, with its text around its first open link."""
     texts = F.flatten(F.transform("pieces", lambda p: F.array(p["before"], p["after"])))
     first_open = F.array_position(F.transform("pieces.link", F.isnotnull), True).cast("int")
     cut = F.when(first_open > 0, 2 * first_open - 1).otherwise(2 * F.size("pieces"))
-    summary = _as_target(
-        F.col("waiting"),
+    around_link = named(
         before=F.array_join(F.slice(texts, 1, cut), ""),
-        after=F.array_join(F.slice(texts, cut + 1, 2 * F.size("pieces")), ""),
         link=F.get("pieces.link", first_open - 1),
+        after=F.array_join(F.slice(texts, cut + 1, 2 * F.size("pieces")), ""),
     )
-    for flag in ("depth", "undefined", "circular"):
-        summary = summary.withField(flag, F.col(flag))
-    return summary
+    return F.struct(*around_link, "waiting", "depth", "undefined", "circular")
+
+
+def _first_summary(value: Column) -> Column:
+    """The :func:`_summary` for the first pass, in which only plain values can be pasted."""
+    around_link = named(before=value, link=_no_link(), after=F.lit(""))
+    return F.struct(*around_link, *_at_start(waiting=F.when(value.rlike(_MENTION), 2).otherwise(0)))
+
+
+def _at_start(waiting: Column) -> list[Column]:
+    return named(waiting=waiting, depth=F.lit(0), undefined=F.lit(False), circular=F.lit(False))
 
 
 def _pasted(state: DataFrame, targets: DataFrame, entity: str) -> DataFrame:
@@ -134,8 +125,7 @@ def _pasted(state: DataFrame, targets: DataFrame, entity: str) -> DataFrame:
         .when(next_["waiting"] <= 1, pasted)
         .otherwise(piece)
     )
-    # A link remembers the least name on its way. If the next link passes it again, that is a
-    # circle.
+    # A link remembers the least name on its way. Passing that name again closes a circle.
     is_circular = next_["circular"] | (link["least"] == onward["least"])
     in_order = F.sort_array(F.collect_list(F.struct("at", new_piece.alias("piece"))))
     advanced = (

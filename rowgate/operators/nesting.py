@@ -10,6 +10,8 @@ from rowgate.functions.columns import let, named, struct_of
 from rowgate.functions.text import captured
 from rowgate.sources.scratch import materialize
 
+_INDEXES = "_rowgate_indexes"
+
 
 def nested_list(item: Column, order: Sequence[Column]) -> Column:
     """An aggregate: a group's non-null items as a list, sorted by ``order``; empty if it has none.
@@ -76,11 +78,11 @@ def salvage(checked: DataFrame, list_field: str) -> DataFrame:
     def index_in(path: Column) -> Column:
         return captured(path, rf"^{re.escape(list_field)}\.([0-9]+)").try_cast("int")
 
-    faults, indexes, items = F.col("faults"), F.col("indexes"), F.col("record")[list_field]
+    faults, indexes, items = F.col("faults"), F.col(_INDEXES), F.col("record")[list_field]
     is_usable = F.forall(indexes, F.isnotnull)
     record = F.col("record").withField(list_field, F.transform("kept", lambda i: F.get(items, i)))
     return (
-        checked.withColumn("indexes", F.transform(faults["path"], index_in))
+        checked.withColumn(_INDEXES, F.transform(faults["path"], index_in))
         .withColumns(
             {
                 "kept": F.when(is_usable, F.array_except(_places(items), indexes)),
@@ -93,7 +95,7 @@ def salvage(checked: DataFrame, list_field: str) -> DataFrame:
                 "faults": F.when(is_usable, F.array()).otherwise(faults),
             }
         )
-        .drop("indexes")
+        .drop(_INDEXES)
     )
 
 

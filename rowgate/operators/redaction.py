@@ -4,10 +4,11 @@ import json
 import re
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowgate.functions import documents
+from rowgate.functions.columns import pinned
 from rowgate.functions.documents import STRING_TOKEN
 from rowgate.functions.text import encodable, fold_case
 
@@ -31,25 +32,23 @@ def redact(rows: DataFrame, keys: Collection[str], column: str = "payload") -> D
 
     payload, redacted = F.col(column), F.col(_REDACTED)
     is_readable = F.isnotnull(documents.parse(payload)) & ~payload.rlike(r'^\s*"')
-    escapes = r"\\u00[3-7]" if all(re.fullmatch(r"\w*", key, re.ASCII) for key in banned) else r"\\"
-    is_suspect = payload.rlike("(?i)" + "|".join([*map(re.escape, sorted(banned)), escapes]))
+    removed = F.when(F.isnotnull(payload), F.coalesce(redacted["removed"], F.array()))
+    clean = F.when(F.array_size(removed) > 0, redacted["text"]).otherwise(payload)
     return (
-        rows.withColumn(column, F.explode(F.array(F.when(is_readable, payload))))
-        .withColumn(_REDACTED, without_banned(F.when(is_suspect, payload)))
-        .withColumns(
-            {
-                column: F.when(F.array_size(redacted["removed"]) > 0, redacted["text"]).otherwise(
-                    payload
-                ),
-                "removed_paths": F.when(
-                    F.isnotnull(payload), F.coalesce(redacted["removed"], F.array())
-                ),
-            }
-        )
+        rows.withColumn(column, pinned(F.when(is_readable, payload)))
+        .withColumn(_REDACTED, without_banned(F.when(_may_hold(payload, banned), payload)))
+        .withColumns({column: clean, "removed_paths": removed})
         .drop(_REDACTED)
     )
 
 
+def _may_hold(payload: Column, keys: Collection[str]) -> Column:
+    """False only if the text has none of the keys, neither spelled out nor behind escapes."""
+    are_plain_words = all(re.fullmatch(r"\w*", key, re.ASCII) for key in keys)
+    hiding_escape = r"\\u00[3-7]" if are_plain_words else r"\\"
+    return payload.rlike("(?i)" + "|".join([*map(re.escape, sorted(keys)), hiding_escape]))
+
+
 def _without_members(text: str, banned: Collection[str]) -> tuple[str, list[str]]:
     """Copy well-formed JSON token by token, so that what remains keeps its exact spelling."""
     kept, removed, path = [], [], []

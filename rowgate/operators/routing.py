@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rowgate.contracts import Field, ListOf, Record, Type
 from rowgate.functions import documents
-from rowgate.functions.columns import all_of, let, struct_of
+from rowgate.functions.columns import all_of, let, pinned, struct_of
 from rowgate.operators.validate import validate_column
 
 _OFFERS = "_rowgate_offers"
@@ -37,10 +37,9 @@ def route(rows: DataFrame, contracts: Mapping[str, Type], column: str = "payload
     together = Record(
         "Routes", [Field(name, type_, default=None) for name, type_ in contracts.items()]
     )
-    offered = F.transform(F.array(documents.parse(F.col(column))), offers)
-    checked = validate_column(
-        rows.withColumn(_OFFERS, F.explode(offered)), together, _OFFERS, partial=True
-    ).withColumn(_FAILED, F.transform("faults.path", lambda path: F.substring_index(path, ".", 1)))
+    offered = rows.withColumn(_OFFERS, pinned(let(documents.parse(F.col(column)), offers)))
+    failed = F.transform("faults.path", lambda path: F.substring_index(path, ".", 1))
+    checked = validate_column(offered, together, _OFFERS, partial=True).withColumn(_FAILED, failed)
 
     record = F.col("record")
     satisfies = {n: F.isnotnull(record[n]) & ~F.array_contains(_FAILED, n) for n in contracts}

@@ -18,7 +18,8 @@ from rowgate.contracts import problems
 from rowgate.contracts.types import Record, Type
 from rowgate.functions import documents
 from rowgate.functions.columns import column_named
-from rowgate.plans.inputs import VARIANT, StructMembers
+from rowgate.plans.inputs import VARIANT
+from rowgate.plans.members import StructMembers
 from rowgate.plans.readers import Slot
 from rowgate.plans.validation import Options, validation_for
 

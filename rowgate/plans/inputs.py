@@ -4,22 +4,14 @@ A variant reveals its kind row by row. Any other column has one kind, known from
 Catalyst folds away the branches that do not apply. In typed input, SQL null means *absent*.
 """
 
-from abc import ABC, abstractmethod
-from functools import reduce
-from operator import add
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rowgate.contracts.types import Field, Record
 from rowgate.functions import documents
-from rowgate.functions.columns import struct_of
-from rowgate.functions.text import ascii_lower, fold_case
 
 VARIANT = T.VariantType()
 VARIANT_LIST = T.ArrayType(VARIANT)
-_EXTRAS_TYPE = "array<struct<key:string,kind:string,text:string>>"
 
 _KIND_BY_TYPE = (
     (T.BooleanType, "boolean"),
@@ -31,7 +23,8 @@ _KIND_BY_TYPE = (
 )
 
 
-def _static_kind(data_type: T.DataType) -> str:
+def static_kind(data_type: T.DataType) -> str:
+    """The JSON kind of every value of a type other than variant."""
     return next(kind for types, kind in _KIND_BY_TYPE if isinstance(data_type, types))
 
 
@@ -39,7 +32,7 @@ def kind_of(raw: Column, data_type: T.DataType) -> Column:
     """The JSON kind of a value; SQL null if it is absent."""
     if data_type == VARIANT:
         return documents.kind(raw)
-    return F.when(F.isnotnull(raw), _static_kind(data_type))
+    return F.when(F.isnotnull(raw), static_kind(data_type))
 
 
 def presence_of(raw: Column, data_type: T.DataType) -> Column:
@@ -71,182 +64,3 @@ def as_list(raw: Column, data_type: T.DataType) -> Column:
     if isinstance(data_type, T.ArrayType):
         return raw
     return documents.items(raw if data_type == VARIANT else F.lit(None))
-
-
-def _extra(key: Column, raw: Column, data_type: T.DataType) -> Column:
-    """An undeclared member as ``(key, kind, text)``."""
-    kind = kind_of(raw, data_type)
-    if data_type == VARIANT:
-        text = F.when(kind == "string", documents.text(raw)).otherwise(documents.serialize(raw))
-    elif _static_kind(data_type) in ("array", "object"):
-        text = F.to_json(raw)
-    else:
-        text = text_of(raw, data_type)
-    return struct_of(key=key, kind=kind, text=text)
-
-
-class Members(ABC):
-    """Finds a record's fields among the members of an input object."""
-
-    def __init__(self, record: Record) -> None:
-        self.record = record
-        self.prefix = self.fold(record.key_prefix)
-
-    def fold(self, key: str) -> str:
-        """A key in the form in which keys are compared."""
-        return fold_case(key) if self.record.ignore_case else key
-
-    def keys(self, field: Field) -> list[str]:
-        """The folded input keys of a field, most preferred first."""
-        return [self.fold(key) for key in self.record.keys_of(field)]
-
-    def indexed(self, members: Column) -> Column:
-        """Opened members in the form that the lookups take when case is ignored."""
-        return members
-
-    def spellings(self, members: Column, key: str) -> Column:
-        """How many members match a folded key, where that can be more than one."""
-        return F.lit(1)
-
-    def is_ambiguous(self, members: Column, field: Field) -> Column:
-        """Whether the key that supplies a field is sent in several spellings."""
-        counts = [F.nullifzero(self.spellings(members, key)) for key in self.keys(field)]
-        return F.coalesce(*counts, F.lit(0)) > 1
-
-    @abstractmethod
-    def open(self, raw: Column) -> Column:
-        """The members of a value; null unless it is an object."""
-
-    @abstractmethod
-    def value_type(self, field: Field) -> T.DataType:
-        """The type that :meth:`find` returns."""
-
-    @abstractmethod
-    def find(self, members: Column, field: Field) -> Column:
-        """The raw value of a field; SQL null if none of its keys is present."""
-
-    @abstractmethod
-    def unknown_keys(self, members: Column) -> Column:
-        """The keys that no field reads."""
-
-    @abstractmethod
-    def extras(self, members: Column) -> Column:
-        """The members that no field reads, as ``array<struct<key, kind, text>>``."""
-
-
-class MapMembers(Members):
-    """Members whose keys differ from row to row, as in a JSON object or a map column."""
-
-    def __init__(self, record: Record, data_type: T.DataType) -> None:
-        super().__init__(record)
-        self.data_type = data_type
-        self.is_plain_map = isinstance(data_type, T.MapType) and not record.before
-        self.member_type = data_type.valueType if self.is_plain_map else VARIANT
-
-    def open(self, raw: Column) -> Column:
-        if self.is_plain_map:
-            return F.map_filter(raw, lambda _, value: F.isnotnull(value))
-        if _static_kind(self.data_type) == "object":
-            # Rules on raw input see every object in one form, that of parsed JSON.
-            return documents.members(documents.parse(F.to_json(raw, {"ignoreNullFields": "true"})))
-        return documents.members(raw if self.data_type == VARIANT else F.lit(None))
-
-    def value_type(self, field: Field) -> T.DataType:
-        return self.member_type
-
-    def find(self, members: Column, field: Field) -> Column:
-        return F.coalesce(*(F.try_element_at(members, F.lit(key)) for key in self.keys(field)))
-
-    def unknown_keys(self, members: Column) -> Column:
-        return F.filter(F.map_keys(members), self._is_unknown)
-
-    def extras(self, members: Column) -> Column:
-        unknown = F.map_filter(members, lambda key, _: self._is_unknown(key))
-        return F.transform(
-            F.map_entries(unknown), lambda m: _extra(m["key"], m["value"], self.member_type)
-        )
-
-    def _is_unknown(self, key: Column) -> Column:
-        known = [self.fold(key) for key in self.record.known_keys]
-        folded = ascii_lower(key) if self.record.ignore_case else key
-        return ~folded.isin(known) & folded.startswith(self.prefix)
-
-
-class CaselessMapMembers(MapMembers):
-    """Like :class:`MapMembers`, with the keys folded once and kept beside the map.
-
-    The map itself cannot be folded, because two of its keys may fold to the same one.
-    """
-
-    def indexed(self, members: Column) -> Column:
-        folded = F.transform(F.map_keys(members), ascii_lower)
-        return F.when(F.isnotnull(members), struct_of(sent=members, folded=folded))
-
-    def find(self, members: Column, field: Field) -> Column:
-        places = [F.array_position(members["folded"], key) for key in self.keys(field)]
-        first_place = F.coalesce(*map(F.nullifzero, places)).cast("int")
-        return F.try_element_at(F.map_values(members["sent"]), first_place)
-
-    def spellings(self, members: Column, key: str) -> Column:
-        folded = members["folded"]
-        return F.array_size(folded) - F.array_size(F.array_remove(folded, key))
-
-    def unknown_keys(self, members: Column) -> Column:
-        return super().unknown_keys(members["sent"])
-
-    def extras(self, members: Column) -> Column:
-        return super().extras(members["sent"])
-
-
-class StructMembers(Members):
-    """The fields of a struct, or the columns of a table. Keys are matched once, in the schema."""
-
-    def __init__(self, record: Record, data_type: T.StructType) -> None:
-        super().__init__(record)
-        self.types = {column.name: column.dataType for column in data_type}
-
-    def open(self, raw: Column) -> Column:
-        return raw
-
-    def value_type(self, field: Field) -> T.DataType:
-        types = {self.types[name] for name in self.sources(field)}
-        return types.pop() if len(types) == 1 else VARIANT
-
-    def find(self, members: Column, field: Field) -> Column:
-        values = [members[name] for name in self.sources(field)] or [F.lit(None)]
-        if self.value_type(field) == VARIANT:
-            values = [value.cast("variant") for value in values]
-        return F.coalesce(*values)
-
-    def spellings(self, members: Column, key: str) -> Column:
-        present = (members[name].isNotNull().cast("int") for name in self._matching(key))
-        return reduce(add, present, F.lit(0))
-
-    def unknown_keys(self, members: Column) -> Column:
-        return self.extras(members)["key"]
-
-    def extras(self, members: Column) -> Column:
-        entries = [
-            F.when(members[name].isNotNull(), _extra(F.lit(name), members[name], self.types[name]))
-            for name in self.unknown_names()
-        ]
-        return F.array_compact(F.array(*entries).cast(_EXTRAS_TYPE))
-
-    def sources(self, field: Field) -> list[str]:
-        """The names that can supply a field, most preferred first."""
-        return [name for key in self.keys(field) for name in self._matching(key)]
-
-    def unknown_names(self) -> list[str]:
-        """The names in the record's namespace that no field reads."""
-        read = {name for field in self.record.fields for name in self.sources(field)}
-        return [n for n in self.types if n not in read and self.fold(n).startswith(self.prefix)]
-
-    def _matching(self, key: str) -> list[str]:
-        return [name for name in self.types if self.fold(name) == key]
-
-
-def members_of(record: Record, data_type: T.DataType) -> Members:
-    """The way to find a record's fields in input of the given type."""
-    if isinstance(data_type, T.StructType) and not record.before:
-        return StructMembers(record, data_type)
-    return (CaselessMapMembers if record.ignore_case else MapMembers)(record, data_type)

@@ -26,6 +26,7 @@ from rowgate.functions import documents
 from rowgate.functions.columns import all_of, let, literal, struct_of
 from rowgate.plans import inputs
 from rowgate.plans.findings import Path, finding, first_refusal, joined, path_text, rewritten
+from rowgate.plans.members import members_of
 from rowgate.plans.python_rules import PythonCall
 from rowgate.plans.state import Changes, State, Step, changed_item, of_part
 
@@ -290,7 +291,7 @@ class RecordReader(_ContainerReader):
     def __init__(self, record: Record, input_type: T.DataType, slot: Slot, strict: bool | Column):
         self.record, self.input_type, self.slot = record, input_type, slot
         self.rules, self.computed = record.rules, record.computed
-        self.members = inputs.members_of(record, input_type)
+        self.members = members_of(record, input_type)
         self.fields = {f"f{place}": field for place, field in enumerate(record.fields)}
         self.readers = {
             key: reader_for(f.type, self.members.value_type(f), Slot.of_field(f), strict)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowgate.contracts import ListOf, Record
-from rowgate.functions.columns import struct_of
+from rowgate.functions.columns import pinned, struct_of
 from rowgate.functions.faults import ROOT, fault
 from rowgate.operators.validate import validate_column
 
@@ -37,7 +37,7 @@ def validate_csv(
 
     rows = (
         lines.where(F.col(column) != "")
-        .select("*", F.explode(F.array(split_cells(F.col(column)))).alias(_CELLS))
+        .withColumn(_CELLS, pinned(split_cells(F.col(column))))
         .where(~cells.eqNullSafe(header))
         .withColumn(_CELLS, F.when(F.array_size(cells) == width, struct_of(**declared)))
     )

@@ -18,7 +18,7 @@ def validate_files(
     """One validated row per line or table row, with its ``source_file`` and raw ``payload``.
 
     JSON lines and CSV are read as text, because Spark's own readers would already convert or drop
-    what the contract is there to judge. Any other format is read as typed columns, and the payload
+    what the contract is there to check. Any other format is read as typed columns, and the payload
     of a rejected row is that row as JSON.
     """
     file = F.col("_metadata.file_path").alias(FILE)
