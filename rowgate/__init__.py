@@ -23,6 +23,7 @@ from rowgate.operators.verdicts import (
 )
 from rowgate.sources.csv_lines import validate_csv
 from rowgate.sources.files import validate_files
+from rowgate.sources.scratch import scratch_scope
 from rowgate.sources.store import Store
 
 __all__ = [
@@ -38,6 +39,7 @@ __all__ = [
     "publish_all_or_nothing",
     "report",
     "require_valid",
+    "scratch_scope",
     "store_verdicts",
     "validate_column",
     "validate_csv",

@@ -25,6 +25,7 @@ from rowgate.operators.verdicts import (
 from rowgate.session import get_session
 from rowgate.sources.feeds import FEEDS, Feed
 from rowgate.sources.files import FILE, validate_files
+from rowgate.sources.scratch import scratch_scope
 from rowgate.sources.store import Store
 from rowgate.streaming.accounts import AccountIngest, ErrorWindows, RejectFixMatch, StuckAccounts
 from rowgate.streaming.folders import FolderLoader
@@ -48,7 +49,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     arguments = vars(_parser().parse_args(argv))
     command = arguments.pop("command")
     try:
-        command(**arguments)
+        with scratch_scope():
+            command(**arguments)
     except InvalidRowError as error:
         print(f"nothing was published: {error}", file=sys.stderr)
         return 1

@@ -60,5 +60,5 @@ class Location:
             raise FileExistsError(f"cannot move {self} to {target}")
 
     def delete(self) -> None:
-        """Remove this folder. Only for scratch folders that the caller has just made itself."""
+        """Remove this folder. Only for one that the caller itself named and made in this run."""
         self._files.delete(self._path, True)

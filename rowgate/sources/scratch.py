@@ -1,6 +1,9 @@
 """Intermediate results in the shared checkpoint folder, where they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +12,8 @@ from rowgate.sources.folders import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_made_in_scope: ContextVar[list[Location]] = ContextVar("made_in_scope")
+
 
 def scratch_folder(spark: SparkSession) -> str:
     """A path that nothing uses yet, below ``<spark.checkpoint.dir>/rowgate/<application id>``.
@@ -23,7 +28,25 @@ def scratch_folder(spark: SparkSession) -> str:
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="rowgate-"))
         root = context.getCheckpointDir()
-    return f"{root.rstrip('/')}/rowgate/{context.applicationId}/{uuid4().hex}"
+    folder = Location(spark, root) / f"rowgate/{context.applicationId}/{uuid4().hex}"
+    _made_in_scope.get([]).append(folder)
+    return str(folder)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove, at the end of the block, the scratch folders that this thread made within it.
+
+    Outside such a block they stay, because a returned DataFrame may still read them.
+    """
+    made: list[Location] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for folder in made:
+            folder.delete()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -38,15 +61,14 @@ class LoopState:
     """Materializes a loop's state once per pass, and keeps only the latest on disk."""
 
     def __init__(self) -> None:
-        self._folder: Location | None = None
+        self._folder: str | None = None
 
     def save(self, rows: DataFrame) -> DataFrame:
         """Write the next state. What the call before returned cannot be read afterwards."""
-        previous = self._folder
-        self._folder = Location(rows.sparkSession, scratch_folder(rows.sparkSession))
-        saved = _written(rows, str(self._folder))
+        previous, self._folder = self._folder, scratch_folder(rows.sparkSession)
+        saved = _written(rows, self._folder)
         if previous is not None:
-            previous.delete()
+            Location(rows.sparkSession, previous).delete()
         return saved
 
 

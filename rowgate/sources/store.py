@@ -7,7 +7,8 @@ repeats rows when a batch is retried. A store avoids both by never touching a wr
     <store>/_commits/000002.json                            which folders now make up each table
 
 The small JSON file is created last. Whatever a stopped job left without one is never read. A store
-expects one writer at a time, and deletes nothing; :meth:`Store.unused_folders` lists what may go.
+expects one writer at a time. It never deletes what an earlier run wrote;
+:meth:`Store.unused_folders` lists what may go.
 """
 
 import json
@@ -33,6 +34,8 @@ class Store:
     def __init__(self, spark: SparkSession, path: str | None = None) -> None:
         self.spark = spark
         self.root = Location(spark, path or scratch_folder(spark))
+        self._last_seen = 0
+        self._own_folders: list[str] = []
 
     def read(self, table: str) -> DataFrame:
         """The rows of a table as of the last commit."""
@@ -60,7 +63,9 @@ class Store:
         state["number"] += 1
         if batch is not None:
             state["batches"].append(batch)
-        yield Commit(self.root, f"{state['number']:06d}-{uuid4().hex[:12]}", state["tables"])
+        folder = f"{state['number']:06d}-{uuid4().hex[:12]}"
+        self._own_folders.append(folder)
+        yield Commit(self.root, folder, state["tables"])
         self._commit_file(state["number"]).create_text(json.dumps(state))
 
     def has_table(self, table: str) -> bool:
@@ -91,20 +96,37 @@ class Store:
 
     def unused_folders(self) -> list[str]:
         """Folders that no table uses: replaced versions, and writes that never committed."""
-        parts = (part for entry in self._state()["tables"].values() for part in entry["parts"])
-        used = {part["folder"].split("/")[0] for part in parts}
+        used = _used_folders(self._state())
         written = (name for name in self.root.names() if name.split("-")[0].isdigit())
         return [f"{self.root}/{name}" for name in written if name not in used]
 
+    def discard_own_versions(self, grace: int) -> None:
+        """Delete what this very object wrote, and replaced ``grace`` or more commits ago.
+
+        The grace lets readers of the earlier versions finish.
+        """
+        oldest_kept = self._state()["number"] - grace
+        if oldest_kept < 1:
+            return
+        used = _used_folders(json.loads(self._commit_file(oldest_kept).read_text()))
+        for folder in list(self._own_folders):
+            if folder not in used and int(folder.split("-")[0]) < oldest_kept:
+                (self.root / folder).delete()
+                self._own_folders.remove(folder)
+
     def _commit_file(self, number: int) -> Location:
         return self.root / f"{_COMMITS}/{number:06d}.json"
 
     def _state(self) -> dict:
-        names = (self.root / _COMMITS).names()
-        numbers = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
-        if not numbers:
+        """The content of the last commit file. The folder is listed only the first time."""
+        if not self._last_seen:
+            stems = (name.removesuffix(".json") for name in (self.root / _COMMITS).names())
+            self._last_seen = max((int(stem) for stem in stems if stem.isdigit()), default=0)
+        while self._commit_file(self._last_seen + 1).exists():
+            self._last_seen += 1
+        if not self._last_seen:
             return {"number": 0, "batches": [], "tables": {}}
-        return json.loads(self._commit_file(max(numbers)).read_text())
+        return json.loads(self._commit_file(self._last_seen).read_text())
 
 
 class Commit:
@@ -155,3 +177,8 @@ class Commit:
         if written.exists():
             parts.append({"folder": self._folder_of(table), "bytes": written.size()})
         self._tables[table] = {"format": file_format, "schema": schema.jsonValue(), "parts": parts}
+
+
+def _used_folders(state: dict) -> set[str]:
+    parts = (part for entry in state["tables"].values() for part in entry["parts"])
+    return {part["folder"].split("/")[0] for part in parts}

@@ -6,9 +6,12 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from rowgate.sources.scratch import scratch_scope
 from rowgate.sources.store import Store
 from rowgate.sources.tables import SCHEMAS
 
+_VERSIONS_KEPT = 20
+
 
 class StreamJob(ABC):
     """A stream whose every batch is one commit to a store.
@@ -63,5 +66,7 @@ class StreamJob(ABC):
         if self.store.has_batch(str(number)):
             # Spark's own state for this batch is saved only if the rows are computed.
             rows.write.format("noop").mode("append").save()
-        else:
+            return
+        with scratch_scope():
             self.write(rows, str(number))
+        self.store.discard_own_versions(_VERSIONS_KEPT)

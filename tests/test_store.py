@@ -2,6 +2,7 @@
 
 from functools import partial
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from rowgate import InvalidRowError, Store, publish_all_or_nothing, require_vali
 from rowgate.contracts import INTEGER
 from rowgate.operators.groups import latest
 from rowgate.operators.merging import MergedTable
-from rowgate.sources.scratch import materialize
+from rowgate.sources.scratch import materialize, scratch_folder, scratch_scope
 from tests.compare import rows_of
 from tests.samples import payloads
 
@@ -43,6 +44,15 @@ def test_replacing_keeps_the_old_files_and_lists_them_as_unused(spark, store):
     assert Path(unused).exists() and not current.startswith(unused)
 
 
+def test_only_a_stores_own_old_versions_are_discarded(spark, store):
+    Store(spark, str(store.root)).replace("a", spark.range(1))
+    store.replace("b", spark.range(2))
+    versions = [store.replace("a", spark.range(size)) for size in (3, 4, 5)]
+    store.discard_own_versions(grace=1)
+    assert [Path(folder).name[:6] for folder in store.unused_folders()] == ["000001", "000004"]
+    assert [frame.count() for frame in (store.read("b"), *versions[1:])] == [2, 4, 5]
+
+
 def test_a_split_writes_each_table_only_its_own_columns(spark, store):
     rows = spark.range(4).withColumn("secret", F.lit("made-up"))
     route = F.when(F.col("id") < 3, "low").otherwise("high")
@@ -94,3 +104,18 @@ def test_an_invalid_row_stops_a_load_and_is_named_without_its_value(spark, store
 def test_intermediate_results_go_to_the_sessions_checkpoint_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
+
+
+def test_a_scope_removes_only_the_results_made_within_it(spark):
+    before = materialize(spark.range(3))
+    with scratch_scope():
+        [file] = materialize(before.coalesce(1)).inputFiles()
+        assert Path(file.removeprefix("file://")).exists()
+    assert not Path(file.removeprefix("file://")).exists()
+    assert before.count() == 3
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    cluster = Mock(sparkContext=Mock(master="yarn", getCheckpointDir=lambda: None), conf={})
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_folder(cluster)
