@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterable, Mapping
 from functools import cache, partial, reduce
 from itertools import chain
-from operator import and_
+from operator import and_, or_
 from typing import Any
 
 from pyspark.sql import Column
@@ -26,6 +26,11 @@ def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(and_, conditions, F.lit(True))
 
 
+def any_of(conditions: Iterable[Column]) -> Column:
+    """Whether one of at least one condition holds."""
+    return reduce(or_, conditions)
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with ``value`` evaluated once however often the body mentions it.
 

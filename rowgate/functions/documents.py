@@ -33,15 +33,13 @@ _NEXT_LONE_SURROGATE = (
     rf"\G((?:[^\\]++|{_PLAIN_ESCAPE}|{_SURROGATE_PAIR})*+)\\u[dD]\p{{XDigit}}{{3}}"
 )
 
-# JSON kinds by the first letters of the type that ``schema_of_variant`` reports.
+# The kinds of scalars by the first letters of the type that ``schema_of_variant`` reports.
 _KINDS = {
     "STR": "string",
     "BIG": "integer",
     "DEC": "float",
     "BOO": "boolean",
     "VOI": "null",
-    "ARR": "array",
-    "OBJ": "object",
     "DOU": "float",
     "FLO": "float",
     "DAT": "string",
@@ -62,22 +60,39 @@ def parse(payload: Column) -> Column:
 
 def kind(value: Column) -> Column:
     """One of object, array, string, integer, float, boolean and null; SQL null if absent."""
-    # The schema of a container describes all of its content, which can take quadratic time.
-    stored = (
-        F.when(F.isnotnull(members(value)), "OBJECT")
-        .when(F.isnotnull(items(value)), "ARRAY")
-        .otherwise(F.schema_of_variant(value))
-    )
-    content = value.try_cast("string")
-    return F.when(
-        (stored == "STRING") & content.startswith(_MARK),
-        F.when(content.rlike("[.eE]"), "float").otherwise("integer"),
-    ).otherwise(lookup(_KINDS, F.substring(stored, 1, 3)))
+    return exact_kind(stored_kind(value), stored_text(value))
 
 
 def text(value: Column) -> Column:
     """The content of a string, or the exact spelling of a number or boolean."""
-    return F.replace(value.try_cast("string"), F.lit(_MARK))
+    return exact_text(stored_text(value))
+
+
+def stored_kind(value: Column) -> Column:
+    """The costly half of :func:`kind`, to which a marked number is still a string."""
+    # The schema of a container describes all of its content, which can take quadratic time.
+    return (
+        F.when(F.isnotnull(members(value)), "object")
+        .when(F.isnotnull(items(value)), "array")
+        .otherwise(lookup(_KINDS, F.substring(F.schema_of_variant(value), 1, 3)))
+    )
+
+
+def stored_text(value: Column) -> Column:
+    """The costly half of :func:`text`, in which a number may still have its mark."""
+    return value.try_cast("string")
+
+
+def exact_kind(kind_stored: Column, text_stored: Column) -> Column:
+    """The cheap half of :func:`kind`."""
+    number_kind = F.when(text_stored.rlike("[.eE]"), "float").otherwise("integer")
+    is_marked = (kind_stored == "string") & text_stored.startswith(_MARK)
+    return F.when(is_marked, number_kind).otherwise(kind_stored)
+
+
+def exact_text(text_stored: Column) -> Column:
+    """The cheap half of :func:`text`."""
+    return F.replace(text_stored, F.lit(_MARK))
 
 
 def members(value: Column) -> Column:
@@ -107,10 +122,11 @@ def depth_change(token: Column) -> Column:
 
 def _plain_container(levels: int) -> str:
     """A pattern for one shallow container without fragile numbers or surrogate escapes."""
-    parts = [r'[^"0-9{}\[\]]++', rf'"[^"\\]*+(?:{_PLAIN_ESCAPE}[^"\\]*+)*+"', _SAFE_DIGITS]
+    between = r"[ \t\r\n,:truefalsn-]*"
+    parts = [rf'"(?>[^"\\]*)(?:"|(?:{_PLAIN_ESCAPE}[^"\\]*+)++")', _SAFE_DIGITS]
     if levels > 1:
         parts.append(_plain_container(levels - 1))
-    return rf"[{{\[](?:{'|'.join(parts)})*+[}}\]]"
+    return rf"[{{\[](?>{between})(?:(?:{'|'.join(parts)}){between})*+[}}\]]"
 
 
 def _parse_with_care(payload: Column) -> Column:

@@ -46,8 +46,13 @@ def path_text(path: Path) -> Column:
 
 
 def finding(path: Path, problem: Column) -> Column:
-    """One finding; null if the problem is null."""
-    return F.when(F.isnotnull(problem), struct_of(path=path_text(path), problem=problem))
+    """One finding."""
+    return struct_of(path=path_text(path), problem=problem)
+
+
+def if_any(path: Path, problem: Column) -> Column:
+    """The array of findings for a problem that may be null."""
+    return F.array(F.when(F.isnotnull(problem), finding(path, problem)))
 
 
 def joined(arrays: Iterable[Column]) -> Column:

@@ -20,12 +20,20 @@ from pyspark.sql import types as T
 
 from rowgate.contracts import problems
 from rowgate.contracts.rules import Check, PythonRule, Rewrite
-from rowgate.contracts.scalars import Scalar
+from rowgate.contracts.scalars import Scalar, Text
 from rowgate.contracts.types import EXTRAS, REQUIRED, Computed, Field, Json, ListOf, Record, Type
 from rowgate.functions import documents
-from rowgate.functions.columns import all_of, let, literal, struct_of
+from rowgate.functions.columns import all_of, any_of, let, literal, struct_of
 from rowgate.plans import inputs
-from rowgate.plans.findings import Path, finding, first_refusal, joined, path_text, rewritten
+from rowgate.plans.findings import (
+    Path,
+    finding,
+    first_refusal,
+    if_any,
+    joined,
+    path_text,
+    rewritten,
+)
 from rowgate.plans.members import members_of
 from rowgate.plans.python_rules import PythonCall
 from rowgate.plans.state import Changes, State, Step, changed_item, of_part
@@ -56,6 +64,11 @@ class Slot:
         """The start of a ``when`` chain of problems, which settles absent and null values."""
         return F.when(F.isnull(kind), self.if_absent).when(kind == "null", self.if_null)
 
+    def excuses(self, kind: Column) -> list[Column]:
+        """The conditions under which it is fine that there is no value."""
+        excuses = [] if self.if_absent else [F.isnull(kind)]
+        return excuses if self.if_null else [*excuses, kind.eqNullSafe("null")]
+
     def fill(self, kind: Column, value: Column) -> Column:
         """The value, or the default if the input was absent."""
         if self.default is None:
@@ -82,7 +95,7 @@ class Reader(ABC):
 
     @abstractmethod
     def is_clean(self, state: State) -> Column:
-        """Whether there is no fault. Much cheaper than :meth:`findings`, which valid rows skip."""
+        """Whether there is no fault; never null. Valid rows skip the costlier :meth:`findings`."""
 
     @abstractmethod
     def findings(self, state: State, path: Path) -> Column:
@@ -110,57 +123,81 @@ def reader_for(type_: Type, input_type: T.DataType, slot: Slot, strict: bool | C
 
 
 class ScalarReader(Reader):
-    """Splits the input into kind and text, converts it, and judges the result.
+    """Splits the input into kind and text, converts it, and applies the rules.
 
-    A column that already has the declared type is only judged.
+    Only what is costly gets a step. Text and columns of the declared type need no conversion, and
+    why a value did not convert is worked out only for the rows that are rejected.
     """
 
     def __init__(self, scalar: Scalar, input_type: T.DataType, slot: Slot, strict: bool | Column):
         self.scalar, self.input_type, self.slot, self.strict = scalar, input_type, slot, strict
-        self.rules = scalar.rules
-        self.is_typed = scalar.holds(input_type)
-        self.steps = [self._judge] if self.is_typed else [self._convert, self._judge]
-        self.python_calls = []
+        self.is_json, self.is_typed = input_type == inputs.VARIANT, scalar.holds(input_type)
+        self.is_sent_text = type(scalar) is Text and not self.is_typed
+        self.has_checks = any(isinstance(rule, Check) for rule in scalar.rules)
+        self.steps, self.python_calls = [], []
+        if not (self.is_typed or self.is_sent_text):
+            self.steps.append(self._convert)
+        if self.has_checks:
+            self.steps.append(self._check)
 
     def start(self, raw: Column) -> Changes:
+        if self.is_json:
+            return {"kind": documents.stored_kind(raw), "text": documents.stored_text(raw)}
         kind = inputs.kind_of(raw, self.input_type)
         if self.is_typed:
             return {"kind": kind, "value": raw.cast(self.scalar.data_type)}
         return {"kind": kind, "text": inputs.text_of(raw, self.input_type)}
 
     def value(self, state: State) -> Column:
-        value = state["value"]
-        if self.rules:
-            value = F.when(self.is_clean(state) & F.isnotnull(value), rewritten(self.rules, value))
-        return self.slot.fill(state["kind"], value)
+        value = rewritten(self.scalar.rules, self._converted(state))
+        return self.slot.fill(state["kind"], F.when(self._has_passed(state), value))
 
     def is_clean(self, state: State) -> Column:
-        return F.isnull(state["problem"])
+        return any_of([self._has_passed(state), *self.slot.excuses(state["kind"])])
 
     def findings(self, state: State, path: Path) -> Column:
-        return F.array(finding(path, state["problem"]))
+        problem = self.slot.vacancy(state["kind"])
+        if not self.is_typed:
+            kind, text = self._kind(state), self._text(state)
+            problem = problem.when(~self._takes(kind), problems.wrong_type(self.scalar.expected))
+            if not self.is_sent_text:
+                problem = problem.when(F.isnull(state["value"]), self.scalar.failure(kind, text))
+        if self.has_checks:
+            problem = problem.otherwise(state["refusal"])
+        return F.array(F.when(~self.is_clean(state), finding(path, problem)))
 
     def conversions(self, state: State, path: Path) -> Column:
         if self.is_typed or not self.scalar.lax_kinds:
             return F.array()
-        kind, is_converted = state["kind"], F.isnotnull(state["value"])
-        entry = struct_of(path=path_text(path), kind=kind, is_converted=is_converted)
+        kind = self._kind(state)
+        entry = struct_of(path=path_text(path), kind=kind, is_converted=self._is_converted(state))
         return F.array(F.when(~kind.isin("null", *self.scalar.strict_kinds), entry))
 
+    def _kind(self, state: State) -> Column:
+        return documents.exact_kind(state["kind"], state["text"]) if self.is_json else state["kind"]
+
+    def _text(self, state: State) -> Column:
+        return documents.exact_text(state["text"]) if self.is_json else state["text"]
+
     def _convert(self, state: State) -> Changes:
-        kind = state["kind"]
-        return {"value": F.when(self._takes(kind), self.scalar.convert(kind, state["text"]))}
+        kind, text = self._kind(state), self._text(state)
+        return {"value": F.when(self._takes(kind), self.scalar.convert(kind, text))}
 
-    def _judge(self, state: State) -> Changes:
-        kind, value = state["kind"], state["value"]
-        problem = self.slot.vacancy(kind)
-        if not self.is_typed:
-            failure = F.when(self._takes(kind), self.scalar.failure(kind, state["text"]))
-            wrong_type = problems.wrong_type(self.scalar.expected)
-            problem = problem.when(F.isnull(value), failure.otherwise(wrong_type))
-        if self.rules:
-            problem = problem.otherwise(first_refusal(self.rules, value))
-        return {"problem": problem, "text": None}
+    def _is_converted(self, state: State) -> Column:
+        if self.is_sent_text:
+            return self._kind(state).eqNullSafe("string")
+        return F.isnotnull(state["value"])
+
+    def _converted(self, state: State) -> Column:
+        return state["text" if self.is_sent_text else "value"]
+
+    def _check(self, state: State) -> Changes:
+        refusal = first_refusal(self.scalar.rules, self._converted(state))
+        return {"refusal": F.when(self._is_converted(state), refusal)}
+
+    def _has_passed(self, state: State) -> Column:
+        is_converted = self._is_converted(state)
+        return is_converted & F.isnull(state["refusal"]) if self.has_checks else is_converted
 
     def _takes(self, kind: Column) -> Column:
         always, laxly = self.scalar.strict_kinds, self.scalar.lax_kinds
@@ -193,7 +230,7 @@ class _ContainerReader(Reader):
         found = self._part_findings(state, path)
         if not self.rules:
             return found
-        return joined([found, F.array(let(self._refusal(state), partial(finding, path)))])
+        return joined([found, let(self._refusal(state), partial(if_any, path))])
 
     @abstractmethod
     def _is_open(self, state: State) -> Column:
@@ -271,7 +308,7 @@ class ListReader(_ContainerReader):
         return F.isnull(self._shape_problem(state)) & F.coalesce(items_are_clean, F.lit(True))
 
     def _part_findings(self, state: State, path: Path) -> Column:
-        on_list = F.array(finding(path, self._shape_problem(state)))
+        on_list = if_any(path, self._shape_problem(state))
         return joined([on_list, self._of_items(self.item.findings, state, path)])
 
     def _shape_problem(self, state: State) -> Column:
@@ -384,7 +421,7 @@ class RecordReader(_ContainerReader):
         if self.record.extra == "forbid":
             extra = F.lit(problems.EXTRA_KEY)
             parts.append(F.transform(state["unknown_keys"], lambda k: finding((*path, k), extra)))
-        on_object = F.array(finding(path, state["problem"]))
+        on_object = if_any(path, state["problem"])
         return F.when(state["is_open"], joined(parts)).otherwise(on_object)
 
 
@@ -412,7 +449,7 @@ class JsonReader(Reader):
 
     def findings(self, state: State, path: Path) -> Column:
         inner = self.content.findings(state.part("in"), path)
-        on_text = F.array(finding(path, self._problem(state)))
+        on_text = if_any(path, self._problem(state))
         return F.when(state["kind"] == "string", inner).otherwise(on_text)
 
     def conversions(self, state: State, path: Path) -> Column:
@@ -452,7 +489,7 @@ class PythonReader(Reader):
 
     def findings(self, state: State, path: Path) -> Column:
         refusal = F.concat(F.lit(problems.problem("rule", "")), state["outcome"]["refusal"])
-        return joined([self.inner.findings(state, path), F.array(finding(path, refusal))])
+        return joined([self.inner.findings(state, path), if_any(path, refusal)])
 
     def conversions(self, state: State, path: Path) -> Column:
         return self.inner.conversions(state, path)
