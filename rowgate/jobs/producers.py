@@ -1,8 +1,4 @@
-"""Validating account messages under what each producer has registered.
-
-The registry is joined without a hint. Spark broadcasts it as long as its files are small, and would
-otherwise split the busiest producers in a shuffle join.
-"""
+"""Validating account messages under what each producer has registered."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +8,7 @@ from rowgate.functions.faults import fault_list, is_valid
 from rowgate.functions.text import sorted_list
 from rowgate.jobs import job
 from rowgate.jobs.keys import OPEN_ACCOUNT
+from rowgate.operators.groups import look_up
 from rowgate.operators.policies import apply_extra_policy, validate_with_aliases
 from rowgate.operators.validate import validate_json
 from rowgate.operators.verdicts import report
@@ -97,7 +94,7 @@ def producer_day_gate(
     valid = messages.where(F.isnotnull("record")).select("message_id", *day, "record.*")
     with store.commit() as commit:
         commit.split(
-            valid.join(decisions.select(*day, "passed"), day),
+            look_up(valid, decisions.select(*day, "passed"), day, salt_by="message_id"),
             F.when(F.col("passed"), "published").otherwise("held"),
             {"published": valid.columns, "held": valid.columns},
         )
@@ -109,4 +106,4 @@ def producer_day_gate(
 
 def _with_producers(spark: SparkSession, data_dir: str) -> DataFrame:
     producers = read_table(spark, data_dir, "producers")
-    return ACCOUNTS.read(spark, data_dir).join(producers, "producer_id", "left")
+    return look_up(ACCOUNTS.read(spark, data_dir), producers, ["producer_id"], salt_by="message_id")

@@ -1,13 +1,18 @@
 """Work per key that stays spread over the cluster even if one key holds most of the rows."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rowgate.sources.folders import file_bytes
+
 _SALT = "_rowgate_salt"
 _SALTS = 4096
+_LOOKUP_COPIES = 64
 
 
 @dataclass(frozen=True)
@@ -70,3 +75,37 @@ def with_group_values(
         {name: fold.aggregate(F.col(name)).over(group) for name, fold in folds.items()}
     )
     return salted.join(whole, [*keys, _SALT]).drop(_SALT)
+
+
+def look_up(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    salt_by: str,
+    broadcast_up_to: int = 16 * 1024 * 1024,
+) -> DataFrame:
+    """Left-join a much smaller stored table, which has at most one row per key.
+
+    It is broadcast if its files have at most ``broadcast_up_to`` bytes. Otherwise its rows are
+    repeated, so that a hash of ``salt_by`` can split each key of ``rows`` over many tasks.
+    """
+    if file_bytes(table, broadcast_up_to) is not None:
+        return rows.join(F.broadcast(table), list(keys), "left")
+    salted = rows.withColumn(_SALT, F.pmod(F.hash(salt_by), F.lit(_LOOKUP_COPIES)))
+    copies = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(_LOOKUP_COPIES - 1))))
+    return salted.join(copies, [*keys, _SALT], "left").drop(_SALT)
+
+
+def without_nearby_copies(rows: DataFrame, id_column: str) -> DataFrame:
+    """Keep one row per id within each Arrow batch, without a shuffle.
+
+    On a stream Spark removes duplicates only after its shuffle, so a flood of copies of one row
+    would all travel to a single task. This thins them out where they are read.
+    """
+
+    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, firsts = np.unique(batch[id_column].to_numpy(), return_index=True)
+            yield batch.take(firsts)
+
+    return rows.mapInArrow(thinned, rows.schema)

@@ -1,8 +1,9 @@
 """Small file operations on any file system that the Spark session can reach."""
 
+from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Location:
@@ -62,3 +63,13 @@ class Location:
     def delete(self) -> None:
         """Remove this folder. Only for one that the caller itself named and made in this run."""
         self._files.delete(self._path, True)
+
+
+def file_bytes(rows: DataFrame, up_to: int) -> int | None:
+    """The size of the files that a DataFrame reads; None as soon as it exceeds ``up_to``."""
+    size = 0
+    for file in rows.inputFiles():
+        size += Location(rows.sparkSession, unquote(file)).size()
+        if size > up_to:
+            return None
+    return size

@@ -1,10 +1,8 @@
 """The input tables, with their declared schemas."""
 
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame, SparkSession
 
-from rowgate.sources.folders import Location
+from rowgate.sources.folders import file_bytes
 
 _PAYLOADS = "payload_id bigint, producer_id bigint, received_at timestamp_ntz, payload string"
 _OUTLET_PAYLOADS = f"{_PAYLOADS}, outlet_id bigint"
@@ -71,11 +69,9 @@ def spread(rows: DataFrame) -> DataFrame:
     Parquet splits no finer than a row group. A table that is large, or has files enough to keep the
     cores busy, is returned as it is, without a shuffle.
     """
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    files = rows.inputFiles()
-    if not 0 < len(files) <= min(cores // 2, _FEW_FILES):
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    files = len(rows.inputFiles())
+    if files > min(cores // 2, _FEW_FILES):
         return rows
-    size = sum(Location(spark, unquote(file)).size() for file in files)
-    tasks = min(cores, size // _LEAST_TASK_BYTES)
-    return rows.repartition(tasks) if size <= _SMALL_BYTES and tasks > len(files) else rows
+    tasks = min(cores, (file_bytes(rows, up_to=_SMALL_BYTES) or 0) // _LEAST_TASK_BYTES)
+    return rows.repartition(tasks) if tasks > files else rows

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rowgate.functions.faults import fault_list, is_valid
 from rowgate.functions.times import hour_start, hours
 from rowgate.jobs.accounts import EVENT_ORDER, MESSAGE_KEY
-from rowgate.operators.groups import greatest, least, with_group_values
+from rowgate.operators.groups import greatest, least, with_group_values, without_nearby_copies
 from rowgate.operators.merging import MergedTable
 from rowgate.operators.ordered import Ordered
 from rowgate.operators.validate import validate_json
@@ -30,7 +30,7 @@ def first_deliveries(messages: DataFrame) -> DataFrame:
     A copy may come any time later, so there is no watermark: the state store keeps every id, and
     nothing else. Use the RocksDB state store, which holds them on disk.
     """
-    return messages.dropDuplicates(["message_id"])
+    return without_nearby_copies(messages, "message_id").dropDuplicates(["message_id"])
 
 
 class AccountIngest(StreamJob):
@@ -106,7 +106,7 @@ class StuckAccounts(StreamJob):
         )
 
     def write(self, rows: DataFrame, batch: str) -> None:
-        self._streaks().merge(materialize(rows), batch)
+        self._streaks().merge(materialize(rows.distinct()), batch)
 
     def result(self) -> DataFrame:
         is_rejected = F.col("errors") != ""

@@ -9,9 +9,17 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from rowgate.operators.groups import greatest, least, total, with_group_values
+from rowgate.operators.groups import (
+    greatest,
+    least,
+    look_up,
+    total,
+    with_group_values,
+    without_nearby_copies,
+)
 from rowgate.operators.nesting import nest_children
 from rowgate.operators.ordered import Ordered, exact_quantiles
+from rowgate.sources.scratch import materialize
 from tests.brute_force.tables import grouped
 from tests.compare import assert_same_rows, rows_of
 
@@ -84,6 +92,19 @@ def test_group_values_reach_every_row(frame):
     assert_same_rows(marked, rows_of(plain))
 
 
+@pytest.mark.parametrize("broadcast_up_to", [0, 2**20])
+def test_a_lookup_gives_the_same_rows_broadcast_or_salted(spark, frame, events, broadcast_up_to):
+    table = materialize(spark.range(30).selectExpr("int(id) AS key", "id + 100 AS found"))
+    joined = look_up(frame, table, ["key"], "step", broadcast_up_to)
+    assert_same_rows(joined, [(*row, row[0] + 100 if row[0] < 30 else None) for row in events])
+
+
+def test_a_flood_of_copies_is_thinned_out_before_any_shuffle(spark):
+    flood = spark.range(0, 4000, 1, 2).selectExpr("if(id % 1000 = 0, id, -1) AS id")
+    thinned = sorted(row.id for row in without_nearby_copies(flood, "id").collect())
+    assert thinned == [-1, -1, 0, 1000, 2000, 3000]
+
+
 def test_a_parent_with_many_children_is_stored_in_parts_that_lose_none(spark):
     parents = spark.createDataFrame(
         [(0, "hot"), (1, "small"), (2, "childless")], "key int, name string"
