@@ -1,9 +1,9 @@
 """Referential integrity within one table: a row falls if anything it refers to is missing or falls.
 
 A row falls in the wave whose number is its distance to the nearest missing id. The search for that
-distance shortens its links as it goes. A link to a row that has a single link of its own is
-replaced by a longer link to that row's target, so a chain of n rows takes about log n passes
-instead of n.
+distance shortens its links as it goes. A link to a row with only one or two links is replaced by
+longer links to that row's targets. So a chain of n rows, one-way or mutual, takes about log n
+passes instead of n.
 """
 
 from itertools import count
@@ -53,32 +53,28 @@ def _relaxed(nodes: DataFrame, number: int) -> DataFrame:
 
     Both sides of the join are plain scans, so adaptive execution can split a popular target.
     """
-    targets = nodes.select(
-        F.col("node").alias("target"),
-        struct_of(wave=F.col("wave"), links=F.size("links"), link=F.get("links", 0)).alias("next"),
-    )
+    degree = F.size("links")
+    summary = struct_of(wave=F.col("wave"), degree=degree, links=F.slice("links", 1, 2))
+    targets = nodes.select(*named(target=F.col("node"), next=summary))
     hops, next_ = F.col("hops"), F.col("next")
+    offer = F.when(F.isnull(next_), hops).otherwise(F.try_add(hops, next_["wave"]))
     # A link that keeps doubling in a circle overflows to null hops, and then leads nowhere.
-    longer = struct_of(target=next_["link"]["target"], hops=F.try_add(hops, next_["link"]["hops"]))
-    followed = (
-        nodes.select("node", F.inline("links"))
-        .join(targets, "target", "left")
-        .select(
-            "node",
-            F.when(F.isnull(next_), hops).otherwise(F.try_add(hops, next_["wave"])).alias("offer"),
-            F.when(next_["links"] == 1, longer)
-            .when(next_["links"] > 1, F.struct("target", "hops"))
-            .alias("link"),
-        )
-    )
+    longer = F.transform(next_["links"], lambda to: to.withField("hops", F.try_add(hops, to.hops)))
+    # Only a row with at most two links may gain any, so the graph cannot grow dense.
+    can_skip = (next_["degree"] <= 1) | ((next_["degree"] == 2) & (F.col("degree") <= 2))
+    onward = F.when(can_skip, longer).when(F.isnotnull(next_), F.array(F.struct("target", "hops")))
     gathered = (
-        followed.unionByName(nodes.select("node", "wave"), allowMissingColumns=True)
+        nodes.select("node", degree.alias("degree"), F.inline("links"))
+        .join(targets, "target", "left")
+        .select("node", *named(offer=offer, onward=onward))
+        .unionByName(nodes.select("node", "wave"), allowMissingColumns=True)
         .groupBy("node")
-        .agg(*named(known=F.min("wave"), offer=F.min("offer"), links=F.collect_list("link")))
+        .agg(*named(known=F.min("wave"), offer=F.min("offer"), onward=F.collect_list("onward")))
     )
     wave = F.least("known", "offer")
+    useful = F.filter(F.array_distinct(F.flatten("onward")), lambda to: to.target != F.col("node"))
     # By now every path of up to `number` hops has been seen, so such a wave cannot improve.
-    links = F.when(wave <= number + 1, F.array()).otherwise(F.col("links"))
+    links = F.when(wave <= number + 1, F.array()).otherwise(useful)
     return gathered.select(
         "node", *named(wave=wave, links=links, improved=~wave.eqNullSafe(F.col("known")))
     )

@@ -8,6 +8,7 @@ Each function returns the input rows, one for one, with two more columns:
 No input value can stop the job, nothing is shuffled, and only a ``PythonRule`` leaves the JVM.
 """
 
+from functools import lru_cache
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -51,13 +52,12 @@ def validate_json(
             boolean that came as another kind, and whether it ``is_converted``.
         prefix: put before the names of the added columns.
     """
-    document, column_type = column_named(column), rows.schema[column].dataType
-    if isinstance(column_type, T.StringType | T.BinaryType):
-        document = documents.parse(document.cast("string"))
-    elif column_type != VARIANT:
+    column_type = rows.schema[column].dataType
+    if not isinstance(column_type, T.StringType | T.BinaryType | T.VariantType):
         raise TypeError(f"{column} is {column_type.simpleString()}, not JSON; use validate_column")
+    document = column_named(column) if column_type == VARIANT else _parsed(column)
     options = Options(strict, partial, supplied, conversions, prefix)
-    return _validate(rows, contract, document, _DOCUMENT_ROOT, options)
+    return validation_for(contract, VARIANT, _DOCUMENT_ROOT, options).apply(rows, document)
 
 
 def validate_column(rows: DataFrame, contract: Type, column: str, **options: Any) -> DataFrame:
@@ -65,7 +65,7 @@ def validate_column(rows: DataFrame, contract: Type, column: str, **options: Any
 
     Takes the keyword options of :func:`validate_json`.
     """
-    return _validate(rows, contract, column_named(column), _COLUMN_ROOT, Options(**options))
+    return _validate_typed(rows, contract, column_named(column), Options(**options))
 
 
 def validate_table(rows: DataFrame, contract: Record, **options: Any) -> DataFrame:
@@ -80,11 +80,14 @@ def validate_table(rows: DataFrame, contract: Record, **options: Any) -> DataFra
         needed = {name for field in contract.fields for name in columns.sources(field)}
         names = [name for name in names if name in needed]
     row = F.struct(*map(column_named, names))
-    return _validate(rows, contract, row, _COLUMN_ROOT, Options(**options))
+    return _validate_typed(rows, contract, row, Options(**options))
 
 
-def _validate(
-    rows: DataFrame, contract: Type, raw: Column, root: Slot, options: Options
-) -> DataFrame:
+def _validate_typed(rows: DataFrame, contract: Type, raw: Column, options: Options) -> DataFrame:
     input_type = rows.select(raw).schema[0].dataType
-    return validation_for(contract, input_type, root, options).apply(rows, raw)
+    return validation_for(contract, input_type, _COLUMN_ROOT, options).apply(rows, raw)
+
+
+@lru_cache(maxsize=16)
+def _parsed(column: str) -> Column:
+    return documents.parse(column_named(column).cast("string"))

@@ -44,6 +44,10 @@ def test_a_long_chain_falls_in_few_passes(spark):
     assert check_cascade(spark, {node: [node + 1, -1] for node in range(1000)} | {-1: []}) < 16
 
 
+def test_a_long_chain_of_mutual_links_falls_in_few_passes(spark):
+    assert check_cascade(spark, {node: [node - 1, node + 1] for node in range(1000)}) < 16
+
+
 def test_circles_stay_while_a_chain_that_points_into_them_falls(spark):
     chain = {node: [node + 1, 200] for node in range(70)}
     circle = {200 + step: [200 + (step + 1) % 6] for step in range(6)}
