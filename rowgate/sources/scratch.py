@@ -4,6 +4,7 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,16 +22,7 @@ def scratch_folder(spark: SparkSession) -> str:
     A local session without the setting gets a temporary folder. A cluster must name one, because
     its machines share no local disk.
     """
-    context = spark.sparkContext
-    root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if root is None:
-        if not context.master.startswith("local"):
-            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="rowgate-"))
-        root = context.getCheckpointDir()
-    folder = Location(spark, root) / f"rowgate/{context.applicationId}/{uuid4().hex}"
-    _made_in_scope.get([]).append(folder)
-    return str(folder)
+    return _new_folder(spark, _made_in_scope.get([]))
 
 
 @contextmanager
@@ -58,20 +50,42 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 class LoopState:
-    """Materializes a loop's state once per pass, and keeps only the latest on disk."""
+    """Materializes a loop's state once per pass, and keeps only the latest on disk.
+
+    The state belongs to the scope in which this object was made, so a pass may have its own scope.
+    """
 
     def __init__(self) -> None:
         self._folder: str | None = None
+        self._scope = _made_in_scope.get([])
 
     def save(self, rows: DataFrame) -> DataFrame:
         """Write the next state. What the call before returned cannot be read afterwards."""
-        previous, self._folder = self._folder, scratch_folder(rows.sparkSession)
+        previous, self._folder = self._folder, _new_folder(rows.sparkSession, self._scope)
         saved = _written(rows, self._folder)
         if previous is not None:
             Location(rows.sparkSession, previous).delete()
         return saved
 
 
+def _new_folder(spark: SparkSession, scope: list[Location]) -> str:
+    context = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if root is None:
+        if context.master.partition("[")[0] != "local":
+            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
+        root = f"file:{_temporary_root().name}"
+    folder = Location(spark, root) / f"rowgate/{context.applicationId}/{uuid4().hex}"
+    scope.append(folder)
+    return str(folder)
+
+
+@cache
+def _temporary_root() -> tempfile.TemporaryDirectory:
+    """One folder for all local sessions of this process, which goes when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="rowgate-", ignore_cleanup_errors=True)
+
+
 def _written(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
