@@ -1,0 +1,50 @@
+"""Binary files that tasks read and write themselves, because Spark has no format for them."""
+
+import posixpath
+import re
+from collections.abc import Iterator
+from contextlib import contextmanager
+from urllib.parse import quote
+from uuid import uuid4
+
+import pyarrow as pa
+from pyarrow.fs import FileSystem, LocalFileSystem
+from pyspark.sql import SparkSession
+
+from rowgate.sources.folders import Location
+
+
+def new_folder(spark: SparkSession, path: str) -> str:
+    """Create an output folder, which must be absent or empty, and return its absolute name."""
+    folder = Location(spark, path)
+    if folder.names():
+        raise FileExistsError(f"{path} is not empty")
+    folder.create_folder()
+    return folder.qualified()
+
+
+def open_file(path: str) -> pa.NativeFile:
+    """Open a file for reading and seeking. ``path`` is absolute and spelled as Spark spells it."""
+    files, name = _resolve(path)
+    return files.open_input_file(name)
+
+
+@contextmanager
+def published(path: str) -> Iterator[pa.NativeFile]:
+    """Write a file that appears only when it is whole.
+
+    A failed attempt leaves a hidden draft at most, and a repeated task replaces its own result.
+    """
+    files, name = _resolve(path)
+    draft = posixpath.join(posixpath.dirname(name), f".draft-{uuid4().hex}")
+    with files.open_output_stream(draft, compression=None, buffer_size=1 << 20) as stream:
+        yield stream
+    files.move(draft, name)
+
+
+def _resolve(path: str) -> tuple[FileSystem, str]:
+    scheme, authority, name = re.fullmatch(r"(?:([\w+.-]+):(//[^/]*)?)?(/.*)", path).groups()
+    if scheme in (None, "file"):
+        return LocalFileSystem(), name
+    scheme = "s3" if scheme in ("s3a", "s3n") else scheme
+    return FileSystem.from_uri(f"{scheme}:{authority or '//'}{quote(name)}")
