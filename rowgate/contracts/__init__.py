@@ -1,6 +1,6 @@
 """Declaring what data must look like."""
 
-from rowgate.contracts.classes import from_annotation, from_dataclass
+from rowgate.contracts.classes import declare, from_annotation, from_dataclass
 from rowgate.contracts.json_schema import from_json_schema, to_json_schema
 from rowgate.contracts.rules import (
     Check,
@@ -56,6 +56,7 @@ __all__ = [
     "Rewrite",
     "Scalar",
     "Type",
+    "declare",
     "edit_strings",
     "forbid_key",
     "from_annotation",

@@ -29,13 +29,26 @@ def from_dataclass(cls: type, **options: Any) -> Record:
 
     A field's ``metadata`` may hold constraints by name (``ge``, ``max_length``, ``pattern``, ...)
     and the options ``alias``, ``reads``, ``writes``, ``title``, ``description`` and
-    ``default_factory`` of :class:`Field`.
+    ``default_factory`` of :class:`Field`; :func:`declare` writes that for you. A default that is a
+    :class:`Field` is taken as the whole declaration, under the attribute's name.
     """
     hints = get_type_hints(cls, include_extras=True)
     fields = [_field(declared, hints[declared.name]) for declared in dataclasses.fields(cls)]
     return Record(cls.__name__, fields, **options)
 
 
+def declare(default: Any = dataclasses.MISSING, **notes: Any) -> Any:
+    """A dataclass default with constraints and options: ``age: int = declare(30, ge=18)``.
+
+    The class stays an ordinary dataclass, whose instances get ``default`` itself.
+    """
+    if unknown := notes.keys() - {*CONSTRAINTS, *_FIELD_OPTIONS}:
+        raise TypeError(f"no such constraint or option: {sorted(unknown)}")
+    if isinstance(default, list):
+        return dataclasses.field(default_factory=default.copy, metadata=notes)
+    return dataclasses.field(default=default, metadata=notes)
+
+
 def from_annotation(hint: Any) -> Type:
     """The contract type of an annotation, such as ``list[Employee]``.
 
@@ -59,6 +72,8 @@ def from_annotation(hint: Any) -> Type:
 
 def _field(declared: dataclasses.Field, hint: Any) -> Field:
     hint, nullable = _without_none(hint)
+    if isinstance(own := declared.default, Field):
+        return dataclasses.replace(own, name=declared.name, nullable=nullable or own.nullable)
     notes = declared.metadata
     constraints = [build(notes[name]) for name, build in CONSTRAINTS.items() if name in notes]
     options = {name: notes[name] for name in _FIELD_OPTIONS if name in notes}

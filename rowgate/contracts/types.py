@@ -47,6 +47,10 @@ class Type(ABC):
         """The bare shape, at every depth: values are converted, but no rule is applied."""
         return replace(self, rules=())
 
+    def with_extra(self, policy: str) -> Self:
+        """This type with one policy for undeclared keys in all of its records, at every depth."""
+        return self
+
     def walk(self) -> Iterator["Type"]:
         """This type and every type inside it."""
         yield self
@@ -67,6 +71,9 @@ class ListOf(Type):
     def without_rules(self) -> Self:
         return replace(self, item=self.item.without_rules(), rules=())
 
+    def with_extra(self, policy: str) -> Self:
+        return replace(self, item=self.item.with_extra(policy))
+
     def walk(self) -> Iterator[Type]:
         yield self
         yield from self.item.walk()
@@ -88,6 +95,9 @@ class Json(Type):
     def without_rules(self) -> Self:
         return replace(self, content=self.content.without_rules())
 
+    def with_extra(self, policy: str) -> Self:
+        return replace(self, content=self.content.with_extra(policy))
+
     def walk(self) -> Iterator[Type]:
         yield self
         yield from self.content.walk()
@@ -227,6 +237,10 @@ class Record(Type):
         fields = [replace(field, type=field.type.without_rules()) for field in self.fields]
         return replace(self, fields=fields, before=(), rules=())
 
+    def with_extra(self, policy: str) -> Self:
+        fields = [replace(field, type=field.type.with_extra(policy)) for field in self.fields]
+        return replace(self, fields=fields, extra=policy)
+
     def walk(self) -> Iterator[Type]:
         yield self
         for part in self.fields:

@@ -1,11 +1,15 @@
 """Turning validated records back into documents."""
 
+import json
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rowgate.contracts.types import EXTRAS, Json, ListOf, Record, Type
-from rowgate.functions.columns import struct_of
+from rowgate.functions.columns import let, struct_of
+
+_WITH_NULLS = {"ignoreNullFields": "false"}
 
 
 def dump(value: Column, contract: Type, *, by_alias: bool = False) -> Column:
@@ -31,8 +35,62 @@ def dump(value: Column, contract: Type, *, by_alias: bool = False) -> Column:
 
 
 def dump_json(value: Column, contract: Type, *, by_alias: bool = False) -> Column:
-    """The :func:`dump` of a record or list as one line of JSON. Nulls are written, not dropped."""
-    return F.to_json(dump(value, contract, by_alias=by_alias), {"ignoreNullFields": "false"})
+    """The :func:`dump` of a record or list as one line of JSON. Nulls are written, not dropped.
+
+    Kept extras become members of their own record again, unless a field is written under that key.
+    """
+    if _keeps_extras(contract):
+        return F.when(F.isnotnull(value), _json(value, contract, by_alias))
+    return F.to_json(dump(value, contract, by_alias=by_alias), _WITH_NULLS)
+
+
+def json_members(value: Column, contract: Record, *, by_alias: bool = False) -> dict[str, Column]:
+    """The text ``"key":value`` of each stored field of a record, by key."""
+    members = {
+        field.output_name if by_alias else field.name: _json(
+            value[field.name], field.type, by_alias
+        )
+        for field in contract.fields
+    }
+    members |= {one.name: to_json(value[one.name]) for one in contract.computed if one.stored}
+    return {key: F.concat(F.lit(f"{json.dumps(key)}:"), text) for key, text in members.items()}
+
+
+def json_object(*members: Column) -> Column:
+    """An object of ``"key":value`` texts, or of arrays of them. Nulls are left out."""
+    return F.concat(F.lit("{"), F.concat_ws(",", *members), F.lit("}"))
+
+
+def to_json(value: Column) -> Column:
+    """The JSON of any value, a scalar or null included."""
+    boxed = F.to_json(F.array(value), _WITH_NULLS)
+    return let(boxed, lambda text: F.substring(text, 2, F.length(text) - 2))
+
+
+def extra_json(extra: Column) -> Column:
+    """The value of a kept extra as JSON."""
+    return F.when(extra["kind"] == "string", to_json(extra["text"])).otherwise(extra["text"])
+
+
+def extra_paths(value: Column, contract: Type, path: tuple[Column, ...] = ()) -> Column:
+    """The full paths of the extras that a value keeps, at any depth."""
+    parts = [F.array().cast("array<string>")]
+    match contract:
+        case Json():
+            parts.append(extra_paths(value, contract.content, path))
+        case ListOf():
+            item_paths = F.transform(
+                value, lambda one, i: extra_paths(one, contract.item, (*path, i))
+            )
+            parts.append(F.flatten(item_paths))
+        case Record():
+            nested = [field for field in contract.fields if _keeps_extras(field.type)]
+            parts += [extra_paths(value[f.name], f.type, (*path, F.lit(f.name))) for f in nested]
+            if contract.extra == "allow":
+                parts.append(
+                    F.transform(value[EXTRAS], lambda e: F.concat_ws(".", *path, e["key"]))
+                )
+    return F.coalesce(F.concat(*parts), parts[0])
 
 
 def leaves(value: Column, data_type: T.DataType, path: tuple[Column, ...] = ()) -> Column:
@@ -44,3 +102,29 @@ def leaves(value: Column, data_type: T.DataType, path: tuple[Column, ...] = ())
         items = F.transform(value, lambda item, i: leaves(item, data_type.elementType, (*path, i)))
         return F.coalesce(F.flatten(items), F.array())
     return F.array(struct_of(leaf_path=F.concat_ws(".", *path), leaf_value=value.cast("string")))
+
+
+def _keeps_extras(contract: Type) -> bool:
+    return any(isinstance(part, Record) and part.extra == "allow" for part in contract.walk())
+
+
+def _json(value: Column, contract: Type, by_alias: bool) -> Column:
+    """JSON text, put together by hand only down to the records that keep extras."""
+    if not _keeps_extras(contract):
+        return to_json(dump(value, contract, by_alias=by_alias))
+    if isinstance(contract, Json):
+        return _json(value, contract.content, by_alias)
+    if isinstance(contract, ListOf):
+        items = F.transform(value, lambda item: _json(item, contract.item, by_alias))
+        return F.coalesce(F.concat(F.lit("["), F.array_join(items, ","), F.lit("]")), F.lit("null"))
+    declared = json_members(value, contract, by_alias=by_alias)
+
+    def member(extra: Column, place: Column) -> Column:
+        key = extra["key"]
+        # Halves of surrogate pairs are read as `?`, so two keys that have them can be equal now.
+        is_first = ~key.contains("?") | (F.array_position(value[EXTRAS]["key"], key) == place + 1)
+        text = F.concat(to_json(key), F.lit(":"), extra_json(extra))
+        return F.when(~key.isin(list(declared)) & is_first, text)
+
+    whole = json_object(*declared.values(), F.transform(value[EXTRAS], member))
+    return F.when(F.isnotnull(value), whole).otherwise("null")

@@ -14,6 +14,7 @@ from rowgate.contracts import (
     ListOf,
     Money,
     Record,
+    declare,
     from_dataclass,
     gt,
     le,
@@ -46,7 +47,7 @@ class Profile:
     id: int
     name: str = "John Doe"
     age: int | None = field(default=None, metadata={"ge": 18})
-    height: int | None = field(default=None, metadata={"ge": 50, "le": 300})
+    height: int | None = declare(None, title="Height in centimetres", ge=50, le=300)
     friends: list[int] = field(default_factory=lambda: [0])
 
 

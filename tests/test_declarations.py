@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 from rowgate import is_valid, validate_json
 from rowgate.contracts import (
     EMAIL,
+    INTEGER,
+    Field,
     Money,
+    declare,
     from_annotation,
     from_dataclass,
     from_json_schema,
@@ -108,3 +111,18 @@ def test_drafted_contracts_load_and_accept_most_of_their_feed(spark, sample_tabl
         draft = load_draft(spark, str(tmp_path), feed.table)
         checked = feed.validated(spark, sample_tables.folder, draft)
         assert checked.select(F.avg(is_valid().cast("int"))).first()[0] > 0.75
+
+
+def test_a_declaration_as_the_default_brings_its_bounds_along(spark):
+    @dataclass
+    class Person:
+        height: int | None = declare(None, ge=50, le=300)
+        age: int = Field("age", INTEGER.where(gt(0)), default=30)
+
+    assert Person().height is None
+    assert read_json(spark, from_dataclass(Person), "{}", '{"height": 20, "age": 0}') == [
+        ({"height": None, "age": 30}, ""),
+        (None, "age:gt,height:ge"),
+    ]
+    with pytest.raises(TypeError, match="at_least"):
+        declare(1, at_least=0)

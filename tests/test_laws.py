@@ -4,8 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from rowgate import dump_json, is_valid, validate_column, validate_json
+from rowgate.operators.dump import extra_paths
 from rowgate.operators.redaction import redact
-from rowgate.sources.feeds import FEEDS, all_payloads
+from rowgate.sources.feeds import ACCOUNTS, FEEDS, STAFF_LISTS, all_payloads
 
 each_feed = pytest.mark.parametrize("feed", FEEDS, ids=lambda feed: feed.table)
 
@@ -29,6 +30,15 @@ def test_a_dumped_record_is_read_back_strictly_without_loss(spark, odd_tables, f
     assert_same_records(validate_json(dumped, feed.contract, strict=True, prefix="again_"))
 
 
+@pytest.mark.parametrize("feed", [ACCOUNTS, STAFF_LISTS], ids=lambda feed: feed.table)
+def test_extras_survive_a_dump_as_members_of_their_own_record(spark, odd_tables, feed):
+    contract = feed.contract.with_extra("allow")
+    valid = feed.validated(spark, odd_tables.folder, contract)
+    valid = valid.where(F.size(extra_paths(valid.record, contract)) > 0)
+    dumped = valid.withColumn("payload", dump_json(valid.record, contract))
+    assert_same_records(validate_json(dumped, contract, strict=True, prefix="again_"))
+
+
 @each_feed
 def test_a_typed_record_passes_its_contract_again_unchanged(spark, odd_tables, feed):
     valid = feed.validated(spark, odd_tables.folder).where(is_valid())
