@@ -11,6 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from rowgate.functions import documents
+from rowgate.functions.columns import let
 
 Expression = Callable[[Column], Column]
 
@@ -139,6 +140,6 @@ def edit_strings(edits: Mapping[str, Expression]) -> Rewrite:
         text = documents.text(value)
         is_string = documents.kind(value) == "string"
         changes = [F.when((key == name) & is_string, edit(text)) for name, edit in edits.items()]
-        return F.coalesce(F.coalesce(*changes).cast("variant"), value)
+        return F.coalesce(let(F.coalesce(*changes), documents.string), value)
 
     return Rewrite(lambda members: F.transform_values(members, edited))

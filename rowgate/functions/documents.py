@@ -1,37 +1,18 @@
 """Exact JSON reading on top of Spark's variant type.
 
-Spark's parser has habits that a validator cannot live with:
-
-- it stops after the first value, so ``{"a": 1} junk`` passes;
-- it blurs numbers: one with an exponent becomes a double, and a long integer looks like a float;
-- it accepts text on which later variant functions throw or overflow the stack, namely extreme
-  nesting, and keys that differ only in halves of surrogate pairs.
-
-:func:`parse` corrects these, and the other functions here take apart what it returns.
+Spark's parser has habits that a validator cannot live with. It stops after the first value, so
+``{"a": 1} junk`` passes. It blurs numbers, refuses long keys and strings, and overflows the stack
+on deep nesting. :func:`parse` corrects all that in the JVM, and the other functions here take apart
+what it returns. Whatever a variant cannot hold travels in it as a marked string; see
+:mod:`rowgate.functions.marks`.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rowgate.functions.columns import let, lookup
-
-MAX_DEPTH = 500
-STRING_TOKEN = r'"(?:[^"\\]++|\\.)*+"'
-
-_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
-_SAFE_DIGITS = r"[0-9.]{1,18}+(?![0-9.eE])"
-_NEXT_FRAGILE_NUMBER = (
-    rf'\G((?:[^"0-9-]++|{STRING_TOKEN}|-?{_SAFE_DIGITS})*+)({_NUMBER})(?=\s*+(?:[,\]}}]|\z))'
-)
-# A number that a variant would blur travels as a string behind this mark. It is made of two
-# Unicode noncharacters, which the standard reserves for a program's internal use.
-_MARK = "\ufdd0\ufdef"
-
-_PLAIN_ESCAPE = r"\\(?!u[dD][89a-fA-F])."
-_SURROGATE_PAIR = r"\\u[dD][89abAB]..\\u[dD][c-fC-F]"
-_NEXT_LONE_SURROGATE = (
-    rf"\G((?:[^\\]++|{_PLAIN_ESCAPE}|{_SURROGATE_PAIR})*+)\\u[dD]\p{{XDigit}}{{3}}"
-)
+from rowgate.functions import marks
+from rowgate.functions.columns import let, lookup, struct_of
+from rowgate.functions.marks import STRING_TOKEN
 
 # The kinds of scalars by the first letters of the type that ``schema_of_variant`` reports.
 _KINDS = {
@@ -49,13 +30,18 @@ _KINDS = {
 
 
 def parse(payload: Column) -> Column:
-    """JSON text as a variant.
+    """JSON text as a variant; null if it is not standard JSON, or repeats a key in an object.
 
-    Null if it is not standard JSON, repeats a key in an object, or is deeper than ``MAX_DEPTH``.
     Half a surrogate pair is read as ``?``. One scan tells that most payloads need no special care.
     """
-    is_plain = payload.rlike(rf"^{_plain_container(levels=5)}\s*+\z")
-    return F.when(is_plain, F.try_parse_json(payload)).otherwise(_parse_with_care(payload))
+    plain = F.when(marks.needs_none(payload), F.try_parse_json(payload))
+    return plain.otherwise(_parse_with_care(payload))
+
+
+def string(value: Column) -> Column:
+    """Any text as a JSON string, in the form that :func:`parse` gives."""
+    escaped = F.when(value.startswith(marks.MARK), F.concat(F.lit(marks.STRING), value))
+    return F.coalesce(escaped, value).cast("variant")
 
 
 def kind(value: Column) -> Column:
@@ -79,27 +65,51 @@ def stored_kind(value: Column) -> Column:
 
 
 def stored_text(value: Column) -> Column:
-    """The costly half of :func:`text`, in which a number may still have its mark."""
+    """The costly half of :func:`text`, which may still have its mark."""
     return value.try_cast("string")
 
 
 def exact_kind(kind_stored: Column, text_stored: Column) -> Column:
     """The cheap half of :func:`kind`."""
     number_kind = F.when(text_stored.rlike("[.eE]"), "float").otherwise("integer")
-    is_marked = (kind_stored == "string") & text_stored.startswith(_MARK)
-    return F.when(is_marked, number_kind).otherwise(kind_stored)
+    is_number = (kind_stored == "string") & text_stored.startswith(marks.NUMBER)
+    return F.when(is_number, number_kind).otherwise(kind_stored)
 
 
 def exact_text(text_stored: Column) -> Column:
     """The cheap half of :func:`text`."""
-    return F.replace(text_stored, F.lit(_MARK))
+    unmarked = F.substr(text_stored, F.lit(len(marks.STRING) + 1))
+    return F.when(text_stored.startswith(marks.MARK), unmarked).otherwise(text_stored)
+
+
+def content(kind_stored: Column, text_stored: Column) -> Column:
+    """Like :func:`exact_text`, for a value that may also be a container. That gives its JSON."""
+    is_container = kind_stored.isin("array", "object")
+    return F.when(is_container, marks.removed(text_stored)).otherwise(exact_text(text_stored))
 
 
 def members(value: Column) -> Column:
-    """An object as ``map<string, variant>``; null for any other kind."""
+    """An object as ``map<string, variant>``; null for any other kind.
+
+    The map is for looking up declared keys. List what was sent with :func:`entries`.
+    """
     return value.try_cast("map<string,variant>")
 
 
+def entries(object_members: Column) -> Column:
+    """The :func:`members` of an object as ``array<struct<key, value>>``, with the keys as sent."""
+
+    def entry(member: Column) -> Column:
+        key = member["key"]
+        spelled = text(object_members[F.substring_index(key, marks.VALUE_SUFFIX, 1)])
+        sent = F.when(~key.startswith(marks.MARK), key).when(
+            key.endswith(marks.VALUE_SUFFIX), spelled
+        )
+        return struct_of(key=sent, value=member["value"])
+
+    return F.filter(F.transform(F.map_entries(object_members), entry), lambda e: F.isnotnull(e.key))
+
+
 def items(value: Column) -> Column:
     """An array as ``array<variant>``; null for any other kind."""
     return value.try_cast("array<variant>")
@@ -107,7 +117,7 @@ def items(value: Column) -> Column:
 
 def serialize(value: Column) -> Column:
     """Compact JSON text that parses to the same value."""
-    return F.regexp_replace(F.to_json(value), f'"{_MARK}({_NUMBER})"', "$1")
+    return marks.removed(F.to_json(value))
 
 
 def tokens(payload: Column) -> Column:
@@ -120,34 +130,16 @@ def depth_change(token: Column) -> Column:
     return F.when(token.isin("{", "["), 1).when(token.isin("}", "]"), -1).otherwise(0)
 
 
-def _plain_container(levels: int) -> str:
-    """A pattern for one shallow container without fragile numbers or surrogate escapes."""
-    between = r"[ \t\r\n,:truefalsn-]*"
-    parts = [rf'"(?>[^"\\]*)(?:"|(?:{_PLAIN_ESCAPE}[^"\\]*+)++")', _SAFE_DIGITS]
-    if levels > 1:
-        parts.append(_plain_container(levels - 1))
-    return rf"[{{\[](?>{between})(?:(?:{'|'.join(parts)}){between})*+[}}\]]"
-
-
 def _parse_with_care(payload: Column) -> Column:
-    encodable = F.regexp_replace(payload, _NEXT_LONE_SURROGATE, "$1?")
-    exact = F.regexp_replace(encodable, _NEXT_FRAGILE_NUMBER, f'$1"{_MARK}$2"')
     # The text is parsed as [payload, seal]. The seal comes out in second place only if the payload
-    # is exactly one value, and a payload cannot bring its own hash along.
-    seal = F.xxhash64(payload)
-    sealed = F.concat_ws("", F.lit("["), exact, F.lit(","), seal, F.lit("]"))
+    # is exactly one value, and a payload cannot bring its own hash along. It is too short to
+    # be marked.
+    seal = F.shiftrightunsigned(F.xxhash64(payload), 8)
+    sealed = F.concat_ws("", F.lit("["), payload, F.lit(","), seal, F.lit("]"))
     return let(
-        F.try_parse_json(F.when(_is_shallow(payload), sealed)),
+        F.get(marks.strict_json(marks.applied(sealed), "array<variant>"), 0),
         lambda pair: F.when(
             F.try_variant_get(pair, "$[1]", "bigint") == seal,
             F.try_variant_get(pair, "$[0]", "variant"),
         ),
     )
-
-
-def _is_shallow(payload: Column) -> Column:
-    def follow(depth: Column, token: Column) -> Column:
-        return F.when(depth > MAX_DEPTH, depth).otherwise(depth + depth_change(token))
-
-    is_short = F.octet_length(payload) <= 2 * MAX_DEPTH
-    return is_short | (F.aggregate(tokens(payload), F.lit(0), follow) <= MAX_DEPTH)

@@ -9,16 +9,16 @@ from rowgate.contracts import Type, from_json_schema
 from rowgate.contracts.json_schema import JSON_TYPES
 from rowgate.functions import documents
 from rowgate.functions.columns import lookup, named, struct_of
-from rowgate.functions.faults import is_valid
+from rowgate.functions.faults import fault_labels, is_valid
 from rowgate.functions.text import ascii_lower
 from rowgate.functions.times import hours
 from rowgate.jobs import job
 from rowgate.operators.groups import least, total
-from rowgate.operators.inspection import objects, path_profile, unknown_keys
+from rowgate.operators.inspection import objects, path_profile, unknown_keys, with_value_paths
 from rowgate.operators.ordered import Ordered
-from rowgate.operators.validate import validate_column
+from rowgate.operators.validate import validate_column, validate_json
 from rowgate.records import ACCOUNT
-from rowgate.sources.feeds import ACCOUNTS, OBJECT_FEEDS, Feed, across_feeds, all_payloads
+from rowgate.sources.feeds import ACCOUNTS, OBJECT_FEEDS, Feed, across_feeds, with_document
 from rowgate.sources.scratch import materialize
 from rowgate.sources.store import Store
 
@@ -28,7 +28,11 @@ _ANY_ACCOUNT_FIELDS = ACCOUNT.all_optional()
 @job
 def payload_path_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every path and JSON kind that occurs in each feed, at any depth."""
-    return path_profile(all_payloads(spark, data_dir), "feed")
+
+    def paths(_: Feed, rows: DataFrame) -> DataFrame:
+        return with_value_paths(rows).select("record_id", "value_paths")
+
+    return path_profile(across_feeds(spark, data_dir, paths), "feed")
 
 
 @job
@@ -77,11 +81,11 @@ def alias_suggestions(spark: SparkSession, data_dir: str, max_distance: int = 2)
     """
     members, key, field = F.col("members"), F.col("unknown_key"), F.col("field_name")
     absent = F.array_except(F.lit(ACCOUNT.field_names), F.map_keys(members))
-    unknown = F.map_filter(members, lambda name, _: ~name.isin(ACCOUNT.field_names))
+    unknown = F.filter(documents.entries(members), lambda sent: ~sent.key.isin(ACCOUNT.field_names))
     candidates = (
         objects(ACCOUNTS.read(spark, data_dir))
         .select("message_id", "producer_id", "members", absent.alias("absent"))
-        .select("*", F.explode(unknown).alias("unknown_key", "value"))
+        .select("*", F.inline(unknown).alias("unknown_key", "value"))
         .withColumn("field_name", F.explode("absent"))
         .withColumn("distance", F.levenshtein(_bare(key), _bare(field)))
         .where(F.col("distance") <= max_distance)
@@ -112,8 +116,9 @@ def contract_draft(
     """
 
     def kinds(_: Feed, rows: DataFrame) -> DataFrame:
-        by_key = F.transform_values("members", lambda _, value: documents.kind(value))
-        return objects(rows).select("record_id", F.map_entries(by_key).alias("kinds"))
+        sent = documents.entries(F.col("members"))
+        by_key = F.transform(sent, lambda one: one.withField("value", documents.kind(one.value)))
+        return objects(rows).select("record_id", by_key.alias("kinds"))
 
     # An object has one row per key, or a single one if it is empty; only its first row counts it.
     counts = materialize(
@@ -145,6 +150,53 @@ def contract_draft(
     return fields
 
 
+@job
+def contract_draft_trial(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Draft each feed's contract, validate the feed against it, and compare with the declared one.
+
+    Per feed and ``outcome``: the ``records`` and the first of them. Where the two contracts
+    disagree, ``top_fault`` is the rejecting one's fault that most of these records have.
+    """
+    store = Store(spark, output_dir)
+    contract_draft(spark, data_dir, str(store.root))
+    drafts = dict(store.read("drafts").collect())
+
+    def verdicts(feed: Feed, rows: DataFrame) -> DataFrame:
+        # A feed without usual keys has no draft, and then any object will do.
+        draft = from_json_schema(json.loads(drafts.get(feed.table, '{"type": "object"}')))
+        checked = validate_json(with_document(rows), feed.contract, "document")
+        checked = validate_json(checked, draft, "document", prefix="draft_")
+        by_draft = F.transform("draft_faults", lambda f: F.concat_ws(":", f["path"], f["code"]))
+        outcome = (
+            F.when(is_valid() & is_valid("draft_faults"), "both_valid")
+            .when(is_valid(), "only_declared_valid")
+            .when(is_valid("draft_faults"), "only_draft_valid")
+            .otherwise("both_rejected")
+        )
+        labels = F.when(is_valid(), by_draft).when(is_valid("draft_faults"), fault_labels())
+        return checked.select("record_id", *named(outcome=outcome, labels=labels))
+
+    # A record has one row per label, or a single one if it has none; only its first row counts it.
+    per_fault = (
+        across_feeds(spark, data_dir, verdicts, OBJECT_FEEDS)
+        .select("feed", "outcome", "record_id", F.posexplode_outer("labels"))
+        .groupBy("feed", "outcome", "col")
+        .agg(
+            F.count_if(F.zeroifnull("pos") == 0).alias("records"),
+            F.min("record_id").alias("first_id"),
+            F.count("col").alias("carriers"),
+        )
+    )
+    return per_fault.groupBy("feed", "outcome").agg(
+        F.sum("records").alias("records"),
+        F.min("first_id").alias("example_record_id"),
+        F.min_by("col", F.struct(-F.col("carriers"), "col")).alias("top_fault"),
+        F.max("carriers").alias("top_fault_records"),
+    )
+
+
 def load_draft(spark: SparkSession, output_dir: str, feed: str) -> Type:
     """The contract that :func:`contract_draft` has drafted for a feed."""
     draft = Store(spark, output_dir).read("drafts").where(F.col("feed") == feed).first()
@@ -159,8 +211,9 @@ def _bare(name: Column) -> Column:
 
 def _json_schema() -> Column:
     """An aggregate of a feed's drafted fields. The threshold on their share keeps them few."""
-    json_type = F.coalesce(lookup(JSON_TYPES, F.col("kind")), F.lit("string"))
-    types = F.array_compact(F.array(json_type, F.when(F.col("is_nullable"), "null")))
+    allowed = F.array(lookup(JSON_TYPES, F.col("kind")), F.when(F.col("is_nullable"), "null"))
+    # A key that has only ever been null gets no type, and so takes anything.
+    types = F.when(F.isnotnull("kind"), F.array_compact(allowed))
     properties = F.sort_array(F.collect_list(F.struct("field_name", struct_of(type=types))))
     required = F.sort_array(F.collect_list(F.when(F.col("is_required"), F.col("field_name"))))
     return F.to_json(

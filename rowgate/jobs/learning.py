@@ -145,7 +145,9 @@ def look(value: Column) -> Column:
 
 def _looks(messages: DataFrame) -> DataFrame:
     """How many non-null values of each look every producer sends under each key."""
-    looks = F.map_entries(F.transform_values("members", lambda _, value: look(value)))
+    looks = F.transform(
+        documents.entries(F.col("members")), lambda m: m.withField("value", look(m.value))
+    )
     return (
         ACCOUNTS.once(objects(messages).select("message_id", "producer_id", looks.alias("looks")))
         .select("producer_id", F.inline("looks").alias("sent_key", "look"))

@@ -1,21 +1,23 @@
 """Work on the raw payloads of all feeds: routing, redaction and repair."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowgate import records
+from rowgate.contracts import Record, Type
 from rowgate.functions.columns import named
 from rowgate.functions.faults import fault_list, first_code, is_valid
-from rowgate.functions.text import sorted_list
+from rowgate.functions.marks import STRING_TOKEN
+from rowgate.functions.text import names_where, sorted_list
 from rowgate.jobs import job
 from rowgate.jobs.people import SENSITIVE_KEYS
-from rowgate.operators.dump import dump_json
+from rowgate.operators.dump import dump_json, json_members, json_object
 from rowgate.operators.redaction import redact
-from rowgate.operators.repair import CUT_OFF, is_damaged, repair
+from rowgate.operators.repair import CUT_OFF, NOT_A_NUMBER, is_damaged, repair
 from rowgate.operators.routing import route
 from rowgate.operators.validate import validate_json
 from rowgate.operators.verdicts import QUARANTINE
-from rowgate.sources.feeds import Feed, across_feeds, all_payloads
+from rowgate.sources.feeds import FEEDS, OBJECT_FEEDS, Feed, across_feeds, all_payloads
 from rowgate.sources.store import Store
 
 # The more a type demands, the earlier it is tried.
@@ -29,6 +31,7 @@ ROUTES = {
 }
 
 _RECORD_KEY = ("feed", "record_id")
+_HOLDS_NULL = rf'^(?:[^"n]++|{STRING_TOKEN})*+null'
 
 
 @job
@@ -43,9 +46,16 @@ def mixed_feed_routing(
     decision = [*_RECORD_KEY, "routed_to", "matches"]
     tables = {name: [*decision, name] for name in ROUTES} | {QUARANTINE: [*decision, "payload"]}
     table = F.when(F.col("matches") > 0, F.col("routed_to")).otherwise(QUARANTINE)
+
+    def routed(redelivers: bool) -> DataFrame:
+        flow = all_payloads(spark, data_dir, [one for one in FEEDS if one.redelivers == redelivers])
+        evidence = F.when(F.col("matches") == 0, F.col("payload"))
+        return route(flow, ROUTES).withColumn("payload", evidence)
+
+    flow = routed(redelivers=True).distinct().unionByName(routed(redelivers=False))
     store = Store(spark, output_dir)
     with store.commit() as commit:
-        commit.split(route(all_payloads(spark, data_dir), ROUTES), table, tables)
+        commit.split(flow, table, tables)
     decisions = store.read(QUARANTINE).select(*decision)
     for name in ROUTES:
         decisions = decisions.unionByName(store.read(name).select(*decision))
@@ -61,10 +71,14 @@ def sensitive_key_redaction(
     A payload that cannot be searched is left out of the table ``archive``, and only its id goes to
     the table ``withheld``. Returns the records that were changed or withheld.
     """
+
+    def redacted_feed(_: Feed, rows: DataFrame) -> DataFrame:
+        return redact(rows.select("record_id", "payload"), SENSITIVE_KEYS)
+
     store = Store(spark, output_dir)
     with store.commit() as commit:
         commit.split(
-            redact(all_payloads(spark, data_dir), SENSITIVE_KEYS),
+            across_feeds(spark, data_dir, redacted_feed),
             F.when(F.isnull("payload"), "withheld").otherwise("archive"),
             {"archive": [*_RECORD_KEY, "payload", "removed_paths"], "withheld": _RECORD_KEY},
         )
@@ -91,8 +105,9 @@ def malformed_payload_repair(
     Writes and returns one row per damaged payload, with the ``repairs`` made and an ``outcome``:
 
     - ``recovered``: the whole record is back and valid, and ``record_json`` holds it;
-    - ``partial``: what came before a cut is valid. ``record_json`` holds it, but its defaults may
-      stand in for lost values, and a root list may have been longer;
+    - ``partial``: the text was cut off or had a number that JSON lacks, and the rest is valid.
+      ``record_json`` holds only fields that were sent whole, never a default. The others are listed
+      as ``unknown_fields``, where ``*`` says that a root list may have been longer;
     - ``invalid``: the text is JSON now, but has the faults in ``errors``;
     - ``unrepairable``: the text is still no JSON.
     """
@@ -102,14 +117,33 @@ def malformed_payload_repair(
         outcome = (
             F.when(first_code() == "json", "unrepairable")
             .when(~is_valid(), "invalid")
-            .when(F.array_contains("repairs", CUT_OFF), "partial")
+            .when(F.arrays_overlap("repairs", F.lit([CUT_OFF, NOT_A_NUMBER])), "partial")
             .otherwise("recovered")
         )
-        return validate_json(mended, feed.contract).select(
+        return validate_json(mended, feed.contract, supplied=feed in OBJECT_FEEDS).select(
             "record_id",
             "producer_id",
             *named(repairs=F.array_join("repairs", ","), outcome=outcome, errors=fault_list()),
-            dump_json(F.col("record"), feed.contract).alias("record_json"),
+            *_trusted_part(feed.contract),
         )
 
     return Store(spark, output_dir).replace("repairs", across_feeds(spark, data_dir, attempts))
+
+
+def _trusted_part(contract: Type) -> list[Column]:
+    """``record_json`` and ``unknown_fields`` of a mended row; both null unless it is valid."""
+    record, was_cut = F.col("record"), F.array_contains("repairs", CUT_OFF)
+    if isinstance(contract, Record):
+        members = json_members(record, contract)
+        is_unknown = {
+            name: F.when(
+                F.array_contains("supplied", name),
+                F.array_contains("repairs", NOT_A_NUMBER) & text.rlike(_HOLDS_NULL),
+            ).otherwise(was_cut)
+            for name, text in members.items()
+        }
+        known = json_object(*(F.when(~is_unknown[name], text) for name, text in members.items()))
+        unknown = names_where(is_unknown)
+    else:
+        known, unknown = dump_json(record, contract), F.when(was_cut, "*").otherwise("")
+    return named(record_json=F.when(is_valid(), known), unknown_fields=F.when(is_valid(), unknown))

@@ -1,6 +1,5 @@
 """Removing secret members from JSON text, at any depth."""
 
-import json
 import re
 from collections.abc import Collection
 
@@ -9,10 +8,9 @@ from pyspark.sql import functions as F
 
 from rowgate.functions import documents
 from rowgate.functions.columns import pinned
-from rowgate.functions.documents import STRING_TOKEN
 from rowgate.functions.text import encodable, fold_case
+from rowgate.functions.walking import walk
 
-_TOKEN = re.compile(rf"({STRING_TOKEN})\s*:|{STRING_TOKEN}|[\w.+-]+|\S")
 _REDACTED = "_rowgate_redacted"
 
 
@@ -51,27 +49,18 @@ def _may_hold(payload: Column, keys: Collection[str]) -> Column:
 
 def _without_members(text: str, banned: Collection[str]) -> tuple[str, list[str]]:
     """Copy well-formed JSON token by token, so that what remains keeps its exact spelling."""
-    kept, removed, path = [], [], []
+    kept, removed = [], []
     skipping_at = None
-    for match in _TOKEN.finditer(text):
-        token, key = match[0], match[1]
-        if skipping_at == len(path) and token in (",", "}"):
+    for token, role, path in walk(text):
+        if skipping_at == len(path) and role is None:
             skipping_at = None
             if token == ",":
                 continue
             if kept[-1] == ",":
                 kept.pop()
-        if key is not None:
-            path[-1] = json.loads(key)
-            if skipping_at is None and fold_case(path[-1]) in banned:
-                skipping_at = len(path)
-                removed.append(encodable(".".join(map(str, path))))
-        elif token in ("{", "["):
-            path.append(0)
-        elif token in ("}", "]"):
-            path.pop()
-        elif token == "," and isinstance(path[-1], int):
-            path[-1] += 1
+        if skipping_at is None and role == "key" and fold_case(path[-1]) in banned:
+            skipping_at = len(path)
+            removed.append(encodable(".".join(map(str, path))))
         if skipping_at is None:
             kept.append(token)
     return "".join(kept), removed

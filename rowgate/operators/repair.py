@@ -11,9 +11,12 @@ from pyspark.sql import functions as F
 
 from rowgate.functions import documents
 from rowgate.functions.columns import struct_of
-from rowgate.functions.documents import STRING_TOKEN
+from rowgate.functions.marks import STRING_TOKEN
 
-CUT_OFF = "cut_off"
+#: The repairs that cannot bring back all that was meant.
+CUT_OFF, NOT_A_NUMBER = "cut_off", "not_a_number"
+
+_IN_SINGLE_QUOTES = r"(?:[^'\\]++|\\.|'(?!\s*+[:,}\]]|\z))*+"
 _MENDED = "_rowgate_mended"
 _ENCODED_AGAIN = r'^\s*+"(?:\s|\\++["nrt])*+[{\[]'
 
@@ -45,10 +48,18 @@ def _unwrapped(text: Column) -> Column:
 
 
 def _double_quoted(text: Column) -> Column:
-    """Single quotes next to JSON punctuation become double quotes; apostrophes in words stay."""
-    opened = F.regexp_replace(text, r"([{\[,:]\s*+)'", '$1"')
-    closed = F.regexp_replace(opened, r"'(?=\s*+[:,}\]])", '"')
-    return F.when(text.contains('"'), text).otherwise(closed)
+    """Strings in single quotes get double ones. An apostrophe ends one only before punctuation."""
+
+    def requoted(token: Column) -> Column:
+        content = F.regexp_extract(token, f"(?s)^'({_IN_SINGLE_QUOTES})", 1)
+        escaped = F.regexp_replace(content, r'(?s)\G((?:[^"\\]++|\\.)*+)"', r'$1\\"')
+        plain = F.regexp_replace(escaped, r"(?s)\G((?:[^\\]++|\\[^'])*+)\\'", "$1'")
+        closing = F.when(F.length(token) > F.length(content) + 1, '"')
+        string = F.concat_ws("", F.lit('"'), plain, closing)
+        return F.when(token.startswith("'"), string).otherwise(token)
+
+    pattern = rf"""(?s){STRING_TOKEN}|".*|'{_IN_SINGLE_QUOTES}'?|[^"']++"""
+    return F.array_join(F.transform(F.regexp_extract_all(text, F.lit(pattern), 0), requoted), "")
 
 
 def _outside_strings(pattern: str, replacement: str) -> Callable[[Column], Column]:
@@ -80,7 +91,7 @@ def _closed(text: Column) -> Column:
 _REPAIRS = {
     "encoded_twice": _unwrapped,
     "single_quotes": _double_quoted,
-    "not_a_number": _outside_strings(r"(?:NaN|-?Infinity)", "null"),
+    NOT_A_NUMBER: _outside_strings(r"(?:NaN|-?Infinity)", "null"),
     "trailing_comma": _outside_strings(r"(?<![{\[]),(?=\s*+[}\]])", ""),
     CUT_OFF: _closed,
 }

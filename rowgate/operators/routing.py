@@ -1,7 +1,7 @@
 """Telling from a payload alone which of several contracts it satisfies."""
 
 from collections.abc import Mapping
-from functools import reduce
+from functools import lru_cache, reduce
 from operator import add
 
 from pyspark.sql import Column, DataFrame
@@ -34,9 +34,7 @@ def route(rows: DataFrame, contracts: Mapping[str, Type], column: str = "payload
 
         return F.when(F.isnotnull(document), let(F.map_keys(documents.members(document)), by_keys))
 
-    together = Record(
-        "Routes", [Field(name, type_, default=None) for name, type_ in contracts.items()]
-    )
+    together = _side_by_side(tuple(contracts.items()))
     offered = rows.withColumn(_OFFERS, pinned(let(documents.parse(F.col(column)), offers)))
     failed = F.transform("faults.path", lambda path: F.substring_index(path, ".", 1))
     checked = validate_column(offered, together, _OFFERS, partial=True).withColumn(_FAILED, failed)
@@ -52,6 +50,12 @@ def route(rows: DataFrame, contracts: Mapping[str, Type], column: str = "payload
     return checked.withColumns(added).select(*rows.columns, *added)
 
 
+@lru_cache(maxsize=16)
+def _side_by_side(contracts: tuple[tuple[str, Type], ...]) -> Record:
+    """The same record for the same contracts, so that its validation is built only once."""
+    return Record("Routes", [Field(name, type_, default=None) for name, type_ in contracts])
+
+
 def _may_fit(contract: Type, keys: Column) -> Column:
     """False where the root's keys, null unless it is an object, already rule a contract out."""
     if isinstance(contract, ListOf):

@@ -90,13 +90,15 @@ class MapMembers(Members):
         return F.coalesce(*(F.try_element_at(members, F.lit(key)) for key in self.keys(field)))
 
     def unknown_keys(self, members: Column) -> Column:
-        return F.filter(F.map_keys(members), self._is_unknown)
+        return self._unknown(members)["key"]
 
     def extras(self, members: Column) -> Column:
-        unknown = F.map_filter(members, lambda key, _: self._is_unknown(key))
-        return F.transform(
-            F.map_entries(unknown), lambda m: _extra(m["key"], m["value"], self.member_type)
-        )
+        unknown = self._unknown(members)
+        return F.transform(unknown, lambda m: _extra(m["key"], m["value"], self.member_type))
+
+    def _unknown(self, members: Column) -> Column:
+        entries = F.map_entries(members) if self.is_plain_map else documents.entries(members)
+        return F.filter(entries, lambda member: self._is_unknown(member["key"]))
 
     def _is_unknown(self, key: Column) -> Column:
         known = [self.fold(key) for key in self.record.known_keys]
@@ -145,10 +147,13 @@ class StructMembers(Members):
         return types.pop() if len(types) == 1 else VARIANT
 
     def find(self, members: Column, field: Field) -> Column:
-        values = [members[name] for name in self.sources(field)] or [F.lit(None)]
+        def as_variant(name: str) -> Column:
+            is_text = isinstance(self.types[name], T.StringType)
+            return documents.string(members[name]) if is_text else members[name].cast("variant")
+
         if self.value_type(field) == VARIANT:
-            values = [value.cast("variant") for value in values]
-        return F.coalesce(*values)
+            return F.coalesce(*map(as_variant, self.sources(field)), F.lit(None).cast("variant"))
+        return F.coalesce(*(members[name] for name in self.sources(field)))
 
     def spellings(self, members: Column, key: str) -> Column:
         present = (members[name].isNotNull().cast("int") for name in self._matching(key))

@@ -177,6 +177,8 @@ class ScalarReader(Reader):
         return documents.exact_kind(state["kind"], state["text"]) if self.is_json else state["kind"]
 
     def _text(self, state: State) -> Column:
+        if self.is_json and "object" in self.scalar.strict_kinds:
+            return documents.content(state["kind"], state["text"])
         return documents.exact_text(state["text"]) if self.is_json else state["text"]
 
     def _convert(self, state: State) -> Changes:
@@ -189,7 +191,7 @@ class ScalarReader(Reader):
         return F.isnotnull(state["value"])
 
     def _converted(self, state: State) -> Column:
-        return state["text" if self.is_sent_text else "value"]
+        return self._text(state) if self.is_sent_text else state["value"]
 
     def _check(self, state: State) -> Changes:
         refusal = first_refusal(self.scalar.rules, self._converted(state))

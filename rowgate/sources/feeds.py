@@ -1,4 +1,4 @@
-"""The six feeds of JSON payloads, each with the record type it is meant to hold."""
+"""The service's six feeds of JSON payloads and the partners' two, each with its record type."""
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -52,7 +52,10 @@ PEOPLE = Feed("person_payloads", records.OWNER)
 RESTAURANTS = Feed("restaurant_payloads", records.RESTAURANT)
 MENUS = Feed("menu_payloads", records.MENU)
 STAFF_LISTS = Feed("staff_payloads", records.STAFF)
+PARTNER_RESTAURANTS = Feed("partner_restaurants", records.RESTAURANT)
+PARTNER_MENUS = Feed("partner_menus", records.MENU)
 
+PARTNER_FEEDS = (PARTNER_RESTAURANTS, PARTNER_MENUS)
 FEEDS = (ACCOUNTS, USERS, PEOPLE, RESTAURANTS, MENUS, STAFF_LISTS)
 OBJECT_FEEDS = tuple(feed for feed in FEEDS if isinstance(feed.contract, Record))
 
@@ -76,9 +79,15 @@ def across_feeds(
     return reduce(DataFrame.unionByName, map(result, feeds))
 
 
-def all_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ``feed``, ``record_id`` and ``payload`` of every record, as one flow."""
-    return across_feeds(spark, data_dir, lambda _, rows: rows.select("record_id", "payload"))
+def all_payloads(spark: SparkSession, data_dir: str, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
+    """The ``feed``, ``record_id`` and ``payload`` of some feeds as one flow, copies included."""
+    flows = (
+        feed.read(spark, data_dir).select(
+            F.lit(feed.table).alias("feed"), F.col(feed.id_column).alias("record_id"), "payload"
+        )
+        for feed in feeds
+    )
+    return reduce(DataFrame.unionByName, flows)
 
 
 def with_document(rows: DataFrame) -> DataFrame:

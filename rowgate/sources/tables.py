@@ -6,6 +6,9 @@ from rowgate.sources.folders import file_bytes
 
 _PAYLOADS = "payload_id bigint, producer_id bigint, received_at timestamp_ntz, payload string"
 _OUTLET_PAYLOADS = f"{_PAYLOADS}, outlet_id bigint"
+_VARIABLE_LOG = """
+    assignment_id bigint, deployment_id bigint, var_name string, var_value string,
+    set_at timestamp_ntz"""
 
 SCHEMAS = {
     "account_messages": """
@@ -30,9 +33,7 @@ SCHEMAS = {
     "food_rows": """
         food_id bigint, outlet_id bigint, line_no int, food_name string, price string,
         ingredients array<string>""",
-    "env_vars": """
-        assignment_id bigint, deployment_id bigint, var_name string, var_value string,
-        set_at timestamp_ntz""",
+    "env_vars": _VARIABLE_LOG,
     "env_files": "deployment_id bigint, collected_at timestamp_ntz, file_text string",
     "events": """
         event_id bigint, ts timestamp_ntz, user_id bigint, event_type string, value double,
@@ -46,6 +47,10 @@ SCHEMAS = {
         l_orderkey bigint, l_partkey bigint, l_suppkey bigint, l_linenumber int, l_quantity double,
         l_extendedprice double, l_discount double, l_tax double, l_returnflag string,
         l_linestatus string, l_shipdate timestamp_ntz""",
+    "partner_restaurants": _OUTLET_PAYLOADS,
+    "partner_menus": _OUTLET_PAYLOADS,
+    "runtime_vars": _VARIABLE_LOG,
+    "secret_files": "file_id bigint, deployment_id bigint, file_name string, file_text string",
 }
 
 _LEAST_TASK_BYTES = 256 * 1024

@@ -228,6 +228,8 @@ class OddTables:
 
         return self.feed(2 * self.size, document, with_outlet=True)
 
+    partner_restaurants, partner_menus = restaurant_payloads, menu_payloads
+
     def staff_payloads(self):
         return self.feed(self.size, self.employees, with_outlet=True)
 
@@ -314,6 +316,24 @@ class OddTables:
             row = assignment_id, owner, self.pick(VARIABLES), value, self.instant()
             yield from [row] * self.often(1, [2])
 
+    def runtime_vars(self):
+        lists = ['["a", "a"]', "[]", '[1, "2", 3.0]', "[1, 2.5, null]", "null", "{}", "[1,", ""]
+        usual = {"WORKERS": "4", "workers": " 8 ", "Timeout_Seconds": "1.5", "DEBUG": "on"}
+        usual |= {"ALLOWED_HOSTS": lists[0], "allowed_hosts": "[]", "PORTS": lists[2], "OTHER": "x"}
+        for assignment_id in range(5 * self.size):
+            name = self.pick(list(usual))
+            value = self.often(usual[name], [None, '"4"', *lists * 5, *NUMERIC_TEXTS], 0.8)
+            row = assignment_id, self.rng.randrange(self.size // 2), name, value, self.instant()
+            yield from [row] * self.often(1, [2])
+
+    def secret_files(self):
+        names = ["MY_AUTH_KEY", "my_auth_key", "My_Api_Key", "service_name", "_TOKEN", ".env"]
+        texts = [None, "", " \t'made-up' # é\r\n", "two\nlines\n"]
+        for file_id in range(3 * self.size):
+            name = self.often(self.pick(names), ["..", "a b", "é", "x" * 101, ".x.crc", "a\n"])
+            text = self.often(f"made-up-{file_id}\n", texts, 0.5)
+            yield file_id, self.rng.randrange(self.size + 20), name, text
+
     def env_files(self):
         for owner in range(5, self.size):
             lines = self.rng.choices(FILE_LINES, k=self.pick([1, 8, 30, 60]))

@@ -5,16 +5,26 @@ import json
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
+from rowgate.contracts import RAW, Field, Record
 from rowgate.functions import documents
+from rowgate.functions.marks import LEVELS, MARK
+from rowgate.jobs import all_jobs
 from rowgate.records import ACCOUNT
+from rowgate.sources.feeds import FEEDS
 from tests.brute_force import reading
-from tests.compare import SameJson, assert_same_rows
-from tests.samples import account, payloads, read_json
+from tests.compare import SameJson, assert_same_rows, rows_of
+from tests.odd_tables import write_table
+from tests.samples import account, at, payloads, read_json
 
 OPEN_ACCOUNT = ACCOUNT.with_options(extra="allow")
 
 _NUMBERS = st.from_regex(r"-?[0-9]{1,42}(\.[0-9]{1,42})?([eE][+-]?[0-9]{1,3})?", fullmatch=True)
-_STRINGS = st.text('a1e"\\[]{},: é\n', max_size=4).map(json.dumps)
+_STRINGS = st.builds(
+    lambda start, rest, escaped: json.dumps(start + rest, ensure_ascii=escaped),
+    st.sampled_from(["", "", "", MARK, *(MARK + letter for letter in "nskd")]),
+    st.text('a1en"\\[]{},: é\n' + MARK, max_size=4),
+    st.booleans(),
+)
 _DOCUMENTS = st.recursive(
     _NUMBERS | _STRINGS | st.sampled_from(["null", "true", "7", "0.5", '"𝒜"']),
     lambda inner: st.one_of(
@@ -51,20 +61,81 @@ def with_member(member):
     return f"{account()[:-1]},{member}}}"
 
 
-def test_nesting_is_read_up_to_the_limit_and_refused_beyond_it(spark):
-    depths = [documents.MAX_DEPTH - 1, documents.MAX_DEPTH, 995, 50_000]
-    texts = [with_member('"x":' + '{"[":' * depth + "1" + "}" * depth) for depth in depths]
-    verdicts = [errors for _, errors in read_json(spark, OPEN_ACCOUNT, *texts)]
-    assert verdicts == ["", "$:json", "$:json", "$:json"]
+def nested(depth, inside):
+    pairs, odd = divmod(depth, 2)
+    return '{"[":[0,' * pairs + "[" * odd + inside + "]" * odd + "]}" * pairs
+
+
+def test_nesting_of_any_depth_is_checked_and_kept_whole(spark):
+    depths = [*range(LEVELS - 4, LEVELS + 2), 2 * LEVELS - 2, 501, 5000, 50_001]
+    inside = f'[1e999,"{MARK}n1",{{"{MARK}":[]}}]'
+    values = [f"[{nested(depth, inside)},{nested(depth, '1')}]" for depth in depths]
+    read = read_json(spark, OPEN_ACCOUNT, *(with_member(f'"x":{value}') for value in values))
+    assert [record["extras"][0]["text"] for record, _ in read] == values
+
+    broken = ['{"a":1,"a":2}', "[1,]", "{[]:1}", "[}", "1[]", "[] 1", "[", "]", '"', "NaN", "'a'"]
+    texts = [with_member(f'"x":{nested(depth, bad)}') for depth in depths[:-1] for bad in broken]
+    assert {errors for _, errors in read_json(spark, ACCOUNT, *texts, "[" * 9000)} == {"$:json"}
+
+
+def test_no_sender_can_forge_a_mark(spark):
+    forged = [{"age": f"{MARK}n30"}, {"age": f"3{MARK}n0"}, {"height": f"{MARK}n0x1p3"}]
+    forged += [{"username": f"{MARK}sabc"}, {"username": f"{MARK}nabc"}]
+    escaped = [account(**change) for change in forged]
+    texts = escaped + [json.dumps(json.loads(text), ensure_ascii=False) for text in escaped]
+    for strict, code in {False: "parse", True: "type"}.items():
+        expected = [f"age:{code}", f"age:{code}", f"height:{code}", *["username:pattern"] * 2]
+        verdicts = read_json(spark, ACCOUNT, *texts, strict=strict)
+        assert [errors for _, errors in verdicts] == expected * 2
 
 
-def test_halves_of_surrogate_pairs_stop_nothing(spark):
-    lone, clashing = r'"\ud800":"\ud835\udc9c\udc00"', r'"\ud800":1,"\ud801":2'
-    (record, _), (_, errors) = read_json(spark, OPEN_ACCOUNT, *map(with_member, [lone, clashing]))
-    assert record["extras"] == [{"key": "?", "kind": "string", "text": "𝒜?"}]
+def test_raw_values_come_back_as_they_were_sent(spark):
+    values = [f'"{MARK}n1"', f'[1e5,"{MARK}s"]', "1e5"]
+    read = read_json(spark, Record("Any", [Field("x", RAW)]), *(f'{{"x":{v}}}' for v in values))
+    assert [record["x"] for record, _ in read] == [f"{MARK}n1", *values[1:]]
+
+
+def test_keys_that_differ_only_in_halves_of_surrogate_pairs_are_distinct(spark):
+    high, other, low, pair = (json.dumps(chr(n))[1:-1] for n in (0xD800, 0xD801, 0xDC00, 0x1D49C))
+    distinct = f'"{high}":"{pair}{low}","{other}":"","?":""'
+    repeated = f'"{high}":1,"{high.replace("d", "D")}":2'
+    (record, _), (_, errors) = read_json(
+        spark, OPEN_ACCOUNT, *map(with_member, [distinct, repeated])
+    )
+    assert sorted(one["key"] + one["text"] for one in record["extras"]) == ["?", "?", "?𝒜?"]
     assert errors == "$:json"
 
 
+def test_members_beyond_the_limits_of_sparks_parser_reach_every_job_whole(spark, tmp_path):
+    key, text = "k" * 60_000, "s" * 21_000_000
+    secret = '{"password":"made-up"}'
+    members = [f'"x":{nested(5000, secret)}', f'"{key}":{secret}', f'"x":"{text}"']
+    members.append(f'"{key}":1,"{key}":1')
+    for feed in FEEDS:
+        write_table(tmp_path, feed.table, [])
+    messages = [(n, 1, 1, None, at(0), with_member(member)) for n, member in enumerate(members)]
+    write_table(tmp_path, "account_messages", messages)
+
+    def result(job, *columns):
+        return sorted(rows_of(all_jobs()[job](spark, str(tmp_path)).select(*columns)))
+
+    deep_path = "x" + ".[.1" * 2500 + ".password"
+    assert result("account_ingest", "errors") == [("",), ("",), ("",), ("$:json",)]
+    assert result("extra_keys_allow", "message_id", "extra_key", "value_json") == [
+        (0, "x", nested(5000, secret)),
+        (1, key, secret),
+        (2, "x", f'"{text}"'),
+    ]
+    removed = result("sensitive_key_redaction", "record_id", "removed_paths")
+    assert removed == [(0, deep_path), (1, f"{key}.password"), (3, None)]
+    assert set(result("payload_path_profile", "json_path", "kind", "records")) >= {
+        ("$", "object", 3),
+        ("$.x", "string", 1),
+        (f"$.{key}.password", "string", 1),
+        (f"$.{deep_path.replace('1', '*')}", "string", 1),
+    }
+
+
 def test_huge_values_are_read_whole(spark):
     texts = [
         account(favorite_numbers=[*range(100_000), "x"]),

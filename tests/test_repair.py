@@ -1,6 +1,7 @@
 """Repairing damaged payloads. The damage is done on purpose, to made-up records."""
 
 import json
+from itertools import accumulate
 
 import pytest
 
@@ -9,7 +10,8 @@ from rowgate.operators.repair import repair
 from tests.brute_force.reading import MALFORMED, parse, read
 from tests.brute_force.tables import SHAPES
 from tests.compare import rows_of
-from tests.samples import payloads
+from tests.odd_tables import write_table
+from tests.samples import ACCOUNT, at, payloads
 
 DOCUMENT = {"name": "Al's, [Bar]} NaN", "tags": ["a,]", {"b": [1, 2]}], "age": 64, "last": None}
 TEXT = json.dumps(DOCUMENT)
@@ -27,6 +29,7 @@ def repaired(spark, texts):
         (TEXT.replace("2]", "2, ]").replace("null}", "null,}"), ["trailing_comma"]),
         (TEXT.replace("null", "-Infinity"), ["not_a_number"]),
         (TEXT.replace('"', "'").replace("null", "NaN"), ["single_quotes", "not_a_number"]),
+        (TEXT.replace('"tags"', "'tags'").replace('"a,]"', "'a,]'"), ["single_quotes"]),
         (TEXT, []),
     ],
 )
@@ -43,6 +46,28 @@ def test_a_cut_at_any_place_leaves_only_members_that_were_sent_whole(spark):
     assert {len(found) for found in readable} == {1, 2, 3}
 
 
+def test_quotes_inside_single_quotes_keep_their_meaning(spark):
+    document = {"id": 7, "name": "O'Neil", "says": 'a "b"', "both": "it's \"c\", \\"}
+    [(text, _)] = repaired(spark, [repr(document)])
+    assert json.loads(text) == document
+
+
+def test_the_job_stores_no_value_that_was_not_sent(spark, tmp_path):
+    profile = {"id": 5, "name": "Ann, Lee", "age": 64, "height": None, "friends": [11, 12]}
+    sent = {"user_payloads": profile, "account_messages": ACCOUNT | {"is_active": False}}
+    cuts = {feed: list(enumerate(accumulate(json.dumps(one)))) for feed, one in sent.items()}
+    cuts["user_payloads"].append((-1, '{"id":5,"age":NaN,"name":"Ann, Lee","friends":[11,12]}'))
+    for feed in SHAPES:
+        head = (1, 1, None) if feed == "account_messages" else (1,)
+        write_table(tmp_path, feed, [(n, *head, at(0), text) for n, text in cuts.get(feed, [])])
+    rows = malformed_payload_repair(spark, str(tmp_path)).dropna().collect()
+    for row in rows:
+        stored = json.loads(row.record_json)
+        assert row.outcome == "partial" and stored == {key: sent[row.feed][key] for key in stored}
+        assert row.unknown_fields == ",".join(sorted(sent[row.feed].keys() - stored.keys()))
+    assert {"age", "is_active", "age,friends,height,name"} <= {row.unknown_fields for row in rows}
+
+
 def test_a_repeated_key_is_not_guessed_at(spark):
     assert repaired(spark, ['{"a":1,"a":2}', None]) == [('{"a":1,"a":2}', []), (None, [])]
 
