@@ -111,7 +111,7 @@ def account_upsert(
     one, and neither the cut nor the order of the batches matters.
     """
     newest = partial(latest, keys=["account_id"], order=EVENT_ORDER)
-    table = MergedTable(Store(spark, output_dir), "accounts", newest)
+    table = MergedTable(Store(spark, output_dir), "accounts", ["account_id"], newest)
     messages = ACCOUNTS.read(spark, data_dir)
     for period in periods:
         table.merge(account_states(messages.where(within(F.col("received_at"), period))))

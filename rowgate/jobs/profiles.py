@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowgate.functions import documents
@@ -21,7 +21,7 @@ from rowgate.records import PROFILE
 from rowgate.sources.feeds import ARRIVAL_ORDER, USERS, with_document
 from rowgate.sources.store import Store
 
-_PATCHED = [field for field in PROFILE.fields if field.name != "id"]
+_PATCHED = [name for name in PROFILE.field_names if name != "id"]
 _NO_FRIEND = 0
 
 
@@ -45,7 +45,7 @@ def profile_patch_merge(
     twice.
     """
     store = Store(spark, output_dir)
-    table = MergedTable(store, "profiles", combine_patches)
+    table = MergedTable(store, "profiles", ["id"], combine_patches)
     payloads = USERS.read(spark, data_dir)
     for period in periods_between(cuts):
         in_period = within(F.col("received_at"), period)
@@ -55,46 +55,36 @@ def profile_patch_merge(
         with store.commit() as commit:
             table.merge_in(commit, as_patches(batch))
             commit.write("taken", batch.select(*ARRIVAL_ORDER), append=True)
-    return patched_profiles(table.read())
+    return table.read().drop("supplied_at")
 
 
 def as_patches(payloads: DataFrame) -> DataFrame:
-    """Valid payloads in the stored form, where each supplied field remembers when it arrived.
+    """Valid payloads in the stored form: plain profiles, and per field when it was ``supplied_at``.
 
     That is what lets a late batch fill one field of a profile without undoing a newer other one.
     """
     checked = validate_json(payloads, PROFILE, supplied=True).where(is_valid())
-    stamped = {
-        field.name: F.when(
-            F.array_contains("supplied", field.name),
-            F.struct(*ARRIVAL_ORDER, F.col("record")[field.name].alias("value")),
-        )
-        for field in _PATCHED
-    }
-    one = F.lit(1).cast("bigint")
-    return checked.select(
-        "record.id", *named(**stamped, patches=one, updated_at=F.col("received_at"))
-    )
+    arrival = F.struct(*ARRIVAL_ORDER)
+    stamps = {name: F.when(F.array_contains("supplied", name), arrival) for name in _PATCHED}
+    history = _history(stamps, patches=F.lit(1).cast("bigint"), updated_at=F.col("received_at"))
+    return checked.select("record.*", *history)
 
 
 def combine_patches(patches: DataFrame) -> DataFrame:
-    """One patch per user, with the latest supplied value of each field."""
-    newest = {field.name: F.max(field.name) for field in _PATCHED}
+    """One row per user, with the latest supplied value of each field, or else its default."""
+    stamp = F.col("supplied_at")
+    # A default has a null stamp, which sorts before any other.
+    newest = {name: F.max(struct_of(at=stamp[name], value=F.col(name))) for name in _PATCHED}
+    stamps = {name: winner["at"] for name, winner in newest.items()}
     return patches.groupBy("id").agg(
-        *named(**newest, patches=F.sum("patches"), updated_at=F.max("updated_at"))
+        *(winner["value"].alias(name) for name, winner in newest.items()),
+        *_history(stamps, patches=F.sum("patches"), updated_at=F.max("updated_at")),
     )
 
 
-def patched_profiles(patches: DataFrame) -> DataFrame:
-    """Combined patches as plain profiles, with the default for each field that none supplied."""
-    is_set = {field.name: F.isnotnull(field.name) for field in _PATCHED}
-    values = {
-        f.name: F.when(is_set[f.name], F.col(f.name)["value"]).otherwise(F.lit(f.default))
-        for f in _PATCHED
-    }
-    return patches.select(
-        "id", *named(**values, fields_set=names_where(is_set)), "patches", "updated_at"
-    )
+def _history(stamps: dict[str, Column], **totals: Column) -> list[Column]:
+    fields_set = names_where({name: F.isnotnull(stamp) for name, stamp in stamps.items()})
+    return named(fields_set=fields_set, **totals, supplied_at=struct_of(**stamps))
 
 
 @job

@@ -13,6 +13,7 @@ from rowgate.functions.times import periods_between, within
 from rowgate.jobs import job
 from rowgate.operators.dump import dump, leaves
 from rowgate.operators.groups import latest
+from rowgate.operators.merging import replace_keys
 from rowgate.operators.validate import validate_json
 from rowgate.operators.verdicts import accepted, report, store_verdicts
 from rowgate.records import ADDRESS, EMPLOYEE, RESTAURANT
@@ -100,12 +101,12 @@ def sync_restaurants(store: Store, payloads: DataFrame) -> None:
     """Merge one batch of documents into both tables, in a single commit.
 
     A document that is newer than the stored one replaces its outlet's restaurant row and all of its
-    employee rows. An older or repeated one changes nothing.
+    employee rows. An older or repeated one changes nothing. Only the files that hold a changed
+    outlet are rewritten.
     """
     checked = validate_json(payloads.where(F.isnotnull("outlet_id")), RESTAURANT)
     winners = latest(accepted(checked, "outlet_id", *ARRIVAL_ORDER), ["outlet_id"], ARRIVAL_ORDER)
-    has_tables = store.has_table("restaurants")
-    if has_tables:
+    if store.has_table("restaurants"):
         version = F.struct(*ARRIVAL_ORDER)
         stored = store.read("restaurants").select("outlet_id", version.alias("stored"))
         is_newer = F.isnull("stored") | (version > F.col("stored"))
@@ -129,9 +130,7 @@ def sync_restaurants(store: Store, payloads: DataFrame) -> None:
     )
     with store.commit() as commit:
         for table, rows in {"restaurants": restaurants, "employees": employees}.items():
-            if has_tables:
-                rows = rows.unionByName(store.read(table).join(winners, "outlet_id", "left_anti"))
-            commit.write(table, rows)
+            replace_keys(commit, table, winners.select("outlet_id"), rows)
 
 
 @job

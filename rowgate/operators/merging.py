@@ -1,34 +1,30 @@
-"""Upserting batches into a stored table."""
+"""Upserting batches into a stored table, by rewriting only the files that hold their keys."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from rowgate.sources.scratch import materialize, scratch_scope
 from rowgate.sources.store import Commit, Store
 
-_MAX_PARTS = 64
-
 
 @dataclass(frozen=True)
 class MergedTable:
-    """A table that holds ``combine`` of all rows ever merged into it.
-
-    ``combine`` keeps the schema, and gives the same result however its input was cut into parts
-    that were combined before; "the latest row per key" is such a function.
+    """A table that holds ``combine`` of all rows ever merged into it, at every commit.
 
-    Rewriting a large table for every small batch would cost far more than the batch. So beyond
-    ``rewrite_below`` bytes a batch is only added beside the table, and reading combines the parts.
-    They are folded in once they are half the table's size, or many.
+    ``combine`` keeps the schema and works per value of ``keys``, which are never null. It gives the
+    same result however its input was cut into parts that were combined before; "the latest row per
+    key" is such a function.
     """
 
     store: Store
     name: str
+    keys: Sequence[str]
     combine: Callable[[DataFrame], DataFrame]
-    rewrite_below: int = 256 * 1024 * 1024
 
-    def merge(self, rows: DataFrame, batch: str | None = None) -> None:
-        """Merge rows in, all or nothing. A ``batch`` name that was merged before is skipped."""
+    def merge(self, rows: DataFrame, batch: str | int | None = None) -> None:
+        """Merge rows in, all or nothing. A ``batch`` that was merged before is skipped."""
         if batch is not None and self.store.has_batch(batch):
             return
         with self.store.commit(batch) as commit:
@@ -36,15 +32,23 @@ class MergedTable:
 
     def merge_in(self, commit: Commit, rows: DataFrame) -> None:
         """Merge rows in as part of a commit that changes other tables too."""
-        sizes = self.store.part_sizes(self.name)
-        rewrite = bool(sizes) and (
-            sizes[0] < max(self.rewrite_below, 2 * sum(sizes[1:])) or len(sizes) >= _MAX_PARTS
-        )
-        if rewrite:
-            rows = rows.unionByName(self.store.read(self.name))
-        commit.write(self.name, self.combine(rows), append=not rewrite)
+        if not self.store.has_table(self.name):
+            commit.write(self.name, self.combine(rows))
+            return
+        with scratch_scope():
+            changes = materialize(self.combine(rows))
+            touched = commit.withdraw(self.name, changes.select(*self.keys))
+            merged = changes if touched is None else self.combine(changes.unionByName(touched))
+            commit.write(self.name, merged, append=True)
 
     def read(self) -> DataFrame:
         """The table's current rows."""
-        rows = self.store.read(self.name)
-        return self.combine(rows) if len(self.store.part_sizes(self.name)) > 1 else rows
+        return self.store.read(self.name)
+
+
+def replace_keys(commit: Commit, table: str, keys: DataFrame, rows: DataFrame) -> None:
+    """Remove all of a table's rows that have one of ``keys``, and add ``rows`` instead."""
+    touched = commit.withdraw(table, keys)
+    if touched is not None:
+        rows = rows.unionByName(touched.join(keys, keys.columns, "anti"))
+    commit.write(table, rows, append=True)

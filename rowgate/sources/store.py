@@ -4,16 +4,19 @@ Overwriting a Parquet folder destroys the old table before the new one exists, a
 repeats rows when a batch is retried. A store avoids both by never touching a written file::
 
     <store>/000002-9f3c.../table=accepted/part-*.parquet    written by Spark, as usual
-    <store>/_commits/000002.json                            which folders now make up each table
+    <store>/_commits/000002.json                            which files now make up each table
 
 The small JSON file is created last. Whatever a stopped job left without one is never read. A store
-expects one writer at a time. It never deletes what an earlier run wrote;
-:meth:`Store.unused_folders` lists what may go.
+expects one writer at a time. The listed files hold exactly a table's current rows, so any Parquet
+reader can use them. A store never deletes what an earlier run wrote; :meth:`Store.unused_folders`
+lists what may go.
 """
 
 import json
+from collections import defaultdict
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,6 +29,8 @@ from rowgate.sources.scratch import scratch_folder
 
 _COMMITS = "_commits"
 _ROUTE = "table"
+_PARTS_PER_SIZE = 8
+_FILE_BYTES = 128 * 1024 * 1024
 
 
 class Store:
@@ -34,18 +39,15 @@ class Store:
     def __init__(self, spark: SparkSession, path: str | None = None) -> None:
         self.spark = spark
         self.root = Location(spark, path or scratch_folder(spark))
-        self._last_seen = 0
         self._own_folders: list[str] = []
+        self._own_commits: list[int] = []
 
     def read(self, table: str) -> DataFrame:
         """The rows of a table as of the last commit."""
         tables = self._state()["tables"]
         if table not in tables:
             raise LookupError(f"{self.root} has no table {table!r}")
-        entry = tables[table]
-        reader = self.spark.read.format(entry["format"])
-        folders = [f"{self.root}/{part['folder']}" for part in entry["parts"]]
-        return reader.schema(T.StructType.fromJson(entry["schema"])).load(folders)
+        return _read(self.root, tables[table], _paths(tables[table]["parts"]))
 
     def replace(self, table: str, rows: DataFrame, file_format: str = "parquet") -> DataFrame:
         """Make ``rows`` the whole content of one table, and return them as read back."""
@@ -54,27 +56,33 @@ class Store:
         return self.read(table)
 
     @contextmanager
-    def commit(self, batch: str | None = None) -> Iterator["Commit"]:
+    def commit(self, batch: str | int | None = None) -> Iterator["Commit"]:
         """Changes that become visible together when the block ends without an error.
 
-        ``batch`` names the input behind them, for :meth:`has_batch`.
+        ``batch`` names the input behind them, for :meth:`has_batch`. Numbered batches, such as
+        those of a stream, must ascend, and only the last number is kept.
         """
         state = self._state()
         state["number"] += 1
-        if batch is not None:
+        if isinstance(batch, int):
+            state["last_batch"] = batch
+        elif batch is not None:
             state["batches"].append(batch)
         folder = f"{state['number']:06d}-{uuid4().hex[:12]}"
         self._own_folders.append(folder)
         yield Commit(self.root, folder, state["tables"])
         self._commit_file(state["number"]).create_text(json.dumps(state))
+        self._own_commits.append(state["number"])
 
     def has_table(self, table: str) -> bool:
         """Whether any commit has written this table."""
         return table in self._state()["tables"]
 
-    def has_batch(self, batch: str) -> bool:
+    def has_batch(self, batch: str | int) -> bool:
         """Whether a commit for this batch has succeeded."""
-        return batch in self._state()["batches"]
+        state = self._state()
+        is_passed = isinstance(batch, int) and batch <= state.get("last_batch", -1)
+        return is_passed or str(batch) in state["batches"]
 
     def start_run(self) -> int:
         """Record that a job starts on this store, and return the run's number, from 1."""
@@ -84,16 +92,15 @@ class Store:
         return number
 
     def folders(self) -> dict[str, list[str]]:
-        """The folders that make up each table, for readers that do not use this library."""
+        """The paths that make up each table, for readers that do not use this library.
+
+        They are folders, or single files where an upsert has replaced the others of a folder.
+        """
         return {
-            table: [f"{self.root}/{part['folder']}" for part in entry["parts"]]
+            table: [f"{self.root}/{path}" for path in _paths(entry["parts"])]
             for table, entry in self._state()["tables"].items()
         }
 
-    def part_sizes(self, table: str) -> list[int]:
-        """The bytes of each of a table's folders, oldest first; empty if there is no such table."""
-        return [part["bytes"] for part in self._state()["tables"].get(table, {}).get("parts", [])]
-
     def unused_folders(self) -> list[str]:
         """Folders that no table uses: replaced versions, and writes that never committed."""
         used = _used_folders(self._state())
@@ -106,27 +113,26 @@ class Store:
         The grace lets readers of the earlier versions finish.
         """
         oldest_kept = self._state()["number"] - grace
-        if oldest_kept < 1:
+        if not self._commit_file(oldest_kept).exists():
             return
         used = _used_folders(json.loads(self._commit_file(oldest_kept).read_text()))
         for folder in list(self._own_folders):
             if folder not in used and int(folder.split("-")[0]) < oldest_kept:
                 (self.root / folder).delete()
                 self._own_folders.remove(folder)
+        while self._own_commits and self._own_commits[0] < oldest_kept:
+            self._commit_file(self._own_commits.pop(0)).delete()
 
     def _commit_file(self, number: int) -> Location:
         return self.root / f"{_COMMITS}/{number:06d}.json"
 
     def _state(self) -> dict:
-        """The content of the last commit file. The folder is listed only the first time."""
-        if not self._last_seen:
-            stems = (name.removesuffix(".json") for name in (self.root / _COMMITS).names())
-            self._last_seen = max((int(stem) for stem in stems if stem.isdigit()), default=0)
-        while self._commit_file(self._last_seen + 1).exists():
-            self._last_seen += 1
-        if not self._last_seen:
+        """The content of the last commit file."""
+        stems = (name.removesuffix(".json") for name in (self.root / _COMMITS).names())
+        last = max((int(stem) for stem in stems if stem.isdigit()), default=0)
+        if not last:
             return {"number": 0, "batches": [], "tables": {}}
-        return json.loads(self._commit_file(self._last_seen).read_text())
+        return json.loads(self._commit_file(last).read_text())
 
 
 class Commit:
@@ -168,15 +174,75 @@ class Commit:
             schema = T.StructType([routed.schema[name] for name in names])
             self._record(table, schema, "parquet", table in append)
 
+    def withdraw(self, table: str, keys: DataFrame) -> DataFrame | None:
+        """Take the files that hold any of ``keys`` out of a table, and return all of their rows.
+
+        The caller appends what is to stay of them. Only the key columns of the other files are
+        read. Returns None if there is no such file.
+        """
+        entry = self._tables.get(table)
+        if entry is None or not entry["parts"]:
+            return None
+        stored = _read(self._root, entry, _paths(entry["parts"]))
+        file = F.substring_index("_metadata.file_path", "/", -3).alias("_file")
+        holders = stored.select(*keys.columns, file).join(keys, keys.columns, "semi")
+        taken = {unquote(row[0]) for row in holders.select("_file").distinct().collect()}
+        touched_folders = {path.rpartition("/")[0] for path in taken}
+        for part in entry["parts"]:
+            if part["folder"] in touched_folders:
+                names = part.get("files") or _data_files(self._root / part["folder"])
+                part["files"] = [name for name in names if f"{part['folder']}/{name}" not in taken]
+                part["bytes"] = part["bytes"] * len(part["files"]) // len(names)
+        entry["parts"] = [part for part in entry["parts"] if part.get("files") != []]
+        return _read(self._root, entry, sorted(taken)) if taken else None
+
     def _folder_of(self, table: str) -> str:
         return f"{self._folder}/{_ROUTE}={table}"
 
     def _record(self, table: str, schema: T.StructType, file_format: str, append: bool) -> None:
         parts = self._tables.get(table, {}).get("parts", []) if append else []
-        written = self._root / self._folder_of(table)
-        if written.exists():
-            parts.append({"folder": self._folder_of(table), "bytes": written.size()})
-        self._tables[table] = {"format": file_format, "schema": schema.jsonValue(), "parts": parts}
+        entry = {"format": file_format, "schema": schema.jsonValue(), "parts": parts}
+        self._tables[table] = entry
+        self._add_part(entry, self._folder_of(table))
+        self._compact(entry, f"{self._folder}/merged={table}")
+
+    def _add_part(self, entry: dict, folder: str) -> None:
+        if (self._root / folder).exists():
+            entry["parts"].append({"folder": folder, "bytes": (self._root / folder).size()})
+
+    def _compact(self, entry: dict, folder: str) -> None:
+        """Merge parts of about one size once there are many.
+
+        A table thus has a few parts per order of magnitude, and a row is rewritten once for each.
+        """
+        by_size = defaultdict(list)
+        for part in entry["parts"]:
+            by_size[part["bytes"].bit_length() // 3].append(part)
+        crowded = [part for own in by_size.values() if len(own) >= _PARTS_PER_SIZE for part in own]
+        if crowded:
+            files = sum(part["bytes"] for part in crowded) // _FILE_BYTES + 1
+            rows = _read(self._root, entry, _paths(crowded)).coalesce(files)
+            rows.write.format(entry["format"]).save(f"{self._root}/{folder}")
+            entry["parts"] = [part for part in entry["parts"] if part not in crowded]
+            self._add_part(entry, folder)
+
+
+def _paths(parts: Sequence[dict]) -> list[str]:
+    """A part is a whole folder, unless it names the files that are left of it."""
+    return [
+        f"{part['folder']}/{name}".removesuffix("/")
+        for part in parts
+        for name in part.get("files", [""])
+    ]
+
+
+def _data_files(folder: Location) -> list[str]:
+    return [name for name in folder.names() if not name.startswith(("_", "."))]
+
+
+def _read(root: Location, entry: dict, paths: Sequence[str]) -> DataFrame:
+    reader = root.spark.read.format(entry["format"]).schema(T.StructType.fromJson(entry["schema"]))
+    return reader.load([f"{root}/{path}" for path in paths])
 
 
 def _used_folders(state: dict) -> set[str]:

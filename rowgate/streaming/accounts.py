@@ -41,7 +41,7 @@ class AccountIngest(StreamJob):
     def transform(self, rows: DataFrame) -> DataFrame:
         return first_deliveries(with_evidence(validate_json(rows, ACCOUNT), *MESSAGE_KEY))
 
-    def write(self, rows: DataFrame, batch: str) -> None:
+    def write(self, rows: DataFrame, batch: int) -> None:
         with self.store.commit(batch) as commit:
             write_verdicts(commit, rows, MESSAGE_KEY, append=[ACCEPTED, QUARANTINE])
 
@@ -58,6 +58,7 @@ class ErrorWindows(StreamJob):
     """
 
     table = ACCOUNTS.table
+    _WINDOW = ("window_start", "producer_id")
     _COUNTS = ("accepted", "rejected", "faults", "late")
 
     def transform(self, rows: DataFrame) -> DataFrame:
@@ -76,18 +77,18 @@ class ErrorWindows(StreamJob):
         )
         return first_deliveries(messages).drop("message_id")
 
-    def write(self, rows: DataFrame, batch: str) -> None:
+    def write(self, rows: DataFrame, batch: int) -> None:
         self._windows().merge(rows, batch)
 
     def result(self) -> DataFrame:
         return self._windows().read()
 
     def _windows(self) -> MergedTable:
-        return MergedTable(self.store, "windows", self._added_up)
+        return MergedTable(self.store, "windows", self._WINDOW, self._added_up)
 
     def _added_up(self, counts: DataFrame) -> DataFrame:
         sums = [F.sum(name).alias(name) for name in self._COUNTS]
-        return counts.groupBy("window_start", "producer_id").agg(*sums)
+        return counts.groupBy(*self._WINDOW).agg(*sums)
 
 
 class StuckAccounts(StreamJob):
@@ -105,7 +106,7 @@ class StuckAccounts(StreamJob):
             "account_id", event_time(), "message_id", fault_list().alias("errors")
         )
 
-    def write(self, rows: DataFrame, batch: str) -> None:
+    def write(self, rows: DataFrame, batch: int) -> None:
         self._streaks().merge(materialize(rows.distinct()), batch)
 
     def result(self) -> DataFrame:
@@ -124,7 +125,7 @@ class StuckAccounts(StreamJob):
         )
 
     def _streaks(self) -> MergedTable:
-        return MergedTable(self.store, "streaks", self._since_last_valid)
+        return MergedTable(self.store, "streaks", ["account_id"], self._since_last_valid)
 
     @staticmethod
     def _since_last_valid(messages: DataFrame) -> DataFrame:
@@ -142,7 +143,8 @@ class RejectFixMatch(StreamJob):
 
     A stream-to-stream join would pair every rejection of a busy account with every resend. Here
     each rejection only looks up the next valid message. Its outcome is written once the stream has
-    moved past the instant that decides it; until then it waits in the table ``open``.
+    moved past the instant that decides it; until then it waits in the table ``open``. A copy has
+    the arrival time of its original, and so meets it there: no other id has to be remembered.
     """
 
     table = ACCOUNTS.table
@@ -153,12 +155,12 @@ class RejectFixMatch(StreamJob):
 
     def transform(self, rows: DataFrame) -> DataFrame:
         checked = validate_json(rows.where(F.isnotnull("account_id")), ACCOUNT)
-        return first_deliveries(checked.withColumn("is_valid", is_valid()).select(*self._MESSAGE))
+        return checked.withColumn("is_valid", is_valid()).select(*self._MESSAGE)
 
-    def write(self, rows: DataFrame, batch: str) -> None:
-        pool = materialize(rows)
+    def write(self, rows: DataFrame, batch: int) -> None:
         if self.store.has_table("open"):
-            pool = pool.unionByName(self.store.read("open").select(*self._MESSAGE))
+            rows = rows.unionByName(self.store.read("open").select(*self._MESSAGE))
+        pool = materialize(rows.distinct())
         valid, received_at, now = F.col("is_valid"), F.col("received_at"), F.col("now")
         deadline = received_at + hours(1)
         fix = F.when(F.col("next_valid.received_at") <= deadline, F.col("next_valid"))

@@ -38,7 +38,7 @@ class FolderLoader(StreamJob):
         lines = rows.withColumns({"payload": payload, "load_no": F.lit(self.store.start_run())})
         return validate_json(lines, self.contract)
 
-    def write(self, rows: DataFrame, batch: str) -> None:
+    def write(self, rows: DataFrame, batch: int) -> None:
         with self.store.commit(batch) as commit:
             evidence = ["payload", "unreadable_line"]
             write_verdicts(commit, rows, _KEY, evidence, append=[ACCEPTED, QUARANTINE])

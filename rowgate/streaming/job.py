@@ -18,7 +18,8 @@ class StreamJob(ABC):
 
     After a stop Spark repeats the batch that was under way. The commit records the batch's number,
     so one that had already succeeded is not applied again. All progress is kept under
-    ``output_dir``: a new job object on the same folder goes on where the last one ended.
+    ``output_dir``: a new job object on the same folder goes on where the last one ended. Small
+    parts are merged and old versions dropped as it runs, so its bookkeeping does not pile up.
     """
 
     table: ClassVar[str]
@@ -34,8 +35,8 @@ class StreamJob(ABC):
         """The streaming part of the work."""
 
     @abstractmethod
-    def write(self, rows: DataFrame, batch: str) -> None:
-        """Commit one transformed batch under the name ``batch``."""
+    def write(self, rows: DataFrame, batch: int) -> None:
+        """Commit one transformed batch under the number ``batch``."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -63,10 +64,10 @@ class StreamJob(ABC):
         )
 
     def _write_once(self, rows: DataFrame, number: int) -> None:
-        if self.store.has_batch(str(number)):
+        if self.store.has_batch(number):
             # Spark's own state for this batch is saved only if the rows are computed.
             rows.write.format("noop").mode("append").save()
             return
         with scratch_scope():
-            self.write(rows, str(number))
+            self.write(rows, number)
         self.store.discard_own_versions(_VERSIONS_KEPT)

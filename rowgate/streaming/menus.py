@@ -23,7 +23,7 @@ class MenuUpsert(StreamJob):
         checked = validate_json(rows.where(F.isnotnull("outlet_id")), MENU)
         return accepted(checked, "outlet_id", "payload_id", "received_at")
 
-    def write(self, rows: DataFrame, batch: str) -> None:
+    def write(self, rows: DataFrame, batch: int) -> None:
         self._menus().merge(rows, batch)
 
     def result(self) -> DataFrame:
@@ -31,4 +31,4 @@ class MenuUpsert(StreamJob):
 
     def _menus(self) -> MergedTable:
         newest = partial(latest, keys=["outlet_id"], order=ARRIVAL_ORDER)
-        return MergedTable(self.store, "menus", newest)
+        return MergedTable(self.store, "menus", ["outlet_id"], newest)

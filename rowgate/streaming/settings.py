@@ -42,13 +42,12 @@ class SettingsState(StreamJob):
         checked = validate_table(variables, SETTINGS, partial=True)
         return checked.select(DEPLOYMENT, "record.*", is_valid().alias("is_valid"), "changed_at")
 
-    def write(self, rows: DataFrame, batch: str) -> None:
+    def write(self, rows: DataFrame, batch: int) -> None:
         self._settings().merge(rows.withColumn("batch", F.lit(batch).cast("bigint")), batch)
 
     def result(self) -> DataFrame:
         return self._settings().read().drop("batch")
 
     def _settings(self) -> MergedTable:
-        return MergedTable(
-            self.store, "settings", partial(latest, keys=[DEPLOYMENT], order=["batch"])
-        )
+        newest = partial(latest, keys=[DEPLOYMENT], order=["batch"])
+        return MergedTable(self.store, "settings", [DEPLOYMENT], newest)

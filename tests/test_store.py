@@ -77,16 +77,32 @@ def test_reading_an_unknown_table_says_so(store):
         store.read("nothing")
 
 
-@pytest.mark.parametrize("rewrite_below", [0, 2**30])
-def test_merging_gives_the_same_rows_whether_it_rewrites_or_adds(spark, store, rewrite_below):
-    table = MergedTable(store, "t", partial(latest, keys=["id"], order=["version"]), rewrite_below)
-    parts = []
-    for version, size in [(2, 2000), (3, 5), (1, 2000), (4, 1)]:
-        table.merge(spark.range(size).withColumn("version", F.lit(version)), batch=str(version))
-        parts.append(len(store.part_sizes("t")))
+def test_small_batches_rewrite_only_their_files_and_leave_no_stale_row(spark, store):
+    table = MergedTable(store, "t", ["id"], partial(latest, keys=["id"], order=["version"]))
+    store.replace("t", spark.range(0, 2000, 1, 10).withColumn("version", F.lit(2)))
+    original = set(store.read("t").inputFiles())
+    for version, (first, end) in {3: (0, 5), 1: (198, 202), 4: (0, 1), 5: (2000, 2002)}.items():
+        table.merge(spark.range(first, end).withColumn("version", F.lit(version)), str(version))
     table.merge(spark.range(9).withColumn("version", F.lit(9)), batch="3")
-    assert parts == ([1, 1, 1, 1] if rewrite_below else [1, 2, 3, 1])
-    assert sorted(rows_of(table.read().groupBy("version").count())) == [(2, 1995), (3, 4), (4, 1)]
+    assert len(original & set(store.read("t").inputFiles())) == 8
+    for rows in (store.read("t"), spark.read.parquet(*store.folders()["t"])):
+        versions = sorted(rows_of(rows.groupBy("version").count()))
+        assert versions == [(2, 1995), (3, 4), (4, 1), (5, 2)]
+
+
+def test_the_bookkeeping_of_many_batches_levels_off(spark, store):
+    root, peaks = Path(str(store.root)), []
+    for batch in range(200):
+        with store.commit(batch) as commit:
+            commit.write("t", spark.range(batch, batch + 1, 1, 1), append=True)
+        store.discard_own_versions(grace=3)
+        commits = list(root.glob("_commits/*.json"))
+        peaks.append((len(commits), len(list(root.iterdir())), max(commits).stat().st_size))
+    early, late = (list(map(max, zip(*some))) for some in (peaks[:50], peaks[50:]))
+    assert all(after <= 2 * before for before, after in zip(early, late))
+    assert ids(store.read("t")) == list(range(200))
+    restarted = Store(spark, str(root))
+    assert restarted.has_batch(0) and restarted.has_batch(199) and not restarted.has_batch(200)
 
 
 def test_an_invalid_row_stops_a_load_and_is_named_without_its_value(spark, store):
