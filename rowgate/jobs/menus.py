@@ -12,6 +12,7 @@ from rowgate.operators.validate import validate_table
 from rowgate.operators.verdicts import ACCEPTED, QUARANTINE, report, store_verdicts
 from rowgate.records import FOOD, MENU
 from rowgate.sources.feeds import DOCUMENT_KEY, MENUS
+from rowgate.sources.scratch import materialize
 from rowgate.sources.store import Store
 from rowgate.sources.tables import read_foods, read_table
 
@@ -29,8 +30,8 @@ def menu_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 def menu_assemble(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Validate flat food rows on their own, then nest the valid ones under their outlets.
 
-    Foods are joined to the outlets before they are gathered, so however many of them have no
-    outlet, or an unknown one, they never form a list.
+    Foods without a known outlet are dropped first, in a join that adaptive execution can split, and
+    invalid ones are only counted. So all that meets in one task is the finished menu.
     """
     foods = validate_table(read_foods(spark, data_dir).withColumnRenamed("food_name", "name"), FOOD)
     outlets = (
@@ -39,13 +40,13 @@ def menu_assemble(spark: SparkSession, data_dir: str, output_dir: str | None = N
         .dropna()
     )
     menu_order = [F.isnull("line_no"), F.col("line_no"), F.col("food_id")]
-    menus = (
-        outlets.join(foods.select("outlet_id", "food_id", "line_no", "record"), "outlet_id", "left")
-        .groupBy("outlet_id", "name", "location")
-        .agg(
-            nested_list(F.col("record"), menu_order).alias("foods"),
-            (F.count("food_id") - F.count("record")).alias("rejected_foods"),
-        )
+    listed = foods.select("outlet_id", "food_id", "line_no", "record")
+    gathered = materialize(listed.join(outlets, "outlet_id", "semi")).groupBy("outlet_id").agg(
+        nested_list(F.col("record"), menu_order).alias("foods"),
+        (F.count("food_id") - F.count("record")).alias("rejected_foods"),
+    )
+    menus = outlets.join(gathered, "outlet_id", "left").withColumns(
+        {"foods": F.coalesce("foods", F.array()), "rejected_foods": F.zeroifnull("rejected_foods")}
     )
     return Store(spark, output_dir).replace("menus", menus)
 

@@ -38,13 +38,13 @@ ORDER = Record(
 
 @job
 def order_document_check(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, lines_per_row: int = 10_000
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, lines_per_page: int = 10_000
 ) -> DataFrame:
     """Validate each order with its customer and lines, and store the valid ones as nested records.
 
     An order is judged by a digest of its lines, which tasks add up before the shuffle, so only the
-    lines of valid orders are ever nested. An order with more than ``lines_per_row`` lines is stored
-    as several rows, numbered by ``part``, that each hold about that many.
+    lines of valid orders are ever nested. They are stored in order, in pages of
+    ``lines_per_page``; every row has its ``page`` and the order's number of ``pages``.
     """
     key, counts = "o_orderkey", ["line_count", "bad_lines"]
     orders = spread(read_table(spark, data_dir, "orders"))
@@ -67,7 +67,7 @@ def order_document_check(
     order = [F.col("l_linenumber"), F.xxhash64("_metadata.file_path", "_metadata.row_index")]
     valid = judged.where(is_valid()).select(*head)
     with Store(spark, output_dir).commit() as commit:
-        commit.write(ACCEPTED, nest_children(valid, lines, key, "lines", order, lines_per_row))
+        commit.write(ACCEPTED, nest_children(valid, lines, key, "lines", order, lines_per_page))
         commit.write(QUARANTINE, judged.where(~is_valid()))
     return judged.select(key, *counts, *named(errors=fault_list(), is_valid=is_valid()))
 

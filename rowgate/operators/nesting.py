@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from rowgate.functions.columns import let, named, struct_of
 from rowgate.functions.text import captured
-from rowgate.sources.scratch import materialize
+from rowgate.operators.groups import total
+from rowgate.operators.ordered import Ordered
 
 _INDEXES = "_rowgate_indexes"
 
@@ -31,38 +32,31 @@ def nest_children(
     key: str,
     name: str,
     order: Sequence[Column],
-    per_row: int = 10_000,
+    per_page: int = 10_000,
 ) -> DataFrame:
-    """Give each parent the list ``name`` of its children; a parent without any gets an empty list.
+    """Give each parent the list ``name`` of its children, by ``order``, in pages of bounded size.
 
-    No list outgrows a task: a parent with more than ``per_row`` children becomes several rows,
-    numbered by ``part``, of about that many each. The children are dealt out by a hash of
-    ``order``, so those columns should tell them apart.
+    Every row has its ``page``, from 0, and its parent's number of ``pages``. Page ``p`` holds the
+    children from place ``p * per_page`` on, so the pages in turn are the whole ordered list. A
+    parent without children has one empty page. No task ever sorts or gathers all children of a
+    parent.
     """
-    crowded = materialize(
-        children.groupBy(key)
-        .agg(F.ceil(F.count("*") / per_row).alias("parts"))
-        .where(F.col("parts") > 1)
-    )
-    parts = F.coalesce("parts", F.lit(1))
     child = F.struct(*(column for column in children.columns if column != key))
-    dealt = (
-        children.select(key, *named(child=child, place=F.struct(*order)))
-        .join(crowded, key, "left")
-        .select(key, F.pmod(F.xxhash64("place"), parts).alias("part"), "child", "place")
-    )
-    slots = (
-        parents.select(key, F.struct(*parents.columns).alias("parent"))
-        .join(crowded, key, "left")
-        .select(key, F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"), "parent")
+    placed = children.select(key, *named(child=child, place=F.struct(*order)))
+    ordered = Ordered.of(placed.join(parents, key, "semi"), [key], ["place"])
+    lists = (
+        ordered.scan(before={"earlier": total(F.lit(1))})
+        .groupBy(key, F.call_function("div", F.col("earlier"), F.lit(per_page)).alias("page"))
+        .agg(nested_list(F.col("child"), [F.col("place")]).alias("children"))
     )
+    counts = ordered.rows.groupBy(key).agg(F.ceil(F.count("*") / per_page).alias("pages"))
     return (
-        slots.join(dealt, [key, "part"], "left")
-        .groupBy(key, "part")
-        .agg(
-            *named(parent=F.first("parent"), children=nested_list(F.col("child"), [F.col("place")]))
-        )
-        .select("parent.*", "part", F.col("children").alias(name))
+        parents.select(key, F.struct(*parents.columns).alias("parent"))
+        .join(counts, key, "left")
+        .fillna(1, ["pages"])
+        .withColumn("page", F.explode(F.sequence(F.lit(0), F.col("pages") - 1)))
+        .join(lists, [key, "page"], "left")
+        .select("parent.*", "page", "pages", F.coalesce("children", F.array()).alias(name))
     )
 
 

@@ -10,11 +10,11 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rowgate.functions.columns import named, struct_of
-from rowgate.operators.groups import Fold, greatest, least, total
+from rowgate.operators.groups import Fold, total
 from rowgate.sources.scratch import materialize
 
 _SLICE = "_rowgate_slice"
@@ -76,27 +76,69 @@ class Ordered:
         The result has the keys, the state, the order columns of the stretch's first row, ``run_no``
         from 1, ``run_length``, and ``next``: the order columns of the row after it, or null.
         """
-        place, current, one = F.struct(*self.order), F.struct(*state), F.lit(1)
-        starts = self.scan(
-            before={"previous": greatest(struct_of(place=place, state=current))},
-            after={"rows_left": total(one)},
-        ).where(~F.col("previous.state").eqNullSafe(current))
-        rows_left = F.col("rows_left")
-        linked = self.with_rows(starts).scan(
-            before={"runs_before": total(one)},
-            after={"following": least(struct_of(place=place, rows_left=rows_left))},
+        part = [*self.keys, _SLICE]
+        local = materialize(self._runs_per_slice(state))
+        start, following = F.col("start"), F.col("following")
+
+        def shifted(row: Column) -> Column:
+            return row.withField("number", row["number"] + F.col("rows_before"))
+
+        # A slice's first run speaks for it. It may only continue the last run of the slice before.
+        earlier, later = (_preceding(self.keys, [_SLICE], backwards) for backwards in (False, True))
+        continues = F.col("state").eqNullSafe(F.last("last_state").over(earlier))
+        first_start = shifted(F.when(F.col("continues") == 1, following).otherwise(start))
+        key = Window.partitionBy(*self.keys)
+        seams = (
+            local.where(F.col("run_no") == 1)
+            .withColumn("continues", continues.cast("int"))
+            .withColumn("rows_before", F.zeroifnull(F.sum("rows").over(earlier)))
+            .select(
+                *part,
+                "continues",
+                "rows_before",
+                F.sum(F.col("runs") - F.col("continues")).over(earlier).alias("runs_before"),
+                F.min(first_start).over(later).alias("later_start"),
+                F.nullif(F.sum("rows").over(key), "rows").alias("all_rows"),
+            )
+            .where(F.isnotnull("all_rows"))
         )
-        return linked.select(
+        # Only a slice's first and last key can cross its bounds: at most two rows per slice.
+        stitched = local.join(F.broadcast(seams), part, "left")
+        stitched = stitched.fillna(0, ["continues", "rows_before", "runs_before"])
+        after = F.coalesce(shifted(following), "later_start")
+        end = F.coalesce(after["number"], F.coalesce("all_rows", "rows") + 1)
+        return stitched.where(F.col("run_no") > F.col("continues")).select(
             *self.keys,
-            *state,
-            *self.order,
+            "state.*",
+            "start.place.*",
             *named(
-                run_no=F.col("runs_before") + 1,
-                run_length=rows_left - F.coalesce("following.rows_left", F.lit(-1)),
-                next=F.col("following.place"),
+                run_no=F.col("runs_before") + F.col("run_no") - F.col("continues"),
+                run_length=end - shifted(start)["number"],
+                next=after["place"],
             ),
         )
 
+    def _runs_per_slice(self, state: Sequence[str]) -> DataFrame:
+        """The runs of each key within each slice, each with the totals of that part."""
+        part = [*self.keys, _SLICE]
+        within = Window.partitionBy(*part).orderBy("place")
+        whole = within.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        rows = self.rows.select(*part, *named(place=F.struct(*self.order), state=F.struct(*state)))
+        marked = rows.withColumns(
+            {
+                "is_start": ~F.col("state").eqNullSafe(F.lag("state").over(within)),
+                "start": struct_of(number=F.row_number().over(within), place=F.col("place")),
+                "rows": F.count("*").over(whole),
+            }
+        )
+        per_run = {
+            "run_no": F.row_number().over(within),
+            "following": F.lead("start").over(within),
+            "runs": F.count("*").over(whole),
+            "last_state": F.last("state").over(whole),
+        }
+        return marked.where("is_start").withColumns(per_run).drop("is_start", "place")
+
 
 def exact_quantiles(
     rows: DataFrame, keys: Sequence[str], value: str, **shares: Fraction

@@ -28,7 +28,7 @@ def scalar_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nest_children(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nest the valid prices under their outlets. An outlet with very many gets several rows."""
+    """Nest the valid prices under their outlets, in order and in numbered pages."""
     checked = validate_table(read_foods(spark, data_dir), FOOD.only("price"))
     outlets = read_table(spark, data_dir, "outlets").select("outlet_id", "outlet_name")
     prices = accepted(checked, "outlet_id", "food_id")

@@ -294,7 +294,8 @@ def nest_children(tables):
     rows = sorted(_table(tables, "food_rows", _only(FOOD, "price")))
     prices = ({"food_id": key, "price": price} for key, valid, _, price in rows if valid)
     by_outlet = grouped(prices, lambda price: owners[price["food_id"]])
-    return [(r.outlet_id, r.outlet_name, 0, by_outlet[r.outlet_id]) for r in tables.rows("outlets")]
+    for row in tables.rows("outlets"):
+        yield row.outlet_id, row.outlet_name, 0, 1, by_outlet[row.outlet_id]
 
 
 def field_rule(tables):

@@ -105,14 +105,16 @@ def test_a_flood_of_copies_is_thinned_out_before_any_shuffle(spark):
     assert thinned == [-1, -1, 0, 1000, 2000, 3000]
 
 
-def test_a_parent_with_many_children_is_stored_in_parts_that_lose_none(spark):
+def test_a_parents_pages_are_its_whole_list_in_order(spark):
     parents = spark.createDataFrame(
         [(0, "hot"), (1, "small"), (2, "childless")], "key int, name string"
     )
-    children = [(0, step) for step in range(1000)] + [(1, 2), (1, 1), (3, 1), (None, 1)]
-    children = spark.createDataFrame(children, "key int, step int")
-    nested = nest_children(parents, children, "key", "steps", order=[F.col("step")], per_row=100)
-    parts = grouped(nested.select("name", "steps.step").collect(), lambda row: row.name)
-    assert [row.step for row in parts["small"] + parts["childless"]] == [[1, 2], []]
-    sizes = [len(row.step) for row in parts["hot"]]
-    assert sum(sizes) == 1000 and max(sizes) < 200
+    hot = spark.range(25_000).selectExpr("0", "int(id * 7919 % 25000)")
+    few = spark.createDataFrame([(1, 2), (1, 1), (3, 1), (None, 1)], "key int, step int")
+    nested = nest_children(parents, few.union(hot), "key", "steps", order=[F.col("step")])
+    steps = list(range(25_000))
+    assert sorted(nested.select("name", "page", "pages", "steps.step").collect()) == [
+        ("childless", 0, 1, []),
+        *(("hot", page, 3, steps[page * 10_000 :][:10_000]) for page in range(3)),
+        ("small", 0, 1, [1, 2]),
+    ]

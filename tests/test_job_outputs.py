@@ -171,7 +171,7 @@ def test_dropped_foods_are_kept_as_they_were_sent(spark, odd_tables, out):
 
 
 def test_valid_orders_are_stored_with_all_their_lines(spark, odd_tables, out):
-    verdicts = orders.order_document_check(spark, odd_tables.folder, out, lines_per_row=2)
+    verdicts = orders.order_document_check(spark, odd_tables.folder, out, lines_per_page=2)
     nested = Store(spark, out).read("accepted")
     stored = nested.groupBy("o_orderkey").agg(F.sum(F.size("lines")))
     assert_same_rows(stored, rows_of(verdicts.where("is_valid").select("o_orderkey", "line_count")))
@@ -179,6 +179,19 @@ def test_valid_orders_are_stored_with_all_their_lines(spark, odd_tables, out):
     assert Store(spark, out).read("quarantine").count() == verdicts.where("NOT is_valid").count()
 
 
+def test_a_huge_order_is_stored_complete_and_in_order(spark, tmp_path, out):
+    write_table(tmp_path, "customer", [(1, "Made Up", 1, 5.0, None)])
+    write_table(tmp_path, "orders", [(7, 1, "O", 1.0, at(0), None)])
+    lines = [
+        (7, 1, 1, n * 7919 % 25_000, 1.0, 1.0, 0.0, 0.0, "N", "O", at(1)) for n in range(25_000)
+    ]
+    write_table(tmp_path, "lineitem", lines)
+    orders.order_document_check(spark, str(tmp_path), out)
+    stored = Store(spark, out).read("accepted").select("page", "pages", "lines.l_linenumber")
+    numbers = list(range(25_000))
+    assert sorted(rows_of(stored)) == [(n, 3, numbers[n * 10_000 :][:10_000]) for n in range(3)]
+
+
 def test_a_backfill_redoes_a_unit_that_never_reached_the_ledger(spark, odd_tables, tmp_path, out):
     def run(**period):
         return backfill(spark, odd_tables.folder, out, [PEOPLE], **period)
