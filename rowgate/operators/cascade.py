@@ -4,6 +4,9 @@ A row falls in the wave whose number is its distance to the nearest missing id.
 distance shortens its links as it goes. A link to a row with only one or two links is replaced by
 longer links to that row's targets. So a chain of n rows, one-way or mutual, takes about log n
 passes instead of n.
+
+Links are rows ``(node, target, hops)``, so a long list of references is never gathered. A null
+target stands for any missing id. A node whose wave is certain is written once and leaves the loop.
 """
 
 from itertools import count
@@ -12,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowgate.functions.columns import named, struct_of
-from rowgate.sources.scratch import LoopState, materialize
+from rowgate.sources.scratch import LoopState, materialize, scratch_folder
 
 
 def cascade(rows: DataFrame, id_column: str, references: str) -> DataFrame:
@@ -24,57 +27,75 @@ def cascade(rows: DataFrame, id_column: str, references: str) -> DataFrame:
         id_column: unique and never null.
         references: an array of the ids that the row refers to.
     """
-    one, unknown = F.lit(1).cast("bigint"), F.lit(None).cast("bigint")
-    links = F.transform(F.array_distinct(references), lambda id_: struct_of(target=id_, hops=one))
-    start = materialize(rows.select(*named(node=F.col(id_column), wave=unknown, links=links)))
-    nodes, loop = start, LoopState()
-    for number in count(1):
-        nodes = loop.save(_relaxed(nodes, number))
-        if nodes.where("improved").isEmpty():
-            break
+    given = materialize(rows.select(*named(node=F.col(id_column), targets=F.col(references))))
+    edges = given.select("node", F.explode("targets").alias("target"))
+    known = edges.join(given.select("node", "node").toDF("target", "found"), "target", "left")
+    fallen = _waves(known.select("node", *named(target=F.col("found"), hops=F.lit(1).cast("long"))))
 
-    fallen = nodes.where(F.isnotnull("wave")).select("node", "wave")
-    target_waves = nodes.select(*named(target=F.col("node"), fell=F.coalesce("wave", F.lit(-1))))
+    target_waves = given.select("node").join(fallen, "node", "left").fillna(-1, ["wave"])
     blockers = (
-        start.select("node", F.explode("links.target").alias("target"))
-        .join(fallen, "node")
-        .join(target_waves, "target", "left")
+        edges.join(fallen, "node")
+        .join(target_waves.toDF("target", "fell"), "target", "left")
         .where(F.zeroifnull("fell") == F.col("wave") - 1)
-        .groupBy("node")
+        .groupBy("node", "wave")
         .agg(F.min("target").alias("blocked_by"))
     )
-    return nodes.join(blockers, "node", "left").select(
+    return given.join(blockers, "node", "left").select(
         F.col("node").alias(id_column), "wave", "blocked_by"
     )
 
 
-def _relaxed(nodes: DataFrame, number: int) -> DataFrame:
-    """One pass: take over what each link's target knows, then lengthen or drop the link.
+def _waves(links: DataFrame) -> DataFrame:
+    """``(node, wave)`` of the nodes that can reach a null target."""
+    folder, link_state, node_state = scratch_folder(links.sparkSession), LoopState(), LoopState()
+    links = link_state.save(_shortest(links.withColumn("is_new", F.lit(True))))
+    for number in count(1):
+        # By now every path of up to `number` hops has been seen.
+        nodes = node_state.save(_summaries(links, certain_up_to=number + 1))
+        is_last = nodes.where("improved").count() == 0
+        done = nodes.where(F.col("is_settled") | F.lit(is_last)).select("node", "wave").dropna()
+        done.write.mode("append").parquet(folder)
+        settled = links.sparkSession.read.schema(done.schema).parquet(folder)
+        if is_last:
+            return settled
+        links = link_state.save(_shortest(_relaxed(links, nodes.where("NOT is_settled"), settled)))
+
 
-    Both sides of the join are plain scans, so adaptive execution can split a popular target.
-    """
-    degree = F.size("links")
-    summary = struct_of(wave=F.col("wave"), degree=degree, links=F.slice("links", 1, 2))
-    targets = nodes.select(*named(target=F.col("node"), next=summary))
+def _summaries(links: DataFrame, certain_up_to: int) -> DataFrame:
+    """Per node: its best ``wave`` so far, its ``degree``, and its links if it has at most two."""
+    is_end = F.isnull("target")
+    link = F.when(~is_end, F.struct("target", "hops"))
+    summaries = links.groupBy("node").agg(
+        F.min(F.when(is_end, F.col("hops"))).alias("wave"),
+        F.count("target").alias("degree"),
+        F.array(F.min(link), F.max(link)).alias("links"),
+        F.bool_or(is_end & F.col("is_new")).alias("improved"),
+    )
+    is_certain = F.coalesce(F.col("wave") <= certain_up_to, F.lit(False))
+    return summaries.withColumn("is_settled", is_certain | (F.col("degree") == 0))
+
+
+def _relaxed(links: DataFrame, unsettled: DataFrame, settled: DataFrame) -> DataFrame:
+    """One pass: take over what each link's target knows, then lengthen, keep or drop the link."""
+    nodes = unsettled.unionByName(settled, allowMissingColumns=True)
+    targets = nodes.select(*named(target=F.col("node"), next=F.struct("wave", "degree", "links")))
     hops, next_ = F.col("hops"), F.col("next")
-    offer = F.when(F.isnull(next_), hops).otherwise(F.try_add(hops, next_["wave"]))
+    same = F.array(F.struct("target", "hops"))
+    offer = struct_of(target=F.lit(None), hops=F.try_add(hops, next_["wave"]))
     # A link that keeps doubling in a circle overflows to null hops, and then leads nowhere.
     longer = F.transform(next_["links"], lambda to: to.withField("hops", F.try_add(hops, to.hops)))
     # Only a row with at most two links may gain any, so the graph cannot grow dense.
-    can_skip = (next_["degree"] <= 1) | ((next_["degree"] == 2) & (F.col("degree") <= 2))
-    onward = F.when(can_skip, longer).when(F.isnotnull(next_), F.array(F.struct("target", "hops")))
-    gathered = (
-        nodes.select("node", degree.alias("degree"), F.inline("links"))
-        .join(targets, "target", "left")
-        .select("node", *named(offer=offer, onward=onward))
-        .unionByName(nodes.select("node", "wave"), allowMissingColumns=True)
-        .groupBy("node")
-        .agg(*named(known=F.min("wave"), offer=F.min("offer"), onward=F.collect_list("onward")))
-    )
-    wave = F.least("known", "offer")
-    useful = F.filter(F.array_distinct(F.flatten("onward")), lambda to: to.target != F.col("node"))
-    # By now every path of up to `number` hops has been seen, so such a wave cannot improve.
-    links = F.when(wave <= number + 1, F.array()).otherwise(useful)
-    return gathered.select(
-        "node", *named(wave=wave, links=links, improved=~wave.eqNullSafe(F.col("known")))
-    )
+    can_skip = (next_["degree"] == 1) | ((next_["degree"] == 2) & (F.col("degree") <= 2))
+    onward = F.when(F.isnull(next_["degree"]), F.array()).when(can_skip, longer).otherwise(same)
+    informed = links.join(unsettled.select("node", "degree"), "node").join(targets, "target")
+    found = informed.select("node", F.inline(F.concat(F.array(offer), onward)), F.lit(True))
+    before = unsettled.select("node", F.lit(None), "wave", F.lit(False))
+    return found.union(before).toDF("node", "target", "hops", "is_new")
+
+
+def _shortest(links: DataFrame) -> DataFrame:
+    """Each node's shortest link to each target. It ``is_new`` if no old one is as short."""
+    useful = links.where(F.isnotnull("hops") & ~F.col("node").eqNullSafe(F.col("target")))
+    old = F.min(F.when(~F.col("is_new"), F.col("hops")))
+    shortest = named(hops=F.min("hops"), is_new=~F.min("hops").eqNullSafe(old))
+    return useful.groupBy("node", "target").agg(*shortest)

@@ -4,6 +4,7 @@ import random
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql import functions as F
 
 from rowgate.operators import cascade, expansion
 from rowgate.sources.scratch import LoopState
@@ -20,7 +21,7 @@ def check_cascade(spark, links):
     """Compare with the model, and return the number of passes."""
     rows = spark.createDataFrame(list(links.items()), "id bigint, friends array<bigint>")
     removed = fallen(links)
-    with counting_passes() as passes:
+    with patch.object(cascade, "_summaries", side_effect=cascade._summaries) as passes:
         result = cascade.cascade(rows, "id", "friends")
     assert_same_rows(result, [(node, *removed.get(node, (None, None))) for node in links])
     return passes.call_count
@@ -48,6 +49,15 @@ def test_a_long_chain_of_mutual_links_falls_in_few_passes(spark):
     assert check_cascade(spark, {node: [node - 1, node + 1] for node in range(1000)}) < 16
 
 
+def test_one_row_may_refer_to_very_many(spark):
+    friends = F.when(F.col("id") == 0, F.sequence(F.lit(1), F.lit(200_000))).otherwise(
+        F.when(F.col("id") % 50_000 == 0, F.array(F.lit(-1))).otherwise(F.array(F.lit(0)))
+    )
+    result = cascade.cascade(spark.range(200_001).withColumn("friends", friends), "id", "friends")
+    waves = result.groupBy("wave", "blocked_by").count()
+    assert_same_rows(waves, [(1, -1, 4), (2, 50_000, 1), (3, 0, 199_996)])
+
+
 def test_circles_stay_while_a_chain_that_points_into_them_falls(spark):
     chain = {node: [node + 1, 200] for node in range(70)}
     circle = {200 + step: [200 + (step + 1) % 6] for step in range(6)}
