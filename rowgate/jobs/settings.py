@@ -7,7 +7,7 @@ incomplete deployment is reported with its faults only, never with its values.
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rowgate.contracts import TEXT, Field, Record
+from rowgate.contracts import BOOLEAN, DOUBLE, INTEGER, TEXT, Field, Json, ListOf, Record, gt
 from rowgate.contracts.types import EXTRA_POLICIES
 from rowgate.functions.columns import named, struct_of
 from rowgate.functions.text import sorted_list
@@ -21,7 +21,13 @@ from rowgate.operators.validate import validate_table
 from rowgate.operators.verdicts import report, store_verdicts
 from rowgate.sources.store import Store
 from rowgate.sources.tables import read_table
-from rowgate.sources.variables import file_assignments, process_assignments
+from rowgate.sources.variables import (
+    file_assignments,
+    file_variables,
+    process_assignments,
+    read_settings_files,
+    secret_assignments,
+)
 
 DEPLOYMENT = "deployment_id"
 
@@ -37,6 +43,16 @@ SETTINGS = Record(
 SERVICE_KEYS = SETTINGS.only("service_name", "auth_key", "api_key")
 FILE_SETTINGS = SERVICE_KEYS.with_field("auth_key", alias="my_auth_key")
 CREDENTIALS = SETTINGS.only("auth_key", "api_key").with_field("auth_key", reads="my_auth_key")
+RUNTIME_OPTIONS = Record(
+    "RuntimeOptions",
+    [
+        Field("workers", INTEGER.where(gt(0))),
+        Field("timeout_seconds", DOUBLE, default=30.0),
+        Field("debug", BOOLEAN, default=False),
+        Field("allowed_hosts", Json(ListOf(TEXT))),
+        Field("ports", Json(ListOf(INTEGER)), default=[]),
+    ],
+)
 
 
 def read_layers(spark: SparkSession, data_dir: str, with_files: bool = True) -> Layers:
@@ -73,6 +89,59 @@ def settings_load_with_file(
     return _stored(read_layers(spark, data_dir).load(FILE_SETTINGS), output_dir)
 
 
+@job
+def settings_load_with_secrets(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Build each deployment's settings from its process, its settings file and its mounted secrets.
+
+    The first of these that sets a name wins. Each field comes with its origin, which is ``default``
+    or ``missing`` if none does.
+    """
+    secrets = secret_assignments(read_table(spark, data_dir, "secret_files"), position="file_id")
+    layers = Layers(DEPLOYMENT, **read_layers(spark, data_dir).layers, secret=secrets)
+    values, origins = {}, {}
+    for field in FILE_SETTINGS.fields:
+        (name,) = field.input_keys
+        setting = F.max(F.when(F.col("var_name") == name, F.struct("origin", "var_value")))
+        if_unset = F.lit("missing" if field.is_required else "default")
+        values[name] = setting["var_value"]
+        origins[f"{field.name}_origin"] = F.coalesce(setting["origin"], if_unset)
+    merged = layers.variables(list(values)).groupBy(DEPLOYMENT).agg(*named(**values, **origins))
+    checked, store = validate_table(merged, FILE_SETTINGS), Store(spark, output_dir)
+    stored = report(store_verdicts(store, checked, [DEPLOYMENT, *origins], evidence=[]), "*")
+    return stored.select(DEPLOYMENT, "errors", *FILE_SETTINGS.field_names, *origins)
+
+
+@job
+def settings_load_typed(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Convert each deployment's runtime variables to numbers, flags and lists sent as JSON."""
+    runtime = process_assignments(read_table(spark, data_dir, "runtime_vars"))
+    return _stored(Layers(DEPLOYMENT, runtime=runtime).load(RUNTIME_OPTIONS), output_dir)
+
+
+@job
+def settings_folder_import(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Import a fleet's collected folders into the table ``files``, with one row for every file.
+
+    Here ``data_dir`` holds a folder per deployment, named by its id. The ``variables`` of its
+    ``.env`` are the file's assignments, and a file below ``secrets`` is one variable. Any other
+    file has null there, as has ``deployment_id`` for a folder whose name is no number.
+    """
+    files = secret_assignments(read_settings_files(spark, data_dir))
+    path = F.col("file_path")
+    variables = F.when(path == ".env", file_variables(F.col("file_text"))).when(
+        path.startswith("secrets/"), F.array(F.struct("var_name", "var_value"))
+    )
+    deployment = F.col("folder_name").try_cast("bigint").alias(DEPLOYMENT)
+    imported = files.select(deployment, path, "size_bytes", variables.alias("variables"))
+    return Store(spark, output_dir).replace("files", imported)
+
+
 @job
 def settings_credentials_load(
     spark: SparkSession, data_dir: str, output_dir: str | None = None

@@ -4,11 +4,16 @@ All come out as *assignments*, the input of :class:`rowgate.operators.settings.L
 ``var_name`` in lower case, a ``var_value``, and a ``position`` by which a later one wins.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowgate.functions.columns import named
+from rowgate.functions.columns import let, named, struct_of
 from rowgate.functions.text import ascii_lower
+from rowgate.sources.folders import Location
+from rowgate.sources.task_files import expand_rows, list_folder, open_file
 
 NAME = "[A-Za-z_][A-Za-z0-9_]*+"
 
@@ -17,28 +22,49 @@ _ASSIGNMENT = rf"""{_HEAD} *+(?:"[^"]*+"|'[^']*+'|(?!["']))"""
 _QUOTED_VALUE = rf"""(?s){_HEAD} *+(["'])(.*?)\2"""
 _BARE_VALUE = rf"(?s){_HEAD}(.*?)(?: #|\z)"
 _BLANK_OR_COMMENT = r"^ *+(?:#|\z)"
+_FOLDERS_PER_TASK = 2000
+_FILES = "folder_name string, file_path string, file_name string, size_bytes long, file_text string"
 
 
-def read_settings_files(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
-    """The files at a path or glob, whole: their ``folder_name``, ``file_name`` and ``file_text``.
+def read_settings_files(spark: SparkSession, root: str, encoding: str = "UTF-8") -> DataFrame:
+    """Every file in the folders below ``root``, whatever its name.
 
-    Spark skips names that start with a dot, so collect a ``.env`` file as ``settings.env``.
+    Per file: ``folder_name``, the folder directly below the root; ``file_path`` within that;
+    ``file_name``, ``size_bytes`` and ``file_text``, in which undecodable bytes are U+FFFD. Spark's
+    own readers skip names that start with a dot or an underscore, so tasks list and read the
+    folders.
     """
-    steps = F.split("path", "/")
-    return spark.read.load(path, format="binaryFile").select(
-        F.element_at(steps, -2).alias("folder_name"),
-        F.element_at(steps, -1).alias("file_name"),
-        F.decode("content", encoding).alias("file_text"),
-    )
+    root = Location(spark, root).qualified()
+    names = [name for name, is_file in list_folder(root) if not is_file]
+    tasks = max(spark.sparkContext.defaultParallelism, len(names) // _FOLDERS_PER_TASK)
+    folders = spark.createDataFrame(pa.table({"folder_name": pa.array(names, pa.string())}))
+
+    def files(folder_name: str) -> Iterator[dict]:
+        for path, is_file in list_folder(f"{root}/{folder_name}", recursive=True):
+            if is_file:
+                with open_file(f"{root}/{folder_name}/{path}") as file:
+                    content = file.read()
+                yield {
+                    "folder_name": folder_name,
+                    "file_path": path,
+                    "file_name": path.rpartition("/")[2],
+                    "size_bytes": len(content),
+                    "file_text": content.decode(encoding, errors="replace"),
+                }
 
+    return expand_rows(folders.repartition(tasks), files, _FILES)
 
-def secret_assignments(files: DataFrame) -> DataFrame:
-    """Secrets as containers mount them: a file's name is the variable, and its text the value."""
+
+def secret_assignments(files: DataFrame, position: str = "file_name") -> DataFrame:
+    """Secrets as containers mount them: a file's name is the variable, and its text the value.
+
+    A file without text was unreadable, and assigns nothing.
+    """
     return files.withColumns(
         {
-            "var_name": ascii_lower(F.col("file_name")),
+            "var_name": F.when(F.isnotnull("file_text"), ascii_lower(F.col("file_name"))),
             "var_value": F.btrim("file_text", F.lit(" \t\r\n")),
-            "position": F.col("file_name"),
+            "position": F.col(position),
         }
     )
 
@@ -50,24 +76,31 @@ def file_assignments(files: DataFrame, column: str = "file_text") -> DataFrame:
     lines are neither blank nor a comment. A file without text still gives one row, so that whoever
     owns it is not lost.
     """
-    lines = F.split(F.coalesce(column, F.lit("")), r"\r?\n|\r\z")
     line = F.col("line")
-    is_assignment = line.rlike(_ASSIGNMENT)
-    value = F.when(line.rlike(_QUOTED_VALUE), F.regexp_extract(line, _QUOTED_VALUE, 3)).otherwise(
-        F.trim(F.regexp_extract(line, _BARE_VALUE, 2))
-    )
+    is_junk = ~line.rlike(_ASSIGNMENT) & ~line.rlike(_BLANK_OR_COMMENT)
     owner = [name for name in files.columns if name != column]
-    return files.select(*owner, F.posexplode(lines).alias("index", "line")).select(
-        *owner,
-        *named(
-            var_name=F.when(is_assignment, ascii_lower(F.regexp_extract(line, _HEAD, 1))),
-            var_value=F.when(is_assignment, value),
-            position=F.col("index") + 1,
-            is_junk=~is_assignment & ~line.rlike(_BLANK_OR_COMMENT),
-        ),
+    return files.select(*owner, F.posexplode(_lines(F.col(column))).alias("index", "line")).select(
+        *owner, *named(**_assignment(line), position=F.col("index") + 1, is_junk=is_junk)
     )
 
 
+def file_variables(text: Column) -> Column:
+    """The last assignment of each name in a file, as ``(var_name, var_value)`` in name order."""
+
+    def entry(line: Column, index: Column) -> Column:
+        name, value = _assignment(line).values()
+        return struct_of(var_name=name, age=-index, var_value=value)
+
+    def newest(entries: Column) -> Column:
+        def is_first(one: Column, place: Column) -> Column:
+            return ~one["var_name"].eqNullSafe(F.get(entries, place - 1)["var_name"])
+
+        return F.transform(F.filter(entries, is_first), lambda one: one.dropFields("age"))
+
+    # Lines without a name sort first, and so never differ from the entry before them.
+    return let(F.sort_array(F.transform(_lines(text), entry)), newest)
+
+
 def process_assignments(log: DataFrame) -> DataFrame:
     """The rows of a variable log, in which a null value unsets its name."""
     return log.withColumns(
@@ -76,3 +109,19 @@ def process_assignments(log: DataFrame) -> DataFrame:
             "position": F.struct("set_at", "assignment_id"),
         }
     )
+
+
+def _lines(text: Column) -> Column:
+    return F.split(F.coalesce(text, F.lit("")), r"\r?\n|\r\z")
+
+
+def _assignment(line: Column) -> dict[str, Column]:
+    """``var_name`` and ``var_value`` of a line; both null unless it is an assignment."""
+    is_assignment = line.rlike(_ASSIGNMENT)
+    value = F.when(line.rlike(_QUOTED_VALUE), F.regexp_extract(line, _QUOTED_VALUE, 3)).otherwise(
+        F.trim(F.regexp_extract(line, _BARE_VALUE, 2))
+    )
+    return {
+        "var_name": F.when(is_assignment, ascii_lower(F.regexp_extract(line, _HEAD, 1))),
+        "var_value": F.when(is_assignment, value),
+    }

@@ -4,7 +4,15 @@ import re
 from collections import defaultdict
 from itertools import groupby
 
-from tests.brute_force.reading import error_text, lower
+from tests.brute_force.reading import (
+    ABSENT,
+    MALFORMED,
+    Part,
+    error_text,
+    lower,
+    parse,
+    read_part,
+)
 from tests.brute_force.tables import grouped
 
 _KEYS = {"auth_key": ["auth_key"], "api_key": ["my_api_key"], "url": ["env1", "env2"]}
@@ -30,8 +38,8 @@ def _lines(text):
             yield number, *_assignment(line)
 
 
-def _logs(tables):
-    in_order = sorted(tables.rows("env_vars"), key=lambda row: (row.set_at, row.assignment_id))
+def _logs(tables, table="env_vars"):
+    in_order = sorted(tables.rows(table), key=lambda row: (row.set_at, row.assignment_id))
     return grouped(in_order, lambda row: row.deployment_id)
 
 
@@ -69,6 +77,65 @@ def settings_load(tables, prefix=""):
         yield owner, *_verdict(_fields(_current(log), _KEYS, prefix))
 
 
+def settings_load_typed(tables):
+    parts = {
+        "workers": Part("int", (("gt", lambda workers: workers > 0),)),
+        "timeout_seconds": Part("double", default=30.0),
+        "debug": Part("bool", default=False),
+        "allowed_hosts": Part(["text"]),
+        "ports": Part(["int"], default=[]),
+    }
+    for owner, log in _logs(tables, "runtime_vars").items():
+        values, faults = [], []
+        for name, part in parts.items():
+            value = _current(log).get(name, ABSENT)
+            if isinstance(part.shape, list) and value is not ABSENT:
+                value = parse(value)
+            if value is MALFORMED:
+                faults.append((name, "json"))
+            else:
+                values.append(read_part(value, part, (name,), faults))
+        yield owner, error_text(faults), *([None] * len(parts) if faults else values)
+
+
+def _readable_secrets(tables):
+    rows = [row for row in tables.rows("secret_files") if row.file_text is not None]
+    return sorted(rows, key=lambda row: row.file_id)
+
+
+def settings_load_with_secrets(tables):
+    found = {row.deployment_id: {} for row in tables.rows("secret_files")}
+    for row in _readable_secrets(tables):
+        found[row.deployment_id][lower(row.file_name)] = row.file_text.strip(" \t\r\n"), "secret"
+    for owner, process, file in layers(tables):
+        for origin, variables in {"file": file, "process": process}.items():
+            found.setdefault(owner, {}).update({k: (v, origin) for k, v in variables.items()})
+    for owner, variables in found.items():
+        fields = {
+            "service_name": variables.get("service_name", ("default", "default")),
+            "auth_key": variables.get("my_auth_key", (None, "missing")),
+            "api_key": variables.get("my_api_key", (None, "missing")),
+        }
+        values = {name: value for name, (value, _) in fields.items()}
+        yield owner, *_verdict(values), *(origin for _, origin in fields.values())
+
+
+def imported_folders(tables):
+    """What importing gives once the tables' files lie in one folder per deployment."""
+    files = {}
+    for row in tables.rows("env_files"):
+        if row.file_text is not None:
+            variables = {name: value for _, name, value in _lines(row.file_text) if name}
+            files[row.deployment_id, ".env"] = row.file_text, variables
+    for row in _readable_secrets(tables):
+        if re.fullmatch(r"[A-Za-z0-9._-]{1,100}", row.file_name) and row.file_name.strip("."):
+            variables = {lower(row.file_name): row.file_text.strip(" \t\r\n")}
+            files[row.deployment_id, f"secrets/{row.file_name}"] = row.file_text, variables
+    for place, (text, variables) in files.items():
+        entries = [{"var_name": name, "var_value": variables[name]} for name in sorted(variables)]
+        yield *place, len(text.encode()), entries
+
+
 def settings_load_prefixed(tables):
     return settings_load(tables, "production_")
 

@@ -4,9 +4,11 @@ import math
 import re
 from dataclasses import dataclass
 from decimal import Decimal
+from pathlib import Path
 from typing import Any
 
 from pyspark.sql import Row
+from pyspark.sql.types import StructType
 
 from tests.brute_force.reading import Number, parse
 
@@ -67,6 +69,13 @@ def _same(actual, expected):
     return actual == expected and isinstance(actual, bool) == isinstance(expected, bool)
 
 
+def assert_promised_columns(frame, job):
+    """Fail unless the DataFrame has the names, types and order that the job promises."""
+    lines = Path(__file__).with_name("job_columns.txt").read_text().splitlines()
+    promised = dict(line.split(": ", 1) for line in lines if not line.startswith("#"))
+    assert frame.schema.simpleString() == StructType.fromDDL(promised[job]).simpleString()
+
+
 def assert_same_rows(frame, expected):
     """Fail unless the DataFrame has exactly the expected tuples."""
     actual, expected = rows_of(frame), list(map(tuple, expected))

@@ -2,9 +2,10 @@
 
 from rowgate import report
 from rowgate.contracts import BOOLEAN, INTEGER, TEXT, Field, Json, ListOf, Record
+from rowgate.jobs.settings import settings_folder_import
 from rowgate.operators.settings import Layers
 from rowgate.sources.variables import file_assignments, read_settings_files, secret_assignments
-from tests.compare import assert_same_rows
+from tests.compare import assert_promised_columns, assert_same_rows
 
 SERVER = Record(
     "Server",
@@ -18,21 +19,42 @@ SERVER = Record(
 )
 
 
+def lay_out(root, texts, encoding="utf-8"):
+    for name, text in texts.items():
+        (root / name).parent.mkdir(parents=True, exist_ok=True)
+        (root / name).write_bytes(text.encode(encoding))
+
+
+def test_the_import_skips_no_file_for_its_name(spark, tmp_path):
+    texts = {"1/.env": "B=1\njunk\nA=é\nb=2", "1/secrets/_TOKEN": " made-up\n", "2/.env": ""}
+    lay_out(tmp_path, texts | {"2/secrets/.x.crc": "", "other/notes": "?"})
+    imported = settings_folder_import(spark, str(tmp_path))
+    assert_promised_columns(imported, "settings_folder_import")
+    assert_same_rows(
+        imported.selectExpr("* EXCEPT (variables)", "map_from_entries(variables)"),
+        [
+            (1, ".env", 17, {"a": "é", "b": "2"}),
+            (1, "secrets/_TOKEN", 9, {"_token": "made-up"}),
+            (2, ".env", 0, {}),
+            (2, "secrets/.x.crc", 0, {".x.crc": ""}),
+            (None, "notes", 1, None),
+        ],
+    )
+
+
 def test_files_and_secrets_are_layers_of_one_typed_record(spark, tmp_path):
     texts = {
-        "files/east/settings.env": "APP_NAME='Café'\r\napp_debug=yes\nAPP_PORTS=[1, 2] # both",
-        "files/west/settings.env": "APP_NAME=west\nAPP_TOKEN=from-file",
-        "files/north/settings.env": "APP_PORTS=[1,",
+        "files/east/.env": "APP_NAME='Café'\r\napp_debug=yes\nAPP_PORTS=[1, 2] # both",
+        "files/west/.env": "APP_NAME=west\nAPP_TOKEN=from-file",
+        "files/north/.env": "APP_PORTS=[1,",
         "secrets/east/APP_TOKEN": "made-up-token\n",
         "secrets/west/app_token": "hidden",
     }
-    for name, text in texts.items():
-        (tmp_path / name).parent.mkdir(parents=True)
-        (tmp_path / name).write_bytes(text.encode("latin-1"))
+    lay_out(tmp_path, texts, "latin-1")
     layers = Layers(
         "folder_name",
-        file=file_assignments(read_settings_files(spark, f"{tmp_path}/files/*", "ISO-8859-1")),
-        secret=secret_assignments(read_settings_files(spark, f"{tmp_path}/secrets/*")),
+        file=file_assignments(read_settings_files(spark, f"{tmp_path}/files", "ISO-8859-1")),
+        secret=secret_assignments(read_settings_files(spark, f"{tmp_path}/secrets")),
     )
     assert_same_rows(
         report(layers.load(SERVER), "folder_name"),
