@@ -2,12 +2,23 @@
 
 from collections import Counter
 
-from tests.brute_force.reading import MALFORMED, field_path, kind, lower, read
+from tests.brute_force.reading import (
+    ABSENT,
+    MALFORMED,
+    Part,
+    error_text,
+    field_path,
+    kind,
+    lower,
+    read,
+    read_part,
+)
 from tests.brute_force.tables import (
     ACCOUNT,
     EMPLOYEE,
     MENU,
     OWNER,
+    PARTNER_SHAPES,
     PROFILE,
     RESTAURANT,
     SHAPES,
@@ -119,3 +130,114 @@ def contract_draft(tables):
                 nullable = 100 * kinds.pop("null", 0) >= 2 * len(found)
                 required = 100 * len(found) >= 95 * len(objects)
                 yield feed, key, len(found), *_most_common(kinds), required, nullable
+
+
+def _draft_faults(document, fields):
+    if not isinstance(document, dict):
+        return [("$", "type")]
+    scalars = {"string": "text", "integer": "int", "float": "double", "boolean": "bool"}
+    faults = []
+    for _, key, _, usual, _, required, nullable in fields:
+        value = document.get(key, ABSENT)
+        if usual in scalars or value is None or value is ABSENT:
+            part = Part(scalars.get(usual), (), ABSENT if required else None, nullable)
+            read_part(value, part, (key,), faults)
+        elif usual not in (None, kind(value)):
+            faults.append((key, "type"))
+    return faults
+
+
+def contract_draft_trial(tables):
+    drafts = grouped(contract_draft(tables), lambda row: row[0])
+    outcomes = ["both_valid", "only_declared_valid", "only_draft_valid", "both_rejected"]
+    verdicts = []
+    for r in tables.records:
+        if r.feed != "staff_payloads":
+            drafted = {f"{path}:{code}" for path, code in _draft_faults(r.document, drafts[r.feed])}
+            declared = {f"{field_path(path)}:{code}" for path, code in r.reading.faults}
+            labels = set() if drafted and declared else drafted | declared
+            verdicts.append((r.feed, outcomes[2 * bool(declared) + bool(drafted)], r.id, labels))
+    for key, rows in grouped(verdicts, lambda row: row[:2]).items():
+        top = _most_common(Counter(label for row in rows for label in row[3]))
+        yield *key, len(rows), min(row[2] for row in rows), *top
+
+
+def contract_catalog_publish(tables):
+    types = {"int": "integer", "double": "number", "money": "number", "bool": "boolean"}
+    limits = {
+        "account_messages": {
+            "username": (3, 10),
+            "age": (0, 120),
+            "height": (0, None),
+            "favorite_numbers": (1, None),
+        },
+        "user_payloads": {"age": (18, None), "height": (50, 300)},
+        "restaurant_payloads": {"employees": (2, None), "number_of_seats": (0, None)},
+    }
+    limit_codes = {"gt", "ge", "le", "min_length", "max_length", "min_items"}
+
+    def declared(shape, values, prefix=""):
+        parts = {"*": Part(shape[0])} if isinstance(shape, list) else shape
+        for step, part in parts.items():
+            inside = [one for value in values for one in (value if step == "*" else [value[step]])]
+            inside = [one for one in inside if one is not None]
+            yield prefix + step, part, len(inside)
+            if not isinstance(part.shape, str):
+                yield from declared(part.shape, inside, f"{prefix}{step}.")
+
+    for feed, shape in SHAPES.items():
+        readings = [r.reading for r in tables.feed(feed)]
+        for path, part, count in declared(shape, [one.partial for one in readings if one.valid]):
+            is_scalar = isinstance(part.shape, str)
+            json_type = types.get(part.shape, "string") if is_scalar else kind(part.shape)
+            codes = [{c for p, c in one.faults if field_path(p) == path} for one in readings]
+            bounds = limits.get(feed, {}).get(path, (None, None))
+            counts = count, sum(map(bool, codes)), sum(bool(own & limit_codes) for own in codes)
+            yield feed, path, json_type, part.default is ABSENT, part.nullable, *bounds, *counts
+
+
+def _undeclared(value, shape, prefix=""):
+    """The paths of the keys that their own record does not declare."""
+    if isinstance(value, list) and isinstance(shape, list):
+        for index, item in enumerate(value):
+            yield from _undeclared(item, shape[0], f"{prefix}{index}.")
+    elif isinstance(value, dict) and isinstance(shape, dict):
+        for key, member in value.items():
+            if key in shape:
+                yield from _undeclared(member, shape[key].shape, f"{prefix}{key}.")
+            else:
+                yield prefix + key
+
+
+def nested_extra_keys_forbid(tables):
+    shapes = {"restaurant_payloads": RESTAURANT, "menu_payloads": MENU} | PARTNER_SHAPES
+    for source, shape in shapes.items():
+        for r in tables.feed(source):
+            extras = [(path, "extra_key") for path in _undeclared(r.document, shape)]
+            faults = r.reading.faults + extras
+            yield source, r.id, r.outlet_id, not faults, len(extras), error_text(faults)
+
+
+def extras_passthrough_export(tables):
+    def forwarded(sent, converted):
+        if isinstance(converted, dict):
+            return sent | {key: forwarded(sent.get(key), value) for key, value in converted.items()}
+        return list(map(forwarded, sent, converted)) if isinstance(converted, list) else converted
+
+    for source, shape in PARTNER_SHAPES.items():
+        for r in tables.feed(source):
+            if r.reading.valid:
+                paths = ",".join(sorted(_undeclared(r.document, shape)))
+                document = SameJson(forwarded(r.document, r.reading.partial))
+                yield source, r.id, r.reading.partial["name"], paths, document
+
+
+def account_table_migration(tables):
+    for r in tables.messages:
+        if r.reading.valid:
+            faults = [("age", "ge")] * (r.reading.partial["age"] < 18)
+            sent = r.document.get("weight", ABSENT)
+            weight = read_part(sent, Part("double", (), None, True), ("weight",), faults)
+            extras = ",".join(sorted(r.document.keys() - {*ACCOUNT, "name", "weight"}))
+            values = [*r.reading.partial.values(), weight, extras]
+            yield r.id, not faults, error_text(faults), *([None] * 9 if faults else values)

@@ -63,6 +63,7 @@ SHAPES = {
     "menu_payloads": MENU,
     "staff_payloads": [EMPLOYEE],
 }
+PARTNER_SHAPES = {"partner_restaurants": RESTAURANT, "partner_menus": MENU}
 
 
 @cache
@@ -78,7 +79,7 @@ def _records(folder, feed):
     for row in _rows(folder, feed):
         row.feed, row.id = feed, next(iter(vars(row).values()))
         row.document = parse(row.payload)
-        row.reading = read(row.document, SHAPES[feed])
+        row.reading = read(row.document, (SHAPES | PARTNER_SHAPES)[feed])
         row.day = row.received_at.date()
         row.event_time = getattr(row, "sent_at", None) or row.received_at
         records[row.id] = row

@@ -4,7 +4,7 @@ import pytest
 
 from rowgate.jobs import all_jobs
 from tests.brute_force import accounts, feeds, outlets, people, settings
-from tests.compare import assert_same_rows
+from tests.compare import assert_promised_columns, assert_same_rows
 
 JOBS = all_jobs()
 MODELS = {
@@ -19,7 +19,9 @@ MODELS = {
 def test_job_matches_its_model(spark, tables, name):
     expected = list(MODELS[name](tables))
     assert expected
-    assert_same_rows(JOBS[name](spark, tables.folder), expected)
+    result = JOBS[name](spark, tables.folder)
+    assert_promised_columns(result, name)
+    assert_same_rows(result, expected)
 
 
 def test_only_jobs_with_tests_of_their_own_lack_a_model():
@@ -32,4 +34,5 @@ def test_only_jobs_with_tests_of_their_own_lack_a_model():
         "learned_field_matching",
         "malformed_payload_repair",
         "sampled_reject_rate",
+        "settings_folder_import",
     }

@@ -3,10 +3,13 @@
 import inspect
 
 import pytest
+from pyspark.errors import PySparkException
 
 from rowgate.recipes import constraints, inputs, key_names, nesting, outputs, rules, values
 from tests.brute_force import recipes as models
 from tests.compare import assert_same_rows
+from tests.odd_tables import write_table
+from tests.samples import at
 
 RECIPES = [
     function
@@ -21,3 +24,9 @@ def test_recipe_matches_its_model(spark, tables, recipe):
     expected = list(getattr(models, recipe.__name__)(tables))
     assert expected
     assert_same_rows(recipe(spark, tables.folder), expected)
+
+
+def test_one_bad_row_fails_the_gate(spark, tmp_path):
+    write_table(tmp_path, "env_vars", [(1, 7, "A", "x", at(0)), (2, 7, None, "x", at(0))])
+    with pytest.raises(PySparkException, match='"row":"2","path":"var_name","code":"missing"'):
+        outputs.fail_fast(spark, str(tmp_path)).count()
