@@ -18,16 +18,9 @@ from pyspark.sql import functions as F
 
 from rowgate.llm.arc import ArcReader, ArcRecord
 from rowgate.llm.documents import join_stored
-from rowgate.llm.task_files import new_folder, published
-from rowgate.llm.warc import (
-    HTTP_RESPONSE,
-    expand_rows,
-    list_archives,
-    open_archive,
-    record_bytes,
-    split_http,
-)
+from rowgate.llm.warc import HTTP_RESPONSE, list_archives, open_archive, record_bytes, split_http
 from rowgate.sources.scratch import materialize, scratch_scope
+from rowgate.sources.task_files import expand_rows, new_folder, published
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 

@@ -27,12 +27,12 @@ from pyspark.sql import functions as F
 from rowgate.llm.arrays import bounds_of, from_binary, to_binary, to_structs
 from rowgate.llm.documents import batch_slices, vectorized, whole_text
 from rowgate.llm.huffman import HuffmanCode, code_lengths
-from rowgate.llm.task_files import new_folder, open_file, published
 from rowgate.llm.tokens import TokenIds
 from rowgate.operators.groups import total
 from rowgate.operators.ordered import Ordered
 from rowgate.sources.folders import Location
 from rowgate.sources.scratch import LoopState, scratch_scope
+from rowgate.sources.task_files import new_folder, open_file, published
 
 _MAGIC = b"HUFFIDS1"
 _HEADER = np.dtype([("magic", "S8"), ("block_ids", "<u4"), ("id_count", "<u4")])

@@ -4,22 +4,19 @@ import gzip
 import io
 import re
 import zlib
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from typing import BinaryIO
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
-from pyspark.sql.pandas.types import to_arrow_schema
 
-from rowgate.llm.task_files import open_file
+from rowgate.sources.task_files import expand_rows, open_file
 
 HTTP_RESPONSE = "application/http;msgtype=response"
 
 _GZIP_MAGIC = b"\x1f\x8b"
 _END_OF_HEAD = re.compile(rb"\r?\n\r?\n|\Z")
-_BATCH_BYTES = 4 * 1024 * 1024
+_BUFFER_BYTES = 4 * 1024 * 1024
 _RECORD_SCHEMA = """
     file string, record_id string, record_type string, target_uri string, refers_to string,
     headers map<string, string>, http_head string, payload binary"""
@@ -63,7 +60,7 @@ def split_http(message: bytes) -> tuple[bytes, bytes]:
 def open_archive(path: str) -> Iterator[BinaryIO]:
     """The bytes of an archive, whether it is plain or a series of gzip members."""
     with open_file(path) as file:
-        stream = io.BufferedReader(file, _BATCH_BYTES)
+        stream = io.BufferedReader(file, _BUFFER_BYTES)
         yield gzip.GzipFile(fileobj=stream) if stream.peek(2)[:2] == _GZIP_MAGIC else stream
 
 
@@ -99,23 +96,3 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
                 }
 
     return expand_rows(list_archives(spark, folder, ".warc"), records, _RECORD_SCHEMA)
-
-
-def expand_rows(rows: DataFrame, expand, schema: str) -> DataFrame:
-    """All that ``expand(**row)`` yields, in batches of bounded size however much that is."""
-    spark_schema = T.StructType.fromDDL(schema)
-    arrow_schema = to_arrow_schema(spark_schema)
-
-    def expanded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
-        for batch in batches:
-            for row in batch.to_pylist():
-                for result in expand(**row):
-                    held.append(result)
-                    size += sum(len(v) for v in result.values() if isinstance(v, (str, bytes)))
-                    if size >= _BATCH_BYTES:
-                        yield pa.RecordBatch.from_pylist(held, arrow_schema)
-                        held, size = [], 0
-        yield pa.RecordBatch.from_pylist(held, arrow_schema)
-
-    return rows.mapInArrow(expanded, spark_schema)
