@@ -1,45 +1,69 @@
 """Connected components of a graph of any size."""
 
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowgate.sources.scratch import LoopState
 
+LINKS_PER_TASK = 500_000
+
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """``(node, component)`` for the graph of ``edges``, which has two integer columns.
 
-    A component is named by its smallest node, and that node has no row. The large-star and
-    small-star steps of Kiveris et al. (2014) alternate until the graph is a forest of stars, which
-    takes about log n rounds on a chain. Each round is written to the shared folder. No step gathers
-    a node's neighbours: minima are aggregated in parts, and adaptive execution splits a hub's join.
+    A component is named by its smallest node, and that node has no row. In each round, tasks first
+    turn their own share of the links into stars. Unless the whole graph then is a forest of stars,
+    the large-star and small-star steps of Kiveris et al. (2014) follow, so a chain takes about log
+    n rounds at worst. Every step is written to the shared folder. None gathers a node's neighbours:
+    minima are aggregated in parts, and adaptive execution splits a hub's join.
     """
-    left, right = edges.columns
     state, minima = LoopState(), LoopState()
-    links = edges.select(
-        F.greatest(left, right).alias("node"), F.least(left, right).alias("component")
-    )
-    links = state.save(_without_loops(links))
-    while not _is_forest_of_stars(links):
+    links = state.save(edges.toDF("node", "component").dropna())
+    while True:
+        shares = links.coalesce(links.count() // links_per_task + 1)
+        contract = partial(_contracted, links_per_task)
+        links = state.save(shares.mapInArrow(contract, "node long, component long"))
+        if _is_forest_of_stars(links):
+            return links
         # Large star: what points to a node now points to that node's smallest neighbour.
-        smallest = minima.save(_smallest_neighbours(links))
-        links = state.save(
-            links.join(smallest.withColumnRenamed("node", "component"), "component", "left").select(
-                "node", F.coalesce("smallest", "component").alias("component")
-            )
-        )
+        smallest = minima.save(_smallest_neighbours(links)).withColumnRenamed("node", "component")
+        target = F.coalesce("smallest", "component").alias("component")
+        links = state.save(links.join(smallest, "component", "left").select("node", target))
         # Small star: a node, and all that it points to, now point to the smallest of those.
-        smallest = minima.save(_smallest_neighbours(links))
-        ends = F.explode(F.array("node", "component")).alias("node")
-        joined = links.join(smallest, "node")
-        links = state.save(
-            _without_loops(joined.select(ends, F.col("smallest").alias("component")))
-        )
-    return links
+        joined = links.join(minima.save(_smallest_neighbours(links)), "node")
+        ends = F.explode(F.array("node", "component"))
+        links = state.save(joined.select(ends, "smallest").toDF("node", "component").distinct())
+
+
+def _contracted(limit: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The links as stars, for about ``limit`` links at a time."""
+    held: list[np.ndarray] = []
+    for batch in batches:
+        held.append(np.column_stack([column.to_numpy() for column in batch.columns]))
+        if sum(map(len, held)) >= limit:
+            yield _stars(np.concatenate(held))
+            held = []
+    if held:
+        yield _stars(np.concatenate(held))
 
 
-def _without_loops(links: DataFrame) -> DataFrame:
-    return links.where(F.col("node") != F.col("component")).distinct()
+def _stars(links: np.ndarray) -> pa.RecordBatch:
+    """Point every node to the smallest that these links connect it to."""
+    nodes, ends = np.unique(links.astype(np.int64), return_inverse=True)
+    roots, ends = np.arange(len(nodes)), ends.reshape(links.shape)
+    while len(ends):
+        np.minimum.at(roots, ends.max(axis=1), ends.min(axis=1))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+        ends = roots[ends]
+        ends = ends[ends[:, 0] != ends[:, 1]]
+    is_spoke = nodes != nodes[roots]
+    return pa.record_batch({"node": nodes[is_spoke], "component": nodes[roots][is_spoke]})
 
 
 def _smallest_neighbours(links: DataFrame) -> DataFrame:

@@ -3,11 +3,14 @@
 import random
 from itertools import pairwise
 
+import pytest
+
 from rowgate.llm.components import connected_components
 from tests.llm.corpus import bag, components
 
 
-def test_chains_hubs_loops_and_repeated_edges(spark):
+@pytest.mark.parametrize("links_per_task", [100, 10_000])
+def test_chains_hubs_loops_and_repeated_edges(spark, links_per_task):
     chance = random.Random(1)
     edges = [
         *pairwise(chance.sample(range(100), 100)),
@@ -16,5 +19,6 @@ def test_chains_hubs_loops_and_repeated_edges(spark):
         *[(9000, 9000), (9001, 9002), (9002, 9001)],
     ]
     expected = components({node for edge in edges for node in edge}, edges)
-    found = connected_components(spark.createDataFrame([*edges, (7, None)], "a long, b long"))
+    scattered = spark.createDataFrame([*edges, (7, None)], "a long, b long").repartition(8)
+    found = connected_components(scattered, links_per_task)
     assert bag(found) == bag(pair for pair in expected.items() if pair[0] != pair[1])
