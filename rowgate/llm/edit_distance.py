@@ -2,32 +2,17 @@
 
 import numpy as np
 
+_ANCHOR_CHARS = 12
+
 
 def within_edits(left: str, right: str, budget: int) -> bool:
     """Whether at most ``budget`` insertions, deletions and substitutions turn one into the other.
 
-    It tracks the furthest row that each diagonal reaches with so many edits (Ukkonen, 1985), so
-    long texts with few edits cost little. Past a few edits it changes to :func:`edit_distance`.
+    Two bounds settle most pairs in linear time, and only the rest need their exact distance.
     """
-    goal = len(right) - len(left)
-    if abs(goal) > budget:
+    if abs(len(left) - len(right)) > budget:
         return False
-    reach = {0: _agreeing(left, right, 0, 0)}
-    for edits in range(1, budget + 1):
-        if reach.get(goal) == len(left):
-            break
-        if edits * edits * 8 > len(left):
-            return edit_distance(left, right) <= budget
-        before, reach = reach, {}
-        for diagonal in range(max(-edits, -len(left)), min(edits, len(right)) + 1):
-            row = max(
-                before.get(diagonal, -1) + 1,
-                before.get(diagonal + 1, -1) + 1,
-                before.get(diagonal - 1, 0),
-            )
-            row = min(row, len(left), len(right) - diagonal)
-            reach[diagonal] = row + _agreeing(left, right, row, row + diagonal)
-    return reach.get(goal) == len(left)
+    return _greedy_edits(left, right) <= budget or edit_distance(left, right) <= budget
 
 
 def edit_distance(left: str, right: str) -> int:
@@ -68,6 +53,22 @@ def banded_distances(patterns: np.ndarray, lengths: np.ndarray, windows: np.ndar
     return least[lengths, np.arange(len(lengths))]
 
 
+def _greedy_edits(left: str, right: str) -> int:
+    """The edits of one alignment: at each difference, rewrite all up to the next common stretch."""
+    here = there = edits = 0
+    while True:
+        same = _agreeing(left, right, here, there)
+        here, there, skipped, found = here + same, there + same, 0, -1
+        while found < 0:
+            skipped += 1 + skipped // 2
+            anchor = left[here + skipped : here + skipped + _ANCHOR_CHARS]
+            if not anchor:
+                return edits + max(len(left) - here, len(right) - there)
+            found = right.find(anchor, there, there + 2 * skipped + 3 * _ANCHOR_CHARS)
+        edits += max(skipped, found - there)
+        here, there = here + skipped, found
+
+
 def _agreeing(left: str, right: str, left_start: int, right_start: int) -> int:
     """How many characters agree from these places on, found by doubling and halving a stride."""
     most = min(len(left) - left_start, len(right) - right_start)
