@@ -1,6 +1,8 @@
 """What the corpus operators share on the Spark side: vectorized text functions, and lookups."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import wraps
+from typing import Any
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -9,6 +11,7 @@ from pyspark.sql import functions as F
 
 from rowgate.llm.arrays import portions
 from rowgate.sources.folders import file_bytes
+from rowgate.sources.scratch import LoopState, scratch_scope
 
 # Arrays derived from a slice are tens of times its size; at this size they stay in the CPU's cache.
 SLICE_BYTES = 256 * 1024
@@ -68,6 +71,18 @@ def document_key() -> list[Column]:
     ]
 
 
+def stored_alone(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """A decorator: materialize the result, and remove the intermediate tables that led to it."""
+
+    @wraps(build)
+    def stored(*arguments: Any, **options: Any) -> DataFrame:
+        result = LoopState()
+        with scratch_scope():
+            return result.save(build(*arguments, **options))
+
+    return stored
+
+
 def join_stored(
     rows: DataFrame, stored: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

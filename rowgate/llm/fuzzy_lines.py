@@ -31,6 +31,7 @@ from rowgate.llm.documents import (
     DOCUMENT_KEY,
     document_key,
     join_stored,
+    stored_alone,
     vectorized,
     whole_text,
     with_findings,
@@ -48,6 +49,7 @@ _FORM = ["digest", "fingerprint"]
 _PLACE = [*DOCUMENT_KEY, "line"]
 
 
+@stored_alone
 def repeated_lines(
     docs: DataFrame, min_similarity: float = 0.8, tile_bytes: int = TILE_BYTES
 ) -> DataFrame:
@@ -78,7 +80,7 @@ def repeated_lines(
     keepers = materialize(contested.groupBy("group").agg(F.min("first").alias("keeper")))
     verdicts = materialize(join_stored(contested, keepers, ["group"]).select(*_FORM, "keeper"))
     dropped = join_stored(occurrences, verdicts, _FORM).where(F.struct(*_PLACE) != F.col("keeper"))
-    return materialize(dropped.groupBy(*DOCUMENT_KEY).agg(F.collect_set("line").alias("lines")))
+    return dropped.groupBy(*DOCUMENT_KEY).agg(F.collect_set("line").alias("lines"))
 
 
 def line_report(

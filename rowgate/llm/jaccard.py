@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowgate.llm.arrays import bounds_of, distinct_per_segment, mix, owners, ranges, segment_sums
-from rowgate.llm.documents import batch_slices, join_stored, vectorized, whole_text
+from rowgate.llm.documents import batch_slices, join_stored, stored_alone, vectorized, whole_text
 from rowgate.llm.similarity import TILE_BYTES, Signed, neighbourhoods, similar_groups
 from rowgate.llm.texts import Words
 
@@ -145,6 +145,7 @@ class Similarity:
         return similar
 
 
+@stored_alone
 def near_copies(
     docs: DataFrame, similarity: Similarity = Similarity(), tile_bytes: int = TILE_BYTES
 ) -> DataFrame:
