@@ -73,7 +73,8 @@ def similar_groups(members: DataFrame, compare: Comparison, tile_bytes: int) ->
     meet all the others, block against block.
     """
     members = materialize(members.withColumn("row", F.monotonically_increasing_id()))
-    weight = F.octet_length("text") + _ROW_BYTES
+    # A text cannot be split, so a huge one must not call for more blocks than there are texts.
+    weight = F.least(F.octet_length("text") + _ROW_BYTES, F.lit(tile_bytes // 2))
 
     def block_count(condition: Column) -> Column:
         return F.ceil(F.sum(F.when(condition, weight).otherwise(0)) / tile_bytes)
