@@ -7,6 +7,7 @@ import re
 from collections import defaultdict
 from dataclasses import dataclass
 from html import unescape
+from string import digits
 
 import xxhash
 
@@ -18,8 +19,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_DIGITS = re.compile(r"\d+")
+_NAME_WORD = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+")
+_SERIAL_NUMBER = re.compile(r"(?P<grid>\bcol-[a-z-]*\d+)|\d{3,}|(?<=[-_])\d+")
 
 # Tags by how HTML treats them.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -48,17 +49,19 @@ _FURNITURE_TAGS = set(
     "aside audio button canvas dialog footer menu nav object select svg template video".split()
 )
 _FURNITURE_WORDS = set(
-    """ad ads adsbygoogle advert advertisement advertising adverts alert alertdialog aside banner
-    breadcrumb breadcrumbs comment commentlist comments complementary consent contentinfo cookie
-    cookies copyright dialog disqus foot footer gdpr login masthead menu menubar modal nav navbar
-    navigation newsletter notice pager pagination popup promo recommended related replies reply
-    respond share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar
-    widget""".split()
+    """ad adbox ads adsbygoogle adslot adunit alert alertdialog aside complementary consent
+    contentinfo copyright dialog disclaimer disqus foot gdpr login masthead modal nav notice pager
+    pagination popup promo rail recommended related replies reply respond share sharing side sidenav
+    signup social subnav subscribe toolbar topbar topnav widget""".split()
+)
+_FURNITURE_STEMS = re.compile(
+    "advert|banner|breadcrumb|comment(?!ary)|cookie|footer|menu|navbar|navigation|newsletter"
+    "|sidebar|sponsor"
 )
 _CONTENT_WORDS = set("article content entry main post story".split())
 _DESCRIBING_WORDS = set("category has no tag with without".split())
 
-# A container passes this share of its score on, so a parent wins only if it unites several.
+# A container passes on this share of the best score in it, so a parent wins by uniting several.
 _PASSED_ON = 0.6
 _ARTICLE_BONUS, _HEADLINE_BONUS, _NAME_BONUS = 3.0, 2.4, 1.3
 _MENU_LINKS, _MENU_LINK_SHARE = 3, 0.7
@@ -76,6 +79,7 @@ class Element:
     end_run: int = 0
     in_link: bool = False
     in_content: bool = False
+    in_furniture: bool = False
     in_headline_box: bool = False
     is_named_content: bool = False
     is_suspect: bool = False
@@ -86,12 +90,15 @@ class Element:
     link_chars: int = 0
     links: int = 0
     score: float = 0.0
+    best_inside: float = 0.0
     bonus: float = 1.0
 
     @property
     def step(self) -> str:
-        """The tag and name, with numbers as ``#``, since those differ from page to page."""
-        return f"{self.tag}.{_DIGITS.sub('#', self.name)}" if self.name else self.tag
+        """The tag and name, with ``#`` for serial numbers, which differ from page to page."""
+        if not self.name:
+            return self.tag
+        return f"{self.tag}.{_SERIAL_NUMBER.sub(lambda found: found['grid'] or '#', self.name)}"
 
     @property
     def is_container(self) -> bool:
@@ -212,7 +219,11 @@ class Page:
     def _score(self) -> None:
         """Sum up text from the leaves, leaving out furniture, and then mark all that is in it."""
         page_chars = sum(element.chars - element.link_chars for element in self._elements)
+        headlines = (e for e in self._elements if e.has_headline and not e.in_furniture)
+        headline_tag = "h1" if any(headlines) else "h2"
         for element in self._elements[:0:-1]:
+            if element.tag == headline_tag:
+                element.bonus = _HEADLINE_BONUS
             # Some sites wrap the whole page in a form, or name the wrapper after its sidebar.
             is_wrapper = element.has_main or element.has_headline and 2 * element.chars > page_chars
             is_menu = (
@@ -225,11 +236,13 @@ class Page:
                 continue
             parent = element.parent
             if element.is_container:
-                parent.score += _PASSED_ON * element.score
+                element.best_inside = max(element.best_inside, element.score)
+                parent.score += _PASSED_ON * element.best_inside
                 element.score *= element.bonus * (_NAME_BONUS if element.is_named_content else 1)
             else:
                 parent.score += element.score
                 parent.bonus = max(parent.bonus, element.bonus)
+            parent.best_inside = max(parent.best_inside, element.best_inside)
             parent.chars += element.chars
             parent.link_chars += element.link_chars
             parent.links += element.links
@@ -248,7 +261,7 @@ def _element(tag: str, attributes: str, parent: Element) -> Element:
         for word in map(str.lower, _NAME_WORD.findall(label)):
             if word in _DESCRIBING_WORDS:
                 break
-            words.add(word)
+            words.add(word.rstrip(digits))
     if tag in _HEADINGS:
         # The id of a heading repeats its text.
         words = words if classes else set()
@@ -261,11 +274,14 @@ def _element(tag: str, attributes: str, parent: Element) -> Element:
     element.has_main = tag == "main" or values.get("role") == "main"
     element.is_named_content = element.has_main or not words.isdisjoint(_CONTENT_WORDS)
     element.in_content = parent.in_content or element.is_named_content or tag == "article"
-    element.bonus = {"article": _ARTICLE_BONUS, "h1": _HEADLINE_BONUS}.get(tag, 1.0)
+    element.in_furniture = parent.in_furniture or parent.is_furniture
+    element.bonus = _ARTICLE_BONUS if tag == "article" else 1.0
     # Of an article's own header, the headings are text. A page's header is furniture.
     is_header = (tag == "header" or "header" in words) and tag not in _HEADINGS | {"tr", "th"}
     element.in_headline_box = (parent.in_headline_box or is_header) and tag not in _HEADINGS
-    element.is_suspect = tag == "form" or not words.isdisjoint(_FURNITURE_WORDS)
+    element.is_suspect = tag == "form" or any(
+        word in _FURNITURE_WORDS or _FURNITURE_STEMS.search(word) for word in words
+    )
     element.is_furniture = (
         tag in _FURNITURE_TAGS
         or (is_header and not parent.in_content)

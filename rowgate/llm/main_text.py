@@ -87,5 +87,9 @@ def _main_text(html: str, paths: list[int] | None) -> tuple[str, str | None, boo
     if not page.containers:
         return "", None, False
     ranks = {path: rank for rank, path in enumerate(paths or [])}
-    chosen = min(page.containers, key=lambda container: ranks.get(container.path, len(ranks)))
+    # A winning path that leads away from the page's headline belongs to another template.
+    eligible = [
+        one for one in page.containers if one.has_headline >= page.containers[0].has_headline
+    ]
+    chosen = min(eligible, key=lambda container: ranks.get(container.path, len(ranks)))
     return page.text(chosen), chosen.readable_path(), chosen.path in ranks

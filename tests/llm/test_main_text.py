@@ -32,6 +32,9 @@ def extracted(spark, pages):
         BODY,
         f"<header><h1>Site</h1>{NOISE}</header><main>{BODY}</main><aside>{NOISE * 20}</aside>",
         f'<div id="top">{LINKS}</div><div class="x1">{BODY}</div><div class="x2">{NOISE}</div>',
+        f'<div class="ad3f">{BODY}<p class="sitefooter">{NOISE * 9}</div>',
+        f"<article><h1>Title</h1><div><div><div><div><p>{ONE}<p>{TWO}</article>{NOISE}",
+        f"<header><h1>Site</h1></header><div><h2>Title</h2><div>{ONE}<hr>{TWO}</div></div>{NOISE}",
         f"<table><tr><td>{LINKS}<td>{BODY}<td>{NOISE}</table>",
         f'<form><div class="cookieNotice">{NOISE}</div><div class="post">{BODY}</div></form>',
         f'<div class="page has-sidebar">{BODY}<div class="sidebar-left">{NOISE}</div></div>',
@@ -64,13 +67,15 @@ def test_the_host_outvotes_a_page_whose_discussion_is_longer_than_its_article(sp
     usual = [(f"https://Site.example:80/{n}", page(n, prose(n, 80), NOISE)) for n in range(5)]
     urls = ["http://site.example/x", "http://other.example/", None]
     unusual = [(url, page(99, "Short note.", ONE)) for url in urls]
-    found = extracted(spark, [*usual, *unusual, (urls[0], f"<main>{TWO}</main>")])
+    other_templates = [(urls[0], f"<main>{TWO}</main>"), (urls[0], page(7, NOISE, BODY))]
+    found = extracted(spark, usual + unusual + other_templates)
     assert [main.text for main in found[:5]] == [prose(n, 80) for n in range(5)]
     assert found[5:] == [
         ("Short note.", "body>div.a.item-#", True),
         (ONE, "body>div.b", False),
         (ONE, "body>div.b", False),
         (TWO, "body>main", False),
+        (f"Title\n{ONE}\n{TWO}", "body>div.b", False),
     ]
 
 
