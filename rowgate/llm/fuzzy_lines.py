@@ -1,15 +1,14 @@
 """Removing lines that occur again, exactly or nearly, anywhere in a corpus.
 
-A line's *form* is its words in lower case, without punctuation and with every digit as ``0``. Each
-distinct form gets a 64-bit SimHash of its distinct words, which is cut into six blocks. Two forms
-are linked if they agree in three blocks and are within a small edit distance. By the pigeonhole
-principle, the blocks find all fingerprints that differ in up to three bits, and they find many that
-are further apart. Of each connected group of forms, only the first occurrence stays.
+A line's *form* is its words in lower case, without punctuation and with every digit as ``0``. Two
+forms are linked if their SimHash fingerprints agree in enough blocks (see
+:mod:`rowgate.llm.simhash`) and they are within a small edit distance. Of each connected group of
+forms, only the first occurrence stays.
 """
 
 from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import combinations, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,15 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowgate.functions.columns import let, named
-from rowgate.llm.arrays import (
-    bounds_of,
-    distinct_per_segment,
-    mix,
-    ranges,
-    segment_sums,
-    to_lists,
-    to_structs,
-)
+from rowgate.llm.arrays import to_lists, to_structs
 from rowgate.llm.documents import (
     DOCUMENT_KEY,
     document_key,
@@ -37,15 +28,13 @@ from rowgate.llm.documents import (
     with_findings,
 )
 from rowgate.llm.edit_distance import within_edits
+from rowgate.llm.simhash import FINGERPRINT_COLUMNS, block_keys, fingerprints
 from rowgate.llm.similarity import TILE_BYTES, Signed, neighbourhoods, similar_groups
-from rowgate.llm.texts import Folding, Words, text_of
+from rowgate.llm.texts import Folding, text_of
 from rowgate.sources.scratch import materialize
 
-_BLOCKS = [(1 << end) - (1 << start) for start, end in pairwise(64 * n // 6 for n in range(7))]
-#: The bits of each choice of three blocks.
-KEY_MASKS = np.array([sum(blocks) for blocks in combinations(_BLOCKS, 3)], np.uint64)
-
-_FORM = ["digest", "fingerprint"]
+_FORM = ["digest", *FINGERPRINT_COLUMNS]
+_LINES = "array<struct<line int, digest long, whole long, sections long, dispensable long>>"
 _PLACE = [*DOCUMENT_KEY, "line"]
 
 
@@ -59,7 +48,7 @@ def repeated_lines(
     occurrence is that with the smallest ``doc_id``, nulls last, and then the smallest line number.
     Lines without a letter always stay. Rows that agree in ``doc_id`` and ``text`` are one document.
     """
-    scan = vectorized(_line_scanner, "array<struct<line int, digest long, fingerprint long>>")
+    scan = vectorized(partial(_line_scanner, min_similarity), _LINES)
     scanned = docs.select(*document_key(), scan(whole_text()).alias("lines"))
     occurrences = materialize(scanned.select(*DOCUMENT_KEY, F.inline("lines")))
     forms = occurrences.groupBy(*_FORM).agg(
@@ -67,7 +56,7 @@ def repeated_lines(
     )
     forms = materialize(forms.withColumn("item", F.monotonically_increasing_id()))
 
-    hoods = neighbourhoods(forms.select("item", "fingerprint"), _block_keys)
+    hoods = neighbourhoods(forms.select("item", *FINGERPRINT_COLUMNS), _signed)
     members = _with_form_texts(docs, join_stored(forms, hoods, ["item"]))
     groups = similar_groups(members, partial(_compare, min_similarity), tile_bytes)
 
@@ -113,25 +102,6 @@ def drop_repeated_lines(docs: DataFrame, min_similarity: float = 0.8) -> DataFra
     return rewritten.where(F.col("lines").isNull() | F.col("doc.text").rlike(r"\S")).select("doc.*")
 
 
-def simhashes(forms: list[str]) -> np.ndarray:
-    """Per form, the bits that are set in the hashes of most of its distinct words.
-
-    A tie goes to a hash of the number of words, so that it favours neither value.
-    """
-    words = Words.of(pa.array(forms, pa.string()))
-    hashes, bounds = distinct_per_segment(words.hashes(), words.bounds)
-    counts = np.diff(bounds)
-    # One addition counts eight bits, each in its own byte, so it can take 255 words.
-    runs = -(-counts // 255)
-    starts = np.repeat(bounds[:-1], runs) + 255 * ranges(0, runs)
-    lanes = [
-        np.add.reduceat(hashes >> bit & np.uint64(0x0101010101010101), starts) for bit in range(8)
-    ]
-    votes = 2 * segment_sums(np.stack(lanes, axis=1).view(np.uint8), bounds_of(runs), np.int32)
-    votes += np.unpackbits(mix(counts.view(np.uint64)).view(np.uint8)).reshape(-1, 64)
-    return np.packbits(votes > counts[:, None]).view(np.uint64)
-
-
 def _line_folding() -> Folding:
     return Folding(keep=r"\p{L}\p{M}\n", as_zero=r"\p{N}")
 
@@ -146,7 +116,7 @@ def _line_forms(fold: Folding, texts: pa.Array) -> list[list[str]]:
     ]
 
 
-def _line_scanner() -> Callable[[pa.Array], pa.Array]:
+def _line_scanner(min_similarity: float) -> Callable[[pa.Array], pa.Array]:
     fold = _line_folding()
 
     def scan(texts: pa.Array) -> pa.Array:
@@ -161,21 +131,18 @@ def _line_scanner() -> Callable[[pa.Array], pa.Array]:
         found = to_structs(
             line=np.array(numbers, np.int32),
             digest=digests.view(np.int64),
-            fingerprint=simhashes(forms).view(np.int64),
+            **fingerprints(forms, max_change=1 - min_similarity),
         )
         return to_lists(found, np.array(bounds))
 
     return scan
 
 
-def _block_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[Signed]:
+def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[Signed]:
     for batch in batches:
-        fingerprints = batch["fingerprint"].to_numpy().view(np.uint64)
-        # The bits outside of the chosen blocks tell the choices apart.
-        keys = (fingerprints[:, None] & KEY_MASKS | mix(KEY_MASKS) & ~KEY_MASKS).ravel()
-        yield keys, np.repeat(batch["item"].to_numpy(), len(KEY_MASKS)), np.ones(
-            len(keys), np.int32
-        )
+        keys, in_use = block_keys(batch)
+        items = np.repeat(batch["item"].to_numpy(), in_use.sum(axis=1))
+        yield keys[in_use], items, np.ones(len(items), np.int32)
 
 
 def _with_form_texts(docs: DataFrame, candidates: DataFrame) -> DataFrame:
@@ -185,7 +152,7 @@ def _with_form_texts(docs: DataFrame, candidates: DataFrame) -> DataFrame:
         fold = _line_folding()
         return lambda lines: pa.array([form for (form,) in _line_forms(fold, lines)], pa.string())
 
-    wish = F.struct("first.line", "hood", "item", "fingerprint")
+    wish = F.struct("first.line", "hood", "item", *FINGERPRINT_COLUMNS)
     wishes = candidates.groupBy(*(f"first.{name}" for name in DOCUMENT_KEY)).agg(
         F.collect_list(wish).alias("wishes")
     )
@@ -202,15 +169,15 @@ def _compare(
     min_similarity: float, tile: pa.RecordBatch
 ) -> Callable[[int, np.ndarray], np.ndarray]:
     forms = tile["text"].to_pylist()
-    fingerprints = tile["fingerprint"].to_numpy().view(np.uint64)
+    keys, in_use = block_keys(tile)
 
     def is_close(left: str, right: str) -> bool:
         budget = (1 - min_similarity) * max(len(left), len(right))
         return within_edits(left, right, int(round(budget, 6)))
 
     def similar(row: int, others: np.ndarray) -> np.ndarray:
-        differing = (fingerprints[others] ^ fingerprints[row])[:, None] & KEY_MASKS
-        candidates = others[~differing.all(axis=1)].tolist()
+        is_shared = (keys[others] == keys[row]) & in_use[others] & in_use[row]
+        candidates = others[is_shared.any(axis=1)].tolist()
         return np.array([other for other in candidates if is_close(forms[row], forms[other])], int)
 
     return similar

@@ -11,7 +11,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from rowgate.llm.edit_distance import edit_distance, within_edits
-from rowgate.llm.fuzzy_lines import KEY_MASKS, drop_repeated_lines, line_report, simhashes
+from rowgate.llm.fuzzy_lines import drop_repeated_lines, line_report
+from rowgate.llm.simhash import block_keys, fingerprints
 from rowgate.llm.texts import Words
 from tests.llm.corpus import (
     ODD_TEXTS,
@@ -28,6 +29,15 @@ def form_of(line):
     return " ".join(regex.findall(r"[\p{L}\p{M}0]+", regex.sub(r"\p{N}", "0", line.lower())))
 
 
+def simhashes(lines):
+    return fingerprints(lines, 0.2)["whole"]
+
+
+def keys_of(lines):
+    keys, in_use = block_keys(pa.record_batch(fingerprints(lines, 1 - 0.8)))
+    return [set(own[used].tolist()) for own, used in zip(keys, in_use)]
+
+
 def brute_force(texts):
     first = {}
     for doc_id, text in enumerate(texts):
@@ -36,9 +46,8 @@ def brute_force(texts):
                 first.setdefault(form_of(line), (doc_id, number))
     links = [
         (first[left], first[right])
-        for (left, one), (right, other) in combinations(zip(first, simhashes(list(first))), 2)
-        if not ((one ^ other) & KEY_MASKS).all()
-        and 5 * edit_distance(left, right) <= max(len(left), len(right))
+        for (left, one), (right, other) in combinations(zip(first, keys_of(list(first))), 2)
+        if one & other and 5 * edit_distance(left, right) <= max(len(left), len(right))
     ]
     assert len(links) > 20
     keeper = components(first.values(), links)
@@ -77,7 +86,20 @@ def test_every_byte_of_a_word_counts():
 
 def test_any_three_flipped_bits_leave_a_key_whole():
     flips = np.array([sum(1 << bit for bit in bits) for bits in combinations(range(64), 3)], "u8")
-    assert ((flips[:, None] & KEY_MASKS) == 0).any(axis=1).all()
+    whole = np.append(np.uint64(0), flips)
+    keys, in_use = block_keys(
+        pa.record_batch(dict(whole=whole, sections=whole, dispensable=0 * whole))
+    )
+    assert ((keys == keys[0]) & in_use).any(axis=1).all()
+
+
+def test_a_typo_is_found_in_short_lines_but_a_shared_template_is_not():
+    lines = [prose(n, 10 + n % 20) for n in range(500)]
+    typos = [regex.sub(rf"(?<=^.{{{n % 30}}} ?)\w", "x", line, 1) for n, line in enumerate(lines)]
+    assert sum(bool(a & b) for a, b in zip(keys_of(lines), keys_of(typos))) > 0.85 * len(lines)
+    filled = keys_of([f"by {prose(n, 9).replace(' ', '')}" for n in range(100)])
+    assert sum(bool(a & b) for a, b in combinations(filled, 2)) < 50
+    assert not any(a & b for a, b in combinations(keys_of([f"word{n}" for n in range(300)]), 2))
 
 
 @pytest.mark.parametrize("tile_bytes", [3000, 2**21])
