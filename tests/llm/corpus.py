@@ -20,7 +20,7 @@ ODD_TEXTS = [
     "\n\n\n",
     "x",
     "12 345 !!! ???",
-    "İstanbul STRASSE ẞ Σίσυφος 日本語のテキスト 🙂🙂 é    end",
+    "İstanbul STRASSE ẞ Σίσυφος 日本語のテキスト 🙂🙂 e\u0301 \xa0\u2003 end",
     "nul\x00inside and <|endoftext|> and it's\r\nCR LF\r\n",
     "y" * 70_000,
     "again and " * 3000,

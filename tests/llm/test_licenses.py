@@ -71,9 +71,9 @@ def test_base_names_are_counted_at_every_place(spark, tmp_path):
     texts = [
         *ODD_TEXTS,
         *NOTICES.values(),
-        "CC-BY cc_by, cc cc by-NC; MIT\nLicense. submit license, mit licenses, apache license",
+        "CC-BY cc_by, cc cc by-NC; MIT\nLicense. submit license, mit licenses, apache\xa0license",
         "ends with the apache",
-        "license starts this one, but K is no K: gnu general public gnu general public license",
+        "license starts this, but \u212a is no K: gnu general public gnu general public license",
     ]
     ids = [None, 1, 1, *range(3, len(texts))]
     docs = with_clashing_columns(documents(spark, texts, ids))

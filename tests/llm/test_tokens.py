@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 from rowgate.llm.tokens import Encoder, tokenizer_file
 from tests.llm.corpus import ODD_TEXTS
 
-_PIECES = [*"ab Z1.'!-\n\t\r", *"éİßΣ́ \u0085 　᠎\x1c日🙂", "  ", "'s", "'ll"]
+_PIECES = [*"ab Z1.'!-\n\t\r", *"éİßΣ\u0301\xa0\u0085\u2003\u3000\u180e\x1c日🙂", "  ", "'s", "'ll"]
 _TEXTS = st.lists(st.lists(st.sampled_from(_PIECES) | st.text(max_size=1)).map("".join), min_size=1)
 
 
