@@ -11,6 +11,7 @@ import json
 import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -75,9 +76,9 @@ def learn_references(
     shares are counted over all texts. The ``max_languages`` largest languages bound the result.
     """
     texts = docs.select("lang", whole_text().alias("text")).where(F.col("lang").isNotNull())
-    counted = texts.where(F.length("text") >= max(min_chars, 1)).select(
-        "lang", pinned(_shares(_class_counts(F.col("text")))).alias("shares")
-    )
+    text = F.col("text")
+    shares = _shares(let(_without_plain_text(text), lambda unusual: _class_counts(text, unusual)))
+    counted = texts.where(F.length(text) >= max(min_chars, 1)).withColumn("shares", pinned(shares))
     # Rounding bounds the state of each median at 1,001 distinct values.
     medians = [F.median(F.round(F.col("shares")[n], 3)) for n in range(len(CHARACTER_CLASSES) + 1)]
     languages = counted.groupBy("lang").agg(*named(classes=F.array(*medians), n=F.count("*")))
@@ -87,7 +88,7 @@ def learn_references(
     }
 
     known = texts.where(F.col("lang").isin(list(references)))
-    words = known.select("lang", F.explode(_words(F.col("text"))).alias("word"))
+    words = known.select("lang", F.explode(_words(text)).alias("word"))
     with scratch_scope():
         counts = materialize(words.groupBy("lang", "word").count())
         totals = dict(counts.groupBy("lang").sum("count").collect())
@@ -117,18 +118,23 @@ def judge_quality(
     text, words = F.col("text"), F.col("words")
     vocabulary = sorted({word for reference in references for word in reference.words})
     rows = docs.select("doc_id", "lang", whole_text().alias("text"))
-    measures = struct_of(
-        n_words=F.size(words).cast("long"),
-        word_chars=F.length(F.concat_ws("", words)).cast("long"),
-        n_symbols=F.regexp_count(text, F.lit("[#*$%&|<>]")).cast("long"),
-        n_dup_lines=let(_lines(text), _repeats).cast("long"),
-        n_repeat_words=_repeated_words(words).cast("long"),
-        n_chars=F.length(text),
-        classes=_shares(_class_counts(text)),
-        common=let(F.filter(words, lambda word: word.isin(vocabulary)), _counts),
+    rows = rows.withColumns({"words": _words(text), "unusual": _without_plain_text(text)})
+    rows = rows.withColumn("windows", _window_hashes(words)).select(
+        "doc_id",
+        "lang",
+        *named(
+            n_words=F.size(words).cast("long"),
+            word_chars=F.length(F.concat_ws("", words)).cast("long"),
+            n_symbols=F.regexp_count("unusual", F.lit("[#*$%&|<>]")).cast("long"),
+            n_dup_lines=let(_lines(text), _repeats).cast("long"),
+            n_repeat_words=_repeated_words(F.col("windows")).cast("long"),
+            n_chars=F.length(text),
+            classes=_shares(_class_counts(text, F.col("unusual"))),
+            common=let(F.filter(words, lambda word: word.isin(vocabulary)), _counts),
+        ),
     )
-    rows = rows.withColumn("words", pinned(_words(text)))
-    rows = rows.select("doc_id", "lang", F.inline(F.array(measures)))
+    # Catalyst pushes no filter through a generator, so a caller's filter cannot repeat this work.
+    rows = rows.select(F.inline(F.array(F.struct("*"))))
 
     table = F.from_json(F.lit(json.dumps([asdict(one) for one in references])), _REFERENCES)
     is_judged = F.col("lang").isNull() | F.col("lang").isin([one.lang for one in references])
@@ -232,20 +238,48 @@ def _shares(counts: Column) -> Column:
     )
 
 
-def _class_counts(text: Column, classes: Sequence[str] = tuple(CHARACTER_CLASSES)) -> Column:
-    """The characters per class. Each class is cut out in turn, so only the first sees all text."""
-    if not classes:
-        return F.array(F.length(text))
-    return let(
-        F.regexp_replace(text, f"[{classes[0]}]++", ""),
-        lambda rest: F.array_prepend(
-            _class_counts(rest, classes[1:]), F.length(text) - F.length(rest)
-        ),
-    )
+def _without_plain_text(text: Column) -> Column:
+    """What is left without lower-case letters and spaces. They go together, in few long matches."""
+    return F.regexp_replace(text, f"[a-z {CHARACTER_CLASSES[0]}]++", "")
+
+
+def _class_counts(text: Column, unusual: Column) -> Column:
+    """The characters per class, given the result of :func:`_without_plain_text`."""
+
+    def counts(rest: Column, classes: Sequence[str]) -> Column:
+        if not classes:
+            return F.array(F.length(rest))
+        return let(
+            F.regexp_replace(rest, f"[{classes[0]}]++", ""),
+            lambda left: F.array_prepend(
+                counts(left, classes[1:]), F.length(rest) - F.length(left)
+            ),
+        )
+
+    def with_plain_text(spaces: Column) -> Column:
+        others = counts(unusual, CHARACTER_CLASSES)
+        plain = F.array(F.length(text) - F.length(unusual) - spaces, spaces)
+        return F.zip_with(others, plain, lambda found, removed: found + F.zeroifnull(removed))
+
+    return let(F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" "))), with_plain_text)
+
 
+def _window_hashes(words: Column) -> Column:
+    """A hash of each window of words. Each step joins two windows into one of twice the length."""
 
-def _repeated_words(words: Column) -> Column:
-    """How many words lie in a window that occurs more than once."""
+    def doubled(length: int, hashes: Column) -> Column:
+        count = F.greatest(F.size(hashes) - length, F.lit(0))
+        halves = F.slice(hashes, 1, count), F.slice(hashes, length + 1, count)
+        return F.zip_with(*halves, lambda first, second: F.xxhash64(first, second))
+
+    hashes = F.transform(words, lambda word: F.xxhash64(word.cast("binary")))
+    for step in range(REPEAT_WINDOW.bit_length() - 1):
+        hashes = let(hashes, partial(doubled, 1 << step))
+    return hashes
+
+
+def _repeated_words(hashes: Column) -> Column:
+    """How many words lie in a window whose hash occurs more than once."""
 
     def repeated(ordered: Column) -> Column:
         """The starts of the sorted windows that equal a neighbour."""
@@ -261,11 +295,7 @@ def _repeated_words(words: Column) -> Column:
 
         return _sum(F.transform(starts, added))
 
-    def count(hashes: Column) -> Column:
-        windows = F.transform(hashes, lambda value, start: struct_of(hash=value, start=start))
-        # Most texts repeat no window, and are spared the sort.
-        return F.when(_repeats(hashes) > 0, let(let(F.sort_array(windows), repeated), covered))
-
-    starts = F.sequence(F.lit(1), F.size(words) - REPEAT_WINDOW + 1)
-    hashes = F.transform(starts, lambda start: F.xxhash64(F.slice(words, start, REPEAT_WINDOW)))
-    return F.zeroifnull(F.when(F.size(words) > REPEAT_WINDOW, let(hashes, count)))
+    windows = F.transform(hashes, lambda value, start: struct_of(hash=value, start=start))
+    count = let(let(F.sort_array(windows), repeated), covered)
+    # Most texts repeat no window, and are spared the sort.
+    return F.when(_repeats(hashes) > 0, count).otherwise(0)
