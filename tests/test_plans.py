@@ -1,14 +1,17 @@
 """The properties of plans that the jobs' cost at scale rests on."""
 
 import re
+from unittest.mock import patch
 
 import pytest
 
 from rowgate import accepted, fault_rows, validate_json, validate_table
 from rowgate.contracts import INTEGER, Field, Record, gt
 from rowgate.functions import documents
-from rowgate.jobs import errors, events, outlets
+from rowgate.jobs import discovery, errors, events, outlets, payloads
+from rowgate.operators.ordered import Ordered
 from rowgate.sources.feeds import FEEDS
+from rowgate.sources.store import Commit
 from rowgate.sources.tables import read_table, spread
 
 
@@ -53,6 +56,28 @@ def test_the_latest_examples_are_chosen_before_the_shuffle(spark, sample_tables)
     assert re.search(r"WindowGroupLimit .* 3, Partial", plan)
 
 
+def test_runs_are_stitched_with_one_small_shuffle(spark):
+    rows = spark.range(100).selectExpr("id % 3 AS key", "id", "id DIV 10 AS state")
+    plan = plan_of(Ordered.of(rows, ["key"], ["id"]).runs(["state"]))
+    nodes = ["FileScan", "Exchange hashpartitioning", "BroadcastExchange"]
+    assert [plan.count(node) for node in nodes] == [2, 1, 1]
+
+
+def test_the_path_profile_scans_each_feed_once_and_shuffles_no_payload(spark, odd_tables):
+    plan = plan_of(discovery.payload_path_profile(spark, odd_tables.folder))
+    shuffles = re.findall("Exchange hashpartitioning.*", plan)
+    assert (plan.count("FileScan"), len(shuffles)) == (len(FEEDS), 2)
+    assert not any("payload" in shuffle for shuffle in shuffles)
+
+
+def test_routing_drops_copies_after_it_has_decided(spark, odd_tables):
+    with patch.object(Commit, "split") as split, pytest.raises(LookupError):
+        payloads.mixed_feed_routing(spark, odd_tables.folder)
+    plan = plan_of(split.call_args.args[0])
+    (shuffle,) = re.findall("Exchange hashpartitioning.*", plan)
+    assert "routed_to" in shuffle and plan.count("FileScan") == len(FEEDS)
+
+
 def test_a_wide_contract_takes_no_more_projections_than_a_narrow_one(spark):
     def projections(width):
         names = [f"c{number}" for number in range(width)]
