@@ -6,7 +6,7 @@ from typing import Any
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowgate.llm.arrays import portions
@@ -19,6 +19,17 @@ BROADCAST_BYTES = 8 * 1024 * 1024
 
 DOCUMENT_KEY = ["id", "version"]
 _LAST_ID = 2**63 - 1
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python workers in batches of 4 MiB, unless the session has its own limit.
+
+    Spark's default suits narrow rows. With documents it costs each task some hundred megabytes of
+    buffers, none of them on the heap.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, "4m")
 
 
 def whole_text(name: str = "text") -> Column:
@@ -55,6 +66,8 @@ def vectorized(
         for column in columns:
             for part in slices(column, limit):
                 yield work(part)
+        # The worker lives on, and should not sit on the peak of this task.
+        pa.default_memory_pool().release_unused()
 
     # Otherwise Catalyst copies the call into every filter on its result, and so repeats the work.
     return per_slice.asNondeterministic()

@@ -16,8 +16,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rowgate.llm.arrays import bounds_of, ranges, to_structs
-from rowgate.llm.documents import slices, vectorized, whole_text
+from rowgate.llm.arrays import bounds_of, ranges, run_bounds, segment_sums, to_structs
+from rowgate.llm.documents import batch_slices, slices, vectorized, whole_text
 from rowgate.llm.texts import Folding, gram_hashes
 from rowgate.sources.scratch import materialize, scratch_scope
 
@@ -26,7 +26,8 @@ MAX_LANGUAGES = 512
 
 # Odd multipliers, one per hash function. Times a 32-bit value they still fit a signed long.
 _MULTIPLIERS = (0x2C1B3C6D, 0x297A2D39)
-_COUNTED_BYTES = 2 * 1024 * 1024
+_COUNTED_BYTES = 1024 * 1024
+_HELD_GRAMS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -135,20 +136,27 @@ def _popcounts(bits: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
 def _count_grams(
     gram_sizes: Sequence[int], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """The n-gram counts of each language in each batch."""
-    fold = _letters()
-    for batch in batches:
-        for lang in batch["lang"].unique():
-            grams, times = np.zeros(0, np.int64), np.zeros(0, np.int64)
+    """The n-gram counts of each language, added up for as long as they fit into memory."""
+    fold, nothing = _letters(), np.zeros(0, np.int64)
+    held: dict[str, tuple[np.ndarray, np.ndarray]] = {}
+
+    def flushed() -> Iterator[pa.RecordBatch]:
+        while held:
+            lang, (grams, times) = held.popitem()
+            yield pa.record_batch(dict(lang=pa.repeat(lang, len(grams)), gram=grams, times=times))
+
+    for batch in batch_slices(batches, "text", _COUNTED_BYTES):
+        for lang in batch["lang"].unique().to_pylist():
             texts = batch["text"].filter(pc.equal(batch["lang"], lang))
-            for part in slices(texts, _COUNTED_BYTES):
-                hashes = [_grams(*fold(few.to_pylist()), gram_sizes) for few in slices(part)]
-                more, more_times = np.unique(np.concatenate(hashes), return_counts=True)
-                grams, where = np.unique(np.append(grams, more), return_inverse=True)
-                times = np.bincount(where, np.append(times, more_times)).astype(np.int64)
-            yield pa.record_batch(
-                {"lang": pa.repeat(lang, len(grams)), "gram": grams, "times": times}
-            )
+            hashes = [_grams(*fold(few.to_pylist()), gram_sizes) for few in slices(texts)]
+            more = np.unique(np.concatenate(hashes), return_counts=True)
+            grams, times = map(np.append, held.get(lang, (nothing, nothing)), more)
+            order = np.argsort(grams, kind="stable")
+            runs = run_bounds(grams[order])
+            held[lang] = grams[order[runs[:-1]]], segment_sums(times[order], runs)
+        if sum(len(grams) for grams, _ in held.values()) > _HELD_GRAMS:
+            yield from flushed()
+    yield from flushed()
 
 
 def _grams(codes: np.ndarray, bounds: np.ndarray, gram_sizes: Sequence[int]) -> np.ndarray:

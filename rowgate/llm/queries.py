@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from rowgate.functions.columns import named
 from rowgate.llm.contamination import contamination_report
+from rowgate.llm.documents import use_small_batches
 from rowgate.llm.fuzzy_lines import line_report
 from rowgate.llm.jaccard import Similarity, jaccard_components
 from rowgate.llm.language import identify_language, train_language_model
@@ -26,7 +27,8 @@ SEQUENCE_TOKENS = 4096
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    """A table of texts, dealt out to the cores if it is small."""
+    """A table of texts, dealt out to the cores if it is small, and to workers in small batches."""
+    use_small_batches(spark)
     return spread(spark.read.parquet(f"{data_dir}/{name}.parquet"))
 
 

@@ -29,7 +29,7 @@ Signed = tuple[np.ndarray, np.ndarray, np.ndarray]
 Comparison = Callable[[pa.RecordBatch], Callable[[int, np.ndarray], np.ndarray]]
 
 _ROW_BYTES = 256
-_SORTED_AT_ONCE = 1 << 20
+_SORTED_AT_ONCE = 1 << 19
 _ALONE, _FIRST, _REPEAT = 0, 1, 2
 
 
