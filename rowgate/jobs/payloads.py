@@ -1,5 +1,7 @@
 """Work on the raw payloads of all feeds: routing, redaction and repair."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,7 +9,6 @@ from rowgate import records
 from rowgate.contracts import Record, Type
 from rowgate.functions.columns import named
 from rowgate.functions.faults import fault_list, first_code, is_valid
-from rowgate.functions.marks import STRING_TOKEN
 from rowgate.functions.text import names_where, sorted_list
 from rowgate.jobs import job
 from rowgate.jobs.people import SENSITIVE_KEYS
@@ -18,6 +19,7 @@ from rowgate.operators.routing import route
 from rowgate.operators.validate import validate_json
 from rowgate.operators.verdicts import QUARANTINE
 from rowgate.sources.feeds import FEEDS, OBJECT_FEEDS, Feed, across_feeds, all_payloads
+from rowgate.sources.scratch import materialize
 from rowgate.sources.store import Store
 
 # The more a type demands, the earlier it is tried.
@@ -31,7 +33,6 @@ ROUTES = {
 }
 
 _RECORD_KEY = ("feed", "record_id")
-_HOLDS_NULL = rf'^(?:[^"n]++|{STRING_TOKEN})*+null'
 
 
 @job
@@ -111,9 +112,11 @@ def malformed_payload_repair(
     - ``invalid``: the text is JSON now, but has the faults in ``errors``;
     - ``unrepairable``: the text is still no JSON.
     """
+    damaged = all_payloads(spark, data_dir).where(is_damaged(F.col("payload"))).distinct()
+    all_mended = materialize(repair(damaged))
 
-    def attempts(feed: Feed, rows: DataFrame) -> DataFrame:
-        mended = repair(rows.where(is_damaged(F.col("payload"))))
+    def attempts(feed: Feed) -> DataFrame:
+        mended = all_mended.where(F.col("feed") == feed.table)
         outcome = (
             F.when(first_code() == "json", "unrepairable")
             .when(~is_valid(), "invalid")
@@ -121,13 +124,14 @@ def malformed_payload_repair(
             .otherwise("recovered")
         )
         return validate_json(mended, feed.contract, supplied=feed in OBJECT_FEEDS).select(
-            "record_id",
+            *_RECORD_KEY,
             "producer_id",
             *named(repairs=F.array_join("repairs", ","), outcome=outcome, errors=fault_list()),
             *_trusted_part(feed.contract),
         )
 
-    return Store(spark, output_dir).replace("repairs", across_feeds(spark, data_dir, attempts))
+    results = reduce(DataFrame.unionByName, map(attempts, FEEDS))
+    return Store(spark, output_dir).replace("repairs", results)
 
 
 def _trusted_part(contract: Type) -> list[Column]:
@@ -136,11 +140,9 @@ def _trusted_part(contract: Type) -> list[Column]:
     if isinstance(contract, Record):
         members = json_members(record, contract)
         is_unknown = {
-            name: F.when(
-                F.array_contains("supplied", name),
-                F.array_contains("repairs", NOT_A_NUMBER) & text.rlike(_HOLDS_NULL),
-            ).otherwise(was_cut)
-            for name, text in members.items()
+            name: F.array_contains("nulled_keys", name)
+            | (was_cut & ~F.array_contains("supplied", name))
+            for name in members
         }
         known = json_object(*(F.when(~is_unknown[name], text) for name, text in members.items()))
         unknown = names_where(is_unknown)

@@ -17,6 +17,7 @@ from rowgate.functions.marks import STRING_TOKEN
 CUT_OFF, NOT_A_NUMBER = "cut_off", "not_a_number"
 
 _IN_SINGLE_QUOTES = r"(?:[^'\\]++|\\.|'(?!\s*+[:,}\]]|\z))*+"
+_NO_NUMBER = r"(?:NaN|-?Infinity)"
 _MENDED = "_rowgate_mended"
 _ENCODED_AGAIN = r'^\s*+"(?:\s|\\++["nrt])*+[{\[]'
 
@@ -27,10 +28,16 @@ def is_damaged(text: Column) -> Column:
 
 
 def repair(rows: DataFrame, column: str = "payload") -> DataFrame:
-    """Apply each repair in turn to damaged text, and list those that changed it as ``repairs``."""
+    """Apply each repair in turn to damaged text, and list those that changed it as ``repairs``.
+
+    ``nulled_keys`` are the top-level keys in whose values null now stands for a number that JSON
+    lacks.
+    """
     text, mended = F.col(column), F.col(_MENDED)
     rows = rows.withColumn("repairs", F.array().cast("array<string>"))
     for name, mend in _REPAIRS.items():
+        if name == NOT_A_NUMBER:
+            rows = rows.withColumn("nulled_keys", _keys_with_no_number(text))
         noted = F.when(mended != text, F.array_append("repairs", name)).otherwise(F.col("repairs"))
         rows = rows.withColumn(_MENDED, mend(text)).withColumns({"repairs": noted, column: mended})
     return rows.drop(_MENDED)
@@ -67,6 +74,19 @@ def _outside_strings(pattern: str, replacement: str) -> Callable[[Column], Colum
     return lambda text: F.regexp_replace(text, next_match, f"$1{replacement}")
 
 
+def _keys_with_no_number(text: Column) -> Column:
+    def advance(scan: Column, token: Column) -> Column:
+        at_top = scan["depth"] == 1
+        key = F.when(at_top & token.startswith('"'), token).otherwise(scan["key"])
+        is_hit = ~token.startswith('"') & token.rlike(_NO_NUMBER)
+        hit = F.from_json(F.format_string("[%s]", key), "array<string>")
+        found = F.when(is_hit, F.array_union(scan["found"], hit)).otherwise(scan["found"])
+        return struct_of(depth=scan["depth"] + documents.depth_change(token), key=key, found=found)
+
+    start = struct_of(depth=F.lit(0), key=F.lit('""'), found=F.array().cast("array<string>"))
+    return F.aggregate(documents.tokens(text), start, advance)["found"]
+
+
 def _closed(text: Column) -> Column:
     """Cut unfinished text back to the root's last complete member, and close the root.
 
@@ -91,7 +111,7 @@ def _closed(text: Column) -> Column:
 _REPAIRS = {
     "encoded_twice": _unwrapped,
     "single_quotes": _double_quoted,
-    NOT_A_NUMBER: _outside_strings(r"(?:NaN|-?Infinity)", "null"),
+    NOT_A_NUMBER: _outside_strings(_NO_NUMBER, "null"),
     "trailing_comma": _outside_strings(r"(?<![{\[]),(?=\s*+[}\]])", ""),
     CUT_OFF: _closed,
 }

@@ -80,11 +80,11 @@ def across_feeds(
 
 
 def all_payloads(spark: SparkSession, data_dir: str, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
-    """The ``feed``, ``record_id`` and ``payload`` of some feeds as one flow, copies included."""
+    """``feed``, ``record_id``, ``producer_id`` and ``payload`` as one flow, copies included."""
     flows = (
-        feed.read(spark, data_dir).select(
-            F.lit(feed.table).alias("feed"), F.col(feed.id_column).alias("record_id"), "payload"
-        )
+        feed.read(spark, data_dir)
+        .select(F.lit(feed.table), feed.id_column, "producer_id", "payload")
+        .toDF("feed", "record_id", "producer_id", "payload")
         for feed in feeds
     )
     return reduce(DataFrame.unionByName, flows)
