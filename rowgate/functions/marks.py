@@ -144,7 +144,8 @@ def _flattened(container: Column) -> Column:
         layers = F.array_join(F.sort_array(F.flatten(F.transform(pieces, in_layers))).text, "")
         return F.when(F.array_max(pieces.level) > LEVELS, F.format_string("%s,%s0", top, layers))
 
-    deep = F.when(F.octet_length(container) > LEVELS, let(_pieces(container), layered))
+    may_be_deep = F.regexp_count(container, F.lit(r"[\[{]")) > LEVELS
+    deep = F.when(may_be_deep, let(_pieces(container), layered))
     return F.concat(F.lit("["), F.coalesce(deep, container), F.lit("]"))
 
 
