@@ -33,6 +33,8 @@ CHARACTER_CLASSES = [
 ]
 REPEAT_WINDOW = 8
 
+CommonWords = dict[str, dict[str, float]]
+
 _REFERENCES = "array<struct<lang string, classes array<double>, words map<string, double>>>"
 
 
@@ -63,83 +65,104 @@ class Limits:
     noise_margin: float = 2.0
 
 
-def learn_references(
-    docs: DataFrame,
-    common_words: int = 32,
-    min_documents: int = 10,
-    min_chars: int = 200,
-    max_languages: int = 256,
-) -> list[Reference]:
-    """A reference for each ``lang`` that has ``min_documents`` texts of ``min_chars`` characters.
+def judge_corpus(docs: DataFrame, limits: Limits = Limits()) -> DataFrame:
+    """The :func:`judge_quality` of every row, against references from the corpus itself.
 
-    Class shares are exact medians over those texts, so junk in the corpus hardly moves them. Word
-    shares are counted over all texts. The ``max_languages`` largest languages bound the result.
+    The texts are read twice, for their common words and for their measures.
     """
-    texts = docs.select("lang", whole_text().alias("text")).where(F.col("lang").isNotNull())
-    text = F.col("text")
-    shares = _shares(let(_without_plain_text(text), lambda unusual: _class_counts(text, unusual)))
-    counted = texts.where(F.length(text) >= max(min_chars, 1)).withColumn("shares", pinned(shares))
-    # Rounding bounds the state of each median at 1,001 distinct values.
-    medians = [F.median(F.round(F.col("shares")[n], 3)) for n in range(len(CHARACTER_CLASSES) + 1)]
-    languages = counted.groupBy("lang").agg(*named(classes=F.array(*medians), n=F.count("*")))
-    largest = languages.where(F.col("n") >= min_documents).orderBy(F.desc("n"), "lang")
-    references = {
-        row.lang: Reference(row.lang, row.classes, {}) for row in largest.take(max_languages)
-    }
-
-    known = texts.where(F.col("lang").isin(list(references)))
-    words = known.select("lang", F.explode(_words(text)).alias("word"))
+    words = common_words(docs)
+    measures = materialize(measure(docs, words))
+    return judge_quality(measures, learn_references(measures, words), limits)
+
+
+def common_words(docs: DataFrame, count: int = 32, max_languages: int = 256) -> CommonWords:
+    """Per ``lang``, the shares of its most common words in all its texts; ties go by spelling.
+
+    The ``max_languages`` largest languages bound the result.
+    """
+    labelled = docs.where(F.col("lang").isNotNull())
+    words = labelled.select("lang", F.explode(_words(whole_text())).alias("word"))
     with scratch_scope():
         counts = materialize(words.groupBy("lang", "word").count())
-        totals = dict(counts.groupBy("lang").sum("count").collect())
-        top = first_per_key(
-            counts, ["lang"], [F.desc("count"), F.asc("word")], common_words, "place"
-        )
-        for lang, word, count, _ in sorted(top.collect()):
-            references[lang].words[word] = count / totals[lang]
-    return [references[lang] for lang in sorted(totals)]
+        sizes = counts.groupBy("lang").agg(F.sum("count").alias("size"))
+        totals = dict(sizes.orderBy(F.desc("size"), "lang").take(max_languages))
+        known = counts.where(F.col("lang").isin(list(totals)))
+        top = first_per_key(known, ["lang"], [F.desc("count"), F.asc("word")], count, "place")
+        found: CommonWords = {}
+        for lang, word, times, _ in sorted(top.collect()):
+            found.setdefault(lang, {})[word] = times / totals[lang]
+    return found
 
 
-def judge_quality(
-    docs: DataFrame, references: Sequence[Reference], limits: Limits = Limits()
-) -> DataFrame:
-    """One verdict per row, without a shuffle. A null text counts as empty.
+def measure(docs: DataFrame, words: CommonWords) -> DataFrame:
+    """Per row, without a shuffle: ``doc_id``, ``lang``, both histograms, and these counts.
 
-    - ``n_words``, ``word_chars``, and ``n_symbols``, the characters of ``#*$%&|<>``
+    - ``n_chars``, ``n_words``, ``word_chars``, and ``n_symbols``, the characters of ``#*$%&|<>``
     - ``n_dup_lines``: lines with a word that equal an earlier line
     - ``n_repeat_words``: words in any 8-word window that occurs twice, told by a 64-bit hash
-    - ``base_failed``: too few words, or too many repeated ones
-    - ``kept``: the base rules hold, and no judged distance is beyond its limit
-    - ``reference_lang``: the nearest reference, the first by name in a tie
-    - ``class_distance``, ``word_distance``: from 0 to 1, or null below the guard
 
-    A document whose ``lang`` is given but has no reference is held to the base rules alone.
+    A null text counts as empty.
     """
-    text, words = F.col("text"), F.col("words")
-    vocabulary = sorted({word for reference in references for word in reference.words})
-    rows = docs.select("doc_id", "lang", whole_text().alias("text"))
-    rows = rows.withColumns({"words": _words(text), "unusual": _without_plain_text(text)})
-    rows = rows.withColumn("windows", _window_hashes(words)).select(
-        "doc_id",
-        "lang",
+    text, own, joined, rest = map(F.col, ["text", "words", "joined", "rest"])
+    vocabulary = sorted({word for shares in words.values() for word in shares})
+    rows = (
+        docs.select("doc_id", "lang", whole_text().alias("text"))
+        .withColumn("words", _words(text))
+        .withColumns({"joined": F.concat_ws("", own), "windows": _window_hashes(own)})
+        # With the words joined, most of a text goes in a few long matches.
+        .withColumn("rest", F.regexp_replace(joined, f"[a-z{CHARACTER_CLASSES[0]}]++", ""))
+        .withColumns({"n_chars": F.length(text), "word_chars": F.length(joined).cast("long")})
+    )
+    n_chars, word_chars = F.col("n_chars"), F.col("word_chars")
+    removed = F.array(word_chars - F.length(rest), n_chars - word_chars)
+    classes = F.zip_with(_class_counts(rest), removed, lambda left, gone: left + F.zeroifnull(gone))
+    return rows.select(
+        *("doc_id", "lang", "n_chars", "word_chars"),
         *named(
-            n_words=F.size(words).cast("long"),
-            word_chars=F.length(F.concat_ws("", words)).cast("long"),
-            n_symbols=F.regexp_count("unusual", F.lit("[#*$%&|<>]")).cast("long"),
+            n_words=F.size(own).cast("long"),
+            n_symbols=F.regexp_count(rest, F.lit("[#*$%&|<>]")).cast("long"),
             n_dup_lines=let(_lines(text), _repeats).cast("long"),
             n_repeat_words=_repeated_words(F.col("windows")).cast("long"),
-            n_chars=F.length(text),
-            classes=_shares(_class_counts(text, F.col("unusual"))),
-            common=let(F.filter(words, lambda word: word.isin(vocabulary)), _counts),
+            classes=_shares(classes),
+            common=let(F.filter(own, lambda word: word.isin(vocabulary)), _counts),
         ),
     )
-    # Catalyst pushes no filter through a generator, so a caller's filter cannot repeat this work.
-    rows = rows.select(F.inline(F.array(F.struct("*"))))
 
+
+def learn_references(
+    measures: DataFrame, words: CommonWords, min_documents: int = 10, min_chars: int = 200
+) -> list[Reference]:
+    """A reference for each language that has ``min_documents`` texts of ``min_chars`` characters.
+
+    Class shares are exact medians over those texts, so junk in the corpus hardly moves them.
+    """
+    usable = measures.where(F.col("lang").isin(list(words)) & (F.col("n_chars") >= min_chars))
+    # Rounding bounds the state of each median at 1,001 distinct values.
+    medians = [F.median(F.round(F.col("classes")[n], 3)) for n in range(len(CHARACTER_CLASSES) + 1)]
+    languages = usable.groupBy("lang").agg(F.array(*medians), F.count("*"))
+    return [
+        Reference(lang, classes, words[lang])
+        for lang, classes, documents in sorted(languages.collect())
+        if documents >= min_documents
+    ]
+
+
+def judge_quality(
+    measures: DataFrame, references: Sequence[Reference], limits: Limits = Limits()
+) -> DataFrame:
+    """Per row of :func:`measure`, its counts and its verdict. Other limits need no text again.
+
+    - ``base_failed``: too few words, or too many repeated ones
+    - ``kept``: the base rules hold, and no judged distance is beyond its limit
+    - ``reference_lang``: the nearest reference, the first by name in a tie
+    - ``class_distance``, ``word_distance``: from 0 to 1, or null below the guard
+
+    A document whose ``lang`` is given but has no reference is held to the base rules alone.
+    """
     table = F.from_json(F.lit(json.dumps([asdict(one) for one in references])), _REFERENCES)
     is_judged = F.col("lang").isNull() | F.col("lang").isin([one.lang for one in references])
     nearest = F.when(is_judged, F.array_min(F.transform(table, _distances)))
-    rows = rows.withColumn("nearest", pinned(nearest))
+    rows = measures.withColumn("nearest", pinned(nearest))
 
     n_words, n_chars = F.col("n_words"), F.col("n_chars")
     class_distance = F.when(n_chars >= limits.class_guard, F.col("nearest.classes"))
@@ -238,44 +261,29 @@ def _shares(counts: Column) -> Column:
     )
 
 
-def _without_plain_text(text: Column) -> Column:
-    """What is left without lower-case letters and spaces. They go together, in few long matches."""
-    return F.regexp_replace(text, f"[a-z {CHARACTER_CLASSES[0]}]++", "")
-
-
-def _class_counts(text: Column, unusual: Column) -> Column:
-    """The characters per class, given the result of :func:`_without_plain_text`."""
-
-    def counts(rest: Column, classes: Sequence[str]) -> Column:
-        if not classes:
-            return F.array(F.length(rest))
-        return let(
-            F.regexp_replace(rest, f"[{classes[0]}]++", ""),
-            lambda left: F.array_prepend(
-                counts(left, classes[1:]), F.length(rest) - F.length(left)
-            ),
-        )
+def _class_counts(text: Column, classes: Sequence[str] = tuple(CHARACTER_CLASSES)) -> Column:
+    """The characters per class. Each class is cut out in turn."""
+    if not classes:
+        return F.array(F.length(text))
 
-    def with_plain_text(spaces: Column) -> Column:
-        others = counts(unusual, CHARACTER_CLASSES)
-        plain = F.array(F.length(text) - F.length(unusual) - spaces, spaces)
-        return F.zip_with(others, plain, lambda found, removed: found + F.zeroifnull(removed))
+    def counts(rest: Column) -> Column:
+        return F.array_prepend(_class_counts(rest, classes[1:]), F.length(text) - F.length(rest))
 
-    return let(F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" "))), with_plain_text)
+    return let(F.regexp_replace(text, f"[{classes[0]}]++", ""), counts)
 
 
 def _window_hashes(words: Column) -> Column:
     """A hash of each window of words. Each step joins two windows into one of twice the length."""
 
-    def doubled(length: int, hashes: Column) -> Column:
-        count = F.greatest(F.size(hashes) - length, F.lit(0))
-        halves = F.slice(hashes, 1, count), F.slice(hashes, length + 1, count)
+    def doubled(length: int, windows: Column) -> Column:
+        count = F.greatest(F.size(windows) - length, F.lit(0))
+        halves = F.slice(windows, 1, count), F.slice(windows, length + 1, count)
         return F.zip_with(*halves, lambda first, second: F.xxhash64(first, second))
 
-    hashes = F.transform(words, lambda word: F.xxhash64(word.cast("binary")))
+    windows = words
     for step in range(REPEAT_WINDOW.bit_length() - 1):
-        hashes = let(hashes, partial(doubled, 1 << step))
-    return hashes
+        windows = let(windows, partial(doubled, 1 << step))
+    return windows
 
 
 def _repeated_words(hashes: Column) -> Column:

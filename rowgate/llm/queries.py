@@ -17,7 +17,7 @@ from rowgate.llm.license_texts import BASE_NAMES
 from rowgate.llm.licenses import scan_licenses
 from rowgate.llm.main_text import extract_main_text
 from rowgate.llm.packing import cut_pieces, place_pieces
-from rowgate.llm.quality import judge_quality, learn_references
+from rowgate.llm.quality import judge_corpus
 from rowgate.llm.token_files import read_token_files, write_token_files
 from rowgate.llm.tokens import tokenizer_file
 from rowgate.sources.scratch import scratch_folder
@@ -48,8 +48,7 @@ def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's counts and verdict, against references learned from the corpus itself."""
-    docs = read_corpus(spark, data_dir)
-    return judge_quality(docs, learn_references(docs))
+    return judge_corpus(read_corpus(spark, data_dir))
 
 
 def token_file_round_trip(

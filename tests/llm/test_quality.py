@@ -8,7 +8,14 @@ from string import ascii_uppercase
 import pytest
 import regex
 
-from rowgate.llm.quality import CHARACTER_CLASSES, judge_quality, learn_references
+from rowgate.llm.quality import (
+    CHARACTER_CLASSES,
+    common_words,
+    judge_corpus,
+    judge_quality,
+    learn_references,
+    measure,
+)
 from rowgate.llm.queries import document_quality, read_corpus
 from tests.llm.corpus import ODD_TEXTS, documents, prose, sample_folder, with_clashing_columns
 
@@ -45,12 +52,15 @@ def distance(counts, weights):
 def references(spark):
     langs = ["aa", "bb"] * 15
     texts = [prose(n, 300, lang) for n, lang in enumerate(langs)]
-    return learn_references(documents(spark, texts + ODD_TEXTS, langs=langs + ["aa", None] * 5))
+    docs = documents(spark, texts + ODD_TEXTS, langs=langs + ["aa", None] * 5)
+    words = common_words(with_clashing_columns(docs))
+    return learn_references(measure(docs, words), words)
 
 
 def judged(spark, references, texts, langs=None):
     docs = with_clashing_columns(documents(spark, texts, langs=langs))
-    return judge_quality(docs, references).orderBy("doc_id").collect()
+    measures = measure(docs, {reference.lang: reference.words for reference in references})
+    return judge_quality(measures, references).orderBy("doc_id").collect()
 
 
 def test_counts_of_odd_texts(spark, references):
@@ -85,7 +95,7 @@ def test_divergent_texts_go_unless_a_guard_protects_them(spark, references):
 
 
 def test_without_references_the_base_rules_decide(spark):
-    assert learn_references(documents(spark, [])) == [] == judged(spark, [], [])
+    assert judge_corpus(documents(spark, [])).count() == 0
     assert [
         row.kept for row in judged(spark, [], [prose(1, 50), "few"], [None] * 2)
     ] == [True, False]
