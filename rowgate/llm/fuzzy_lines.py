@@ -28,7 +28,7 @@ from rowgate.llm.documents import (
     with_findings,
 )
 from rowgate.llm.edit_distance import within_edits
-from rowgate.llm.simhash import FINGERPRINT_COLUMNS, block_keys, fingerprints
+from rowgate.llm.simhash import FINGERPRINT_COLUMNS, KEYS_PER_LINE, block_keys, fingerprints
 from rowgate.llm.similarity import TILE_BYTES, Signed, neighbourhoods, similar_groups
 from rowgate.llm.texts import Folding, text_of
 from rowgate.sources.scratch import materialize
@@ -56,7 +56,8 @@ def repeated_lines(
     )
     forms = materialize(forms.withColumn("item", F.monotonically_increasing_id()))
 
-    hoods = neighbourhoods(forms.select("item", *FINGERPRINT_COLUMNS), _signed)
+    fingerprinted = forms.select("item", *FINGERPRINT_COLUMNS)
+    hoods = neighbourhoods(fingerprinted, _signed, forms.count() * KEYS_PER_LINE)
     members = _with_form_texts(docs, join_stored(forms, hoods, ["item"]))
     groups = similar_groups(members, partial(_compare, min_similarity), tile_bytes)
 

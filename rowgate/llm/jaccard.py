@@ -86,6 +86,10 @@ class Similarity:
             signatures, which, quorums = self._sign(chosen, sizes[rows], band[rows])
             yield signatures, rows[which], quorums
 
+    def expected_signatures(self, texts: int, text_bytes: int) -> int:
+        """About how many signatures these texts would have if all words were single letters."""
+        return 2 * _PARTS * texts + int(text_bytes * (1 - self.threshold) / self.threshold**3)
+
     def _sign(self, shingles: np.ndarray, sizes: np.ndarray, tops: np.ndarray) -> Signed:
         """The signatures of sets of these sizes, each in the band that ends at its top."""
         common, whole = self._ratio
@@ -163,7 +167,9 @@ def near_copies(
             for signatures, rows, quorums in similarity.signatures(part["text"]):
                 yield signatures, part["item"].to_numpy()[rows], quorums
 
-    members = join_stored(texts, neighbourhoods(texts, sign), ["item"])
+    size = texts.agg(F.count("*"), F.zeroifnull(F.sum(F.octet_length("text")))).first()
+    hoods = neighbourhoods(texts, sign, similarity.expected_signatures(*size))
+    members = join_stored(texts, hoods, ["item"])
     return similar_groups(members, similarity.compare, tile_bytes).toDF("doc_id", "component_id")
 
 

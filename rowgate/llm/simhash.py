@@ -25,6 +25,8 @@ _BLOCKS = [(1 << end) - (1 << start) for start, end in pairwise(64 * n // 6 for
 _WHOLE_MASKS = np.array([sum(blocks) for blocks in combinations(_BLOCKS, 3)], np.uint64)
 _SECTION_MASKS = ~np.array([0xFF << 8 * block for block in range(8)], np.uint64)
 
+KEYS_PER_LINE = len(_WHOLE_MASKS) + len(_SECTION_MASKS)
+
 
 def fingerprints(lines: list[str], max_change: float) -> dict[str, np.ndarray]:
     """The :data:`FINGERPRINT_COLUMNS` of lines that have a word, as signed 64-bit integers.

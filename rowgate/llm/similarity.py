@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rowgate.llm.arrays import run_bounds
+from rowgate.llm.arrays import from_binary, mix, run_bounds, to_binary
 from rowgate.llm.components import connected_components
 from rowgate.llm.documents import join_stored
 from rowgate.sources.scratch import materialize
@@ -30,24 +30,29 @@ Comparison = Callable[[pa.RecordBatch], Callable[[int, np.ndarray], np.ndarray]]
 
 _ROW_BYTES = 256
 _SORTED_AT_ONCE = 1 << 19
-_ALONE, _FIRST, _REPEAT = 0, 1, 2
+_RANGE_SIGNATURES = 1 << 18
+_FEWEST_RANGES = 2048
+_ENTRY = np.dtype([("signature", "<i8"), ("item", "<i8"), ("quorum", "<i4"), ("is_shared", "?")])
 
 
 def neighbourhoods(
-    items: DataFrame, sign: Callable[[Iterator[pa.RecordBatch]], Iterator[Signed]]
+    items: DataFrame, sign: Callable[[Iterator[pa.RecordBatch]], Iterator[Signed]], expected: int
 ) -> DataFrame:
     """``(hood, item)`` such that any two items with a common signature have a common hood.
 
     ``sign`` turns batches of ``items`` into signatures. Those of an item that carry one *quorum*
     are ignored unless at least that many of them are shared.
+
+    Nearly all signatures are unique. So they travel in binary *parcels*, by range of hash values,
+    and only the shared ones become rows. Their ``expected`` number decides how many ranges there
+    are, so that a range takes a few megabytes at any scale. It has no bearing on the result.
     """
-    schema = "signature long, item long, quorum int, rank tinyint"
-    signed = items.mapInArrow(lambda batches: _ranked(sign(batches)), schema)
-    # A repeat is known to be shared, and need not travel to its bucket, which may be a hot one.
-    rank = F.col("rank")
-    bucket = Window.partitionBy("signature", F.when(rank == _REPEAT, F.col("item")))
-    is_shared = (F.count("*").over(bucket) > 1) | (rank != _ALONE)
-    shared = signed.withColumn("is_shared", is_shared).where("is_shared")
+    range_count = max(expected // _RANGE_SIGNATURES, _FEWEST_RANGES)
+    parcels = items.mapInArrow(
+        lambda batches: _parcels(sign(batches), range_count), "range long, entries binary"
+    )
+    by_range = parcels.repartition("range").sortWithinPartitions("range")
+    shared = by_range.mapInArrow(_shared_signatures, "signature long, item long, quorum int")
     has_quorum = F.count("*").over(Window.partitionBy("item", "quorum")) >= F.col("quorum")
     members = materialize(
         shared.withColumn("has_quorum", has_quorum).where("has_quorum").select("signature", "item")
@@ -91,11 +96,8 @@ def similar_groups(members: DataFrame, compare: Comparison, tile_bytes: int) ->
     if large.isEmpty():
         return groups
 
-    grouped = join_stored(
-        join_stored(members, large, ["hood"], "semi"), groups.toDF(
-            "item", "group"
-        ), ["item"], "left"
-    )
+    in_large = join_stored(members, large, ["hood"], "semi")
+    grouped = join_stored(in_large, groups.toDF("item", "group"), ["item"], "left")
     # From here on an item stands for its group, so that no pair inside a group is compared again.
     grouped = grouped.withColumn("item", F.coalesce("group", "item")).drop("group")
     counts = grouped.groupBy("hood", "item").count()
@@ -121,18 +123,24 @@ def similar_groups(members: DataFrame, compare: Comparison, tile_bytes: int) ->
     return connected_components(groups.union(further))
 
 
-def _ranked(parts: Iterable[Signed]) -> Iterator[pa.RecordBatch]:
-    """Signatures in sorted runs, each marked as alone in its run, as a first or as a repeat."""
+def _parcels(parts: Iterable[Signed], range_count: int) -> Iterator[pa.RecordBatch]:
+    """Runs of signatures, each as one row per range. Those that recur in their run are marked."""
 
     def run(held: list[Signed]) -> pa.RecordBatch:
         signatures, items, quorums = map(np.concatenate, zip(*held))
+        signatures = mix(signatures)
         order = np.argsort(signatures)
-        signatures = signatures[order]
-        bounds = run_bounds(signatures)
-        ranks = np.full(len(signatures), _REPEAT, np.int8)
-        ranks[bounds[:-1]] = np.where(np.diff(bounds) > 1, _FIRST, _ALONE)
-        columns = [signatures.view(np.int64), items[order], quorums.astype(np.int32)[order], ranks]
-        return pa.record_batch(columns, ["signature", "item", "quorum", "rank"])
+        signatures, items = signatures[order], items[order]
+        is_repeat, is_shared = _recurrences(signatures)
+        columns = [signatures.view(np.int64), items, quorums[order], is_shared]
+        entries = np.rec.fromarrays(columns, dtype=_ENTRY)
+        # A repeat is known to be shared, and need not travel to its own range, which may be hot.
+        signatures[is_repeat] += mix(items[is_repeat].view(np.uint64))
+        targets = ((signatures >> 32) * np.uint64(range_count) >> 32).view(np.int64)
+        order = np.argsort(targets, kind="stable")
+        bounds = run_bounds(targets[order])
+        packed = to_binary(entries.take(order).view(np.uint8), bounds * _ENTRY.itemsize)
+        return pa.record_batch({"range": targets[order[bounds[:-1]]], "entries": packed})
 
     held, count = [], 0
     for part in parts:
@@ -145,6 +153,23 @@ def _ranked(parts: Iterable[Signed]) -> Iterator[pa.RecordBatch]:
         yield run(held)
 
 
+def _shared_signatures(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of each range, the entries that are marked as shared or that recur in it."""
+    for one_range in _runs_of("range", parcels):
+        entries, _ = from_binary(one_range["entries"], _ENTRY)
+        order = np.argsort(entries["signature"])
+        _, recurs = _recurrences(entries["signature"][order])
+        shared = entries.take(order[recurs | entries["is_shared"][order]])
+        if len(shared):
+            yield pa.record_batch({name: shared[name].copy() for name in _ENTRY.names[:-1]})
+
+
+def _recurrences(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of the sorted values equal the one before, and which equal either neighbour."""
+    is_repeat = np.append(False, ordered[1:] == ordered[:-1])
+    return is_repeat, is_repeat | np.roll(is_repeat, -1)
+
+
 def _links(members: DataFrame, tiles: Column, compare: Comparison) -> DataFrame:
     """Send every member to its ``tiles``, and return a spanning forest of each tile's links."""
     dealt = members.withColumn("tile", F.explode(tiles)).repartition("tile")
@@ -155,7 +180,7 @@ def _links(members: DataFrame, tiles: Column, compare: Comparison) -> DataFrame:
 
 def _forests(compare: Comparison, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     nodes, components = [], []
-    for tile in _tiles(batches):
+    for tile in _runs_of("tile", batches):
         items = tile["item"].to_numpy()
         if items[0] != items[-1]:
             roots = _roots(items, compare(tile))
@@ -167,11 +192,11 @@ def _forests(compare: Comparison, batches: Iterator[pa.RecordBatch]) -> Iterator
         )
 
 
-def _tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The runs of equal ``tile``, which may span batches."""
+def _runs_of(column: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The runs of rows that are equal in ``column``, which may span batches."""
     parts, current = [], None
     for batch in batches:
-        numbers = batch["tile"].to_numpy()
+        numbers = batch[column].to_numpy()
         for start, end in pairwise(run_bounds(numbers).tolist()):
             if parts and numbers[start] != current:
                 yield pa.concat_batches(parts)
