@@ -108,9 +108,9 @@ def measure(docs: DataFrame, words: CommonWords) -> DataFrame:
     rows = (
         docs.select("doc_id", "lang", whole_text().alias("text"))
         .withColumn("words", _words(text))
-        .withColumns({"joined": F.concat_ws("", own), "windows": _window_hashes(own)})
+        .withColumns({"joined": F.concat_ws("", own), "halves": _half_windows(own)})
         # With the words joined, most of a text goes in a few long matches.
-        .withColumn("rest", F.regexp_replace(joined, f"[a-z{CHARACTER_CLASSES[0]}]++", ""))
+        .withColumn("rest", F.regexp_replace(joined, f"[{CHARACTER_CLASSES[0]}]+", ""))
         .withColumns({"n_chars": F.length(text), "word_chars": F.length(joined).cast("long")})
     )
     n_chars, word_chars = F.col("n_chars"), F.col("word_chars")
@@ -122,7 +122,7 @@ def measure(docs: DataFrame, words: CommonWords) -> DataFrame:
             n_words=F.size(own).cast("long"),
             n_symbols=F.regexp_count(rest, F.lit("[#*$%&|<>]")).cast("long"),
             n_dup_lines=let(_lines(text), _repeats).cast("long"),
-            n_repeat_words=_repeated_words(F.col("windows")).cast("long"),
+            n_repeat_words=_repeated_words(F.col("halves")).cast("long"),
             classes=_shares(classes),
             common=let(F.filter(own, lambda word: word.isin(vocabulary)), _counts),
         ),
@@ -241,12 +241,21 @@ def _repeats(values: Column) -> Column:
 
 
 def _counts(values: Column) -> Column:
-    """A map from each of the few distinct values to how often it occurs."""
+    """A map from each distinct value to how often it occurs: the length of its run when sorted."""
 
-    def entry(value: Column) -> Column:
-        return F.struct(value, F.size(values) - F.size(F.array_remove(values, value)))
+    def run_lengths(ordered: Column) -> Column:
+        def end_of_run(value: Column, place: Column) -> Column:
+            return F.when(~value.eqNullSafe(F.get(ordered, place + 1)), place + 1)
 
-    return F.map_from_entries(F.transform(F.array_distinct(values), entry))
+        def entries(ends: Column) -> Column:
+            def entry(end: Column, run: Column) -> Column:
+                return F.struct(ordered[end - 1], end - F.zeroifnull(F.get(ends, run - 1)))
+
+            return F.transform(ends, entry)
+
+        return let(F.array_compact(F.transform(ordered, end_of_run)), entries)
+
+    return F.map_from_entries(let(F.sort_array(values), run_lengths))
 
 
 def _sum(values: Column) -> Column:
@@ -254,11 +263,10 @@ def _sum(values: Column) -> Column:
 
 
 def _shares(counts: Column) -> Column:
-    return let(
-        counts, lambda bound: F.transform(
-            bound, lambda n: F.zeroifnull(F.try_divide(n, _sum(bound)))
-        )
-    )
+    def divided(bound: Column, total: Column) -> Column:
+        return F.transform(bound, lambda count: F.zeroifnull(F.try_divide(count, total)))
+
+    return let(counts, lambda bound: let(_sum(bound), partial(divided, bound)))
 
 
 def _class_counts(text: Column, classes: Sequence[str] = tuple(CHARACTER_CLASSES)) -> Column:
@@ -269,24 +277,31 @@ def _class_counts(text: Column, classes: Sequence[str] = tuple(CHARACTER_CLASSES
     def counts(rest: Column) -> Column:
         return F.array_prepend(_class_counts(rest, classes[1:]), F.length(text) - F.length(rest))
 
-    return let(F.regexp_replace(text, f"[{classes[0]}]++", ""), counts)
+    return let(F.regexp_replace(text, f"[{classes[0]}]+", ""), counts)
+
 
+def _half_windows(words: Column) -> Column:
+    """A hash of each run of half as many words as a window has."""
+    runs = words
+    for step in range(REPEAT_WINDOW.bit_length() - 2):
+        runs = let(runs, partial(_doubled, 1 << step))
+    return runs
 
-def _window_hashes(words: Column) -> Column:
-    """A hash of each window of words. Each step joins two windows into one of twice the length."""
 
-    def doubled(length: int, windows: Column) -> Column:
-        count = F.greatest(F.size(windows) - length, F.lit(0))
-        halves = F.slice(windows, 1, count), F.slice(windows, length + 1, count)
-        return F.zip_with(*halves, lambda first, second: F.xxhash64(first, second))
+def _doubled(length: int, runs: Column) -> Column:
+    """From words, or hashes of runs of ``length`` words, the hashes of runs of twice the length."""
 
-    windows = words
-    for step in range(REPEAT_WINDOW.bit_length() - 1):
-        windows = let(windows, partial(doubled, 1 << step))
-    return windows
+    def joined(first: Column, second: Column) -> Column:
+        if length == 1:
+            return F.xxhash64(first, second)
+        # Each pair of words ends up shifted by its place in the run, so their order counts.
+        return first.bitwiseXOR(F.shiftleft(second, length // 2))
 
+    count = F.greatest(F.size(runs) - length, F.lit(0))
+    return F.zip_with(F.slice(runs, 1, count), F.slice(runs, length + 1, count), joined)
 
-def _repeated_words(hashes: Column) -> Column:
+
+def _repeated_words(halves: Column) -> Column:
     """How many words lie in a window whose hash occurs more than once."""
 
     def repeated(ordered: Column) -> Column:
@@ -303,7 +318,10 @@ def _repeated_words(hashes: Column) -> Column:
 
         return _sum(F.transform(starts, added))
 
-    windows = F.transform(hashes, lambda value, start: struct_of(hash=value, start=start))
-    count = let(let(F.sort_array(windows), repeated), covered)
-    # Most texts repeat no window, and are spared the sort.
-    return F.when(_repeats(hashes) > 0, count).otherwise(0)
+    def count(hashes: Column) -> Column:
+        windows = F.transform(hashes, lambda value, start: struct_of(hash=value, start=start))
+        return F.when(_repeats(hashes) > 0, let(let(F.sort_array(windows), repeated), covered))
+
+    # Most texts repeat not even half a window, and are spared the whole ones and their sort.
+    found = F.when(_repeats(halves) > 0, let(_doubled(REPEAT_WINDOW // 2, halves), count))
+    return F.coalesce(found, F.lit(0))
