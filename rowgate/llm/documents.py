@@ -1,6 +1,7 @@
 """What the corpus operators share on the Spark side: vectorized text functions, and lookups."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import wraps
 from typing import Any
 
@@ -20,6 +21,7 @@ BROADCAST_BYTES = 8 * 1024 * 1024
 DOCUMENT_KEY = ["id", "version"]
 _LAST_ID = 2**63 - 1
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def use_small_batches(spark: SparkSession) -> None:
@@ -32,6 +34,17 @@ def use_small_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_SETTING, "4m")
 
 
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark frees the shuffle files of each query as soon as it has ended."""
+    before = spark.conf.get(_CLEANUP_SETTING)
+    spark.conf.set(_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_CLEANUP_SETTING, before)
+
+
 def whole_text(name: str = "text") -> Column:
     """A text column with null as the empty text, and invalid UTF-8 as replacement characters."""
     return F.coalesce(F.make_valid_utf8(F.col(name).cast("string")), F.lit(""))

@@ -1,8 +1,9 @@
 """Removing lines that occur again, exactly or nearly, anywhere in a corpus.
 
 A line's *form* is its words in lower case, without punctuation and with every digit as ``0``. Two
-forms are linked if their SimHash fingerprints agree in enough blocks (see
-:mod:`rowgate.llm.simhash`) and they are within a small edit distance. Of each connected group of
+forms are linked if they share a key and are within a small edit distance. Keys are blocks of
+SimHash fingerprints (:mod:`rowgate.llm.simhash`) and, for edits in several places and for added or
+dropped words, of q-gram sketches (:mod:`rowgate.llm.gram_sketch`). Of each connected group of
 forms, only the first occurrence stays.
 """
 
@@ -17,25 +18,32 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowgate.functions.columns import let, named
-from rowgate.llm.arrays import to_lists, to_structs
+from rowgate.llm.arrays import bounds_of, owners, ranges, to_lists, to_structs
 from rowgate.llm.documents import (
     DOCUMENT_KEY,
     document_key,
     join_stored,
+    short_lived_shuffles,
     stored_alone,
     vectorized,
     whole_text,
     with_findings,
 )
 from rowgate.llm.edit_distance import within_edits
+from rowgate.llm.gram_sketch import KEYS_PER_SKETCH, sketch_keys, sketches
 from rowgate.llm.simhash import FINGERPRINT_COLUMNS, KEYS_PER_LINE, block_keys, fingerprints
 from rowgate.llm.similarity import TILE_BYTES, Signed, neighbourhoods, similar_groups
-from rowgate.llm.texts import Folding, text_of
+from rowgate.llm.texts import Folding, code_points, gram_hashes, text_of
 from rowgate.sources.scratch import materialize
 
 _FORM = ["digest", *FINGERPRINT_COLUMNS]
-_LINES = "array<struct<line int, digest long, whole long, sections long, dispensable long>>"
+_KEYED_BY = [*FINGERPRINT_COLUMNS, "sketch"]
+_LINES = """array<struct<
+    line int, digest long, whole long, sections long, dispensable long, sketch binary
+>>"""
 _PLACE = [*DOCUMENT_KEY, "line"]
+# The keys of a line outweigh its text, so only a share of them is on disk at a time.
+_KEY_PASSES = 4
 
 
 @stored_alone
@@ -48,16 +56,22 @@ def repeated_lines(
     occurrence is that with the smallest ``doc_id``, nulls last, and then the smallest line number.
     Lines without a letter always stay. Rows that agree in ``doc_id`` and ``text`` are one document.
     """
+    with short_lived_shuffles(docs.sparkSession):
+        return _repeated_lines(docs, min_similarity, tile_bytes)
+
+
+def _repeated_lines(docs: DataFrame, min_similarity: float, tile_bytes: int) -> DataFrame:
     scan = vectorized(partial(_line_scanner, min_similarity), _LINES)
     scanned = docs.select(*document_key(), scan(whole_text()).alias("lines"))
     occurrences = materialize(scanned.select(*DOCUMENT_KEY, F.inline("lines")))
-    forms = occurrences.groupBy(*_FORM).agg(
+    forms = occurrences.groupBy(*_FORM, "sketch").agg(
         F.min(F.struct(*_PLACE)).alias("first"), (F.count("*") > 1).alias("is_repeated")
     )
     forms = materialize(forms.withColumn("item", F.monotonically_increasing_id()))
 
-    fingerprinted = forms.select("item", *FINGERPRINT_COLUMNS)
-    hoods = neighbourhoods(fingerprinted, _signed, forms.count() * KEYS_PER_LINE)
+    fingerprinted = forms.select("item", *_KEYED_BY)
+    key_count = forms.count() * (KEYS_PER_LINE + KEYS_PER_SKETCH)
+    hoods = neighbourhoods(fingerprinted, _signed, key_count, _KEY_PASSES)
     members = _with_form_texts(docs, join_stored(forms, hoods, ["item"]))
     groups = similar_groups(members, partial(_compare, min_similarity), tile_bytes)
 
@@ -133,17 +147,24 @@ def _line_scanner(min_similarity: float) -> Callable[[pa.Array], pa.Array]:
             line=np.array(numbers, np.int32),
             digest=digests.view(np.int64),
             **fingerprints(forms, max_change=1 - min_similarity),
+            sketch=sketches(forms, max_change=1 - min_similarity),
         )
         return to_lists(found, np.array(bounds))
 
     return scan
 
 
+def _keys(lines: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """All keys of rows with fingerprints and a sketch, and the row of each."""
+    blocks, in_use = block_keys(lines)
+    keys, rows = sketch_keys(lines["sketch"])
+    return np.append(blocks[in_use], keys), np.append(np.nonzero(in_use)[0], rows)
+
+
 def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[Signed]:
     for batch in batches:
-        keys, in_use = block_keys(batch)
-        items = np.repeat(batch["item"].to_numpy(), in_use.sum(axis=1))
-        yield keys[in_use], items, np.ones(len(items), np.int32)
+        keys, rows = _keys(batch)
+        yield keys, batch["item"].to_numpy()[rows], np.ones(len(rows), np.int32)
 
 
 def _with_form_texts(docs: DataFrame, candidates: DataFrame) -> DataFrame:
@@ -153,7 +174,7 @@ def _with_form_texts(docs: DataFrame, candidates: DataFrame) -> DataFrame:
         fold = _line_folding()
         return lambda lines: pa.array([form for (form,) in _line_forms(fold, lines)], pa.string())
 
-    wish = F.struct("first.line", "hood", "item", *FINGERPRINT_COLUMNS)
+    wish = F.struct("first.line", "hood", "item", *_KEYED_BY)
     wishes = candidates.groupBy(*(f"first.{name}" for name in DOCUMENT_KEY)).agg(
         F.collect_list(wish).alias("wishes")
     )
@@ -170,20 +191,43 @@ def _compare(
     min_similarity: float, tile: pa.RecordBatch
 ) -> Callable[[int, np.ndarray], np.ndarray]:
     forms = tile["text"].to_pylist()
-    keys, in_use = block_keys(tile)
-
-    def is_close(left: str, right: str) -> bool:
-        budget = (1 - min_similarity) * max(len(left), len(right))
-        return within_edits(left, right, int(round(budget, 6)))
+    sharing = _key_sharers(tile)
+    lengths = np.array(list(map(len, forms)))
+    cells = owners(bounds_of(lengths)) << 6 | gram_hashes(code_points("".join(forms)), 1) >> 26
+    letters = np.bincount(cells, minlength=len(forms) << 6).astype(np.int32).reshape(len(forms), -1)
 
     def similar(row: int, others: np.ndarray) -> np.ndarray:
-        is_shared = (keys[others] == keys[row]) & in_use[others] & in_use[row]
-        candidates = others[is_shared.any(axis=1)].tolist()
-        return np.array([other for other in candidates if is_close(forms[row], forms[other])], int)
+        others = sharing(row, others)
+        if not len(others):
+            return others
+        longer = np.maximum(lengths[others], lengths[row])
+        budgets = ((1 - min_similarity) * longer).round(6).astype(int)
+        # Each character that the longer form has in excess takes an edit.
+        is_possible = longer - np.minimum(letters[others], letters[row]).sum(axis=1) <= budgets
+        candidates = zip(others[is_possible].tolist(), budgets[is_possible].tolist())
+        close = [one for one, budget in candidates if within_edits(forms[row], forms[one], budget)]
+        return np.array(close, int)
 
     return similar
 
 
+def _key_sharers(tile: pa.RecordBatch) -> Callable[[int, np.ndarray], np.ndarray]:
+    """A function that returns those of some rows that have a key in common with one row."""
+    keys, rows = _keys(tile)
+    _, numbers, times = np.unique(keys, return_inverse=True, return_counts=True)
+    is_shared = times[numbers] > 1
+    numbers = numbers[is_shared][np.argsort(rows[is_shared], kind="stable")]
+    counts = np.bincount(rows[is_shared], minlength=len(tile))
+    bounds, holders = bounds_of(counts), np.full(len(times), -1, np.int32)
+
+    def sharing(row: int, others: np.ndarray) -> np.ndarray:
+        holders[numbers[bounds[row] : bounds[row + 1]]] = row
+        is_held = holders[numbers[ranges(bounds[others], counts[others])]] == row
+        return np.unique(np.repeat(others, counts[others])[is_held])
+
+    return sharing
+
+
 def _remaining_text() -> Column:
     def without_dropped(lines: Column) -> Column:
         numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "lines")

@@ -8,7 +8,7 @@ only if they have been compared.
 """
 
 from collections.abc import Callable, Iterable, Iterator
-from functools import partial
+from functools import partial, reduce
 from itertools import pairwise
 
 import numpy as np
@@ -36,7 +36,10 @@ _ENTRY = np.dtype([("signature", "<i8"), ("item", "<i8"), ("quorum", "<i4"), ("i
 
 
 def neighbourhoods(
-    items: DataFrame, sign: Callable[[Iterator[pa.RecordBatch]], Iterator[Signed]], expected: int
+    items: DataFrame,
+    sign: Callable[[Iterator[pa.RecordBatch]], Iterator[Signed]],
+    expected: int,
+    passes: int = 1,
 ) -> DataFrame:
     """``(hood, item)`` such that any two items with a common signature have a common hood.
 
@@ -45,14 +48,21 @@ def neighbourhoods(
 
     Nearly all signatures are unique. So they travel in binary *parcels*, by range of hash values,
     and only the shared ones become rows. Their ``expected`` number decides how many ranges there
-    are, so that a range takes a few megabytes at any scale. It has no bearing on the result.
+    are, so that a range takes a few megabytes at any scale. It has no bearing on the result, nor
+    has the number of ``passes``, each of which shuffles only its share of the signatures.
     """
-    range_count = max(expected // _RANGE_SIGNATURES, _FEWEST_RANGES)
-    parcels = items.mapInArrow(
-        lambda batches: _parcels(sign(batches), range_count), "range long, entries binary"
-    )
-    by_range = parcels.repartition("range").sortWithinPartitions("range")
-    shared = by_range.mapInArrow(_shared_signatures, "signature long, item long, quorum int")
+    range_count = max(expected // passes // _RANGE_SIGNATURES, _FEWEST_RANGES)
+
+    def shared_in(number: int) -> DataFrame:
+        parcels = items.mapInArrow(
+            lambda batches: _parcels(_share(sign(batches), number, passes), range_count),
+            "range long, entries binary",
+        )
+        by_range = parcels.repartition("range").sortWithinPartitions("range")
+        found = by_range.mapInArrow(_shared_signatures, "signature long, item long, quorum int")
+        return materialize(found) if passes > 1 else found
+
+    shared = reduce(DataFrame.union, map(shared_in, range(passes)))
     has_quorum = F.count("*").over(Window.partitionBy("item", "quorum")) >= F.col("quorum")
     members = materialize(
         shared.withColumn("has_quorum", has_quorum).where("has_quorum").select("signature", "item")
@@ -123,6 +133,16 @@ def similar_groups(members: DataFrame, compare: Comparison, tile_bytes: int) ->
     return connected_components(groups.union(further))
 
 
+def _share(parts: Iterable[Signed], number: int, passes: int) -> Iterator[Signed]:
+    """The signatures that belong to one pass. Equal ones belong to the same."""
+    for part in parts:
+        if passes > 1:
+            hashes = part[0] * np.uint64(0x9E3779B97F4A7C15) >> 32
+            own = np.flatnonzero(hashes * np.uint64(passes) >> 32 == number)
+            part = tuple(column.take(own) for column in part)
+        yield part
+
+
 def _parcels(parts: Iterable[Signed], range_count: int) -> Iterator[pa.RecordBatch]:
     """Runs of signatures, each as one row per range. Those that recur in their run are marked."""
 

@@ -46,8 +46,9 @@ def brute_force(texts):
                 first.setdefault(form_of(line), (doc_id, number))
     links = [
         (first[left], first[right])
-        for (left, one), (right, other) in combinations(zip(first, keys_of(list(first))), 2)
-        if one & other and 5 * edit_distance(left, right) <= max(len(left), len(right))
+        for left, right in combinations(first, 2)
+        if 5 * abs(len(left) - len(right)) <= max(len(left), len(right))
+        and 5 * edit_distance(left, right) <= max(len(left), len(right))
     ]
     assert len(links) > 20
     keeper = components(first.values(), links)
@@ -119,6 +120,20 @@ def test_removals_match_all_pairs_however_small_the_tiles(spark, tile_bytes):
     assert bag(report) == bag(brute_force(texts))
 
 
+def test_words_added_dropped_and_replaced_in_several_places_are_found(spark):
+    chance, texts = random.Random(1), ["house", "mouse", "read more", "read on more"]
+    for number in range(120):
+        words = prose(number, [6, 12, 25, 50, 120][number % 5]).split()
+        texts.append(" ".join(words))
+        # Damage made up for the test.
+        for _ in range(1 + len(words) // 12):
+            at = chance.randrange(len(words))
+            dropped, added = chance.choice([(0, 1), (1, 0), (1, 1)])
+            words[at : at + dropped] = prose(chance.random(), added).split()
+        texts.append(" ".join(words))
+    assert bag(line_report(documents(spark, texts))) == bag(brute_force(texts))
+
+
 def test_null_and_repeated_ids_and_emptied_documents(spark):
     ids = [None, 1, 1, 2, 3, 4]
     texts = ["Hello there\nmine", "hello, there", "hello, there", "HELLO THERE\n ", "", None]
