@@ -1,19 +1,19 @@
 """Finding benchmark text in a corpus, even where it has been edited.
 
-Texts are compared as lower-case words of letters and digits, with single spaces between them. An
-item is cut into overlapping *passages*, and a document is contaminated if it holds one of them
-within an edit budget.
+Texts are compared as lower-case words of letters and digits, with single spaces between them. Every
+stretch of an item that has a given length is a *passage*, wherever it starts, and a document is
+contaminated if it holds one of them within an edit budget.
 
 By the q-gram lemma, a passage of ``m`` characters that occurs with ``k`` edits shares at least
-``m - q + 1 - k * q`` q-grams with the text, all within ``k + 1`` neighbouring diagonals. Shared
-q-grams are counted in overlapping bands of diagonals (Rasmussen, Stoye and Myers, 2006), and only
-bands that reach the bound are aligned. So the filter loses nothing.
+``m - q + 1 - k * q`` q-grams with the text, all within ``k + 1`` neighbouring diagonals. The
+q-grams of whole items are indexed once. Shared ones are counted in a window that slides along
+overlapping bands of diagonals (Rasmussen, Stoye and Myers, 2006), and only windows that reach the
+bound are aligned. So the filter loses nothing.
 """
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -39,7 +39,7 @@ _MATCHES = "array<struct<item long, passage_start long, passage_chars long, edit
 class Search:
     """What counts as a leak.
 
-    Passages have ``passage_chars`` characters and overlap by half; a shorter item is one passage.
+    Passages have ``passage_chars`` characters and start anywhere; a shorter item is one passage.
     An item of fewer than ``min_chars`` characters would match by chance, and is not searched for.
     The budget is ``edit_rate`` of a passage, or what leaves one q-gram whole if that is less.
     """
@@ -56,8 +56,7 @@ class Search:
     def passages(self, chars: int) -> list[tuple[int, int]]:
         """The start and length of each passage of an item."""
         length = min(chars, self.passage_chars)
-        starts = [*range(0, chars - length, (length + 1) // 2 or 1), chars - length]
-        return [(start, length) for start in starts if chars >= self.min_chars]
+        return [(start, length) for start in range(chars - length + 1) if chars >= self.min_chars]
 
     def budget(self, length: int) -> int:
         """The edits allowed in a passage."""
@@ -65,33 +64,31 @@ class Search:
 
 
 class PassageIndex:
-    """The q-grams of the passages of some items, by hash."""
+    """The q-grams of some items, by hash. A passage is known by its place in the joined items."""
 
     def __init__(self, items: list[str], search: Search) -> None:
         self._q = search.q
         self._codes, bounds = _folding()(items)
-        table = [
-            (item, first + 1 + start, start, length, search.budget(length))
-            for item, (first, end) in enumerate(pairwise(bounds.tolist()))
-            for start, length in search.passages(max(end - first - 2, 0))
-        ]
-        self._items, self._firsts, self._starts, self._lengths, self._budgets = (
-            np.array(table, np.int64).reshape(-1, 5).T.copy()
-        )
-        gram_counts = self._lengths - search.q + 1
-        self._bounds = gram_counts - self._budgets * search.q
+        self._item_at = owners(bounds).astype(np.int32)
+        chars = np.maximum(np.diff(bounds) - 2, 0)
+        self._lengths = np.minimum(chars, search.passage_chars)
+        self._firsts = bounds[:-1] + 1
+        self._lasts = self._firsts + chars - self._lengths
+        self._budgets = np.array(list(map(search.budget, self._lengths.tolist())), np.int64)
+        self._bounds = self._lengths - search.q + 1 - self._budgets * search.q
         self._longest = search.passage_chars
-        # A band is two neighbouring cells of diagonals, so it holds any that an alignment uses.
+        is_searched = chars >= search.min_chars
+        self._lowest_bound = int(self._bounds[is_searched].min(initial=self._longest))
+        # A band is two neighbouring cells of diagonals, so one holds all that an alignment uses.
         self._cell_bits = search.budget(search.passage_chars).bit_length()
 
-        self._shift = 32 - min(max(int(gram_counts.sum()).bit_length() + 3, 16), 23)
-        slots = gram_hashes(self._codes, search.q)[ranges(self._firsts, gram_counts)] >> self._shift
+        grams = ranges(self._firsts, np.where(is_searched, chars - search.q + 1, 0))
+        self._shift = 32 - min(max(len(grams).bit_length() + 3, 16), 23)
+        slots = gram_hashes(self._codes, search.q)[grams] >> self._shift
         self._slot_bounds = bounds_of(np.bincount(slots, minlength=1 << 32 - self._shift))
         self._slot_bounds = self._slot_bounds.astype(np.int32)
         self._is_filled = np.diff(self._slot_bounds) > 0
-        # With a place in the text added, an entry is its passage and its diagonal.
-        entries = owners(bounds_of(gram_counts)) << 40 | self._longest - ranges(0, gram_counts)
-        self._entries = entries[np.argsort(slots)]
+        self._entries = grams[np.argsort(slots)]
 
     def find(self, fold: Folding, texts: pa.Array) -> pa.Array:
         """Per text, the list of the passages in it, each with its fewest edits."""
@@ -103,16 +100,17 @@ class PassageIndex:
                 found.append(self._aligned(codes, bounds, passages[some], diagonals[some]))
         rows, passages, edits = np.unique(np.concatenate(found, axis=1), axis=1)
         best = run_bounds(rows << 32 | passages)[:-1]
+        items = self._item_at[passages[best]].astype(np.int64)
         matches = to_structs(
-            item=self._items[passages[best]],
-            passage_start=self._starts[passages[best]],
-            passage_chars=self._lengths[passages[best]],
+            item=items,
+            passage_start=passages[best] - self._firsts[items],
+            passage_chars=self._lengths[items],
             edits=edits[best],
         )
         return to_lists(matches, np.searchsorted(rows[best], np.arange(len(bounds))))
 
     def _bands(self, codes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The passage and first diagonal of each band that meets the bound of the lemma."""
+        """Passages, each with the first diagonal of a band in which it meets the lemma's bound."""
         slots = gram_hashes(codes, self._q) >> self._shift
         places = np.flatnonzero(self._is_filled.take(slots))
         slots = slots[places]
@@ -121,27 +119,36 @@ class PassageIndex:
         for start, end in portions(counts, _HITS_AT_ONCE):
             # Portions overlap by the longest occurrence, so each lies whole in one of them.
             some = slice(start, np.searchsorted(places, places[end - 1] + 2 * self._longest))
-            hits = self._entries[ranges(firsts[some], counts[some])]
-            hits += np.repeat(places[some], counts[some])
-            hits >>= self._cell_bits
+            grams = self._entries[ranges(firsts[some], counts[some])]
+            cells = np.repeat(places[some], counts[some]) - grams >> self._cell_bits
+            # A hit is its band and its place in the items, and lies in two bands.
+            hits = cells << 32 | grams
+            hits = np.concatenate([hits, hits - (1 << 32)])
             hits.sort()
-            # Most cells are too sparse for even the lowest bound.
-            skip = int(self._bounds.min()) - 1
-            dense = np.flatnonzero(hits[skip:] - hits[: max(len(hits) - skip, 0)] <= 1)
-            cells = np.unique(hits[dense])
-            shared = np.searchsorted(hits, cells + 2) - np.searchsorted(hits, cells)
-            passages, diagonals = np.divmod(cells << self._cell_bits, 1 << 40)
-            is_met = shared >= self._bounds[passages]
-            yield passages[is_met], diagonals[is_met] - self._longest
+            # A q-gram of an item counts once in a band, however often the text repeats it.
+            yield self._dense_windows(hits[run_bounds(hits)[:-1]])
+
+    def _dense_windows(self, hits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The passage and first diagonal of each window that has enough of the sorted hits."""
+        # Most hits are too far from the next ones for even the lowest bound.
+        skip = self._lowest_bound - 1
+        first = np.flatnonzero(hits[skip:] - hits[: max(len(hits) - skip, 0)] < self._longest)
+        bands, grams = np.divmod(hits[first], 1 << 32)
+        items, origins = self._item_at[grams], bands << 32
+        last = first + self._bounds[items] - 1
+        # The windows with this first hit start after the hit before, and reach the last one needed.
+        after = np.where(first > 0, hits[first - 1] - origins + 1, 0)
+        reaching = hits.take(last, mode="clip") - origins + self._q - self._lengths[items]
+        lowest = np.maximum.reduce([after, reaching, self._firsts[items]])
+        counts = (np.minimum(grams, self._lasts[items]) - lowest + 1).clip(0) * (last < len(hits))
+        return ranges(lowest, counts), np.repeat(bands << self._cell_bits, counts)
 
     def _aligned(
         self, codes: np.ndarray, bounds: np.ndarray, passages: np.ndarray, diagonals: np.ndarray
     ) -> np.ndarray:
         """Text, passage and edits of the bands that hold their passage within its budget."""
-        # An alignment has a q-gram in the band's first cell, and strays from it by its edits.
-        slack = int(self._budgets[passages].max())
-        span = self._longest + (1 << self._cell_bits) + 2 * slack - 1
-        starts = diagonals - slack
+        span = self._longest + (2 << self._cell_bits) - 1
+        starts = passages + diagonals
         first_rows, last_rows = np.searchsorted(bounds[1:-1], [starts, starts + span], "right")
         touched = last_rows - first_rows + 1
         rows, passages = ranges(first_rows, touched), np.repeat(passages, touched)
@@ -149,10 +156,10 @@ class PassageIndex:
         places = np.repeat(starts, touched) + np.arange(span)[:, None]
         is_inside = (places > bounds[rows]) & (places < bounds[rows + 1] - 1)
         windows = np.where(is_inside, codes.take(places, mode="clip"), _NO_CHARACTER)
-        patterns = self._firsts[passages] + np.arange(self._longest)[:, None]
-        patterns = self._codes.take(patterns, mode="clip")
-        edits = banded_distances(patterns, self._lengths[passages], windows)
-        return np.stack([rows, passages, edits])[:, edits <= self._budgets[passages]]
+        patterns = self._codes.take(passages + np.arange(self._longest)[:, None], mode="clip")
+        items = self._item_at[passages]
+        edits = banded_distances(patterns, self._lengths[items], windows)
+        return np.stack([rows, passages, edits])[:, edits <= self._budgets[items]]
 
 
 def find_leaks(

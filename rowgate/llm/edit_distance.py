@@ -42,13 +42,14 @@ def banded_distances(patterns: np.ndarray, lengths: np.ndarray, windows: np.ndar
     diagonals that this spans.
     """
     width = len(windows) - len(patterns) + 1
-    slope = np.arange(width, dtype=np.int32)[:, None]
-    costs = np.zeros((width, len(lengths)), np.int32)
+    costs = np.zeros((width, len(lengths)), np.min_scalar_type(len(windows) + 1))
     least = np.zeros((len(patterns) + 1, len(lengths)), np.int32)
     for row, characters in enumerate(patterns):
-        step = costs + (windows[row : row + width] != characters)
-        np.minimum(step[:-1], costs[1:] + 1, out=step[:-1])
-        costs = np.minimum.accumulate(step - slope) + slope
+        above, costs = costs, costs + (windows[row : row + width] != characters)
+        np.minimum(costs[:-1], above[1:] + 1, out=costs[:-1])
+        # Any run of insertions is a sum of powers of two.
+        for run in (1 << bit for bit in range((width - 1).bit_length())):
+            np.minimum(costs[run:], costs[:-run] + run, out=costs[run:])
         least[row + 1] = costs.min(axis=0)
     return least[lengths, np.arange(len(lengths))]
 

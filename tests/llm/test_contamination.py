@@ -48,6 +48,20 @@ def test_the_filter_loses_no_passage_within_its_budget(spark, search):
     assert len(expected) > 80
 
 
+def test_an_excerpt_is_found_wherever_it_starts(spark):
+    item = prose(7, 90).replace(" ", "")[:260]
+    starts = range(len(item) - 99)
+    excerpts = [item[start : start + 100] for start in starts]
+    # Damage made up for the test: ten edits use up the budget, and eleven exceed it.
+    damaged = ["".join(f"{one[at : at + 9]}x" for at in range(0, 100, 10)) for one in excerpts]
+    quotes = [*excerpts, *damaged, *(f"x{one[1:]}" for one in damaged)]
+    texts = [f"{prose(n, n % 9, 'cc')} {one} {prose(n, 3, 'cc')}" for n, one in enumerate(quotes)]
+    report = contamination_report(documents(spark, texts), benchmark(spark, [item]))
+    assert [row.similarity for row in report.orderBy("doc_id").collect()] == [
+        similarity for similarity in (1.0, 0.9, 0.0) for _ in starts
+    ]
+
+
 def test_only_documents_with_a_passage_go(spark):
     item, long_item = prose(1, 18), prose(2, 400)
     clean = [*ODD_TEXTS, item[:45], item[45:], prose(3, 500), "too short"]
