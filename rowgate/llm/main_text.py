@@ -14,30 +14,22 @@ from pyspark.sql import functions as F
 
 from rowgate.functions.columns import named
 from rowgate.llm.arrays import to_structs
-from rowgate.llm.documents import batch_slices, join_stored, vectorized, whole_text
+from rowgate.llm.documents import batch_slices, join_stored, stored_alone, vectorized, whole_text
 from rowgate.llm.html_page import Page
-from rowgate.operators.groups import first_per_key
 from rowgate.sources.scratch import materialize
 
+MIN_VOTES = 3
 
-def winning_paths(pages: DataFrame, min_votes: int = 3, paths_per_host: int = 32) -> DataFrame:
-    """Per ``host``: ``paths``, the hashes of its strongest winning paths, strongest first.
+_PAGE_KEY = ["host", "digest"]
+
+
+def winning_paths(pages: DataFrame, min_votes: int = MIN_VOTES) -> DataFrame:
+    """One row per ``host`` and winning ``path``, a hash, with its ``share`` and ``votes``.
 
     Strength is the share of votes among the pages that have the path, then the votes, then the
     hash. Votes are summed within tasks first, so a large host sends few rows.
     """
-    ballot = vectorized(lambda: _ballots, "array<long>")(whole_text("html"))
-    ballots = pages.where(_host().isNotNull()).select(*named(host=_host(), ballot=ballot))
-    marks = ballots.select("host", F.posexplode("ballot").alias("place", "path"))
-    tally = marks.groupBy("host", "path").agg(
-        *named(votes=F.count_if(F.col("place") == 0), seen=F.count("*"))
-    )
-    share = F.col("votes") / F.col("seen")
-    winners = tally.where((F.col("votes") >= min_votes) & (share > 0.5))
-    strength = [share.desc(), F.desc("votes"), F.asc("path")]
-    ranked = first_per_key(winners, ["host"], strength, paths_per_host, "rank")
-    paths = F.sort_array(F.collect_list(F.struct("rank", "path"))).path
-    return ranked.groupBy("host").agg(paths.alias("paths"))
+    return _winners(_marks(pages), min_votes)
 
 
 def extract_main_text(
@@ -51,8 +43,8 @@ def extract_main_text(
     one in a tie. Every row votes, repeated ones too. ``winners`` may be the :func:`winning_paths`
     of an earlier crawl.
     """
-    winners = materialize(winning_paths(pages) if winners is None else winners)
-    keyed = pages.select(*named(page=F.struct("*"), host=_host()))
+    disputed = _disputed_pages(pages, winners)
+    keyed = pages.select(F.struct("*").alias("page"), *_page_key())
 
     @F.arrow_udf("text string, path string, by_consensus boolean")
     def extract(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
@@ -61,11 +53,46 @@ def extract_main_text(
             text, path, agreed = zip(*(_main_text(**row) for row in part.to_pylist()))
             yield to_structs(text=text, path=pa.array(path, pa.string()), by_consensus=agreed)
 
-    main = extract(whole_text("page.html"), "paths")
-    informed = join_stored(keyed, winners, ["host"], "left")
+    paths = F.when(F.col("host").isNull(), F.array()).otherwise(F.col("paths"))
+    main = extract(whole_text("page.html"), paths)
+    informed = join_stored(keyed, disputed, _PAGE_KEY, "left")
     return informed.select(F.col("page").withField(output, main).alias("page")).select("page.*")
 
 
+@stored_alone
+def _disputed_pages(pages: DataFrame, winners: DataFrame | None) -> DataFrame:
+    """The page key and ``paths``: the winning paths that the page has, if any, strongest first.
+
+    Most pages voted for the strongest that they have. They get no row, so the table stays small.
+    """
+    marks = materialize(_marks(pages))
+    winners = materialize(_winners(marks, MIN_VOTES) if winners is None else winners)
+    rank = F.struct(*named(share=-F.col("share"), votes=-F.col("votes")), "path")
+    ranks = F.collect_set(F.when(F.col("votes").isNotNull(), rank))
+    matched = join_stored(marks, winners, ["host", "path"], "left")
+    ranked = matched.groupBy(*_PAGE_KEY).agg(
+        *named(paths=F.sort_array(ranks).path, vote=F.min_by("path", "place"))
+    )
+    return ranked.where(~F.get("paths", 0).eqNullSafe(F.col("vote"))).drop("vote")
+
+
+def _marks(pages: DataFrame) -> DataFrame:
+    """The page key, ``place`` and ``path`` of each entry in the ballot of each page with a host."""
+    ballot = vectorized(lambda: _ballots, "array<long>")(whole_text("html"))
+    ballots = pages.where(_host().isNotNull()).select(*_page_key(), ballot.alias("ballot"))
+    return ballots.select(*_PAGE_KEY, F.posexplode("ballot").alias("place", "path"))
+
+
+def _winners(marks: DataFrame, min_votes: int) -> DataFrame:
+    votes = F.count_if(F.col("place") == 0)
+    tally = marks.groupBy("host", "path").agg(*named(share=votes / F.count("*"), votes=votes))
+    return tally.where((F.col("votes") >= min_votes) & (F.col("share") > 0.5))
+
+
+def _page_key() -> list[Column]:
+    return [_host().alias("host"), F.xxhash64(whole_text("html")).alias("digest")]
+
+
 def _host() -> Column:
     host = F.regexp_extract(
         F.lower("url"), r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#]*@)?([^/?#:]*)", 1
@@ -83,10 +110,12 @@ def _ballots(htmls: pa.Array) -> pa.Array:
 
 
 def _main_text(html: str, paths: list[int] | None) -> tuple[str, str | None, bool]:
+    """``paths`` are the page's winning paths, or None if its own vote is the strongest of them."""
     page = Page(html)
     if not page.containers:
         return "", None, False
-    ranks = {path: rank for rank, path in enumerate(paths or [])}
+    paths = [page.containers[0].path] if paths is None else paths
+    ranks = {path: rank for rank, path in enumerate(paths)}
     # A winning path that leads away from the page's headline belongs to another template.
     eligible = [
         one for one in page.containers if one.has_headline >= page.containers[0].has_headline

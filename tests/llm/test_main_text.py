@@ -6,7 +6,7 @@ import re
 import pytest
 
 from rowgate.llm.html_page import Page
-from rowgate.llm.main_text import extract_main_text
+from rowgate.llm.main_text import extract_main_text, winning_paths
 from rowgate.llm.queries import page_main_text, read_corpus
 from tests.llm.corpus import ODD_TEXTS, prose, sample_folder, with_clashing_columns
 
@@ -79,6 +79,21 @@ def test_the_host_outvotes_a_page_whose_discussion_is_longer_than_its_article(sp
     ]
 
 
+def test_every_template_of_a_host_keeps_its_consensus(spark):
+    def pages(article, talk):
+        body = f'<div class="a"><p>{article}</div><div class="b"><p>{talk}</div>'
+        return [("//site.example/", f'<div class="t{n}">{body}</div>') for n in range(50)]
+
+    usual, unusual = pages(prose(4, 80), NOISE) * 3, pages("Short note.", ONE)
+    expected = [("Short note.", f"body>div.t{n}>div.a", True) for n in range(50)]
+    found = extracted(spark, unusual + usual)
+    assert found[:50] == expected and all(main.by_consensus for main in found)
+
+    earlier, later = (spark.createDataFrame(rows, ["url", "html"]) for rows in (usual, unusual))
+    again = extract_main_text(later, winning_paths(earlier))
+    assert sorted(row.main for row in again.collect()) == sorted(expected)
+
+
 def test_odd_pages_and_no_pages(spark):
     found = extracted(spark, [("no url", text) for text in [*ODD_TEXTS, "<nav>only this</nav>"]])
     assert [main.text for main in found] == [" ".join((t or "").split()) for t in ODD_TEXTS] + [""]
