@@ -4,6 +4,8 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of th
 works on all that the stage before it kept. All but the last return the columns of ``docs``.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,12 +25,14 @@ MIN_LANGUAGE_SCORE = 0.4
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that have no letter, or whose n-grams fit none of the labelled languages.
 
+    Single characters do not count, since any text in the same alphabet would fit by those.
     If no document has a ``lang``, there is nothing to fit, and only those without a letter go.
     """
     use_small_batches(spark)
     model = train_language_model(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
+    model = replace(model, gram_sizes=[size for size in model.gram_sizes if size > 1])
     judged = identify_language(docs.select(F.struct("*").alias("doc"), "text"), model)
     return judged.where(F.col("language.score") >= MIN_LANGUAGE_SCORE).select("doc.*")
 

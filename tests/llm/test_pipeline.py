@@ -4,8 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from rowgate.llm.queries import read_corpus
 from rowgate.sources.scratch import materialize
-from tests.llm.corpus import bag, documents, prose, with_clashing_columns
+from tests.llm.corpus import bag, documents, prose, sample_folder, with_clashing_columns
 
 ITEM = prose("item", 40, "bb")
 
@@ -48,6 +49,19 @@ def test_each_stage_removes_its_own_case_and_nothing_else(spark, tmp_path):
     assert {row[0] for row in tokens} == left and all(row[1] == row[2] for row in tokens)
 
 
+def test_an_unlearned_language_goes_although_its_alphabet_is_known(spark):
+    # Finnish, Indonesian and Italian sentences, made up for the test.
+    texts = [
+        "Eilen illalla menimme ystävien kanssa rantaan ja istuimme siellä pitkään.",
+        "Kemarin sore kami pergi ke pantai bersama teman-teman dan duduk di sana.",
+        "Ieri sera siamo andati al mare, mentre il sole tramontava dietro le colline.",
+    ]
+    known = read_corpus(spark, sample_folder()).select("doc_id", "text", "lang")
+    docs = known.union(documents(spark, texts, [-1, -2, -3], [None] * 3))
+    kept = corpus_pipeline.keep_known_languages(spark, docs, sample_folder())
+    assert bag(kept.select("doc_id")) == bag(known.select("doc_id"))
+
+
 @pytest.mark.parametrize("texts, pieces", [([], 0), ([None, "", "twin", "twin"], 2)])
 def test_a_run_on_nothing_and_on_repeated_rows_without_labels(spark, tmp_path, texts, pieces):
     docs = documents(spark, texts, [1] * len(texts), [None] * len(texts))
