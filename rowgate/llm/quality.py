@@ -78,14 +78,16 @@ def judge_corpus(docs: DataFrame, limits: Limits = Limits()) -> DataFrame:
 def common_words(docs: DataFrame, count: int = 32, max_languages: int = 256) -> CommonWords:
     """Per ``lang``, the shares of its most common words in all its texts; ties go by spelling.
 
-    The ``max_languages`` largest languages bound the result.
+    More than ``max_languages`` languages are an error, since each text is compared with them all.
     """
     labelled = docs.where(F.col("lang").isNotNull())
     words = labelled.select("lang", F.explode(_words(whole_text())).alias("word"))
     with scratch_scope():
         counts = materialize(words.groupBy("lang", "word").count())
         sizes = counts.groupBy("lang").agg(F.sum("count").alias("size"))
-        totals = dict(sizes.orderBy(F.desc("size"), "lang").take(max_languages))
+        totals = dict(sizes.take(max_languages + 1))
+        if len(totals) > max_languages:
+            raise ValueError(f"lang has more than {max_languages} distinct values")
         known = counts.where(F.col("lang").isin(list(totals)))
         top = first_per_key(known, ["lang"], [F.desc("count"), F.asc("word")], count, "place")
         found: CommonWords = {}

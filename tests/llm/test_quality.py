@@ -94,6 +94,13 @@ def test_divergent_texts_go_unless_a_guard_protects_them(spark, references):
     assert rows[2].word_distance is rows[3].class_distance is rows[4].reference_lang is None
 
 
+def test_too_many_languages_are_an_error(spark):
+    docs = documents(spark, ["ba", "ki", "жа"], langs=["aa", "bb", "cc"])
+    assert list(common_words(docs, max_languages=3)) == ["aa", "bb", "cc"]
+    with pytest.raises(ValueError, match="more than 2 distinct"):
+        common_words(docs, max_languages=2)
+
+
 def test_without_references_the_base_rules_decide(spark):
     assert judge_corpus(documents(spark, [])).count() == 0
     assert [
