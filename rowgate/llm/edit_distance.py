@@ -1,8 +1,93 @@
-"""Levenshtein distances: of two whole texts, and of patterns within bands of a text."""
+"""Levenshtein distances: of pairs of whole texts, and of patterns within bands of a text."""
+
+from functools import reduce
 
 import numpy as np
+import pyarrow as pa
+
+from rowgate.llm.arrays import at_every_byte, bounds_of, owners, portions, ranges, segment_sums
+from rowgate.llm.texts import code_points
 
 _ANCHOR_CHARS = 12
+_HEAD_CHARS = 64
+_CLASSES = 32
+_CHARS_AT_ONCE = 1 << 16
+# Up to this length, a pair's share of the work in bands is less than a greedy alignment.
+_SHORT_CHARS = 768
+# A step of NumPy over many pairs takes as long as a step of this many single pairs.
+_STEP_COST = 24
+# Eight bytes hold this many bits wherever in the first byte they start.
+_LANE_BITS = 56
+_LANES_AT_ONCE = 4096
+_STRIDE = 32
+_LOW_BITS = np.array([(1 << count) - 1 for count in range(_HEAD_CHARS + 1)], np.uint64)
+
+
+class EditSieve:
+    """Rules out, many at a time, pairs of texts that differ by more than the longer one's budget.
+
+    It loses no pair within the budget: its tests are lower bounds, and they see characters only by
+    class, which can but lower a distance.
+    """
+
+    def __init__(self, texts: list[str], budgets: np.ndarray) -> None:
+        self._lengths = np.array(list(map(len, texts)), np.int32)
+        self._budgets = budgets.astype(np.int32)
+        bounds, firsts = bounds_of(self._lengths), np.arange(len(texts)) * _CLASSES
+        classes = np.zeros(bounds[-1] + 1, np.uint8)
+        self._counts = np.empty((len(texts), _CLASSES), np.int32)
+        for start, end in portions(self._lengths, _CHARS_AT_ONCE):
+            own = classes[bounds[start] : bounds[end]]
+            own[:] = code_points("".join(texts[start:end])) & _CLASSES - 1
+            cells = firsts[: end - start].repeat(self._lengths[start:end]) + own
+            counts = np.bincount(cells, minlength=(end - start) * _CLASSES)
+            self._counts[start:end] = counts.reshape(-1, _CLASSES)
+        # A bit for each of the first eight characters of a class, and how many that leaves out.
+        tallies = _LOW_BITS[:9].astype(np.uint8).take(self._counts, mode="clip")
+        self._tallies = tallies.view(np.uint64).T.copy()
+        self._untallied = self._lengths - np.bitwise_count(self._tallies).sum(0, np.int32)
+
+        # All heads are filled up with one class, and an equal ending changes no distance.
+        self._heads = np.empty((_HEAD_CHARS, len(texts)), np.uint8)
+        self._places = np.zeros(len(texts) * _CLASSES, np.uint64)
+        for place, head in enumerate(self._heads):
+            head[:] = classes.take(bounds[:-1] + place, mode="clip") * (place < self._lengths)
+            self._places[firsts + head] |= np.uint64(1 << place)
+
+    def __call__(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs of text numbers that remain, each with its longer text first."""
+        # Each character of a text that the other lacks takes an edit.
+        common = np.minimum(self._untallied.take(left), self._untallied.take(right))
+        for tally in self._tallies:
+            common += np.bitwise_count(tally.take(left) & tally.take(right))
+        needed = self._lengths - self._budgets
+        longer = np.where(self._lengths.take(left) >= self._lengths.take(right), left, right)
+        kept = np.flatnonzero(common >= needed.take(longer))
+        longer, shorter = longer[kept], left[kept] + right[kept] - longer[kept]
+        common = np.minimum(self._counts.take(longer, 0), self._counts.take(shorter, 0))
+        is_kept = np.einsum("ij->i", common) >= needed[longer]
+        return self._by_heads(longer[is_kept], shorter[is_kept])
+
+    def _by_heads(self, longer: np.ndarray, shorter: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Myers' method on the heads. Distances never fall along the diagonal to the last cell."""
+        rises, falls = np.full(len(longer), _LOW_BITS[-1]), np.zeros(len(longer), np.uint64)
+        for done in range(8, _HEAD_CHARS + 1, 8):
+            if not len(longer):
+                break
+            firsts = longer * _CLASSES
+            for head in self._heads[done - 8 : done]:
+                equal = self._places.take(firsts + head.take(shorter)) | falls
+                level = ((equal & rises) + rises) ^ rises | equal
+                gains = (falls | ~(level | rises)) << 1 | 1
+                rises = (rises & level) << 1 | ~(level | gains)
+                falls = gains & level
+            row = done + self._lengths[longer] - self._lengths[shorter]
+            above = _LOW_BITS.take(row, mode="clip")
+            least = done - np.maximum(row - _HEAD_CHARS, 0)
+            least = least + np.bitwise_count(rises & above) - np.bitwise_count(falls & above)
+            kept = np.flatnonzero(least <= self._budgets[longer])
+            longer, shorter, rises, falls = longer[kept], shorter[kept], rises[kept], falls[kept]
+        return longer, shorter
 
 
 def within_edits(left: str, right: str, budget: int) -> bool:
@@ -12,7 +97,39 @@ def within_edits(left: str, right: str, budget: int) -> bool:
     """
     if abs(len(left) - len(right)) > budget:
         return False
-    return _greedy_edits(left, right) <= budget or edit_distance(left, right) <= budget
+    if _greedy_edits(left, right) <= budget:
+        return True
+    # Cutting equally much off both texts' ends raises no distance, and unrelated texts fail early.
+    cut = max(len(left), len(right)) - 7 * budget // 4
+    if cut > _SHORT_CHARS and edit_distance(left[:-cut], right[:-cut]) > budget:
+        return False
+    return edit_distance(left, right) <= budget
+
+
+def pairs_within_edits(
+    texts: list[str], left: np.ndarray, right: np.ndarray, budgets: np.ndarray
+) -> np.ndarray:
+    """:func:`within_edits` for many pairs of text numbers, side by side where that is faster."""
+    lengths = np.array(list(map(len, texts)), np.int64)
+    longer = np.where(lengths[left] >= lengths[right], left, right)
+    shorter = left + right - longer
+    steps, is_within = lengths[shorter], np.zeros(len(left), bool)
+    is_possible = lengths[longer] - steps <= budgets
+    for pair in np.flatnonzero(is_possible & (steps > _SHORT_CHARS)).tolist():
+        is_within[pair] = _greedy_edits(texts[left[pair]], texts[right[pair]]) <= budgets[pair]
+
+    order = np.flatnonzero(is_possible & ~is_within)
+    order = order[np.argsort(-steps[order], kind="stable")]
+    alone = np.argmin(bounds_of(steps[order]) + _STEP_COST * np.append(steps[order], 0))
+    for pair in order[:alone].tolist():
+        is_within[pair] = within_edits(texts[left[pair]], texts[right[pair]], budgets[pair])
+    order = order[alone:]
+    for start, end in portions(budgets[order] // _LANE_BITS + 1, _LANES_AT_ONCE):
+        own = order[start:end]
+        rows, ends = np.unique([longer[own], shorter[own]], return_inverse=True)
+        chosen = [texts[row] for row in rows.tolist()]
+        is_within[own] = _within_bands(chosen, *ends.reshape(2, -1), budgets[own])
+    return is_within
 
 
 def edit_distance(left: str, right: str) -> int:
@@ -54,6 +171,75 @@ def banded_distances(patterns: np.ndarray, lengths: np.ndarray, windows: np.ndar
     return least[lengths, np.arange(len(lengths))]
 
 
+def _within_bands(
+    texts: list[str], longer: np.ndarray, shorter: np.ndarray, budgets: np.ndarray
+) -> np.ndarray:
+    """Myers' method on just the diagonals that a pair's budget can reach (Hyyrö, 2003).
+
+    A pair's band has a bit per diagonal, in as many lanes as that takes. Edits are counted along
+    the diagonal to the last cell, and a pair leaves as soon as they exceed its budget.
+    """
+    lengths = np.array(list(map(len, texts)), np.int64)
+    edits = lengths[longer] - lengths[shorter]
+    slack = (budgets - edits) // 2
+    above = -(-slack // 8) * 8
+    widths = (above + edits + slack) // _LANE_BITS + 1
+    # Equal endings change no distance, and neither does what a band sees outside of its text.
+    sizes, margin = (lengths + _STRIDE + 7) // 8 * 8, _LANE_BITS * int(widths.max())
+    digits = _digit_planes("".join(map(str.ljust, texts, sizes.tolist())), margin)
+    starts = margin + bounds_of(sizes)
+    pairs, lowest = owners(bounds_of(widths)), _LANE_BITS * ranges(0, widths)
+    windows, columns = ((starts[longer] - above)[pairs] + lowest) // 8, starts[shorter][pairs]
+
+    def bits_below(places: np.ndarray) -> np.ndarray:
+        return _LOW_BITS[: _LANE_BITS + 1].take(places[pairs] - lowest, mode="clip")
+
+    one, full, bits = np.uint64(1), _LOW_BITS[_LANE_BITS], np.uint64(_LANE_BITS)
+    falls, counted = bits_below(above), bits_below(above + edits + 1) ^ bits_below(above + edits)
+    rises, ahead = falls ^ full, np.arange(_STRIDE)[:, None]
+    running, done = np.arange(len(longer)), 0
+    while len(running):
+        read, seen = columns + (done + ahead), windows + (done + ahead) // 8
+        matches = (planes[offsets.take(read) + seen] for offsets, planes in digits)
+        goes_on, unedited = (pairs[1:] == pairs[:-1]).astype(np.uint64), np.zeros_like(rises)
+        for equal in reduce(np.bitwise_and, matches) >> (ahead % 8).astype(np.uint64):
+            total = (equal & rises) + rises
+            while np.count_nonzero(carries := total[:-1] >> bits & goes_on):
+                total &= full
+                total[1:] += carries
+            level = (total ^ rises | equal | falls) & full
+            unedited += level & counted
+            gains, moved = falls | (level | rises) ^ full, level >> one
+            moved[:-1] |= (level[1:] & goes_on) << bits - one
+            rises, falls = rises & level | (moved | gains) ^ full, moved & gains
+        done += _STRIDE
+        unedited //= np.maximum(counted, one)
+        edits[running] += _STRIDE - segment_sums(unedited, bounds_of(widths[running]), np.int64)
+        is_open = (edits[running] <= budgets[running]) & (done < lengths[shorter[running]])
+        running, kept = running[is_open], np.flatnonzero(is_open.repeat(widths[running]))
+        pairs, windows, columns = pairs[kept], windows[kept], columns[kept]
+        rises, falls, counted = rises[kept], falls[kept], counted[kept]
+    return edits <= budgets
+
+
+def _digit_planes(text: str, margin: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Number the characters in use, in base 128, so that tables stay small for any alphabet.
+
+    Each value of a digit has a plane, with a bit for every place of the text between its margins.
+    Per digit, this returns where each place's plane starts, and the planes' bits from any byte on.
+    """
+    encoded = pa.array(code_points(text)).dictionary_encode()
+    numbers, digits = np.pad(encoded.indices.to_numpy(), margin), []
+    for shift in range(0, len(encoded.dictionary).bit_length(), 7):
+        digit = (numbers >> shift & 127).astype(np.uint8)
+        planes = np.empty((int(digit.max()) + 1, len(digit) // 8), np.uint8)
+        for value, plane in enumerate(planes):
+            plane[:] = np.packbits(digit == value, bitorder="little")
+        offsets = digit.astype(np.min_scalar_type(-planes.size - 1)) * planes.shape[1]
+        digits.append((offsets, at_every_byte(planes.reshape(-1), "<u8")))
+    return digits
+
+
 def _greedy_edits(left: str, right: str) -> int:
     """The edits of one alignment: at each difference, rewrite all up to the next common stretch."""
     here = there = edits = 0

@@ -9,11 +9,12 @@ That is likely, not certain, and least so if single characters are changed all o
 import numpy as np
 import pyarrow as pa
 
-from rowgate.llm.arrays import bounds_of, from_binary, mix, owners, ranges, to_binary
+from rowgate.llm.arrays import bounds_of, from_binary, mix, owners, portions, ranges, to_binary
 from rowgate.llm.texts import code_points, gram_hashes
 
 _SECTION_BITS = 5
 _SECTIONS = 1 << _SECTION_BITS
+_GRAMS_AT_ONCE = 1 << 16
 _EMPTY = np.uint32(0xFFFFFFFF)
 _ORDERS = mix(np.arange(_SECTIONS, dtype=np.uint64)).astype(np.uint32) | 1
 # Eight ways to deal the sections into fours.
@@ -25,6 +26,7 @@ _KEY_MASKS = np.array([(1 << 16 * sections) - 1 for sections in (3, 3, 4)], np.u
 _SALTS = mix(np.arange(len(_SHORTEST) * len(_CHOICES), dtype=np.uint64)).reshape(len(_SHORTEST), -1)
 
 KEYS_PER_SKETCH = len(_CHOICES)
+TIERS = len(_SHORTEST)
 
 
 def sketches(lines: list[str], max_change: float) -> pa.Array:
@@ -41,13 +43,13 @@ def sketches(lines: list[str], max_change: float) -> pa.Array:
     return to_binary(table.reshape(-1), bounds * (_SECTIONS + 1))
 
 
-def sketch_keys(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The keys of a column of :func:`sketches`, and the row of each."""
+def sketch_keys(column: pa.Array, share: slice = slice(None)) -> tuple[np.ndarray, ...]:
+    """For each sketch in a column of :func:`sketches`: a ``share`` of its keys, row and tier."""
     values, bounds = from_binary(column, "<u2")
     table = values.reshape(-1, _SECTIONS + 1)
-    tiers, chosen = table[:, -1], table.take(_CHOICES.reshape(-1), axis=1).view("<u8")
-    keys = chosen & _KEY_MASKS[tiers, None] ^ _SALTS[tiers]
-    return keys.reshape(-1), np.repeat(owners(bounds // (_SECTIONS + 1)), KEYS_PER_SKETCH)
+    tiers, chosen = table[:, -1], table.take(_CHOICES[share].reshape(-1), axis=1).view("<u8")
+    keys = chosen & _KEY_MASKS[tiers, None] ^ _SALTS[:, share][tiers]
+    return keys, owners(bounds // (_SECTIONS + 1)), tiers
 
 
 def _smallest_grams(lines: list[str], q: int) -> np.ndarray:
@@ -63,8 +65,9 @@ def _smallest_grams(lines: list[str], q: int) -> np.ndarray:
     cells = np.repeat(np.arange(len(lines)) * _SECTIONS, counts) + (grams >> 32 - _SECTION_BITS)
     np.minimum.at(smallest.reshape(-1), cells, grams)
     # An empty section takes the smallest of the whole line, in an order of its own.
-    for section, order in zip(smallest.T, _ORDERS):
-        rows = np.flatnonzero(section == _EMPTY)
-        own = grams[ranges(bounds[rows], counts[rows])] * order
-        section[rows] = np.minimum.reduceat(own, bounds_of(counts[rows])[:-1])
+    empty_rows, sections = np.divmod(np.flatnonzero(smallest == _EMPTY), _SECTIONS)
+    for start, end in portions(counts[empty_rows], _GRAMS_AT_ONCE):
+        rows, own = empty_rows[start:end], sections[start:end]
+        ordered = grams.take(ranges(bounds[rows], counts[rows])) * _ORDERS[own].repeat(counts[rows])
+        smallest[rows, own] = np.minimum.reduceat(ordered, bounds_of(counts[rows])[:-1])
     return (smallest ^ smallest >> 16).astype("<u2")

@@ -49,17 +49,21 @@ def fingerprints(lines: list[str], max_change: float) -> dict[str, np.ndarray]:
     }
 
 
-def block_keys(lines: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """The keys of rows with fingerprints, a column per choice of blocks, and which are in use."""
+def block_keys(lines: pa.RecordBatch, share: slice = slice(None)) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of rows with fingerprints, a column per choice of blocks, and which are in use.
+
+    ``share`` picks some of the choices of either fingerprint.
+    """
     whole, sections, dispensable = (
         lines[name].to_numpy().view(np.uint64)[:, None] for name in FINGERPRINT_COLUMNS
     )
     # The bits outside of the chosen blocks tell the choices apart.
     keys = [
         bits & masks | mix(masks) & ~masks
-        for bits, masks in ((sections, _SECTION_MASKS), (whole, _WHOLE_MASKS))
+        for bits, masks in ((sections, _SECTION_MASKS[share]), (whole, _WHOLE_MASKS[share]))
     ]
-    in_use = [dispensable >> np.arange(8, dtype=np.uint64) & 1 == 1, np.ones(keys[1].shape, bool)]
+    left_out = np.arange(8, dtype=np.uint64)[share]
+    in_use = [dispensable >> left_out & 1 == 1, np.ones(keys[1].shape, bool)]
     return np.hstack(keys), np.hstack(in_use)
 
 

@@ -8,7 +8,7 @@ only if they have been compared.
 """
 
 from collections.abc import Callable, Iterable, Iterator
-from functools import partial, reduce
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -27,6 +27,8 @@ TILE_BYTES = 2 * 1024 * 1024
 Signed = tuple[np.ndarray, np.ndarray, np.ndarray]
 #: Given the rows of a tile, a function that returns those of some rows that are similar to one row.
 Comparison = Callable[[pa.RecordBatch], Callable[[int, np.ndarray], np.ndarray]]
+#: From rows sorted by ``tile`` and ``item`` to ``(node, component)`` that span each tile's links.
+Spanning = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 _ROW_BYTES = 256
 _SORTED_AT_ONCE = 1 << 19
@@ -39,7 +41,6 @@ def neighbourhoods(
     items: DataFrame,
     sign: Callable[[Iterator[pa.RecordBatch]], Iterator[Signed]],
     expected: int,
-    passes: int = 1,
 ) -> DataFrame:
     """``(hood, item)`` such that any two items with a common signature have a common hood.
 
@@ -48,21 +49,14 @@ def neighbourhoods(
 
     Nearly all signatures are unique. So they travel in binary *parcels*, by range of hash values,
     and only the shared ones become rows. Their ``expected`` number decides how many ranges there
-    are, so that a range takes a few megabytes at any scale. It has no bearing on the result, nor
-    has the number of ``passes``, each of which shuffles only its share of the signatures.
+    are, so that a range takes a few megabytes at any scale. It has no bearing on the result.
     """
-    range_count = max(expected // passes // _RANGE_SIGNATURES, _FEWEST_RANGES)
-
-    def shared_in(number: int) -> DataFrame:
-        parcels = items.mapInArrow(
-            lambda batches: _parcels(_share(sign(batches), number, passes), range_count),
-            "range long, entries binary",
-        )
-        by_range = parcels.repartition("range").sortWithinPartitions("range")
-        found = by_range.mapInArrow(_shared_signatures, "signature long, item long, quorum int")
-        return materialize(found) if passes > 1 else found
-
-    shared = reduce(DataFrame.union, map(shared_in, range(passes)))
+    range_count = max(expected // _RANGE_SIGNATURES, _FEWEST_RANGES)
+    parcels = items.mapInArrow(
+        lambda batches: _parcels(sign(batches), range_count), "range long, entries binary"
+    )
+    by_range = parcels.repartition("range").sortWithinPartitions("range")
+    shared = by_range.mapInArrow(_shared_signatures, "signature long, item long, quorum int")
     has_quorum = F.count("*").over(Window.partitionBy("item", "quorum")) >= F.col("quorum")
     members = materialize(
         shared.withColumn("has_quorum", has_quorum).where("has_quorum").select("signature", "item")
@@ -87,6 +81,11 @@ def similar_groups(members: DataFrame, compare: Comparison, tile_bytes: int) ->
     copies at linear cost. Only the items that this leaves outside of the hood's largest group then
     meet all the others, block against block.
     """
+    return spanned_groups(members, partial(_forests, compare), tile_bytes)
+
+
+def spanned_groups(members: DataFrame, span: Spanning, tile_bytes: int) -> DataFrame:
+    """:func:`similar_groups` for a caller that has its own way through a task's tiles."""
     members = materialize(members.withColumn("row", F.monotonically_increasing_id()))
     # A text cannot be split, so a huge one must not call for more blocks than there are texts.
     weight = F.least(F.octet_length("text") + _ROW_BYTES, F.lit(tile_bytes // 2))
@@ -102,7 +101,7 @@ def similar_groups(members: DataFrame, compare: Comparison, tile_bytes: int) ->
     sized = join_stored(members, large, ["hood"], "left").fillna(1, ["blocks"])
     deals = F.sequence(F.lit(1), F.least(F.lit(2), "blocks"))
     tiles = F.transform(deals, lambda deal: F.xxhash64("hood", deal, block(deal, "blocks")))
-    groups = connected_components(_links(sized, tiles, compare))
+    groups = connected_components(_links(sized, tiles, span))
     if large.isEmpty():
         return groups
 
@@ -129,20 +128,10 @@ def similar_groups(members: DataFrame, compare: Comparison, tile_bytes: int) ->
         F.sequence(lowest, F.col("loose_blocks") - 1),
         lambda other: F.xxhash64("hood", F.least(own, other), F.greatest(own, other)),
     )
-    further = _links(join_stored(grouped, open_hoods, ["hood"]), tiles, compare)
+    further = _links(join_stored(grouped, open_hoods, ["hood"]), tiles, span)
     return connected_components(groups.union(further))
 
 
-def _share(parts: Iterable[Signed], number: int, passes: int) -> Iterator[Signed]:
-    """The signatures that belong to one pass. Equal ones belong to the same."""
-    for part in parts:
-        if passes > 1:
-            hashes = part[0] * np.uint64(0x9E3779B97F4A7C15) >> 32
-            own = np.flatnonzero(hashes * np.uint64(passes) >> 32 == number)
-            part = tuple(column.take(own) for column in part)
-        yield part
-
-
 def _parcels(parts: Iterable[Signed], range_count: int) -> Iterator[pa.RecordBatch]:
     """Runs of signatures, each as one row per range. Those that recur in their run are marked."""
 
@@ -151,7 +140,7 @@ def _parcels(parts: Iterable[Signed], range_count: int) -> Iterator[pa.RecordBat
         signatures = mix(signatures)
         order = np.argsort(signatures)
         signatures, items = signatures[order], items[order]
-        is_repeat, is_shared = _recurrences(signatures)
+        is_repeat, is_shared = recurrences(signatures)
         columns = [signatures.view(np.int64), items, quorums[order], is_shared]
         entries = np.rec.fromarrays(columns, dtype=_ENTRY)
         # A repeat is known to be shared, and need not travel to its own range, which may be hot.
@@ -175,32 +164,30 @@ def _parcels(parts: Iterable[Signed], range_count: int) -> Iterator[pa.RecordBat
 
 def _shared_signatures(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Of each range, the entries that are marked as shared or that recur in it."""
-    for one_range in _runs_of("range", parcels):
+    for one_range in runs_of("range", parcels):
         entries, _ = from_binary(one_range["entries"], _ENTRY)
         order = np.argsort(entries["signature"])
-        _, recurs = _recurrences(entries["signature"][order])
+        _, recurs = recurrences(entries["signature"][order])
         shared = entries.take(order[recurs | entries["is_shared"][order]])
         if len(shared):
             yield pa.record_batch({name: shared[name].copy() for name in _ENTRY.names[:-1]})
 
 
-def _recurrences(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def recurrences(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which of the sorted values equal the one before, and which equal either neighbour."""
     is_repeat = np.append(False, ordered[1:] == ordered[:-1])
     return is_repeat, is_repeat | np.roll(is_repeat, -1)
 
 
-def _links(members: DataFrame, tiles: Column, compare: Comparison) -> DataFrame:
+def _links(members: DataFrame, tiles: Column, span: Spanning) -> DataFrame:
     """Send every member to its ``tiles``, and return a spanning forest of each tile's links."""
     dealt = members.withColumn("tile", F.explode(tiles)).repartition("tile")
-    return dealt.sortWithinPartitions("tile", "item").mapInArrow(
-        partial(_forests, compare), "node long, component long"
-    )
+    return dealt.sortWithinPartitions("tile", "item").mapInArrow(span, "node long, component long")
 
 
 def _forests(compare: Comparison, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     nodes, components = [], []
-    for tile in _runs_of("tile", batches):
+    for tile in runs_of("tile", batches):
         items = tile["item"].to_numpy()
         if items[0] != items[-1]:
             roots = _roots(items, compare(tile))
@@ -212,7 +199,7 @@ def _forests(compare: Comparison, batches: Iterator[pa.RecordBatch]) -> Iterator
         )
 
 
-def _runs_of(column: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def runs_of(column: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The runs of rows that are equal in ``column``, which may span batches."""
     parts, current = [], None
     for batch in batches:
