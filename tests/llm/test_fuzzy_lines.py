@@ -2,14 +2,17 @@
 
 import random
 from itertools import combinations
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 import regex
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from rowgate.llm.components import connected_components
 from rowgate.llm.edit_distance import edit_distance, within_edits
 from rowgate.llm.fuzzy_lines import drop_repeated_lines, line_report
 from rowgate.llm.simhash import block_keys, fingerprints
@@ -145,5 +148,21 @@ def test_null_and_repeated_ids_and_emptied_documents(spark):
     )
 
 
+def test_sketches_have_left_the_disk_when_lines_are_compared(spark, monkeypatch):
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    earlier, stored = set(scratch.rglob("*.parquet")), set()
+
+    def look_and_connect(links):
+        for file in set(scratch.rglob("*.parquet")) - earlier:
+            stored.update(pq.read_schema(file).names)
+        return connected_components(links)
+
+    monkeypatch.setattr("rowgate.llm.similarity.connected_components", look_and_connect)
+    line = prose(0, 40)
+    report = line_report(documents(spark, [line, f"{line} more", line]))
+    assert bag(report.select("doc_id", "n_removed")) == bag([(0, 0), (1, 1), (2, 1)])
+    assert "text" in stored and "sketch" not in stored
+
+
 def test_an_empty_table_stays_empty(spark):
     assert line_report(documents(spark, [])).count() == 0
