@@ -18,8 +18,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowgate.llm.arrays import from_binary, mix, run_bounds, to_binary
+from rowgate.llm.arrays import from_binary, mix, run_bounds, to_binary, to_lists
 from rowgate.llm.documents import join_stored
+from rowgate.llm.pair_parcels import Routed, counted_pairs, dealt_pairs
 from rowgate.llm.similarity import recurrences, runs_of
 from rowgate.sources.scratch import materialize
 
@@ -27,6 +28,10 @@ from rowgate.sources.scratch import materialize
 Keying = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]
 
 _RANGE_ENTRIES = 1 << 17
+# A range has this many pairs of pivot and item if all keys are shared. Most are not.
+_RANGE_PAIRS = 1 << 20
+_MEMBERS = "name long, pivot long, pivots binary, items binary"
+_STAR_BITS = 12
 _ITEM_BITS = 16
 _ITEM_MASK = np.uint64((1 << _ITEM_BITS) - 1)
 # A run sends no more entries of one bucket to the bucket's own range. The rest go elsewhere.
@@ -50,21 +55,21 @@ def bucket_hoods(items: DataFrame, passes: Sequence[Keying], expected: int) -> D
             "range long, run long, entries binary",
         )
         by_range = parcels.repartition("range").sortWithinPartitions("range")
-        return materialize(by_range.mapInArrow(_members, "name long, item long, is_split boolean"))
+        return materialize(by_range.mapInArrow(_members, _MEMBERS))
 
     members = reduce(DataFrame.union, map(shared_in, passes))
-    whole = members.where(~F.col("is_split")).select(F.col("name").alias("pivot"), "item")
-    split = members.where("is_split")
-    pivots = materialize(split.groupBy("name").agg(F.min("item").alias("pivot")))
-    joined = join_stored(split, pivots, ["name"]).select("pivot", "item").where("pivot != item")
-    stars = materialize(whole.union(joined).repartition("item").groupBy("pivot", "item").count())
-
-    kin = stars.where(F.col("count") >= _KEYS_OF_KIN)
+    whole, shares = members.where("name is null"), members.where("name is not null")
+    pivots = materialize(shares.groupBy("name").agg(F.min("pivot").alias("pivot")))
+    joined = join_stored(shares.drop("pivot"), pivots, ["name"])
+    pair_ranges = expected // _RANGE_PAIRS + 1
+    spokes = dealt_pairs(whole.unionByName(joined), _spokes, pair_ranges)
+    stars = materialize(spokes.mapInArrow(_stars, "pivot long, items array<long>, kin array<long>"))
+
+    kin = stars.select("pivot", F.explode("kin").alias("item"))
     homes = kin.groupBy("item").agg(F.min("pivot")).toDF("pivot", "home")
     moved = join_stored(stars, materialize(homes), ["pivot"], "left")
-    return moved.select(
-        F.coalesce("home", "pivot").alias("hood"), F.explode(F.array("pivot", "item")).alias("item")
-    ).distinct()
+    item = F.explode(F.array_append("items", F.col("pivot"))).alias("item")
+    return moved.select(F.coalesce("home", "pivot").alias("hood"), item).distinct()
 
 
 def _entries(batches: Iterable[pa.RecordBatch], keying: Keying) -> Iterator[tuple[int, np.ndarray]]:
@@ -124,7 +129,11 @@ def _shared(entries: np.ndarray) -> np.ndarray:
 
 
 def _members(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of a whole bucket, the pivot with each other item; of a split one, its hash with each."""
+    """A row for all whole buckets of a range, and one for each share of a split bucket.
+
+    The former pairs ``items`` with their ``pivots``. A share has its bucket's hash as ``name``, and
+    the smallest of its ``items`` as ``pivot``.
+    """
     for one_range in runs_of("range", parcels):
         entries, bounds = from_binary(one_range["entries"], np.uint64)
         order = _shared(entries)
@@ -137,6 +146,41 @@ def _members(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         starts, sizes = buckets[:-1], np.diff(buckets)
         is_split = np.logical_or.reduceat(recurrences(entries)[0], starts).repeat(sizes)
         pivots = np.minimum.reduceat(items, starts).repeat(sizes)
-        found = {"name": np.where(is_split, hashes, pivots), "item": items, "is_split": is_split}
-        is_told = is_split | (items != pivots)
-        yield pa.record_batch({name: column[is_told] for name, column in found.items()})
+        is_spoke = ~is_split & (items != pivots)
+        firsts = run_bounds(hashes[is_split])[:-1]
+        spoke_count, split_count = np.count_nonzero(is_spoke), np.count_nonzero(is_split)
+        rows = np.concatenate([[0], spoke_count + firsts, [spoke_count + split_count]])
+        is_whole = np.arange(len(firsts) + 1) == 0
+        yield pa.record_batch(
+            {
+                "name": pa.array(np.append(0, hashes[is_split][firsts]), mask=is_whole),
+                "pivot": pa.array(np.append(0, pivots[is_split][firsts]), mask=is_whole),
+                "pivots": to_binary(pivots[is_spoke], np.minimum(rows, spoke_count)),
+                "items": to_binary(np.append(items[is_spoke], items[is_split]), rows),
+            }
+        )
+
+
+def _spokes(members: pa.RecordBatch) -> Routed:
+    """Each pivot with the items of its buckets. Those of a large bucket take many routes."""
+    items, bounds = from_binary(members["items"], np.int64)
+    is_split = members["name"].is_valid().to_numpy(zero_copy_only=False).repeat(np.diff(bounds))
+    pivots = members["pivot"].fill_null(0).to_numpy().repeat(np.diff(bounds))
+    pivots[~is_split] = from_binary(members["pivots"], np.int64)[0]
+    sizes = np.diff(run_bounds(pivots))
+    is_large = is_split | (sizes >> _STAR_BITS > 0).repeat(sizes)
+    return pivots + (items >> _STAR_BITS) * is_large, pivots, items
+
+
+def _stars(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per range and pivot, its items, and those of them that share many keys with it."""
+    for pivots, items, counts in counted_pairs(parcels):
+        bounds = run_bounds(pivots)
+        kin = np.flatnonzero((counts >= _KEYS_OF_KIN) & (items != pivots))
+        yield pa.record_batch(
+            {
+                "pivot": pivots[bounds[:-1]],
+                "items": to_lists(items, bounds),
+                "kin": to_lists(items[kin], np.searchsorted(kin, bounds)),
+            }
+        )

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from rowgate.llm.buckets import bucket_hoods
+from rowgate.llm.documents import join_stored
 
 
 def hoods_of(spark, rows, expected=0):
@@ -47,3 +48,16 @@ def test_near_copies_are_shipped_about_once(spark):
     chance = random.Random(0)
     rows = [(item, key) for item in range(300) for key in range(90) if chance.random() < 0.6]
     assert sum(map(len, hoods_of(spark, rows))) == 300
+
+
+def test_no_join_makes_a_row_for_every_key_of_every_near_copy(spark, monkeypatch):
+    made = []
+
+    def join_and_count(*arguments):
+        made.append(join_stored(*arguments).count())
+        return join_stored(*arguments)
+
+    monkeypatch.setattr("rowgate.llm.buckets.join_stored", join_and_count)
+    rows = [(item, key) for item in range(3000) for key in range(12)]
+    assert hoods_of(spark, rows) == [set(range(3000))]
+    assert 0 < max(made) < 3000
