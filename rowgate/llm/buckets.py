@@ -47,6 +47,11 @@ def bucket_hoods(items: DataFrame, passes: Sequence[Keying], expected: int) -> D
     partition, and ``expected`` be about the number of all keys; both matter only for speed.
     The result is not materialized, and reads tables of the caller's scratch scope.
     """
+    return hoods_by_item(items, passes, expected).select(F.explode("hoods").alias("hood"), "item")
+
+
+def hoods_by_item(items: DataFrame, passes: Sequence[Keying], expected: int) -> DataFrame:
+    """:func:`bucket_hoods` as ``(item, hoods)``. In a large corpus, an item has many hoods."""
     range_count = expected // len(passes) // _RANGE_ENTRIES + 1
 
     def shared_in(keying: Keying) -> DataFrame:
@@ -68,8 +73,9 @@ def bucket_hoods(items: DataFrame, passes: Sequence[Keying], expected: int) -> D
     kin = stars.select("pivot", F.explode("kin").alias("item"))
     homes = kin.groupBy("item").agg(F.min("pivot")).toDF("pivot", "home")
     moved = join_stored(stars, materialize(homes), ["pivot"], "left")
-    item = F.explode(F.array_append("items", F.col("pivot"))).alias("item")
-    return moved.select(F.coalesce("home", "pivot").alias("hood"), item).distinct()
+    moved = moved.select(F.coalesce("home", "pivot").alias("hood"), "pivot", "items")
+    residents = dealt_pairs(moved, _residents, pair_ranges)
+    return residents.mapInArrow(_hood_lists, "item long, hoods array<long>")
 
 
 def _entries(batches: Iterable[pa.RecordBatch], keying: Keying) -> Iterator[tuple[int, np.ndarray]]:
@@ -184,3 +190,16 @@ def _stars(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "kin": to_lists(items[kin], np.searchsorted(kin, bounds)),
             }
         )
+
+
+def _residents(stars: pa.RecordBatch) -> Routed:
+    """The pivot and the items of each star, each with the star's hood."""
+    hoods, sizes = stars["hood"].to_numpy(), stars["items"].value_lengths().to_numpy()
+    items = np.append(stars["pivot"].to_numpy(), stars["items"].flatten().to_numpy())
+    return items, items, np.append(hoods, hoods.repeat(sizes))
+
+
+def _hood_lists(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for items, hoods, _ in counted_pairs(parcels):
+        bounds = run_bounds(items)
+        yield pa.record_batch({"item": items[bounds[:-1]], "hoods": to_lists(hoods, bounds)})

@@ -1,24 +1,29 @@
 """Levenshtein distances: of pairs of whole texts, and of patterns within bands of a text."""
 
+from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 
-from rowgate.llm.arrays import at_every_byte, bounds_of, owners, portions, ranges, segment_sums
+from rowgate.llm.arrays import bounds_of, mix, portions, ranges, run_bounds
 from rowgate.llm.texts import code_points
 
 _ANCHOR_CHARS = 12
 _HEAD_CHARS = 64
 _CLASSES = 32
 _CHARS_AT_ONCE = 1 << 16
+_CELLS_AT_ONCE = 1 << 15
+_MARKS = 512
+_MARKED_CHARS = 255
+_MARK_OF = np.argsort(mix(np.arange(_CLASSES**2, dtype=np.uint64))).astype(np.int32)
 # Up to this length, a pair's share of the work in bands is less than a greedy alignment.
 _SHORT_CHARS = 768
 # A step of NumPy over many pairs takes as long as a step of this many single pairs.
 _STEP_COST = 24
-# Eight bytes hold this many bits wherever in the first byte they start.
-_LANE_BITS = 56
-_LANES_AT_ONCE = 4096
+_LANES_AT_ONCE = 1 << 14
+_BANDED_CHARS = 1 << 20
+# A band moves by half a lane at a time.
 _STRIDE = 32
 _LOW_BITS = np.array([(1 << count) - 1 for count in range(_HEAD_CHARS + 1)], np.uint64)
 
@@ -35,6 +40,7 @@ class EditSieve:
         self._budgets = budgets.astype(np.int32)
         bounds, firsts = bounds_of(self._lengths), np.arange(len(texts)) * _CLASSES
         classes = np.zeros(bounds[-1] + 1, np.uint8)
+        self._bounds, self._classes = bounds, classes
         self._counts = np.empty((len(texts), _CLASSES), np.int32)
         for start, end in portions(self._lengths, _CHARS_AT_ONCE):
             own = classes[bounds[start] : bounds[end]]
@@ -68,6 +74,45 @@ class EditSieve:
         is_kept = np.einsum("ij->i", common) >= needed[longer]
         return self._by_heads(longer[is_kept], shorter[is_kept])
 
+    def among(self, rows: np.ndarray, starts: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """The pairs of each ``rows[i]`` with ``rows[starts[i]:]`` that share enough bigrams.
+
+        ``starts`` must not fall. Texts meet block against block, so no other pair is ever listed.
+        """
+        marks, lengths = np.empty((_MARKS // 64, len(rows)), np.uint64), self._lengths[rows]
+        for start, end in portions(np.minimum(lengths, _MARKED_CHARS), _CHARS_AT_ONCE):
+            marks[:, start:end] = self._bigram_marks(rows[start:end]).T
+        # An edit breaks at most two bigrams of the longer text. Its need wins the maximum below.
+        needed = np.bitwise_count(marks).sum(0, np.int32) - 2 * self._budgets[rows]
+        needed = np.where(lengths < _MARKED_CHARS, lengths << 8 | needed.clip(0, 255), 0xFF00)
+        needed, first = needed.astype(np.uint16), 0
+        while first < len(rows) and starts[first] < len(rows):
+            lowest = starts[first]
+            own = slice(first, first + _CELLS_AT_ONCE // (len(rows) - lowest) + 1)
+            least = np.maximum(needed[own, None], needed[lowest:]).astype(np.uint8)
+            common = np.zeros_like(least)
+            for word in marks:
+                common += np.bitwise_count(word[own, None] & word[lowest:])
+            left, right = np.divmod(np.flatnonzero(common >= least), len(rows) - lowest)
+            left, right, first = left + first, right + lowest, own.stop
+            is_due = right >= starts[left]
+            yield rows[left[is_due]], rows[right[is_due]]
+
+    def _bigram_marks(self, rows: np.ndarray) -> np.ndarray:
+        """Per text, a bit for each bigram and each repeat of it. A long text has all bits."""
+        is_long = self._lengths[rows] >= _MARKED_CHARS
+        counts = np.where(is_long, 0, self._lengths[rows] - 1).clip(0)
+        places = ranges(self._bounds[rows], counts)
+        grams = (np.arange(len(rows), dtype=np.int32) * _CLASSES).repeat(counts)
+        grams = (grams + self._classes.take(places)) * _CLASSES + self._classes[1:].take(places)
+        grams.sort()
+        repeats = ranges(0, np.diff(run_bounds(grams))).astype(np.int32)
+        cells = _MARK_OF.take(grams & _CLASSES**2 - 1) + 181 * repeats & _MARKS - 1
+        is_set = np.zeros((len(rows), _MARKS), bool)
+        is_set.reshape(-1)[grams // _CLASSES**2 * _MARKS + cells] = True
+        is_set[is_long] = True
+        return np.packbits(is_set, axis=1).view(np.uint64)
+
     def _by_heads(self, longer: np.ndarray, shorter: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Myers' method on the heads. Distances never fall along the diagonal to the last cell."""
         rises, falls = np.full(len(longer), _LOW_BITS[-1]), np.zeros(len(longer), np.uint64)
@@ -120,12 +165,18 @@ def pairs_within_edits(
 
     order = np.flatnonzero(is_possible & ~is_within)
     order = order[np.argsort(-steps[order], kind="stable")]
+    widths = _band_lanes(lengths[longer[order]] - steps[order], budgets[order])[1]
     alone = np.argmin(bounds_of(steps[order]) + _STEP_COST * np.append(steps[order], 0))
     for pair in order[:alone].tolist():
         is_within[pair] = within_edits(texts[left[pair]], texts[right[pair]], budgets[pair])
-    order = order[alone:]
-    for start, end in portions(budgets[order] // _LANE_BITS + 1, _LANES_AT_ONCE):
-        own = order[start:end]
+    by_width = alone + np.argsort(-widths[alone:], kind="stable")
+    order, widths = order[by_width], widths[by_width]
+    while len(order):
+        # Narrower bands go along with wider ones only while that leaves few lanes idle.
+        idle = np.cumsum(widths[0] - widths[: _LANES_AT_ONCE // widths[0] + 1])
+        own = order[: np.count_nonzero(idle < _LANES_AT_ONCE // 8)]
+        count = _pairs_that_fit(lengths, longer[own], shorter[own])
+        own, order, widths = order[:count], order[count:], widths[count:]
         rows, ends = np.unique([longer[own], shorter[own]], return_inverse=True)
         chosen = [texts[row] for row in rows.tolist()]
         is_within[own] = _within_bands(chosen, *ends.reshape(2, -1), budgets[own])
@@ -171,72 +222,111 @@ def banded_distances(patterns: np.ndarray, lengths: np.ndarray, windows: np.ndar
     return least[lengths, np.arange(len(lengths))]
 
 
+def _pairs_that_fit(lengths: np.ndarray, left: np.ndarray, right: np.ndarray) -> int:
+    """How many of the first pairs have few enough characters in their distinct texts."""
+    rows, firsts = np.unique(np.column_stack([left, right]), return_index=True)
+    added = np.bincount(firsts // 2, lengths[rows], len(left)).astype(np.int64)
+    return portions(added, _BANDED_CHARS)[0][1]
+
+
+def _band_lanes(gaps: np.ndarray, budgets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How many rows above a stride's first column a band starts, and how many lanes it takes."""
+    slack = (budgets - gaps) // 2
+    above = -(-slack // _STRIDE) * _STRIDE
+    return above, (above + gaps + slack + _STRIDE + 63) // 64
+
+
 def _within_bands(
     texts: list[str], longer: np.ndarray, shorter: np.ndarray, budgets: np.ndarray
 ) -> np.ndarray:
-    """Myers' method on just the diagonals that a pair's budget can reach (Hyyrö, 2003).
+    """Myers' method on just the rows that a pair's budget can reach (Ukkonen, 1985).
 
-    A pair's band has a bit per diagonal, in as many lanes as that takes. Edits are counted along
-    the diagonal to the last cell, and a pair leaves as soon as they exceed its budget.
+    A pair's band has a bit per row, in lanes of 64, and moves down after each stride of columns.
+    Edits never fall along the diagonal to the last cell, so a pair leaves as soon as they exceed
+    its budget there.
     """
     lengths = np.array(list(map(len, texts)), np.int64)
-    edits = lengths[longer] - lengths[shorter]
-    slack = (budgets - edits) // 2
-    above = -(-slack // 8) * 8
-    widths = (above + edits + slack) // _LANE_BITS + 1
+    gaps = lengths[longer] - lengths[shorter]
+    above, widths = _band_lanes(gaps, budgets)
+    lowest = 64 * np.arange(widths.max())[:, None]
     # Equal endings change no distance, and neither does what a band sees outside of its text.
-    sizes, margin = (lengths + _STRIDE + 7) // 8 * 8, _LANE_BITS * int(widths.max())
+    sizes, margin = (lengths // _STRIDE + 2) * _STRIDE, 64 * len(lowest)
     digits = _digit_planes("".join(map(str.ljust, texts, sizes.tolist())), margin)
-    starts = margin + bounds_of(sizes)
-    pairs, lowest = owners(bounds_of(widths)), _LANE_BITS * ranges(0, widths)
-    windows, columns = ((starts[longer] - above)[pairs] + lowest) // 8, starts[shorter][pairs]
+    starts = (margin + bounds_of(sizes)) // _STRIDE
+    windows, columns = starts[longer] + (lowest - above) // _STRIDE, starts[shorter]
 
-    def bits_below(places: np.ndarray) -> np.ndarray:
-        return _LOW_BITS[: _LANE_BITS + 1].take(places[pairs] - lowest, mode="clip")
-
-    one, full, bits = np.uint64(1), _LOW_BITS[_LANE_BITS], np.uint64(_LANE_BITS)
-    falls, counted = bits_below(above), bits_below(above + edits + 1) ^ bits_below(above + edits)
-    rises, ahead = falls ^ full, np.arange(_STRIDE)[:, None]
-    running, done = np.arange(len(longer)), 0
+    falls, counted = (_LOW_BITS.take(rows - lowest, mode="clip") for rows in (above, above + gaps))
+    rises, tops, left_over = ~falls, above, lengths[shorter]
+    running, is_within = np.arange(len(longer)), np.zeros(len(longer), bool)
     while len(running):
-        read, seen = columns + (done + ahead), windows + (done + ahead) // 8
-        matches = (planes[offsets.take(read) + seen] for offsets, planes in digits)
-        goes_on, unedited = (pairs[1:] == pairs[:-1]).astype(np.uint64), np.zeros_like(rises)
-        for equal in reduce(np.bitwise_and, matches) >> (ahead % 8).astype(np.uint64):
-            total = (equal & rises) + rises
-            while np.count_nonzero(carries := total[:-1] >> bits & goes_on):
-                total &= full
-                total[1:] += carries
-            level = (total ^ rises | equal | falls) & full
-            unedited += level & counted
-            gains, moved = falls | (level | rises) ^ full, level >> one
-            moved[:-1] |= (level[1:] & goes_on) << bits - one
-            rises, falls = rises & level | (moved | gains) ^ full, moved & gains
-        done += _STRIDE
-        unedited //= np.maximum(counted, one)
-        edits[running] += _STRIDE - segment_sums(unedited, bounds_of(widths[running]), np.int64)
-        is_open = (edits[running] <= budgets[running]) & (done < lengths[shorter[running]])
-        running, kept = running[is_open], np.flatnonzero(is_open.repeat(widths[running]))
-        pairs, windows, columns = pairs[kept], windows[kept], columns[kept]
-        rises, falls, counted = rises[kept], falls[kept], counted[kept]
-    return edits <= budgets
+        read = [(offsets[columns].T.astype(np.int64, "C"), planes) for offsets, planes in digits]
+        for step in range(_STRIDE):
+            matches = (planes.take(windows + own[step], mode="wrap") for own, planes in read)
+            _advance(reduce(np.bitwise_and, matches), rises, falls)
+        tops = tops + _STRIDE + _net_rise(rises[:1], falls[:1], _LOW_BITS[_STRIDE])
+        for bits in (rises, falls):
+            entering = bits[1:] << _STRIDE
+            bits >>= _STRIDE
+            bits[:-1] |= entering
+        rises[-1] |= ~_LOW_BITS[_STRIDE]
+        is_within[running] = tops + _net_rise(rises, falls, counted) <= budgets[running]
+        kept = np.flatnonzero(is_within[running] & (left_over > _STRIDE))
+        state = running, windows + 1, columns + 1, left_over - _STRIDE, tops, rises, falls, counted
+        running, windows, columns, left_over, tops, rises, falls, counted = (
+            part.take(kept, -1) for part in state
+        )
+    return is_within
+
+
+def _advance(equal: np.ndarray, rises: np.ndarray, falls: np.ndarray) -> None:
+    """One column of Myers' method, in place, for arrays that have a row per lane."""
+    level = equal & rises
+    level += rises
+    carries, passes_on, reach = level[:-1] < rises[:-1], level[1:-1] == _LOW_BITS[-1], 1
+    while len(passes_on):
+        carries[reach:] |= carries[:-reach] & passes_on
+        passes_on, reach = passes_on[reach:] & passes_on[:-reach], 2 * reach
+    level[1:] += carries
+    level ^= rises
+    level |= equal
+    level |= falls
+    # These are the rows that do not gain on the column before. The row above the band always gains.
+    flat = np.bitwise_or(level, rises, out=equal)
+    flat ^= falls
+    rises &= level
+    for bits in (flat, rises):
+        leaving = np.right_shift(bits[:-1], 63, out=falls[:-1])
+        bits += bits
+        bits[1:] |= leaving
+    np.bitwise_and(flat, level, out=falls)
+    flat ^= falls
+    falls ^= level
+    rises |= flat
+
+
+def _net_rise(rises: np.ndarray, falls: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Per pair, by how much the distance grows over the rows that have a bit in ``rows``."""
+    up, down = (np.bitwise_count(bits & rows).sum(0, np.int64) for bits in (rises, falls))
+    return up - down
 
 
 def _digit_planes(text: str, margin: int) -> list[tuple[np.ndarray, np.ndarray]]:
     """Number the characters in use, in base 128, so that tables stay small for any alphabet.
 
     Each value of a digit has a plane, with a bit for every place of the text between its margins.
-    Per digit, this returns where each place's plane starts, and the planes' bits from any byte on.
+    Per digit, this returns where each place's plane starts, in a row per stride, and the planes'
+    64 bits from each stride on.
     """
     encoded = pa.array(code_points(text)).dictionary_encode()
     numbers, digits = np.pad(encoded.indices.to_numpy(), margin), []
     for shift in range(0, len(encoded.dictionary).bit_length(), 7):
         digit = (numbers >> shift & 127).astype(np.uint8)
-        planes = np.empty((int(digit.max()) + 1, len(digit) // 8), np.uint8)
+        planes = np.zeros((int(digit.max()) + 1, len(digit) // _STRIDE, 2), "<u4")
         for value, plane in enumerate(planes):
-            plane[:] = np.packbits(digit == value, bitorder="little")
+            halves = np.packbits(digit == value, bitorder="little").view("<u4")
+            plane[:, 0], plane[:-1, 1] = halves, halves[1:]
         offsets = digit.astype(np.min_scalar_type(-planes.size - 1)) * planes.shape[1]
-        digits.append((offsets, at_every_byte(planes.reshape(-1), "<u8")))
+        digits.append((offsets.reshape(-1, _STRIDE), planes.reshape(-1).view("<u8")))
     return digits
 
 

@@ -7,7 +7,7 @@ dropped words, of q-gram sketches (:mod:`rowgate.llm.gram_sketch`). Of each conn
 forms, only the first occurrence stays.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import cache, partial
 from itertools import pairwise
 
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from rowgate.functions.columns import let, named
 from rowgate.llm.arrays import portions, to_lists, to_structs
-from rowgate.llm.buckets import bucket_hoods
+from rowgate.llm.buckets import hoods_by_item
 from rowgate.llm.documents import (
     DOCUMENT_KEY,
     SLICE_BYTES,
@@ -33,7 +33,7 @@ from rowgate.llm.documents import (
 )
 from rowgate.llm.edit_distance import EditSieve, pairs_within_edits
 from rowgate.llm.gram_sketch import KEYS_PER_SKETCH, TIERS, sketch_keys, sketches
-from rowgate.llm.sieved_tiles import sieved_forests
+from rowgate.llm.sieved_tiles import Pairs, sieved_forests
 from rowgate.llm.simhash import FINGERPRINT_COLUMNS, KEYS_PER_LINE, block_keys, fingerprints
 from rowgate.llm.similarity import TILE_BYTES, spanned_groups
 from rowgate.llm.texts import Folding, text_of
@@ -92,7 +92,8 @@ def _copies_and_candidates(docs: DataFrame, min_similarity: float) -> tuple[Data
 
         passes = [partial(_keys, slice(number, None, _KEY_PASSES)) for number in range(_KEY_PASSES)]
         key_count = forms.count() * (KEYS_PER_LINE + KEYS_PER_SKETCH)
-        hoods = kept_hoods.save(bucket_hoods(forms.select("item", *_KEYED_BY), passes, key_count))
+        keyed = forms.select("item", *_KEYED_BY)
+        hoods = kept_hoods.save(hoods_by_item(keyed, passes, key_count))
         candidates = join_stored(forms.select("item", "first"), hoods, ["item"], "semi")
         return copies, kept_candidates.save(candidates), hoods
 
@@ -205,7 +206,8 @@ class _FormJudge:
     """Tells which forms in the column ``text`` share a key and are similar enough."""
 
     def __init__(self, min_similarity: float, rows: pa.RecordBatch) -> None:
-        self._forms, self._max_change = rows["text"].to_pylist(), 1 - min_similarity
+        self._forms = rows["text"].to_numpy(zero_copy_only=False).tolist()
+        self._max_change = 1 - min_similarity
         self._lengths = np.array(list(map(len, self._forms)))
         self._budgets = (self._max_change * self._lengths).round(6).astype(int)
         self._by_edits = EditSieve(self._forms, self._budgets)
@@ -213,6 +215,9 @@ class _FormJudge:
         self._slots, self._filled = np.full(len(rows), -1), 0
         self._keys = np.empty((len(rows), KEYS_PER_LINE + TIERS * KEYS_PER_SKETCH), np.uint64)
 
+    def screen(self, rows: np.ndarray, starts: np.ndarray) -> Iterator[Pairs]:
+        return self._by_edits.among(rows, starts)
+
     def sieve(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         left, right = self._by_edits(left, right)
         rows = np.append(left, right)

@@ -7,15 +7,23 @@ from typing import Protocol
 import numpy as np
 import pyarrow as pa
 
-from rowgate.llm.arrays import owners, portions, ranges, run_bounds
+from rowgate.llm.arrays import owners, portions, ranges, run_bounds, segment_sums
 
 _BUNDLE_BYTES = 1 << 22
 _BUNDLE_ROWS = 1 << 14
 _PAIRS_AT_ONCE = 1 << 16
+# From this many pairs on, screening a tile as a whole is cheaper than listing them.
+_SCREENED_PAIRS = 1 << 12
+
+Pairs = tuple[np.ndarray, np.ndarray]
 
 
 class Judge(Protocol):
-    """Tells which rows of a batch are similar."""
+    """Tells which rows of a batch are similar.
+
+    It may also have ``screen(rows, starts)``, which spares large tiles the listing of all pairs. Of
+    the pairs of each ``rows[i]`` with ``rows[starts[i]:]``, that yields those that may be similar.
+    """
 
     def sieve(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Those of these pairs of rows that may be similar."""
@@ -29,11 +37,14 @@ def sieved_forests(
 ) -> Iterator[pa.RecordBatch]:
     """``(node, component)`` that connect the similar items of each tile, from rows sorted by tile.
 
-    No pair is confirmed whose items are connected already, so n copies cost about n of them.
+    No pair is confirmed whose items are connected already, so n copies cost about n of them. Where
+    the rows of a tile differ in an optional column ``side``, those of one side need not meet.
     """
     for bundle in _bundles(batches):
         items, nodes = np.unique(bundle["item"].to_numpy(), return_inverse=True)
-        roots = items[_roots(nodes, run_bounds(bundle["tile"].to_numpy()), judge_of(bundle))]
+        tiles, has_sides = run_bounds(bundle["tile"].to_numpy()), "side" in bundle.column_names
+        sides = bundle["side"].to_numpy() if has_sides else np.zeros_like(nodes)
+        roots = items[_roots(nodes, tiles, sides, judge_of(bundle))]
         yield pa.record_batch({"node": items[items != roots], "component": roots[items != roots]})
 
 
@@ -56,11 +67,11 @@ def _bundles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.concat_batches(held)
 
 
-def _sieved(judge: Judge, pairs: Iterable[tuple[np.ndarray, np.ndarray]]) -> Iterator[np.ndarray]:
-    """The pairs that pass the sieve, gathered so that many are confirmed at a time."""
+def _gathered(parts: Iterable[Pairs]) -> Iterator[np.ndarray]:
+    """The same pairs, gathered so that many are judged at a time."""
     held, count = [], 0
-    for left, right in pairs:
-        held.append(np.stack(judge.sieve(left, right)))
+    for pairs in parts:
+        held.append(np.stack(pairs))
         count += held[-1].shape[1]
         if count >= _PAIRS_AT_ONCE:
             yield np.hstack(held)
@@ -69,20 +80,29 @@ def _sieved(judge: Judge, pairs: Iterable[tuple[np.ndarray, np.ndarray]]) -> Ite
         yield np.hstack(held)
 
 
-def _pairs_across(groups: np.ndarray, tiles: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Every two rows of one tile that are in different groups, in portions."""
+def _pairs_across(
+    groups: np.ndarray, tiles: np.ndarray, sides: np.ndarray, judge: Judge
+) -> Iterator[Pairs]:
+    """Pairs of rows of one tile, in portions: across its sides, or with only one, its groups."""
     tile_of = owners(tiles)
-    labels = tile_of << 32 | groups
+    sides = sides - np.minimum.reduceat(sides, tiles[:-1])[tile_of]
+    has_sides = np.logical_or.reduceat(sides, tiles[:-1])[tile_of]
+    labels = tile_of << 32 | np.where(has_sides, sides, groups)
     order = np.argsort(labels, kind="stable")
     bounds = run_bounds(labels[order])
     starts = bounds[1:].repeat(np.diff(bounds))
     counts = tiles[tile_of + 1] - starts
+    if hasattr(judge, "screen"):
+        for tile in np.flatnonzero(segment_sums(counts, tiles) >= _SCREENED_PAIRS).tolist():
+            own = slice(tiles[tile], tiles[tile + 1])
+            yield from judge.screen(order[own], starts[own] - own.start)
+            counts[own] = 0
     for start, end in portions(counts, _PAIRS_AT_ONCE):
         own = slice(start, end)
         yield order[own].repeat(counts[own]), order.take(ranges(starts[own], counts[own]))
 
 
-def _roots(nodes: np.ndarray, tiles: np.ndarray, judge: Judge) -> np.ndarray:
+def _roots(nodes: np.ndarray, tiles: np.ndarray, sides: np.ndarray, judge: Judge) -> np.ndarray:
     """For each node, the smallest that it is connected to. ``nodes`` has the node of each row."""
     roots, groups = np.arange(nodes.max() + 1), nodes.copy()
 
@@ -116,6 +136,7 @@ def _roots(nodes: np.ndarray, tiles: np.ndarray, judge: Judge) -> np.ndarray:
     firsts = tiles[tile_of]
     rows = np.flatnonzero((np.arange(len(nodes)) > firsts + 1) & (np.diff(tiles) > 16)[tile_of])
     link(*judge.sieve(*apart(np.append(firsts[rows], rows - 1), np.append(rows, rows))))
-    for pairs in _sieved(judge, starmap(apart, _pairs_across(groups, tiles))):
+    candidates = starmap(apart, _gathered(_pairs_across(groups, tiles, sides, judge)))
+    for pairs in _gathered(starmap(judge.sieve, candidates)):
         link(*pairs)
     return roots

@@ -31,6 +31,7 @@ Comparison = Callable[[pa.RecordBatch], Callable[[int, np.ndarray], np.ndarray]]
 Spanning = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 _ROW_BYTES = 256
+_DEALT_ROWS = 256
 _SORTED_AT_ONCE = 1 << 19
 _RANGE_SIGNATURES = 1 << 18
 _FEWEST_RANGES = 2048
@@ -85,8 +86,14 @@ def similar_groups(members: DataFrame, compare: Comparison, tile_bytes: int) ->
 
 
 def spanned_groups(members: DataFrame, span: Spanning, tile_bytes: int) -> DataFrame:
-    """:func:`similar_groups` for a caller that has its own way through a task's tiles."""
+    """:func:`similar_groups` for a caller that has its own way through a task's tiles.
+
+    A member may have an array ``hoods`` in place of ``hood``, so that its text is stored once.
+    Where block meets block, a column ``side`` tells them apart; pairs within one meet elsewhere.
+    """
     members = materialize(members.withColumn("row", F.monotonically_increasing_id()))
+    if "hoods" in members.columns:
+        members = members.withColumn("hood", F.explode("hoods")).drop("hoods")
     # A text cannot be split, so a huge one must not call for more blocks than there are texts.
     weight = F.least(F.octet_length("text") + _ROW_BYTES, F.lit(tile_bytes // 2))
 
@@ -96,8 +103,10 @@ def spanned_groups(members: DataFrame, span: Spanning, tile_bytes: int) -> DataF
     def block(deal: Column, count: str) -> Column:
         return F.pmod(F.xxhash64("row", deal), F.col(count))
 
-    sizes = members.groupBy("hood").agg(block_count(F.lit(True)).alias("blocks"))
-    large = materialize(sizes.where(F.col("blocks") > 1))
+    # Pairs that the deals leave apart meet again, so the deals' blocks have few rows.
+    needed = block_count(F.lit(True))
+    blocks = F.when(needed > 1, F.greatest(needed, F.ceil(F.count("*") / _DEALT_ROWS)))
+    large = materialize(members.groupBy("hood").agg(blocks.alias("blocks")).dropna())
     sized = join_stored(members, large, ["hood"], "left").fillna(1, ["blocks"])
     deals = F.sequence(F.lit(1), F.least(F.lit(2), "blocks"))
     tiles = F.transform(deals, lambda deal: F.xxhash64("hood", deal, block(deal, "blocks")))
@@ -128,7 +137,8 @@ def spanned_groups(members: DataFrame, span: Spanning, tile_bytes: int) -> DataF
         F.sequence(lowest, F.col("loose_blocks") - 1),
         lambda other: F.xxhash64("hood", F.least(own, other), F.greatest(own, other)),
     )
-    further = _links(join_stored(grouped, open_hoods, ["hood"]), tiles, span)
+    sided = join_stored(grouped, open_hoods, ["hood"]).withColumn("side", own)
+    further = _links(sided, tiles, span)
     return connected_components(groups.union(further))
 
 

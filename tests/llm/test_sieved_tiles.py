@@ -1,6 +1,7 @@
 """Comparing many pairs at once gives the links of comparing them one by one, for less work."""
 
 import random
+from functools import partial
 from itertools import combinations
 from types import SimpleNamespace
 
@@ -10,6 +11,7 @@ import pytest
 
 from rowgate.llm.edit_distance import EditSieve, edit_distance, pairs_within_edits
 from rowgate.llm.sieved_tiles import sieved_forests
+from rowgate.llm.similarity import spanned_groups
 from tests.llm.corpus import components, prose
 
 
@@ -70,3 +72,48 @@ def test_tiles_that_span_batches_lose_no_link_and_share_none():
 def test_a_mass_of_copies_takes_linear_work():
     groups, confirmed = linked([0] * 2001, [9] + [0] * 2000)
     assert len(set(groups.values())) == 2 and confirmed < 4 * 2000
+
+
+def screened(texts, budgets):
+    rows = np.arange(len(texts))
+    parts = EditSieve(texts, np.array(budgets)).among(rows, rows + 1)
+    return {pair for left, right in parts for pair in zip(left.tolist(), right.tolist())}
+
+
+@pytest.mark.parametrize("alphabet", ["a", "ab ", "abcdefghijklmnopqrstuvwxyzé中 "])
+def test_screening_by_blocks_keeps_pairs_at_their_budget(alphabet):
+    chance, texts, budgets = random.Random(0), [], []
+    for size in [0, 1, 2, 7, 40, 64, 128, 253, 254, 255, 256, 700] * 25:
+        text = chance.choices(alphabet, k=size)
+        texts.append("".join(text))
+        # Damage made up for the test.
+        for _ in range(chance.randrange(size // 8 + 2)):
+            at = chance.randint(0, len(text))
+            text[at : at + chance.randrange(2)] = chance.choices(alphabet, k=chance.randrange(2))
+        texts.append("".join(text))
+        budgets += [edit_distance(*texts[-2:])] * 2
+    assert screened(texts, budgets) >= {(row, row + 1) for row in range(0, len(texts), 2)}
+
+
+def test_screening_spares_most_pairs_of_lines_that_share_only_a_word():
+    lines = [f"{prose(n, 4)} the {prose(-n - 1, 4)}" for n in range(600)]
+    assert len(screened(lines, [len(line) // 5 for line in lines])) < 600 * 599 // 2 // 5
+
+
+def test_the_pairs_of_a_hood_of_many_tiles_meet_about_once(spark):
+    count, met = 3000, spark.sparkContext.accumulator(0)
+
+    def judge_of(rows):
+        values = rows["value"].to_numpy()
+
+        def sieve(left, right):
+            met.add(len(left))
+            is_equal = values[left] == values[right]
+            return left[is_equal], right[is_equal]
+
+        return SimpleNamespace(sieve=sieve, confirm=lambda left, _: np.ones(len(left), bool))
+
+    members = spark.range(count).selectExpr("0L hood", "id item", "'' text", "id div 2 value")
+    groups = spanned_groups(members, partial(sieved_forests, judge_of), 2**18)
+    assert sorted(map(tuple, groups.collect())) == [(n + 1, n) for n in range(0, count, 2)]
+    assert met.value < 1.3 * count * (count - 1) / 2
